@@ -57,7 +57,8 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str | N
     }
     if wanted:
         draft = table.write(_one_task_per_file(table, wanted), rebalance=False)
-        table.replace_partitions(draft, wanted, compacted=sorted({*settled, *draft.folders}))
+        compacted = sorted({*settled, *draft.folders})
+        table.replace_partitions(draft, wanted, same_rows=True, compacted=compacted)
     return list(wanted)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.dates import at_time
 from civiclake.jobs import job
+from civiclake.maintenance.change_feeds import table_changes
 from civiclake.maintenance.increments import append_new_loads
 from civiclake.operators.changes import CHANGE_TYPE, UPDATE_BEFORE, changes_between, is_new_image
 from civiclake.operators.frames import distinct_periods, small_frame
@@ -48,6 +49,17 @@ def restate(table: Table, changes: DataFrame, key: str) -> Table:
     return table
 
 
+def _restated_courses(data: Dataset, stale_since: str) -> tuple[Table, DataFrame]:
+    """A course fact that was stored with outdated entities and then restated, and their changes."""
+    versions = data.clean(ENTITIES)
+    outdated = star.dimension(ENTITIES, versions.where(F.col(LOADED_AT) < at_time(stale_since)))
+    table = Lakehouse(data.spark).table(GOLD, COURSES)
+    table.replace(star.fact(COURSES, data.clean(COURSES), lambda _: outdated))
+    current = star.dimension(ENTITIES, versions)
+    changes = materialize(changes_between(outdated, current, ["entity_id"]), "entity-changes")
+    return restate(table, changes, "entity_id"), changes
+
+
 @job
 def restate_training_fact(
     spark: SparkSession, data_dir: str, *, stale_since: str = "2025-01-01"
@@ -56,16 +68,7 @@ def restate_training_fact(
 
     Returns the course rows whose entity has since become known or changed its sector or region.
     """
-    data = Dataset(spark, data_dir)
-    versions = data.clean(ENTITIES)
-    outdated = star.dimension(ENTITIES, versions.where(F.col(LOADED_AT) < at_time(stale_since)))
-    table = Lakehouse(spark).table(GOLD, COURSES)
-    before = table.replace(star.fact(COURSES, data.clean(COURSES), lambda _: outdated)).read()
-
-    current = star.dimension(ENTITIES, versions)
-    changes = materialize(changes_between(outdated, current, ["entity_id"]), "entity-changes")
-    restate(table, changes, "entity_id")
-
+    table, changes = _restated_courses(Dataset(spark, data_dir), stale_since)
     news = changes.where(is_new_image()).selectExpr(
         "entity_id",
         f"IF({CHANGE_TYPE} = 'insert', 'late_entity', 'changed') AS reason",
@@ -73,7 +76,7 @@ def restate_training_fact(
         "region AS new_region",
     )
     return (
-        lookup(before, news, ["entity_id"], "inner")
+        lookup(table.read(version=1), news, ["entity_id"], "inner")
         .where("reason = 'late_entity' OR NOT (sector <=> new_sector AND region <=> new_region)")
         .selectExpr(
             "training_id",
@@ -88,6 +91,18 @@ def restate_training_fact(
     )
 
 
+@job
+def change_feed_course_facts(
+    spark: SparkSession, data_dir: str, *, stale_since: str = "2025-01-01"
+) -> DataFrame:
+    """List which rows a restatement took out of the course fact and which it put in.
+
+    A fact has no key, so its feed counts whole rows. A downstream copy can follow it by the feed.
+    """
+    table, _ = _restated_courses(Dataset(spark, data_dir), stale_since)
+    return table_changes(table, 1, table.version().number)
+
+
 @job
 def backfill_measurement_months(
     spark: SparkSession, data_dir: str, *, missing_since: str = "2025-10-01"

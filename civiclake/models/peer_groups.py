@@ -54,7 +54,8 @@ def _best_clustering(profiles: DataFrame, groups: int) -> KMeansModel:
     """Among the starts that fill the most groups, the one with the least squared distance."""
 
     def fit(seed: int) -> tuple[int, float, KMeansModel]:
-        model = KMeans(k=groups, seed=seed, initSteps=3, maxIter=100, tol=1e-4).fit(profiles)
+        # The default solver fails when there are fewer distinct points than groups.
+        model = KMeans(k=groups, seed=seed, initSteps=3, maxIter=100, solver="row").fit(profiles)
         filled = sum(size > 0 for size in model.summary.clusterSizes)
         return -filled, model.summary.trainingCost, model
 

@@ -3,34 +3,29 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from civiclake.jobs import job
-from civiclake.operators.frames import union_all
 from civiclake.plans.lakehouse import LAYERS, Lakehouse
 from civiclake.plans.refresh import refresh
-from civiclake.sources.tables import Table
+from civiclake.plans.totals import row_counts
+
+_DESCRIPTION = (
+    "layer string, table_name string, quality string, comment string, column_count int,"
+    " upstream string"
+)
 
 
 def catalog(lake: Lakehouse, layers: Sequence[str] = LAYERS) -> DataFrame:
     """One row per published table: its tags, comment, size and the tables it reads directly."""
-    tables = lake.published_tables(layers)
-    if not tables:
+    described = {}
+    for table in lake.published_tables(layers):
+        rows, spec = table.read(), table.spec
+        tags, upstream = spec.tags, ",".join(sorted(spec.upstream))
+        entry = (tags.get("layer"), table.name, tags.get("quality"), spec.comment)
+        described[(*entry, len(rows.columns), upstream)] = rows
+    if not described:
         raise FileNotFoundError(f"No table is published under {lake.root}")
-    return union_all(map(_entry, tables))
-
-
-def _entry(table: Table) -> DataFrame:
-    rows, spec = table.read(), table.spec
-    return rows.select(
-        F.lit(spec.tags["layer"]).alias("layer"),
-        F.lit(table.name).alias("table_name"),
-        F.lit(spec.tags["quality"]).alias("quality"),
-        F.lit(spec.comment).alias("comment"),
-        F.lit(len(rows.columns)).alias("column_count"),
-        F.count("*").alias("row_count"),
-        F.lit(",".join(sorted(spec.upstream))).alias("upstream"),
-    )
+    return row_counts(described, _DESCRIPTION).selectExpr("* EXCEPT (upstream)", "upstream")
 
 
 @job

@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.functions.caching import built_once
 from civiclake.functions.dates import calendar_fields, inclusive_days
 from civiclake.functions.numbers import clamp, percent_off, rate, spelled_number
 from civiclake.functions.text import folded, verbatim, yes_or_no
@@ -57,6 +58,7 @@ CLEAN_NAMES = {
 }
 
 
+@built_once
 def _measurement_figures() -> dict[str, Column]:
     """The sender's own variance stands in only where none can be computed. Higher is better."""
     actual, target = F.col("actual_value"), F.col("target_value")
@@ -67,6 +69,7 @@ def _measurement_figures() -> dict[str, Column]:
     }
 
 
+@built_once
 def _course_figures() -> dict[str, Column]:
     """Implausible inputs give implausible figures; `dq_plausibility_warnings` lists those."""
     participants = F.col("participants")
@@ -91,6 +94,7 @@ def rules_of(feed: Feed) -> list[Expectation]:
     return [Expectation.not_null(feed.key, DROP), *warnings]
 
 
+@built_once
 def clean_column(feed: Feed, name: str, stored_type: str | None = None) -> Column:
     """The cleaned value of one raw column. What cannot be read as its type becomes null.
 

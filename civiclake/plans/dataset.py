@@ -18,6 +18,7 @@ class Dataset:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._raw: dict[Feed, DataFrame] = {}
 
     def bronze_table(self, feed: Feed) -> Table | None:
         """The feed's published raw table, if the folder is a lakehouse."""
@@ -25,10 +26,11 @@ class Dataset:
         return table if table.exists() else None
 
     def raw(self, feed: Feed) -> DataFrame:
-        table = self.bronze_table(feed)
-        if table:
-            return table.read()
-        return self.spark.read.parquet(f"{self.data_dir}/{feed.name}.parquet")
+        """The feed's raw rows as they were when first asked for, so a job sees one state."""
+        if feed not in self._raw:
+            table, plain = self.bronze_table(feed), f"{self.data_dir}/{feed.name}.parquet"
+            self._raw[feed] = table.read() if table else self.spark.read.parquet(plain)
+        return self._raw[feed]
 
     def identified(self, feed: Feed) -> DataFrame:
         """The raw rows that have their own id, with all values as delivered."""

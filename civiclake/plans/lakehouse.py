@@ -1,6 +1,6 @@
 """The stored tables under one root folder, at `<root>/<layer>/<table>`."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,11 +68,14 @@ class Lakehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root or new_folder(spark, "lakehouse")).rstrip("/")
+        self._tables: dict[str, Table] = {}
 
     def table(self, layer: str, feed: Feed) -> Table:
         """One of the fifteen tables of the model."""
         path = f"{self.root}/{layer}/{table_name(layer, feed)}"
-        return Table(self.spark, path, table_spec(layer, feed))
+        if path not in self._tables:
+            self._tables[path] = Table(self.spark, path, table_spec(layer, feed))
+        return self._tables[path]
 
     def side_table(
         self,
@@ -93,17 +96,24 @@ class Lakehouse:
         tables = [Table(self.spark, f"{self.root}/{path}") for path in paths]
         return [table for table in tables if table.exists()]
 
-    def input_versions(self, layer: str, feed: Feed) -> dict[str, int]:
-        """The newest version number of each table that a table reads, by name."""
-        inputs = inputs_of(layer, feed)
-        return {table_name(*table): self.table(*table).log.last_number() for table in inputs}
-
     def built_from(self, layer: str, feed: Feed) -> dict[str, int] | None:
-        """The `input_versions` that a refresh last built the table from, if any did."""
+        """The version of each input, by name, that a refresh last built the table from."""
         return self.table(layer, feed).version().progress.get("built_from")
 
+    def outdated(
+        self, layer: str, feeds: Iterable[Feed], all_of_them: bool = False
+    ) -> dict[Feed, dict[str, int]]:
+        """The feeds whose table lags behind its inputs, each with the inputs' newest versions."""
+        due = {}
+        for feed in feeds:
+            inputs = [self.table(*table) for table in inputs_of(layer, feed)]
+            versions = {table.name: table.log.last_number() for table in inputs}
+            if all_of_them or versions != self.built_from(layer, feed):
+                due[feed] = versions
+        return due
+
     def read_input(self, layer: str, feed: Feed, versions: Mapping[str, int]) -> DataFrame:
-        """A table, hidden columns included, in the version that `input_versions` noted."""
+        """A table, hidden columns included, in the version that `outdated` noted."""
         return self.table(layer, feed).read(versions[table_name(layer, feed)], hidden=True)
 
     def last_load(self, feed: Feed) -> str | None:

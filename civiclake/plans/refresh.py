@@ -5,150 +5,91 @@ refresh skips the tables whose inputs have not changed since, which makes it saf
 lets it carry on where a stopped one left off.
 """
 
+import logging
 from collections.abc import Callable, Collection
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.dates import at_time
-from civiclake.functions.numbers import finite
 from civiclake.jobs import job
-from civiclake.operators.frames import small_frame, union_all
-from civiclake.operators.joins import lookup
 from civiclake.plans import star
 from civiclake.plans.bronze import LandingZone, load_archive, refresh_bronze
-from civiclake.plans.cleaning import LOADED_AT
 from civiclake.plans.dataset import Dataset
 from civiclake.plans.lakehouse import BRONZE, GOLD, LAYERS, SILVER, Lakehouse, table_name
 from civiclake.plans.silver import write_silver
+from civiclake.plans.totals import control_totals, fact_growth, row_counts
 from civiclake.session import side_by_side
-from civiclake.sources.feeds import (
-    COURSES,
-    ENTITIES,
-    EVENT_FEEDS,
-    FEEDS,
-    INDICATORS,
-    INGEST_TS,
-    MASTER_FEEDS,
-    MEASUREMENTS,
-    OVERALL_SCORE,
-    SURVEYS,
-    Feed,
-)
-
-# The measure whose sum serves as a control total from layer to layer.
-_CONTROL_MEASURES = {
-    INDICATORS: "target_value_2024",
-    MEASUREMENTS: "actual_value",
-    SURVEYS: OVERALL_SCORE,
-    COURSES: "cost_per_participant",
-}
+from civiclake.sources.feeds import COURSES, EVENT_FEEDS, FEEDS, INGEST_TS, MASTER_FEEDS, Feed
+
+# Told a gold table's name, and "started" or "written" (but not yet published). If it raises, the
+# refresh stops at that point.
+Listener = Callable[[str, str], None]
+
+log = logging.getLogger(__name__)
 
 
 class PlannedStop(Exception):
     """Interrupts a run on purpose, to rehearse its recovery."""
 
 
+def _log_step(name: str, step: str) -> None:
+    log.info("%s: %s", name, step)
+
+
 def refresh(
     lake: Lakehouse,
     landing: LandingZone | None = None,
     layers: Collection[str] = LAYERS,
     *,
     rebuild: bool = False,
-    before_fact_publish: Callable[[Feed], None] | None = None,
+    listener: Listener = _log_step,
 ) -> Lakehouse:
     """Refresh some or all layers. Bronze needs a `landing` zone and is skipped without one.
 
     `rebuild` also replaces tables that are up to date, as is needed after a change of the code.
-    `before_fact_publish` is called when a fact's rows are written; it may raise to hold them back.
     """
     unknown = set(layers) - set(LAYERS)
     if unknown:
         raise ValueError(f"Unknown layers {sorted(unknown)}; the layers are {LAYERS}")
-
-    def due(layer: str, feeds: Collection[Feed]) -> dict[Feed, dict[str, int]]:
-        inputs = {feed: lake.input_versions(layer, feed) for feed in feeds}
-        return {f: v for f, v in inputs.items() if rebuild or v != lake.built_from(layer, f)}
-
     if BRONZE in layers and landing:
         refresh_bronze(lake, landing)
     if SILVER in layers:
-        _replace_silver(lake, due(SILVER, FEEDS))
+        refresh_silver(lake, rebuild)
     if GOLD in layers:
-        _replace_gold(lake, due(GOLD, MASTER_FEEDS))
-        _replace_gold(lake, due(GOLD, EVENT_FEEDS), before_fact_publish)
+        refresh_gold(lake, MASTER_FEEDS, rebuild, listener)
+        refresh_gold(lake, EVENT_FEEDS, rebuild, listener)
     return lake
 
 
-def _replace_silver(lake: Lakehouse, inputs: dict[Feed, dict[str, int]]) -> None:
-    raw = {feed: lake.read_input(BRONZE, feed, inputs[feed]) for feed in inputs}
+def refresh_silver(lake: Lakehouse, rebuild: bool = False) -> None:
+    """Replace the outdated silver tables."""
+    due = lake.outdated(SILVER, FEEDS, rebuild)
+    raw = {feed: lake.read_input(BRONZE, feed, due[feed]) for feed in due}
     for feed, draft in write_silver(lake, raw).items():
-        lake.table(SILVER, feed).replace(draft, built_from=inputs[feed])
+        lake.table(SILVER, feed).replace(draft, built_from=due[feed])
 
 
-def _replace_gold(
-    lake: Lakehouse,
-    inputs: dict[Feed, dict[str, int]],
-    before_publish: Callable[[Feed], None] | None = None,
+def refresh_gold(
+    lake: Lakehouse, feeds: Collection[Feed], rebuild: bool = False, listener: Listener = _log_step
 ) -> None:
+    """Replace the outdated gold tables of some feeds, none of which may read another."""
+    due = lake.outdated(GOLD, feeds, rebuild)
+
     def replace(feed: Feed) -> None:
-        versions, table = inputs[feed], lake.table(GOLD, feed)
+        versions, table = due[feed], lake.table(GOLD, feed)
+        listener(table.name, "started")
         cleaned = lake.read_input(SILVER, feed, versions)
         if feed in MASTER_FEEDS:
             rows = star.dimension(feed, cleaned)
         else:
             rows = star.fact(feed, cleaned, lambda master: lake.read_input(GOLD, master, versions))
         draft = table.write(rows)
-        if before_publish:
-            before_publish(feed)
+        listener(table.name, "written")
         table.replace(draft, built_from=versions)
 
-    side_by_side(lake.spark, replace, inputs)
-
-
-def control_totals(lake: Lakehouse) -> DataFrame:
-    """Per stored table: rows, distinct ids, the sum of its main measure, and orphaned fact rows."""
-    tables = [(layer, feed) for layer in LAYERS for feed in FEEDS]
-
-    def essentials(number: int, layer: str, feed: Feed) -> DataFrame:
-        measure = finite(_CONTROL_MEASURES[feed]) if feed in _CONTROL_MEASURES else F.lit(None)
-        rows, orphan = lake.table(layer, feed).read(), F.lit(None)
-        if layer == GOLD and feed in EVENT_FEEDS:
-            known = lake.table(GOLD, ENTITIES).read().selectExpr("entity_id", "true AS known")
-            rows, orphan = lookup(rows, known, ["entity_id"]), F.isnull("known")
-        return rows.select(
-            F.lit(number).alias("number"),
-            F.col(feed.key).alias("key"),
-            measure.alias("measure"),
-            orphan.alias("orphan"),
-        )
-
-    totals = (
-        union_all(essentials(number, *table) for number, table in enumerate(tables))
-        .groupBy("number")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("key").alias("key_count"),
-            F.sum("measure").alias("measure_sum"),
-            F.count_if("orphan").alias("orphan_rows"),
-        )
-    )
-    names = small_frame(
-        lake.spark,
-        [
-            (number, layer, table_name(layer, feed), layer == GOLD and feed in EVENT_FEEDS)
-            for number, (layer, feed) in enumerate(tables)
-        ],
-        "number int, layer string, table_name string, is_fact boolean",
-    )
-    return names.join(totals, "number", "left").selectExpr(
-        "layer",
-        "table_name",
-        "coalesce(row_count, 0) AS row_count",
-        "coalesce(key_count, 0) AS key_count",
-        "measure_sum",
-        "IF(is_fact, coalesce(orphan_rows, 0), NULL) AS orphan_rows",
-    )
+    side_by_side(lake.spark, replace, due)
 
 
 @job
@@ -168,68 +109,31 @@ def refresh_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_growth(refresh(load_archive(lake, data_dir)), last_loads)
 
 
-def fact_growth(lake: Lakehouse, last_loads: dict[Feed, str | None]) -> DataFrame:
-    """The stored facts' rows by sector and month, and those loaded after the given times."""
-
-    def rows(feed: Feed) -> DataFrame:
-        is_old = F.col(LOADED_AT) <= at_time(last_loads[feed])
-        return (
-            lake.table(GOLD, feed)
-            .read(hidden=True)
-            .select(
-                F.lit(table_name(GOLD, feed)).alias("fact_table"),
-                "sector",
-                "yyyymm",
-                is_old.alias("is_old"),
-            )
-        )
-
-    return (
-        union_all(map(rows, EVENT_FEEDS))
-        .groupBy("fact_table", "sector", "yyyymm")
-        .agg(F.count("*").alias("row_count"), F.expr("count_if(is_old IS NOT TRUE) AS new_rows"))
-    )
-
-
 @job
 def refresh_resume_after_stop(
     spark: SparkSession, data_dir: str, *, first_loads_before: str = "2025-01-01"
 ) -> DataFrame:
-    """Rehearse recovery: refresh, stop a second refresh amid the facts, then restart it.
+    """Rehearse recovery: publish the older loads, stop a full refresh amid the facts, restart it.
 
     Returns the rows that a reader finds in each silver and gold table after each of the three.
     """
-    data, lake = Dataset(spark, data_dir), Lakehouse(spark)
-    is_early = F.col(INGEST_TS) < at_time(first_loads_before)
+    data, lake = Dataset(spark, data_dir), Lakehouse(spark).adopt_raw_tables(data_dir)
+
+    def visible(phase: str) -> dict[tuple[str, str], DataFrame]:
+        return {(phase, t.name): t.read() for t in lake.published_tables([SILVER, GOLD])}
 
-    def load(wanted) -> None:
-        side_by_side(
-            spark, lambda feed: lake.table(BRONZE, feed).append(data.raw(feed).where(wanted)), FEEDS
-        )
-
-    def visible(phase: str) -> list[DataFrame]:
-        return [
-            lake.table(layer, feed)
-            .read()
-            .selectExpr(
-                f"'{phase}' AS phase",
-                f"'{table_name(layer, feed)}' AS table_name",
-                "count(*) AS row_count",
-            )
-            for layer in (SILVER, GOLD)
-            for feed in FEEDS
-        ]
-
-    def stop(feed: Feed) -> None:
-        raise PlannedStop(table_name(GOLD, feed))
-
-    load(is_early)
-    refresh(lake)
-    first = visible("first")
-    load(~is_early)
-    try:
-        refresh(lake, before_fact_publish=stop)
-    except PlannedStop:
-        stopped = visible("stopped")
+    def stop_amid_facts(name: str, step: str) -> None:
+        """Lets the course facts be written, but not published, and the other facts not begin."""
+        if name.startswith("fact_") and (name, step) != (table_name(GOLD, COURSES), "started"):
+            raise PlannedStop(name)
+
+    is_early = F.col(INGEST_TS) < at_time(first_loads_before)
+    for feed, draft in write_silver(lake, {f: data.raw(f).where(is_early) for f in FEEDS}).items():
+        lake.table(SILVER, feed).replace(draft)
+    refresh(lake, layers=[GOLD])
+    seen = visible("first")
+    with suppress(PlannedStop):
+        refresh(lake, listener=stop_amid_facts)
+    seen |= visible("stopped")
     refresh(Lakehouse(spark, lake.root))
-    return union_all([*first, *stopped, *visible("resumed")])
+    return row_counts(seen | visible("resumed"), "phase string, table_name string")

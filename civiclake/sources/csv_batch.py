@@ -4,17 +4,26 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from civiclake.functions import csv
-from civiclake.operators.frames import small_frame
+from civiclake.functions.caching import built_once
+from civiclake.operators.frames import quoted, small_frame
 from civiclake.sources.feeds import DELIVERY_NO, INGEST_TS, RESCUED, SOURCE_FILE
 from civiclake.sources.registry import SourceColumn
 
 # A long file may come in parts that each repeat the header, named like `surveys.csv.part-7`.
 PART_MARK = ".part-"
 
+# The columns that loading adds to the delivered ones.
+LOAD_COLUMNS = {
+    INGEST_TS: "timestamp_ntz",
+    SOURCE_FILE: "string",
+    DELIVERY_NO: "int",
+    RESCUED: "struct<reason string, bad_values string, raw_line string>",
+}
+
 _LAYOUT = (
     "path string, header_position bigint, width int, slots array<int>,"
     f" {SOURCE_FILE} string, {INGEST_TS} timestamp_ntz, {DELIVERY_NO} int"
@@ -30,9 +39,10 @@ def located_lines(text: DataFrame) -> DataFrame:
     )
 
 
-def source_file_name(path: Column | str) -> Column:
-    """The name a file was delivered under, from Spark's URL-encoded path of it or of its part."""
-    name = F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B"))
+@built_once
+def source_file_name() -> Column:
+    """The name a file was delivered under, from Spark's URL-encoded `path` of it or of its part."""
+    name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
     return F.regexp_replace(F.url_decode(name), rf"\Q{PART_MARK}\E[0-9]+\z", "")
 
 
@@ -46,32 +56,7 @@ class CsvBatch:
     def __init__(self, lines: DataFrame):
         # A scan of fixed file splits numbers its lines alike in every pass and every task attempt.
         self._lines = lines.withColumn("position", F.monotonically_increasing_id())
-        self._headers = self._usable_headers()
-
-    def _usable_headers(self) -> list:
-        headers = (
-            self._lines.where("split_start = 0")
-            .groupBy("path")
-            .agg(F.min(F.struct("position", "line")).alias("first"))
-            .select(
-                "path",
-                "first.position",
-                source_file_name("path").alias("source_file"),
-                csv.header_names(F.col("first.line")).alias("names"),
-            )
-            .collect()
-        )
-        usable, seen = [], set()
-        for header in sorted(headers):
-            file_name = header.path.rsplit("/", 1)[-1]
-            if file_name in seen:
-                log.warning("Skipping %s: a file of that name came earlier", header.path)
-            elif len(set(header.names)) < len(header.names):
-                log.warning("Skipping %s: its header repeats a name", header.path)
-            else:
-                usable.append(header)
-            seen.add(file_name)
-        return usable
+        self._headers = _usable(_read_headers(self._lines))
 
     @property
     def names(self) -> list[str]:
@@ -82,12 +67,12 @@ class CsvBatch:
         """The narrowest type that fits all values of each column; none for one without values."""
         if not names:
             return {}
-        texts = F.array(*[_field_text(slot) for slot in range(len(names))])
         found = (
             self._records(names)
-            .select(F.posexplode(texts).alias("slot", "text"))
-            .where("text IS NOT NULL")
-            .select("slot", csv.narrowest_type(F.col("text")))
+            .selectExpr("fields", "posexplode(slots) AS (slot, place)")
+            .selectExpr("slot", "get(fields, place) AS text")
+            .where("text <> ''")
+            .select("slot", _narrowest_type())
             .distinct()
             .collect()
         )
@@ -96,28 +81,30 @@ class CsvBatch:
             narrowest.setdefault(names[slot], []).append(type_name)
         return {name: csv.common_type(types) for name, types in narrowest.items()}
 
-    def rows(self, columns: Sequence[SourceColumn], loaded_at: datetime, delivery_no: int) -> DataFrame:
+    def rows(
+        self, columns: Sequence[SourceColumn], loaded_at: datetime, delivery_no: int
+    ) -> DataFrame:
         """One row per record, with its fields bound by header name and read as `columns`.
 
         A field that is empty, missing or unreadable is null. `_rescued` is null for a sound record.
         Otherwise it tells what is wrong and keeps the raw line and, as JSON, the unreadable fields.
         """
-        slots = range(len(columns))
         records = self._records([column.name for column in columns], (loaded_at, delivery_no))
-        texts = records.withColumns({f"text_{slot}": _field_text(slot) for slot in slots})
+        names = [quoted(column.name) for column in columns]
+        slots = range(len(columns))
         typed = [slot for slot in slots if columns[slot].type != "string"]
-        values = texts.withColumns(
-            {f"value_{slot}": _read(F.col(f"text_{slot}"), columns[slot]) for slot in typed}
-        )
-        return values.select(
-            *[
-                F.col(f"value_{slot}" if slot in typed else f"text_{slot}").alias(column.name)
-                for slot, column in enumerate(columns)
-            ],
-            INGEST_TS,
-            SOURCE_FILE,
-            DELIVERY_NO,
-            _rescued({columns[slot].name: slot for slot in typed}).alias(RESCUED),
+        return (
+            records.selectExpr(
+                "*", *[f"nullif(get(fields, slots[{slot}]), '') AS text_{slot}" for slot in slots]
+            )
+            .select("*", *[_typed_value(slot, columns[slot]) for slot in typed])
+            .selectExpr(
+                *[f"{'value' if n in typed else 'text'}_{n} AS {names[n]}" for n in slots],
+                INGEST_TS,
+                SOURCE_FILE,
+                DELIVERY_NO,
+                _rescued({slot: names[slot] for slot in typed}),
+            )
         )
 
     def _records(self, names: Sequence[str], load: tuple = (None, None)) -> DataFrame:
@@ -130,44 +117,74 @@ class CsvBatch:
         for header in self._headers:
             index = {name: position for position, name in enumerate(header.names)}
             slots = [index.get(name) for name in names]
-            layouts.append(
-                (header.path, header.position, len(index), slots, header.source_file, *load)
-            )
+            layouts.append((header.path, header.position, len(index), slots, header.file, *load))
         # One row per file, and the stream limits the files of a batch.
         by_file = F.broadcast(small_frame(self._lines.sparkSession, layouts, _LAYOUT))
-        line = F.col("line")
-        return (
-            self._lines.join(by_file, "path")
-            .where((F.col("position") != F.col("header_position")) & csv.is_record(line))
-            .withColumn("line", csv.without_line_end(line))
-            .withColumn("fields", csv.fields(line))
-        )
+        is_record, line, fields = _record_parts()
+        records = self._lines.join(by_file, "path").where(is_record)
+        return records.withColumn("line", line).withColumn("fields", fields)
+
+
+def _read_headers(lines: DataFrame) -> list[Row]:
+    return (
+        lines.where("split_start = 0")
+        .groupBy("path")
+        .agg(F.expr("min(struct(position, line)) AS first"))
+        .select("path", "first.position", source_file_name().alias("file"), _header_names())
+        .collect()
+    )
 
 
-def _field_text(slot: int) -> Column:
-    return F.expr(f"nullif(get(fields, slots[{slot}]), '')")
+def _usable(headers: Sequence[Row]) -> list[Row]:
+    """The headers of the files to load. Of files with one name, the first by path counts."""
+    usable, seen = [], set()
+    for header in sorted(headers):
+        file_name = header.path.rsplit("/", 1)[-1]
+        if file_name in seen:
+            log.warning("Skipping %s: a file of that name came earlier", header.path)
+        elif len(set(header.names)) < len(header.names):
+            log.warning("Skipping %s: its header repeats a name", header.path)
+        else:
+            usable.append(header)
+        seen.add(file_name)
+    return usable
 
 
-def _read(text: Column, column: SourceColumn) -> Column:
-    return (csv.read_declared if column.declared else csv.read_inferred)(text, column.type)
+@built_once
+def _header_names() -> Column:
+    """A delivered column that is named like a load column gets the prefix `delivered`."""
 
+    def own_name(name: Column) -> Column:
+        return F.when(name.isin(*LOAD_COLUMNS), F.concat(F.lit("delivered"), name)).otherwise(name)
 
-def _rescued(typed_slots: dict[str, int]) -> Column:
-    reason = F.when(F.expr("size(fields) < width"), "too_few_fields").when(
-        F.expr("size(fields) > width"), "too_many_fields"
-    )
-    bad_values = F.lit("{}")
-    if typed_slots:
-        unread = {
-            name: F.expr(f"IF(value_{slot} IS NULL, text_{slot}, NULL)")
-            for name, slot in typed_slots.items()
-        }
-        reason = reason.when(F.coalesce(*unread.values()).isNotNull(), "bad_value")
-        bad_values = F.to_json(
-            F.struct(*[text.alias(name) for name, text in unread.items()]),
-            {"ignoreNullFields": "true"},
-        )
-    details = F.struct(
-        reason.alias("reason"), bad_values.alias("bad_values"), F.col("line").alias("raw_line")
-    )
-    return F.when(reason.isNotNull(), details)
+    return F.transform(csv.header_names(F.col("first.line")), own_name).alias("names")
+
+
+@built_once
+def _record_parts() -> tuple[Column, Column, Column]:
+    line = F.col("line")
+    is_record = (F.col("position") != F.col("header_position")) & csv.is_record(line)
+    return is_record, csv.without_line_end(line), csv.fields(line)
+
+
+@built_once
+def _narrowest_type() -> Column:
+    return csv.narrowest_type(F.col("text")).alias("type")
+
+
+@built_once
+def _typed_value(slot: int, column: SourceColumn) -> Column:
+    read = csv.read_declared if column.declared else csv.read_inferred
+    return read(F.col(f"text_{slot}"), column.type).alias(f"value_{slot}")
+
+
+def _rescued(typed_names: dict[int, str]) -> str:
+    unread = {name: f"IF(value_{n} IS NULL, text_{n}, NULL)" for n, name in typed_names.items()}
+    reason = f"""CASE
+        WHEN size(fields) < width THEN 'too_few_fields'
+        WHEN size(fields) > width THEN 'too_many_fields'
+        WHEN coalesce({", ".join([*unread.values(), "NULL"])}) IS NOT NULL THEN 'bad_value' END"""
+    by_name = ", ".join(f"{text} AS {name}" for name, text in unread.items())
+    bad_values = f"to_json(struct({by_name}), map('ignoreNullFields', 'true'))"
+    details = f"struct({reason} AS reason, {bad_values} AS bad_values, line AS raw_line)"
+    return f"IF({reason} IS NULL, NULL, {details}) AS {RESCUED}"

@@ -1,10 +1,15 @@
 """Metadata operations on any file system that Spark can read: local, HDFS or an object store."""
 
+import copy
 import json
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
+# A write option for folders that are only ever read once their writer has returned.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Folder:
     """A folder reached through Hadoop. Names are relative to it. Nothing here deletes."""
@@ -18,6 +23,11 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def subfolder(self, name: str) -> "Folder":
+        inner = copy.copy(self)
+        inner.path = f"{self.path}/{name}"
+        return inner
+
     @property
     def uri(self) -> str:
         """The absolute path, with its file system."""
@@ -68,9 +78,10 @@ class Folder:
 class JsonLog:
     """JSON documents numbered from 1. Each appears whole, by a rename, and never changes."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._folder = Folder(spark, path)
-        self.path = self._folder.path
+    def __init__(self, folder: Folder):
+        self.path = folder.path
+        self._folder = folder
+        self._read_text = lru_cache(maxsize=8)(folder.read_text)
 
     def last_number(self) -> int:
         """The number of the newest document, 0 if there is none."""
@@ -78,7 +89,7 @@ class JsonLog:
         return int(name.removesuffix(".json")) if name else 0
 
     def get(self, number: int) -> dict:
-        return json.loads(self._folder.read_text(self._name(number)))
+        return json.loads(self._read_text(self._name(number)))
 
     def put(self, number: int, document: dict) -> None:
         """Add a document. Fails if another writer has taken the number in the meantime."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.operators.frames import small_frame
-from civiclake.sources.files import JsonLog
+from civiclake.sources.files import Folder, JsonLog
 
 _STORED_FORM = (
     "schema_version int, delivery_no int, columns array<struct<name string, since_version int>>"
@@ -55,7 +55,7 @@ class SchemaRegistry:
 
     def __init__(self, spark: SparkSession, location: str):
         self._spark = spark
-        self._log = JsonLog(spark, location)
+        self._log = JsonLog(Folder(spark, location))
 
     def load(self) -> SourceSchema:
         newest = self._log.last_number()

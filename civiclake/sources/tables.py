@@ -13,13 +13,14 @@ has one writer at a time.
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import chain
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from civiclake.operators.frames import quoted, small_frame
-from civiclake.sources.files import Folder, JsonLog
+from civiclake.sources.files import NO_SUCCESS_MARKER, Folder, JsonLog
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -57,14 +58,15 @@ class Draft:
 class Version:
     """A published state of a table; number 0 stands for a table that does not exist yet.
 
-    `appended` lists the folders whose rows this version appended, for readers that follow along.
+    For readers that follow along, `appended` lists the folders whose rows this version added. It
+    is None if the version may have changed or removed rows.
     """
 
     number: int = 0
     schema: StructType = field(default_factory=StructType)
     spec: TableSpec = field(default_factory=TableSpec)
     folders: Sequence[str] = ()
-    appended: Sequence[str] = ()
+    appended: Sequence[str] | None = None
     progress: Mapping = field(default_factory=dict)
 
     def folders_by_partition(self) -> dict[str | None, list[str]]:
@@ -88,7 +90,7 @@ class Table:
         self.root = Folder(spark, path)
         self.path = self.root.path
         self.name = self.path.rsplit("/", 1)[-1]
-        self.log = JsonLog(spark, f"{self.path}/versions")
+        self.log = JsonLog(self.root.subfolder("versions"))
         self.spec = spec or self.version().spec
 
     def exists(self) -> bool:
@@ -118,10 +120,16 @@ class Table:
         rows = self.read_folders(state.schema, state.folders)
         return rows if hidden or not state.spec.hidden else rows.drop(*state.spec.hidden)
 
+    def only_grew(self, numbers: Iterable[int]) -> bool:
+        """Whether some versions left all earlier rows as they were."""
+        return all(self.version(number).appended is not None for number in numbers)
+
     def read_appended(self, numbers: Iterable[int]) -> DataFrame:
         """The rows that some versions appended, with all columns that the table has now."""
-        folders = [folder for number in numbers for folder in self.version(number).appended]
-        return self.read_folders(self.version().schema, folders)
+        appended = [self.version(number).appended for number in numbers]
+        if None in appended:
+            raise ValueError(f"Rows of {self.path} were replaced; it cannot be read as appends")
+        return self.read_folders(self.version().schema, list(chain.from_iterable(appended)))
 
     def read_partitions(self, partitions: Collection[str | None]) -> DataFrame:
         """All stored columns of some partitions; the others are not even listed."""
@@ -156,18 +164,17 @@ class Table:
         """
         folder = f"data/_write=w{uuid.uuid4().hex}"
         schema, column = rows.schema.toNullable(), self.spec.partition_by
+        if column and rebalance:
+            rows = rows.hint("rebalance", column)
+        rows.write.options(**NO_SUCCESS_MARKER).parquet(self.locate(folder), partitionBy=column)
         if not column:
-            rows.write.parquet(self.locate(folder))
             return Draft(schema, [folder])
-        if rebalance:
-            rows = rows.hint("rebalance", column)
-        rows.write.partitionBy(column).parquet(self.locate(folder))
         return Draft(schema, [f"{folder}/{name}" for name in self.root.names(f"{folder}/*=*")])
 
     def replace(self, rows: DataFrame | Draft, **progress) -> "Table":
         """Make `rows` the table's whole content. Earlier progress goes with the earlier rows."""
         base, draft = Version(self.log.last_number()), self._draft(rows)
-        return self._publish(base, draft.schema, draft.folders, (), progress)
+        return self._publish(base, draft.schema, draft.folders, None, progress)
 
     def append(self, rows: DataFrame | Draft, **progress) -> "Table":
         """Add rows. New columns widen the table and are null in the older rows."""
@@ -176,9 +183,17 @@ class Table:
         return self._publish(base, schema, folders, draft.folders, progress)
 
     def replace_partitions(
-        self, rows: DataFrame | Draft, partitions: Collection[str | None], **progress
+        self,
+        rows: DataFrame | Draft,
+        partitions: Collection[str | None],
+        *,
+        same_rows: bool = False,
+        **progress,
     ) -> "Table":
-        """Put `rows` in the place of some partitions; the files of the others stay as they are."""
+        """Remove some partitions and add `rows`; the files of the others stay as they are.
+
+        `same_rows` tells readers that follow along that the rows merely moved to other files.
+        """
         base, draft = self.version(), self._draft(rows)
         kept = [
             folder
@@ -187,7 +202,8 @@ class Table:
             for folder in folders
         ]
         schema = _widen(base.schema, draft.schema)
-        return self._publish(base, schema, [*kept, *draft.folders], (), progress)
+        appended = () if same_rows else None
+        return self._publish(base, schema, [*kept, *draft.folders], appended, progress)
 
     def adopt(self, parquet_path: str, **progress) -> "Table":
         """Append existing, unpartitioned Parquet data where it lies, without copying it."""
@@ -196,6 +212,8 @@ class Table:
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """Written folders that none of the newest versions reads, for a retention job to clear."""
+        if keep_versions < 1:
+            raise ValueError("At least the newest version must be kept")
         newest = self.log.last_number()
         kept = range(max(newest - keep_versions, 0) + 1, newest + 1)
         used = {"/".join(path.split("/")[:2]) for n in kept for path in self.version(n).folders}
@@ -210,7 +228,7 @@ class Table:
         base: Version,
         schema: StructType,
         folders: Sequence[str],
-        appended: Sequence[str],
+        appended: Sequence[str] | None,
         progress: Mapping,
     ) -> "Table":
         document = {
@@ -218,7 +236,7 @@ class Table:
             "schema": schema.jsonValue(),
             "spec": asdict(self.spec),
             "folders": list(folders),
-            "appended": list(appended),
+            "appended": appended,
             "progress": {**base.progress, **progress},
         }
         self.log.put(document["number"], document)

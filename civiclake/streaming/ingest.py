@@ -8,19 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from civiclake.operators.frames import quoted
-from civiclake.sources.csv_batch import CsvBatch, located_lines, source_file_name
-from civiclake.sources.feeds import DELIVERY_NO, INGEST_TS, RESCUED, SOURCE_FILE
+from civiclake.sources.csv_batch import LOAD_COLUMNS, CsvBatch, located_lines, source_file_name
+from civiclake.sources.feeds import SOURCE_FILE
 from civiclake.sources.registry import SchemaRegistry, SourceColumn
 from civiclake.sources.tables import Draft, Table
 from civiclake.streaming.runner import ANY_FILE_AGE, checkpoint_of, run_available
 
-_LOAD_COLUMNS = {
-    INGEST_TS: "timestamp_ntz",
-    SOURCE_FILE: "string",
-    DELIVERY_NO: "int",
-    RESCUED: "struct<reason string, bad_values string, raw_line string>",
-}
-
 
 @dataclass(frozen=True)
 class CsvSource:
@@ -89,13 +82,13 @@ def admitted_files(table: Table) -> DataFrame:
     entries = reader.json(f"{checkpoint_of(table)}/sources/0")
     return (
         entries.where("path IS NOT NULL")
-        .select(source_file_name("path").alias(SOURCE_FILE), entries.batchId.alias("batch_id"))
+        .select(source_file_name().alias(SOURCE_FILE), entries.batchId.alias("batch_id"))
         .distinct()
     )
 
 
 def _initial_schema(declared: Mapping[str, str]) -> StructType:
-    columns = {**declared, **_LOAD_COLUMNS}
+    columns = {**declared, **LOAD_COLUMNS}
     return StructType.fromDDL(", ".join(f"{quoted(name)} {columns[name]}" for name in columns))
 
 
@@ -111,7 +104,7 @@ def _evolve(
     registry: SchemaRegistry, batch: CsvBatch, declared: Mapping[str, str], delivery_no: int
 ) -> list[SourceColumn]:
     """Store the batch's new names and types, before any of its rows; return the typed columns."""
-    names = [name for name in batch.names if name not in _LOAD_COLUMNS]
+    names = batch.names
     schema = registry.load().with_names(names, declared, delivery_no)
     untyped = [c.name for c in schema.columns if c.type is None and c.name in names]
     schema = schema.with_types(batch.infer_types(untyped))

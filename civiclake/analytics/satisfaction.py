@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.text import terms
 from civiclake.jobs import job
+from civiclake.operators.cubes import cube_with_members
 from civiclake.operators.fitting import additive_effects, least_squares, rake
 from civiclake.operators.frames import present
 from civiclake.operators.joins import lookup
@@ -72,27 +73,23 @@ def satisfaction_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     axes = ["region", "service_category", "response_channel", "year"]
     regions = data.dimension(ENTITIES).select("entity_id", "region")
-    per_person = (
-        lookup(data.clean(SURVEYS), regions, ["entity_id"])
-        .groupBy(*axes, "beneficiary_id")
-        .agg(
-            F.count("*").alias("surveys"),
-            F.count(OVERALL_SCORE).alias("scores"),
-            F.sum(OVERALL_SCORE).alias("score_sum"),
-            F.count("would_recommend_flag").alias("answers"),
-            F.count_if("would_recommend_flag").alias("yes"),
-        )
+    cube = cube_with_members(
+        lookup(data.clean(SURVEYS), regions, ["entity_id"]),
+        axes,
+        "beneficiary_id",
+        surveys=F.count("*"),
+        scores=F.count(OVERALL_SCORE),
+        score_sum=F.sum(OVERALL_SCORE),
+        answers=F.count("would_recommend_flag"),
+        yes=F.count_if("would_recommend_flag"),
     )
-    return (
-        per_person.cube(*axes)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.sum("surveys").alias("surveys"),
-            F.count_distinct("beneficiary_id").alias("beneficiaries"),
-            F.expr("try_divide(sum(score_sum), sum(scores)) AS mean_satisfaction"),
-            F.expr("try_divide(sum(yes), sum(answers)) AS recommend_share"),
-        )
-        .selectExpr("rolled_up", "* EXCEPT (rolled_up)")
+    return cube.select(
+        "rolled_up",
+        *axes,
+        "surveys",
+        F.col("members").alias("beneficiaries"),
+        F.try_divide("score_sum", "scores").alias("mean_satisfaction"),
+        F.try_divide("yes", "answers").alias("recommend_share"),
     )
 
 
@@ -160,7 +157,7 @@ def satisfaction_mix_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A score is modelled as the overall mean plus effects of its service, respondent and entity.
     """
-    factors = ["service_category", "beneficiary_id", "entity_id"]
+    factors = ("service_category", "beneficiary_id", "entity_id")
     cells = (
         Dataset(spark, data_dir)
         .clean(SURVEYS)
@@ -172,12 +169,12 @@ def satisfaction_mix_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = materialize(cells, "score-cells")
     overall = F.lit(cells.agg(mean_score).first()[0]).cast("double")
     cells = cells.withColumn("deviation", F.col("score_sum") - F.col("count") * overall)
-    effects = additive_effects(cells, factors, SHRINKAGE_SURVEYS, FITTING_PASSES)["entity_id"]
+    effects = additive_effects(cells, factors, SHRINKAGE_SURVEYS, FITTING_PASSES)
     entities = cells.groupBy("entity_id").agg(
         F.sum("count").alias("surveys"), mean_score.alias("raw_mean")
     )
     return lookup(entities, effects, ["entity_id"]).select(
-        *entities.columns, (overall + F.col("entity_id_effect")).alias("adjusted_mean")
+        *entities.columns, (overall + F.col("effect")).alias("adjusted_mean")
     )
 
 

@@ -8,8 +8,9 @@ from civiclake.functions.dates import month_label
 from civiclake.functions.numbers import is_finite, rate
 from civiclake.jobs import job
 from civiclake.operators.frames import present
-from civiclake.operators.intervals import concurrent_totals, overlaps, split_by_month
+from civiclake.operators.intervals import concurrent_totals, split_by_month
 from civiclake.operators.joins import lookup
+from civiclake.operators.overlaps import overlaps
 from civiclake.plans.dataset import Dataset
 from civiclake.sources.feeds import COURSES
 

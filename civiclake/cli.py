@@ -2,18 +2,21 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from civiclake.jobs import all_jobs
-from civiclake.maintenance.compaction import compact
+from civiclake.maintenance.change_feeds import table_changes
 from civiclake.maintenance.incremental_refresh import refresh_incrementally
 from civiclake.plans.bronze import LandingZone
 from civiclake.plans.catalog import catalog
 from civiclake.plans.lakehouse import BRONZE, LAYERS, MONITORING, Lakehouse
 from civiclake.plans.refresh import refresh
+from civiclake.plans.totals import control_totals
 from civiclake.session import build_session
+from civiclake.sources.compaction import compact
 
 _ALL_FOLDERS = (*LAYERS, MONITORING)
 _ROWS_SHOWN = 50
@@ -21,6 +24,8 @@ _ROWS_SHOWN = 50
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("civiclake").setLevel(logging.INFO)
     options.command(options)
 
 
@@ -28,11 +33,15 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="civiclake", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def add(name: str, command, on_lakehouse: bool = True) -> argparse.ArgumentParser:
+    def add(
+        name: str, command: Callable, *, on_lakehouse: bool = True, gives_rows: bool = False
+    ) -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command, error=subparser.error)
         if on_lakehouse:
             subparser.add_argument("root", help="the lakehouse's folder")
+        if gives_rows:
+            subparser.add_argument("--save", help="write all rows as Parquet to this new folder")
         return subparser
 
     refreshing = add("refresh", _refresh)
@@ -43,18 +52,25 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--rebuild", action="store_true", help="also replace current tables")
     refreshing.add_argument("--incremental", action="store_true", help="process only new loads")
 
-    add("catalog", _catalog)
+    add("catalog", _catalog, gives_rows=True)
+    add("totals", _totals, gives_rows=True)
+    add("sql", _sql, gives_rows=True).add_argument("statement")
+
+    changes = add("changes", _changes, gives_rows=True)
+    changes.add_argument("table", help="the table's name, as the catalog lists it")
+    changes.add_argument("--since", type=int, help="the older version (default: the one before)")
+    changes.add_argument("--until", type=int, help="the newer version (default: the newest)")
+    changes.add_argument("--key", action="append", default=[], help="a column of the unique key")
+
     add("compact", _compact)
     add("unused", _unused).add_argument("--keep", type=int, default=10, help="versions to keep")
-    add("sql", _sql).add_argument("statement")
     add("jobs", _jobs, on_lakehouse=False)
 
-    running = add("run", _run, on_lakehouse=False)
+    running = add("run", _run, on_lakehouse=False, gives_rows=True)
     running.add_argument("job")
     running.add_argument("data", help="a lakehouse, or a folder of FEED.parquet tables")
     running.add_argument("--out", help="the lakehouse in which the job keeps its tables")
     running.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE")
-    running.add_argument("--save", help="write the result as Parquet to this new folder")
     return parser
 
 
@@ -62,8 +78,11 @@ def _lakehouse(options: argparse.Namespace) -> Lakehouse:
     return Lakehouse(build_session(), options.root)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_ROWS_SHOWN, truncate=60)
+def _put_out(rows: DataFrame, options: argparse.Namespace) -> None:
+    if options.save:
+        rows.write.parquet(options.save)
+    else:
+        rows.show(_ROWS_SHOWN, truncate=60)
 
 
 def _refresh(options: argparse.Namespace) -> None:
@@ -75,7 +94,7 @@ def _refresh(options: argparse.Namespace) -> None:
     lake = _lakehouse(options)
     if options.adopt:
         lake.adopt_raw_tables(options.adopt)
-    schemas = options.schemas or f"{lake.root}/schemas"
+    schemas = options.schemas or lake.schema_folder
     landing = LandingZone(options.landing, schemas) if options.landing else None
     if options.incremental:
         refresh_incrementally(refresh(lake, landing, [BRONZE]))
@@ -85,7 +104,24 @@ def _refresh(options: argparse.Namespace) -> None:
 
 def _catalog(options: argparse.Namespace) -> None:
     """List the published tables."""
-    _show(catalog(_lakehouse(options), _ALL_FOLDERS))
+    _put_out(catalog(_lakehouse(options), _ALL_FOLDERS), options)
+
+
+def _totals(options: argparse.Namespace) -> None:
+    """Count the rows, ids and orphans of the fifteen tables, to reconcile the layers."""
+    _put_out(control_totals(_lakehouse(options)), options)
+
+
+def _changes(options: argparse.Namespace) -> None:
+    """List the rows that changed between two versions of a table. With a key, tell updates."""
+    tables = {table.name: table for table in _lakehouse(options).published_tables(_ALL_FOLDERS)}
+    table = tables.get(options.table) or options.error(f"there is no table {options.table}")
+    newest = table.version().number
+    until = newest if options.until is None else options.until
+    since = until - 1 if options.since is None else options.since
+    if not 0 <= since <= until <= newest:
+        options.error(f"the versions must be in order and lie from 0 to {newest}")
+    _put_out(table_changes(table, since, until, options.key), options)
 
 
 def _compact(options: argparse.Namespace) -> None:
@@ -105,7 +141,7 @@ def _sql(options: argparse.Namespace) -> None:
     """Run a Spark SQL query over the fifteen tables."""
     lake = _lakehouse(options)
     lake.register_views()
-    _show(lake.spark.sql(options.statement))
+    _put_out(lake.spark.sql(options.statement), options)
 
 
 def _jobs(_options: argparse.Namespace) -> None:
@@ -128,8 +164,4 @@ def _run(options: argparse.Namespace) -> None:
         if "out_dir" not in parameters:
             options.error(f"{options.job} keeps no tables; use --save for its result")
         settings["out_dir"] = options.out
-    result = function(build_session(), options.data, **settings)
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        _show(result)
+    _put_out(function(build_session(), options.data, **settings), options)

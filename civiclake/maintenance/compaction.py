@@ -1,105 +1,34 @@
-"""Merging the small files that frequent appends leave behind."""
-
-import math
-from dataclasses import dataclass
-from itertools import accumulate
+"""What compaction makes of a raw table that has grown by daily appends."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.dates import month_label
 from civiclake.jobs import job
-from civiclake.operators.frames import quoted, small_frame
-from civiclake.operators.joins import lookup
+from civiclake.operators.frames import small_frame
 from civiclake.plans.dataset import Dataset
 from civiclake.plans.lakehouse import BRONZE, Lakehouse
+from civiclake.sources.compaction import compact, count_files, storage_lot
 from civiclake.sources.feeds import INGEST_TS, SURVEYS
-from civiclake.sources.tables import Table, partition_value
-
-TARGET_FILE_BYTES = 128 * 2**20
 
 _DAYS_PER_MONTH = 31
-
-
-@dataclass(frozen=True)
-class FileCount:
-    files: int
-    bytes: int
-
-
-def count_files(table: Table, version: int | None = None) -> dict[str | None, FileCount]:
-    """The data files of each partition, from a listing that Spark spreads over the cluster."""
-    folders = [table.locate(folder) for folder in table.version(version).folders]
-    if not folders:
-        return {}
-    listing = table.spark.read.load(folders, format="binaryFile", recursiveFileLookup=True)
-    partition = F.regexp_extract("path", r"([^/]*)/[^/]*\z", 1)
-    totals = listing.groupBy(partition if table.spec.partition_by else F.lit("")).agg(
-        F.count("*"), F.sum("length")
-    )
-    return {partition_value(name): FileCount(*sizes) for name, *sizes in totals.collect()}
-
-
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> list[str | None]:
-    """Rewrite the partitions that have more files than their bytes need; return their values.
-
-    All are rewritten by one job and published together, so a stop halfway changes nothing. A
-    partition that has not changed since its last compaction is left alone.
-    """
-    version = table.version()
-    folders = version.folders_by_partition()
-    settled = set(version.progress.get("compacted", ())) & set(version.folders)
-    wanted = {
-        partition: needed
-        for partition, found in count_files(table, version.number).items()
-        if found.files > (needed := math.ceil(found.bytes / target_bytes))
-        and not settled.issuperset(folders[partition])
-    }
-    if wanted:
-        draft = table.write(_one_task_per_file(table, wanted), rebalance=False)
-        compacted = sorted({*settled, *draft.folders})
-        table.replace_partitions(draft, wanted, same_rows=True, compacted=compacted)
-    return list(wanted)
-
-
-def _one_task_per_file(table: Table, files: dict[str | None, int]) -> DataFrame:
-    """Deal each partition's rows out evenly to as many tasks as it is to have files.
-
-    The deal goes by where a row is stored, so it survives a retried task and also parts equal rows.
-    """
-    plan = small_frame(
-        table.spark,
-        zip(files, files.values(), accumulate(files.values(), initial=0)),
-        "_partition string, _files int, _first_task int",
-    )
-    rows, column = table.read_partitions(files), table.spec.partition_by
-    placed = rows.select(
-        "*",
-        (F.col(column) if column else F.lit(None).cast("string")).alias("_partition"),
-        F.hash("_metadata.file_path", "_metadata.row_index").alias("_lot"),
-    )
-    # One row per partition, and a table has few.
-    return (
-        lookup(placed, F.broadcast(plan), ["_partition"])
-        .repartitionById(sum(files.values()), F.expr("_first_task + pmod(_lot, _files)"))
-        .selectExpr(*map(quoted, rows.columns))
-    )
+_ROWS_PER_FILE = 500_000
 
 
 @job
-def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def compact_small_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store the raw surveys by load month as daily appends leave them, then compact the table.
 
     Returns per month the rows read back afterwards, and the number of files before and after.
     """
-    table = Lakehouse(spark).side_table(
+    table = Lakehouse(spark, out_dir).side_table(
         BRONZE, "surveys_by_load_month", "Raw surveys by month of loading.", "load_month"
     )
-    surveys = Dataset(spark, data_dir).raw(SURVEYS)
-    by_day = _tasks_per_load_day(surveys).withColumn(
-        "load_month", month_label(F.to_date(INGEST_TS))
-    )
-    before = count_files(table.append(table.write(by_day, rebalance=False)))
+    by_day = _tasks_per_load_day(Dataset(spark, data_dir).raw(SURVEYS))
+    by_day = by_day.withColumn("load_month", month_label(F.to_date(INGEST_TS)))
+    before = count_files(table.replace(table.write(by_day, rebalance=False)))
     compact(table)
     after = count_files(table)
     files = small_frame(
@@ -109,16 +38,26 @@ def compact_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # A month's load days as bits, which spares a second distinct count.
     days = F.bit_or(F.expr(f"shiftleft(1L, day({INGEST_TS}))"))
-    rows = table.read().groupBy("load_month")
-    return rows.agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("survey_id").alias("survey_count"),
-        F.bit_count(days).alias("load_days"),
-    ).join(files, "load_month")
+    return (
+        table.read()
+        .groupBy("load_month")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("survey_id").alias("survey_count"),
+            F.bit_count(days).alias("load_days"),
+        )
+        .join(files, "load_month")
+    )
 
 
 def _tasks_per_load_day(rows: DataFrame) -> DataFrame:
-    """Give each day of the month tasks of its own; their number grows with the input."""
-    tasks = max(1, math.ceil(rows.rdd.getNumPartitions() / _DAYS_PER_MONTH))
-    lot = F.pmod(F.hash("_metadata.file_path", "_metadata.row_index"), F.lit(tasks))
-    return rows.repartitionById(_DAYS_PER_MONTH * tasks, (F.day(INGEST_TS) - 1) * tasks + lot)
+    """Keep a month's load days in different tasks, and share a large day among several."""
+    day = F.to_date(INGEST_TS)
+    tasks = dict(rows.groupBy(day).agg(F.ceil(F.count("*") / _ROWS_PER_FILE)).collect())
+    shared = {load_day: count for load_day, count in tasks.items() if count > 1}
+    part = F.lit(0)
+    if shared:
+        sizes = F.map_from_arrays(F.lit(list(shared)), F.lit(list(shared.values())))
+        part = F.zeroifnull(F.pmod(storage_lot(), F.try_element_at(sizes, day)))
+    task = part * _DAYS_PER_MONTH + F.day(day) - 1
+    return rows.repartitionById(_DAYS_PER_MONTH * max(tasks.values(), default=1), task)

@@ -68,22 +68,20 @@ def point_in_time_survey_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A survey from before the entity's first version takes that version, marked as backdated.
     """
-    data = Dataset(spark, data_dir)
-    attributes = ("sector", "region", "entity_status", f"{LOADED_AT} AS version_ts")
+    data, attributes = Dataset(spark, data_dir), ("sector", "region", "entity_status")
     per_load = latest_per_key(data.clean(ENTITIES), ["entity_id", LOADED_AT], [SOURCE_FILE])
-    versions = per_load.selectExpr("entity_id", f"date({LOADED_AT}) AS survey_date", *attributes)
-    in_force = latest_per_key(versions, ["entity_id", "survey_date"], ["version_ts"])
+    version = F.struct(F.col(LOADED_AT).alias("version_ts"), *attributes)
+    per_day = per_load.groupBy("entity_id", F.to_date(LOADED_AT).alias("survey_date")).agg(
+        F.min(version).alias("first_of_day"), F.max(version).alias("last_of_day")
+    )
     surveys = data.clean(SURVEYS).selectExpr(
         "survey_id", "entity_id", "survey_date", f"{OVERALL_SCORE} AS score"
     )
-    # The first version also stands at the start of time. Undated surveys sort even before that.
-    backdated = (
-        versions.groupBy("entity_id")
-        .agg(F.min_by(F.struct(*versions.columns), "version_ts").alias("first"))
-        .select("first.*")
-        .withColumn("survey_date", F.date_from_unix_date(F.lit(-(2**31))))
-    )
-    states = in_force.withColumn("match_kind", F.lit("in_force")).unionByName(
-        backdated.withColumn("match_kind", F.lit("backdated"))
+    in_force = F.to_date("last_of_day.version_ts") <= F.col("survey_date")
+    taken = F.when(in_force, F.col("last_of_day")).otherwise(F.col("first_of_day"))
+    kind = F.when(in_force, "in_force").when(~in_force, "backdated").otherwise("none")
+    return lookup_as_of(surveys, per_day, ["entity_id"], "survey_date", backdate=True).select(
+        *surveys.columns,
+        *[taken[name].alias(name) for name in (*attributes, "version_ts")],
+        kind.alias("match_kind"),
     )
-    return lookup_as_of(surveys, states, ["entity_id"], "survey_date").fillna("none", "match_kind")

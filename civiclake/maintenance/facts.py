@@ -13,6 +13,7 @@ from civiclake.operators.joins import lookup
 from civiclake.plans import star
 from civiclake.plans.cleaning import LOADED_AT
 from civiclake.plans.dataset import Dataset
+from civiclake.plans.gold import store_dimensions
 from civiclake.plans.lakehouse import GOLD, Lakehouse
 from civiclake.sources.feeds import COURSES, ENTITIES, MEASUREMENTS
 from civiclake.sources.tables import Table
@@ -112,8 +113,10 @@ def backfill_measurement_months(
     The step runs twice, as after a retry. Returns each month's rows before and after, and whether
     its files changed.
     """
-    facts = Dataset(spark, data_dir).fact(MEASUREMENTS)
-    table = Lakehouse(spark).table(GOLD, MEASUREMENTS)
+    data, lake = Dataset(spark, data_dir), Lakehouse(spark)
+    store_dimensions(data, lake)
+    facts = star.fact(MEASUREMENTS, data.clean(MEASUREMENTS), lake.dimension)
+    table = lake.table(GOLD, MEASUREMENTS)
 
     def add(rows: DataFrame) -> None:
         append_new_loads(table, {MEASUREMENTS.name: rows}, LOADED_AT)

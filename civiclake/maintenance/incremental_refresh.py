@@ -14,6 +14,7 @@ from civiclake.plans.refresh import refresh, refresh_gold, refresh_silver
 from civiclake.plans.silver import write_silver
 from civiclake.plans.totals import fact_growth
 from civiclake.session import side_by_side
+from civiclake.sources.compaction import compact_if_due
 from civiclake.sources.feeds import EVENT_FEEDS, FEEDS, INGEST_TS, MASTER_FEEDS, Feed
 from civiclake.workspace import materialize
 
@@ -29,7 +30,7 @@ def refresh_incrementally(lake: Lakehouse) -> Lakehouse:
     new_raw = {feed: _new_rows(lake, BRONZE, SILVER, feed, due[feed]) for feed in due}
     extendable = {feed: rows for feed, rows in new_raw.items() if rows is not None}
     for feed, draft in write_silver(lake, extendable).items():
-        lake.table(SILVER, feed).append(draft, built_from=due[feed])
+        compact_if_due(lake.table(SILVER, feed).append(draft, built_from=due[feed]))
     refresh_silver(lake)
     refresh_gold(lake, MASTER_FEEDS)
     facts = lake.outdated(GOLD, EVENT_FEEDS)
@@ -65,6 +66,7 @@ def _update_fact(lake: Lakehouse, feed: Feed, versions: dict[str, int]) -> None:
         rows = restated(rows, changes[key], key)
     added = star.fact(feed, cleaned, lambda master: lake.read_input(GOLD, master, versions))
     table.replace_partitions(rows.unionByName(added), months, built_from=versions)
+    compact_if_due(table)
 
 
 @job

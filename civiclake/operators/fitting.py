@@ -63,26 +63,46 @@ def least_squares(
 
 
 def additive_effects(
-    cells: DataFrame, factors: Sequence[str], shrinkage: float, passes: int
-) -> dict[str, DataFrame]:
+    cells: DataFrame, factors: tuple[str, str, str], shrinkage: float, passes: int
+) -> DataFrame:
     """Explain deviations from a mean as the sum of one effect per factor, by backfitting.
 
     `cells` has a row per combination of factor values, with its `count` of observations and their
-    summed `deviation`; it is read many times and should be stored. A pass renews the factors in
-    order. An effect is its observations' mean residual, shrunk as if `shrinkage` more had none.
-    Returns, per factor, a frame of its values and their `<factor>_effect`.
+    summed `deviation`; it is read many times and should be stored. A pass renews the three factors
+    in order. An effect is its observations' mean residual, shrunk as if `shrinkage` more had none.
+    Returns the values of the last factor with their `effect`.
+
+    The middle factor should be the one with the most values. Only its step reads the cells; the
+    other two work on totals per pair of their own values, which are all that a pass stores.
     """
-    effects = {}
+    first, middle, last = factors
+
+    def effects(rows: DataFrame, factor: str, *explained_by: str) -> DataFrame:
+        residual = F.col("deviation") - F.col("count") * sum(map(F.col, explained_by))
+        effect = F.sum(residual) / (F.sum("count") + shrinkage)
+        return rows.groupBy(factor).agg(effect.alias(f"{factor}_effect"))
+
+    first_effect, middle_effect, last_effect = (f"{factor}_effect" for factor in factors)
+    pairs, of_last = cells, None
+
+    def with_last(rows: DataFrame) -> DataFrame:
+        if of_last is None:
+            return rows.withColumn(last_effect, F.lit(0.0))
+        return lookup(rows, of_last, [last])
+
     for _ in range(passes):
-        for factor in factors:
-            others = [other for other in effects if other != factor]
-            explained = cells
-            for other in others:
-                explained = lookup(explained, effects[other], [other])
-            residual = " - ".join(["deviation", *[f"count * {other}_effect" for other in others]])
-            effect = F.expr(f"sum({residual}) / (sum(count) + {shrinkage}D) AS {factor}_effect")
-            effects[factor] = materialize(explained.groupBy(factor).agg(effect), "effects")
-    return effects
+        of_first = materialize(effects(with_last(pairs), first, last_effect), "effects")
+        explained = lookup(cells, of_first, [first])
+        of_middle = effects(with_last(explained), middle, first_effect, last_effect)
+        net_deviation = F.col("deviation") - F.col("count") * F.col(middle_effect)
+        pairs = materialize(
+            lookup(explained, of_middle, [middle])
+            .groupBy(first, last, first_effect)
+            .agg(F.sum("count").alias("count"), F.sum(net_deviation).alias("deviation")),
+            "pair-totals",
+        )
+        of_last = effects(pairs, last, first_effect)
+    return of_last.withColumnRenamed(last_effect, "effect")
 
 
 def rake(
@@ -108,11 +128,16 @@ def rake(
             stratum, name, f"overall * scale AS {name}_target"
         )
         cells = lookup(cells, targets, [stratum, name])
+    cells, weighted = cells.withColumn("weight", F.lit(1.0)), F.expr("sum(weight * count)")
     if size <= limit:
         # A stratum then fits one task, in which all steps below run without a further shuffle.
         cells = cells.repartition(stratum)
-    cells = cells.withColumn("weight", F.lit(1.0))
     for name in list(attributes) * passes:
-        reached = f"sum(weight * count) OVER (PARTITION BY {stratum}, {name})"
-        cells = cells.withColumn("weight", F.expr(f"weight * {name}_target / {reached}"))
+        margin, wanted = [stratum, name], F.expr(f"weight * {name}_target")
+        if size <= limit:
+            cells = cells.withColumn("weight", wanted / weighted.over(Window.partitionBy(*margin)))
+        else:
+            reached = cells.groupBy(*margin).agg(weighted.alias("reached"))
+            cells = lookup(cells, reached, margin).withColumn("weight", wanted / F.col("reached"))
+            cells = materialize(cells.drop("reached"), "raking-cells")
     return cells.select(*counts.columns, "weight")

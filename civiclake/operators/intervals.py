@@ -13,17 +13,25 @@ from civiclake.functions.dates import inclusive_days
 from civiclake.operators.joins import lookup
 
 
-def with_run_start(rows: DataFrame, keys: Sequence[str], day: str, max_gap: int) -> DataFrame:
-    """Add `run_start`: the first day of the key's run of days that are at most `max_gap` apart."""
+def in_runs(
+    rows: DataFrame, keys: Sequence[str], day: str, max_gap: int, min_rows: int = 1
+) -> DataFrame:
+    """The rows in runs of at least `min_rows`, each with its run's first day as `run_start`.
+
+    A run is a longest stretch of a key's rows whose days are at most `max_gap` apart.
+    """
     in_order = Window.partitionBy(*keys).orderBy(day)
     continues = F.datediff(day, F.lag(day).over(in_order)) <= max_gap
-    runs = (
-        rows.select(*keys, day)
-        .distinct()
+    run_days = (
+        rows.groupBy(*keys, day)
+        .count()
         .withColumn("run_start", F.when(continues, None).otherwise(F.col(day)))
         .withColumn("run_start", F.max("run_start").over(in_order))
+        .withColumn("count", F.sum("count").over(Window.partitionBy(*keys, "run_start")))
+        .where(F.col("count") >= min_rows)
+        .drop("count")
     )
-    return lookup(rows, runs, [*keys, day])
+    return lookup(rows, run_days, [*keys, day], "inner")
 
 
 def split_by_month(spans: DataFrame, start: str, end: str) -> DataFrame:
@@ -49,73 +57,3 @@ def concurrent_totals(
         .withColumns({name: F.sum(name).over(in_order) for name in amounts})
         .withColumn("days", F.datediff(F.lead("day").over(in_order), "day"))
     )
-
-
-def overlaps(spans: DataFrame, key: str, item: str, start: str, end: str) -> DataFrame:
-    """For each distinct span, what it shares with the spans of other items under the same key.
-
-    Returns the spans that overlap any, with the number of `other_items`, the `least_other_item`
-    and the `longest_overlap` in days. An item may have several spans.
-
-    No pairs of spans are formed. Two spans overlap exactly if both cover the later start, so it is
-    enough to summarise, for each day on which any span starts, the items that cover it.
-    """
-    spans = spans.select(key, item, start, end).toDF("key", "item", "start", "end").distinct()
-    start_days = spans.groupBy("key").agg(F.collect_set("start").alias("days"))
-    covered = lookup(spans, start_days, ["key"]).selectExpr(
-        *spans.columns, "explode(filter(days, day -> day BETWEEN start AND end)) AS day"
-    )
-    # An item counts on the first day that it shares with the span; on the first day, all do.
-    newly_met = """
-        aggregate(by_previous_day, 0L, (sum, p) -> sum + IF(p.day >= start, 0, p.items))
-        - IF(day = start, 1, 0)"""
-    least_other = "IF(item = least, next_least, least)"
-    others_reach = "IF(item = farthest.item, next_farthest, farthest.reach)"
-    return (
-        lookup(covered, _contested_days(covered), ["key", "day"], "inner")
-        .groupBy(*spans.columns)
-        .agg(
-            F.expr(f"sum({newly_met}) AS other_items"),
-            F.expr(f"min({least_other}) AS least_other_item"),
-            F.expr(f"max(datediff(least(end, {others_reach}), day) + 1) AS longest_overlap"),
-        )
-        .toDF(key, item, start, end, "other_items", "least_other_item", "longest_overlap")
-    )
-
-
-def _contested_days(covered: DataFrame) -> DataFrame:
-    """A summary of each start day that two or more items cover.
-
-    It holds the two least items, the two farthest ends of different items, and the number of items
-    by the previous start day that they covered.
-    """
-    items = (
-        covered.groupBy("key", "item", "day")
-        .agg(F.max("end").alias("reach"))
-        .withColumn("previous", F.lag("day").over(Window.partitionBy("key", "item").orderBy("day")))
-    )
-    leaders = (
-        items.groupBy("key", "day", "previous")
-        .agg(
-            F.count("*").alias("items"),
-            F.min("item").alias("least"),
-            F.max(F.struct("reach", "item")).alias("farthest"),
-        )
-        .groupBy("key", "day")
-        .agg(
-            F.sum("items").alias("items"),
-            F.min("least").alias("least"),
-            F.max("farthest").alias("farthest"),
-            F.expr("collect_list(struct(previous AS day, items)) AS by_previous_day"),
-        )
-        .where("items > 1")
-    )
-    runners_up = (
-        lookup(items, leaders, ["key", "day"], "inner")
-        .groupBy("key", "day")
-        .agg(
-            F.expr("min(item) FILTER (WHERE item <> least) AS next_least"),
-            F.expr("max(reach) FILTER (WHERE item <> farthest.item) AS next_farthest"),
-        )
-    )
-    return leaders.join(runners_up, ["key", "day"])

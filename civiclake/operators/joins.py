@@ -2,12 +2,22 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from civiclake.operators.frames import distinct_periods
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join `rows` to a `table` that has one row per key. A null key matches a null key.
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    condition: Column | None = None,
+) -> DataFrame:
+    """Join `rows` to the one row of `table` that has their keys and meets the `condition`, if any.
+
+    A null key matches a null key.
 
     No broadcast is forced: Spark broadcasts the table while its size is under the threshold and
     shuffles otherwise. Adaptive execution can split a hot key of `rows` over many tasks only if
@@ -19,8 +29,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
         if clashes:
             raise ValueError(f"Both sides of the lookup have the columns {clashes}")
     theirs = {key: f"_lookup_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in theirs.items()))
-    return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
+    matches = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in theirs.items()))
+    if condition is not None:
+        matches &= condition
+    return rows.join(table.withColumnsRenamed(theirs), matches, how).drop(*theirs.values())
 
 
 def conform(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -33,25 +45,32 @@ def conform(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     return facts
 
 
-def lookup_as_of(rows: DataFrame, states: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+def lookup_as_of(
+    rows: DataFrame, states: DataFrame, keys: Sequence[str], day: str, *, backdate: bool = False
+) -> DataFrame:
     """Give each row the columns of its key's latest state on or before its `day`, else nulls.
 
-    `states` has one row per key and `day`. The days that `rows` ask about are merged into each
-    key's timeline and states are carried forward along it. A timeline has at most two entries per
-    calendar day, and the rows themselves only meet an equi-join.
+    `states` has one row per key and `day`. With `backdate`, a key's first state also holds for all
+    days before it.
+
+    The rows are read once and meet one equi-join. Each state is filed under the years in which it
+    holds, so a row is compared with one year's states at most, however long its key's history is.
     """
-    values = [name for name in states.columns if name not in (*keys, day)]
-    known = states.select(*keys, day, F.struct(*values).alias("_state"))
-    asked = rows.select(*keys, day).distinct().withColumn("_asked", F.lit(True))
-    so_far = (
-        Window.partitionBy(*keys)
-        .orderBy(day, F.asc_nulls_first("_asked"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    answers = (
-        known.unionByName(asked, allowMissingColumns=True)
-        .withColumn("_state", F.last("_state", ignorenulls=True).over(so_far))
-        .where("_asked")
-        .select(*keys, day, "_state.*")
+    years = F.lit(distinct_periods(states, F.year(day))).cast("array<int>")
+
+    def era(date: str) -> Column:
+        """A date's year, counting only the years in which any state begins."""
+        return F.size(F.filter(years, lambda year: year <= F.year(date)))
+
+    in_order = Window.partitionBy(*keys).orderBy(day)
+    is_backdated = F.lit(backdate) & F.lag(day).over(in_order).isNull()
+    filed = (
+        states.withColumn("_since", F.when(~is_backdated, F.col(day)))
+        .withColumn("_until", F.lead(day).over(in_order))
+        .withColumn("_last_era", F.nvl2("_until", era("_until"), F.size(years)))
+        .withColumn("_era", F.explode(F.sequence(era("_since"), "_last_era")))
+        .drop(day, "_last_era")
     )
-    return lookup(rows, answers, [*keys, day])
+    holds = F.expr(f"{day} IS NOT NULL AND ({day} < _since OR {day} >= _until) IS NOT TRUE")
+    joined = lookup(rows.withColumn("_era", era(day)), filed, [*keys, "_era"], condition=holds)
+    return joined.drop("_era", "_since", "_until")

@@ -19,7 +19,7 @@ from civiclake.sources.feeds import (
     SURVEYS,
     Feed,
 )
-from civiclake.sources.landing import LandingReplay, read_archive
+from civiclake.sources.landing import LandingReplay, archived_name, read_archive
 from civiclake.streaming.ingest import CsvSource, ingest
 from civiclake.workspace import new_folder
 
@@ -30,10 +30,12 @@ class LandingZone:
 
     folder: str
     schema_folder: str
+    infer_types: bool = True
 
     def source(self, feed: Feed) -> CsvSource:
+        schema_location = f"{self.schema_folder}/{feed.name}"
         return CsvSource(
-            f"{self.folder}/{feed.name}", f"{self.schema_folder}/{feed.name}", feed.columns
+            f"{self.folder}/{feed.name}", schema_location, feed.columns, self.infer_types
         )
 
 
@@ -44,12 +46,17 @@ def refresh_bronze(lake: Lakehouse, landing: LandingZone) -> None:
     )
 
 
-def load_archive(lake: Lakehouse, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> Lakehouse:
-    """Deliver the archived files of some feeds again, and ingest each delivery as one load."""
+def load_archive(
+    lake: Lakehouse, data_dir: str, feeds: Sequence[Feed] = FEEDS, *, infer_types: bool = True
+) -> Lakehouse:
+    """Deliver the archived files of some feeds again, and ingest each delivery as one load.
+
+    Files whose names the lakehouse has loaded before add nothing.
+    """
     spark, names = lake.spark, [feed.name for feed in feeds]
     lines = read_archive(spark, data_dir).where(F.col("source_name").isin(names))
     replay = LandingReplay(lines, new_folder(spark, "replay"), names)
-    landing = LandingZone(replay.landing, f"{lake.root}/schemas")
+    landing = LandingZone(replay.landing, lake.schema_folder, infer_types)
 
     def load(feed: Feed) -> None:
         source, table = landing.source(feed), lake.table(BRONZE, feed)
@@ -62,41 +69,47 @@ def load_archive(lake: Lakehouse, data_dir: str, feeds: Sequence[Feed] = FEEDS)
     return lake
 
 
-def archived_rows(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """The raw table that a feed's archived deliveries give, with the archive's file names."""
-    rows = load_archive(Lakehouse(spark), data_dir, [feed]).table(BRONZE, feed).read()
-    return rows.withColumn(SOURCE_FILE, F.url_decode(SOURCE_FILE))
-
-
-def _expected_columns(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return archived_rows(spark, data_dir, feed).selectExpr(*feed.columns, SOURCE_FILE)
+def _load(spark: SparkSession, data_dir: str, out_dir: str | None, feed: Feed) -> DataFrame:
+    """Returns the feed's expected columns; the table also keeps those that senders have added."""
+    rows = load_archive(Lakehouse(spark, out_dir), data_dir, [feed]).table(BRONZE, feed).read()
+    return rows.select(*feed.columns, archived_name(SOURCE_FILE))
 
 
 @job
-def bronze_public_entities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the archived entity files, delivery by delivery, into a raw table."""
-    return _expected_columns(spark, data_dir, ENTITIES)
+def bronze_public_entities(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Stream the archived entity files, delivery by delivery, into an append-only raw table."""
+    return _load(spark, data_dir, out_dir, ENTITIES)
 
 
 @job
-def bronze_performance_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the archived indicator files, delivery by delivery, into a raw table."""
-    return _expected_columns(spark, data_dir, INDICATORS)
+def bronze_performance_indicators(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Stream the archived indicator files, delivery by delivery, into an append-only raw table."""
+    return _load(spark, data_dir, out_dir, INDICATORS)
 
 
 @job
-def bronze_performance_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the archived measurement files, delivery by delivery, into a raw table."""
-    return _expected_columns(spark, data_dir, MEASUREMENTS)
+def bronze_performance_measurements(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Stream the archived measurement files, delivery by delivery, into an append-only raw table."""
+    return _load(spark, data_dir, out_dir, MEASUREMENTS)
 
 
 @job
-def bronze_beneficiary_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the archived survey files, delivery by delivery, into a raw table."""
-    return _expected_columns(spark, data_dir, SURVEYS)
+def bronze_beneficiary_satisfaction(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Stream the archived survey files, delivery by delivery, into an append-only raw table."""
+    return _load(spark, data_dir, out_dir, SURVEYS)
 
 
 @job
-def bronze_training_programs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the archived course files, delivery by delivery, into a raw table."""
-    return _expected_columns(spark, data_dir, COURSES)
+def bronze_training_programs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Stream the archived course files, delivery by delivery, into an append-only raw table."""
+    return _load(spark, data_dir, out_dir, COURSES)

@@ -1,10 +1,14 @@
 """The gold layer's tables, each built on its own straight from the raw tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.jobs import job
+from civiclake.plans import star
 from civiclake.plans.dataset import Dataset
 from civiclake.plans.lakehouse import GOLD, Lakehouse
+from civiclake.session import side_by_side
 from civiclake.sources.feeds import (
     COURSES,
     ENTITIES,
@@ -16,10 +20,22 @@ from civiclake.sources.feeds import (
 )
 
 
+def store_dimensions(data: Dataset, lake: Lakehouse, feeds: Sequence[Feed] = MASTER_FEEDS) -> None:
+    """Replace stored dimensions. Spark knows the true size of these when it plans a join."""
+    side_by_side(
+        lake.spark, lambda feed: lake.table(GOLD, feed).replace(data.dimension(feed)), feeds
+    )
+
+
 def _rebuild(spark: SparkSession, data_dir: str, out_dir: str | None, feed: Feed) -> DataFrame:
-    data = Dataset(spark, data_dir)
-    rows = data.dimension(feed) if feed in MASTER_FEEDS else data.fact(feed)
-    return Lakehouse(spark, out_dir).table(GOLD, feed).replace(rows).read()
+    """A fact's dimensions are stored with it, so that the two always agree."""
+    data, lake = Dataset(spark, data_dir), Lakehouse(spark, out_dir)
+    if feed in MASTER_FEEDS:
+        rows = data.dimension(feed)
+    else:
+        store_dimensions(data, lake, star.DIMENSIONS_OF[feed])
+        rows = star.fact(feed, data.clean(feed), lake.dimension)
+    return lake.table(GOLD, feed).replace(rows).read()
 
 
 @job

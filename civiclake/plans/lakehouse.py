@@ -68,6 +68,7 @@ class Lakehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root or new_folder(spark, "lakehouse")).rstrip("/")
+        self.schema_folder = f"{self.root}/schemas"
         self._tables: dict[str, Table] = {}
 
     def table(self, layer: str, feed: Feed) -> Table:
@@ -77,6 +78,10 @@ class Lakehouse:
             self._tables[path] = Table(self.spark, path, table_spec(layer, feed))
         return self._tables[path]
 
+    def dimension(self, feed: Feed) -> DataFrame:
+        """The dimension of a master feed, as it is published just now."""
+        return self.table(GOLD, feed).read()
+
     def side_table(
         self,
         layer: str,

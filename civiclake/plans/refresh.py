@@ -7,21 +7,17 @@ lets it carry on where a stopped one left off.
 
 import logging
 from collections.abc import Callable, Collection
-from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from civiclake.functions.dates import at_time
 from civiclake.jobs import job
 from civiclake.plans import star
 from civiclake.plans.bronze import LandingZone, load_archive, refresh_bronze
-from civiclake.plans.dataset import Dataset
-from civiclake.plans.lakehouse import BRONZE, GOLD, LAYERS, SILVER, Lakehouse, table_name
+from civiclake.plans.lakehouse import BRONZE, GOLD, LAYERS, SILVER, Lakehouse
 from civiclake.plans.silver import write_silver
-from civiclake.plans.totals import control_totals, fact_growth, row_counts
+from civiclake.plans.totals import control_totals, fact_growth
 from civiclake.session import side_by_side
-from civiclake.sources.feeds import COURSES, EVENT_FEEDS, FEEDS, INGEST_TS, MASTER_FEEDS, Feed
+from civiclake.sources.feeds import EVENT_FEEDS, FEEDS, MASTER_FEEDS, Feed
 
 # Told a gold table's name, and "started" or "written" (but not yet published). If it raises, the
 # refresh stops at that point.
@@ -30,10 +26,6 @@ Listener = Callable[[str, str], None]
 log = logging.getLogger(__name__)
 
 
-class PlannedStop(Exception):
-    """Interrupts a run on purpose, to rehearse its recovery."""
-
-
 def _log_step(name: str, step: str) -> None:
     log.info("%s: %s", name, step)
 
@@ -93,47 +85,19 @@ def refresh_gold(
 
 
 @job
-def refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_all_layers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build all fifteen tables from the archived deliveries alone; return their control totals."""
-    return control_totals(refresh(load_archive(Lakehouse(spark), data_dir)))
+    return control_totals(refresh(load_archive(Lakehouse(spark, out_dir), data_dir)))
 
 
 @job
-def refresh_new_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_new_deliveries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Load the archived deliveries on top of the raw tables, and refresh silver and gold.
 
-    Returns the rows per fact table, sector and month, and how many of them are new.
+    Returns the rows per fact table, sector and month, and how many of them this run has added.
     """
-    lake = Lakehouse(spark).adopt_raw_tables(data_dir)
+    lake = Lakehouse(spark, out_dir).adopt_raw_tables(data_dir)
     last_loads = {feed: lake.last_load(feed) for feed in EVENT_FEEDS}
     return fact_growth(refresh(load_archive(lake, data_dir)), last_loads)
-
-
-@job
-def refresh_resume_after_stop(
-    spark: SparkSession, data_dir: str, *, first_loads_before: str = "2025-01-01"
-) -> DataFrame:
-    """Rehearse recovery: publish the older loads, stop a full refresh amid the facts, restart it.
-
-    Returns the rows that a reader finds in each silver and gold table after each of the three.
-    """
-    data, lake = Dataset(spark, data_dir), Lakehouse(spark).adopt_raw_tables(data_dir)
-
-    def visible(phase: str) -> dict[tuple[str, str], DataFrame]:
-        return {(phase, t.name): t.read() for t in lake.published_tables([SILVER, GOLD])}
-
-    def stop_amid_facts(name: str, step: str) -> None:
-        """Lets the course facts be written, but not published, and the other facts not begin."""
-        if name.startswith("fact_") and (name, step) != (table_name(GOLD, COURSES), "started"):
-            raise PlannedStop(name)
-
-    is_early = F.col(INGEST_TS) < at_time(first_loads_before)
-    for feed, draft in write_silver(lake, {f: data.raw(f).where(is_early) for f in FEEDS}).items():
-        lake.table(SILVER, feed).replace(draft)
-    refresh(lake, layers=[GOLD])
-    seen = visible("first")
-    with suppress(PlannedStop):
-        refresh(lake, listener=stop_amid_facts)
-    seen |= visible("stopped")
-    refresh(Lakehouse(spark, lake.root))
-    return row_counts(seen | visible("resumed"), "phase string, table_name string")

@@ -1,63 +1,16 @@
-"""What ingestion makes of the archived deliveries: schemas, types, faulty records and restarts."""
+"""What ingestion makes of the archived deliveries: schemas, types and faulty records."""
 
-from collections.abc import Callable, Mapping
-
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.csv import read_inferred
 from civiclake.jobs import job
 from civiclake.operators.frames import quoted, small_frame, union_all
-from civiclake.plans.bronze import archived_rows, load_archive
+from civiclake.plans.bronze import load_archive
 from civiclake.plans.lakehouse import BRONZE, MONITORING, Lakehouse
-from civiclake.plans.refresh import PlannedStop
-from civiclake.session import side_by_side
+from civiclake.plans.trial_loads import TrialLoad, report_per_source
 from civiclake.sources.feeds import DELIVERY_NO, FEEDS, RESCUED, SOURCE_FILE, SURVEYS, Feed
-from civiclake.sources.landing import LandingReplay, read_archive, safe_name
-from civiclake.sources.registry import SchemaRegistry
-from civiclake.streaming.ingest import CsvSource, admitted_files, ingest
-from civiclake.workspace import new_folder
-
-_FEED_TYPES = {feed.name: feed.columns for feed in FEEDS}
-
-
-class _Replayed:
-    """One source of the archive, with a raw table and a schema registry that start empty."""
-
-    def __init__(
-        self, lake: Lakehouse, replay: LandingReplay, name: str, declared: Mapping[str, str]
-    ):
-        schema_location = f"{lake.root}/schemas/{safe_name(name)}"
-        self.deliveries = replay.deliver(name)
-        self.last_delivery = max(replay.deliveries[name], default=None)
-        self.source = CsvSource(replay.source_folder(name), schema_location, declared)
-        self.registry = SchemaRegistry(lake.spark, schema_location)
-        self.table = lake.side_table(BRONZE, safe_name(name), f"Raw rows of {name}.")
-        if self.last_delivery is None:
-            ingest(self.source, self.table)
-
-    def load_all(self) -> "_Replayed":
-        for delivery_no in self.deliveries:
-            ingest(self.source, self.table, delivery_no)
-        return self
-
-
-def _for_each_source(
-    spark: SparkSession,
-    data_dir: str,
-    report: Callable[[_Replayed], DataFrame],
-    declared: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Replay all sources side by side, with the `declared` types or else their feed's."""
-    lake = Lakehouse(spark)
-    replay = LandingReplay(read_archive(spark, data_dir), new_folder(spark, "replay"), _FEED_TYPES)
-
-    def one_source(name: str) -> DataFrame:
-        rows = report(_Replayed(lake, replay, name, declared or _FEED_TYPES.get(name, {})))
-        return rows.select(F.lit(name).alias("source_name"), "*")
-
-    return union_all(side_by_side(spark, one_source, replay.deliveries))
+from civiclake.sources.landing import archived_name
 
 
 @job
@@ -66,7 +19,7 @@ def ingest_schema_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only new names make a version; omitted, reordered or differently cased ones do not.
     """
-    return _for_each_source(spark, data_dir, lambda source: source.load_all().registry.history())
+    return report_per_source(spark, data_dir, lambda trial: trial.run_all().registry.history())
 
 
 @job
@@ -76,12 +29,12 @@ def ingest_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     A type is pinned by the first delivery that has values. Later values that do not fit it are
     counted as misfits. Only phone numbers are declared, as text, to keep their leading zeros.
     """
-    return _for_each_source(spark, data_dir, _type_report, {"contact_phone": "string"})
+    return report_per_source(spark, data_dir, _type_report, {"contact_phone": "string"})
 
 
-def _type_report(source: _Replayed) -> DataFrame:
-    columns = source.load_all().registry.load().columns
-    rows = source.table.read()
+def _type_report(trial: TrialLoad) -> DataFrame:
+    columns = trial.run_all().registry.load().columns
+    rows = trial.table.read()
     stored = [F.when(F.isnotnull(quoted(c.name)), c.name) for c in columns if c.type]
     fitting = rows.select(F.explode(F.array(*stored).cast("array<string>")), DELIVERY_NO)
     misfits = rows.select(F.explode(_unreadable_columns()), DELIVERY_NO, F.lit(1).alias("misfit"))
@@ -111,30 +64,30 @@ def _unreadable_columns() -> Column:
 
 
 @job
-def ingest_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_schema_evolution(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Load the surveys while senders add, omit and reorder columns, and read them as one table.
 
-    `wait_minutes` and `form_version` are declared nowhere; the table learns them from the files.
+    `wait_minutes` and `form_version` are declared nowhere; the table learns them from the files. It
+    keeps them as text, so that a version such as '2.10' is not taken for a number.
     """
-    rows = archived_rows(spark, data_dir, SURVEYS)
-    minutes = F.regexp_replace(_as_text(rows, "wait_minutes"), r"\.0\z", "")
+    lake = load_archive(Lakehouse(spark, out_dir), data_dir, [SURVEYS], infer_types=False)
+    rows = lake.table(BRONZE, SURVEYS).read()
+
+    def added(name: str) -> Column:
+        return (F.col(name) if name in rows.columns else F.lit(None)).cast("string")
+
     return rows.select(
         "survey_id",
         "beneficiary_type",
         "service_category",
-        read_inferred(minutes, "bigint").alias("wait_minutes"),
-        _as_text(rows, "form_version").alias("form_version"),
-        SOURCE_FILE,
+        read_inferred(added("wait_minutes"), "bigint").alias("wait_minutes"),
+        added("form_version").alias("form_version"),
+        archived_name(SOURCE_FILE),
     )
 
 
-def _as_text(rows: DataFrame, name: str) -> Column:
-    """An added column as text, whatever type it was given, with the values that misfit the type."""
-    stored = F.col(name) if name in rows.columns else F.lit(None)
-    rescued = F.get_json_object(f"{RESCUED}.bad_values", f"$.{name}")
-    return F.coalesce(stored.cast("string"), rescued)
-
-
 def faulty_records(feed: Feed, raw: DataFrame) -> DataFrame:
     """The records of a raw table with a wrong number of fields or an unreadable expected column."""
     bad_columns = F.array_intersect(_unreadable_columns(), F.lit(list(feed.columns)))
@@ -161,51 +114,4 @@ def ingest_rescued_records(
     table = Lakehouse(spark, out_dir).side_table(
         MONITORING, "rescued_records", "CSV records that could not be read in full, as delivered."
     )
-    return table.replace(faulty.withColumn("file_name", F.url_decode("file_name"))).read()
-
-
-@job
-def ingest_restart_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse recovery: stop each source's last load before its checkpoint, restart and rerun it.
-
-    Returns per delivery the files that the stream took and the rows found in the stored table.
-    """
-    return _for_each_source(spark, data_dir, _restart_report)
-
-
-def _restart_report(source: _Replayed) -> DataFrame:
-    table, runs, sizes = source.table, [], []
-    for delivery_no in source.deliveries:
-        first_batch = table.last_batch() + 1
-        if delivery_no == source.last_delivery:
-            _ingest_and_stop(source, delivery_no)
-            ingest(source.source, table, delivery_no)
-        ingest(source.source, table, delivery_no)
-        runs += [(batch, delivery_no) for batch in range(first_batch, table.last_batch() + 1)]
-        sizes.append(
-            table.read().select(
-                F.lit(delivery_no).alias("delivery_no"),
-                F.count_if(F.col(DELIVERY_NO) == delivery_no).alias("new_rows"),
-                F.count("*").alias("total_rows"),
-            )
-        )
-    batches = small_frame(table.spark, runs, "batch_id bigint, delivery_no int")
-    files = admitted_files(table).join(batches, "batch_id").groupBy("delivery_no").count()
-    nothing = small_frame(table.spark, [], "delivery_no int, new_rows bigint, total_rows bigint")
-    return (
-        union_all([nothing, *sizes])
-        .join(files, "delivery_no", "left")
-        .selectExpr("delivery_no", "coalesce(count, 0) AS new_files", "new_rows", "total_rows")
-    )
-
-
-def _ingest_and_stop(source: _Replayed, delivery_no: int) -> None:
-    def stop() -> None:
-        raise PlannedStop(source.table.name)
-
-    try:
-        ingest(source.source, source.table, delivery_no, after_batch=stop)
-    except StreamingQueryException as error:
-        # The exception crosses the JVM, which keeps only its text.
-        if PlannedStop.__name__ not in str(error):
-            raise
+    return table.replace(faulty.withColumn("file_name", archived_name("file_name"))).read()

@@ -8,7 +8,7 @@ from civiclake.jobs import job
 from civiclake.operators.joins import lookup
 from civiclake.operators.ranking import number_rows
 from civiclake.plans.lakehouse import MONITORING, Lakehouse
-from civiclake.sources.landing import FILE_KEY, read_archive
+from civiclake.sources.landing import FILE_KEY, first_line, read_archive
 from civiclake.workspace import materialize
 
 STALE_AFTER_DAYS = 7
@@ -58,30 +58,38 @@ def audit_files(lines: DataFrame) -> DataFrame:
 
 
 def _summaries(lines: DataFrame) -> DataFrame:
-    """Per file: its header, its number of records and a 128-bit hash of its lines in order.
+    """Per file: whether its header is ambiguous, its number of records, and its `content` hash."""
+    text, header = F.col("line_text"), F.col("header.line_text")
+    files = lines.groupBy(*FILE_KEY).agg(
+        F.max("modified_ts").alias("modified_ts"),
+        first_line().alias("header"),
+        F.count_if(csv.is_record(text)).alias("filled_lines"),
+    )
+    header_lines = F.zeroifnull(csv.is_record(header).cast("int"))
+    return lookup(files, _content_hashes(lines), FILE_KEY).select(
+        *FILE_KEY,
+        "modified_ts",
+        csv.repeats_a_name(csv.header_names(header)).alias("bad_header"),
+        (F.col("filled_lines") - header_lines).alias("record_count"),
+        "content",
+    )
 
-    Each line is hashed with its position, so the hashes can be combined in any order.
+
+def _content_hashes(lines: DataFrame) -> DataFrame:
+    """A 128-bit hash of each file's lines in order.
+
+    Only the hashes of the lines are shuffled. Each is hashed again with its position, so that they
+    can be combined in any order.
     """
-    text, position = F.col("line_text"), F.col("position")
+    halves = {f"half_{seed}": F.xxhash64(F.lit(seed), "line_text") for seed in range(2)}
     numbered = number_rows(
-        lines.where(text.isNotNull()),
+        lines.where("line_text IS NOT NULL").withColumns(halves).drop("line_text"),
         FILE_KEY,
         order=["line_no"],
         bucket=F.floor(F.col("line_no") / _LINES_PER_BUCKET),
     )
-    halves = [F.xxhash64(position, text), F.xxhash64(text, position)]
-    return (
-        numbered.unionByName(lines.where(text.isNull()), allowMissingColumns=True)
-        .groupBy(*FILE_KEY)
-        .agg(
-            F.max("modified_ts").alias("modified_ts"),
-            F.max(F.when(position == 1, csv.repeats_a_name(csv.header_names(text)))).alias(
-                "bad_header"
-            ),
-            F.count_if((position > 1) & csv.is_record(text)).alias("record_count"),
-            F.array(*[F.bit_xor(F.when(text.isNotNull(), h)) for h in halves]).alias("content"),
-        )
-    )
+    content = F.array(*[F.bit_xor(F.xxhash64("position", half)) for half in halves])
+    return numbered.groupBy(*FILE_KEY).agg(content.alias("content"))
 
 
 def _with_status(files: DataFrame) -> DataFrame:

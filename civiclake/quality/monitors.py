@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from civiclake.functions.dates import month_label
 from civiclake.functions.text import folded
 from civiclake.jobs import job
-from civiclake.operators.frames import present, quoted, union_all
+from civiclake.operators.frames import present, quoted, small_frame, union_all
 from civiclake.operators.joins import lookup
 from civiclake.operators.quantiles import least_value_reaching, with_running_count
 from civiclake.plans.cleaning import SCORE_SCALE
@@ -167,26 +167,31 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile(rows: DataFrame) -> DataFrame:
     """One row of figures per column, from a single pass that shuffles only sketches."""
 
-    def figures(name: str, type_name: str) -> Column:
+    def traits(number: int, name: str, type_name: str) -> str:
         value = quoted(name)
-        padded, longest = "bigint(NULL)", "int(NULL)"
-        if type_name == "string":
-            padded, longest = f"count_if(trim({value}) <> {value})", f"max(length({value}))"
         # Hashing lets the sketch take any type, and the empty text that it would skip.
         hashed = f"IF({value} IS NULL, NULL, xxhash64({value}))"
-        return F.expr(
-            f"""struct(
-                count(*) AS row_count,
-                count(*) - count({value}) AS null_count,
-                {padded} AS padded_count,
-                {longest} AS max_length,
-                hll_sketch_estimate(hll_sketch_agg({hashed}, {_SKETCH_BITS})) AS distinct_estimate
-            )"""
+        if type_name != "string":
+            return f"{number}, {hashed}, boolean(NULL), int(NULL)"
+        return f"{number}, {hashed}, trim({value}) <> {value}, length({value})"
+
+    columns = [(number, *column) for number, column in enumerate(rows.dtypes)]
+    stacked = ", ".join(traits(*column) for column in columns)
+    figures = (
+        rows.selectExpr(f"stack({len(columns)}, {stacked}) AS (number, hash, padded, length)")
+        .groupBy("number")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull("hash")).alias("null_count"),
+            F.count_if("padded").alias("padded_count"),
+            F.max("length").alias("max_length"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("hash", _SKETCH_BITS)).alias("distinct_estimate"),
         )
-
-    per_column = F.array(*[figures(*column) for column in rows.dtypes])
+    )
+    names = small_frame(rows.sparkSession, columns, "number int, column_name string, type string")
     return (
-        rows.agg(F.map_from_arrays(F.lit(rows.columns), per_column).alias("profile"))
-        .select(F.explode("profile").alias("column_name", "figures"))
-        .select("column_name", "figures.*")
+        names.join(figures, "number", "left")
+        .fillna(0, ["row_count", "null_count", "padded_count", "distinct_estimate"])
+        .withColumn("padded_count", F.when(F.col("type") == "string", F.col("padded_count")))
+        .drop("number", "type")
     )

@@ -6,7 +6,7 @@ The archive is the table `landing_lines`, with one row per line of every deliver
 import re
 from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiclake.operators.joins import lookup
@@ -26,11 +26,21 @@ def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/landing_lines.parquet")
 
 
+def first_line() -> Column:
+    """Aggregate: the `line_no` and `line_text` of a file's header; null for an empty file."""
+    return F.expr("min(struct(line_no, line_text)) FILTER (WHERE line_text IS NOT NULL)")
+
+
 def safe_name(name: str) -> str:
     """An archived name, percent-encoded where it could not serve as a file name."""
     return _UNSAFE.sub(lambda found: "".join(f"%{b:02X}" for b in found[0].encode()), name)
 
 
+def archived_name(column: str) -> Column:
+    """Undoes `safe_name` in a column of file names."""
+    return F.url_decode(column).alias(column)
+
+
 class LandingReplay:
     """Writes an archive out as CSV files and hands them over delivery by delivery.
 
@@ -112,7 +122,7 @@ def _delivery_folder(source: str, delivery_no: int) -> str:
     return f"{safe_name(source)}/delivery-{delivery_no:010d}"
 
 
-def _part_id():
+def _part_id() -> Column:
     return F.md5(F.to_json(F.struct(*FILE_KEY, "part"))).alias("part_id")
 
 
@@ -122,7 +132,7 @@ def _parts(lines: DataFrame, lines_per_part: int) -> DataFrame:
     All files of one name get the same number of parts, so that a resent name brings no new ones.
     """
     files = lines.groupBy(*FILE_KEY).agg(
-        F.expr("min(struct(line_no, line_text)) FILTER (WHERE line_text IS NOT NULL) AS header"),
+        first_line().alias("header"),
         F.count("*").alias("lines"),
         F.max("modified_ts").alias("modified_ts"),
     )

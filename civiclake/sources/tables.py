@@ -10,6 +10,7 @@ Nothing is overwritten, so a job may stop at any point and older versions stay r
 has one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -24,6 +25,8 @@ from civiclake.sources.files import NO_SUCCESS_MARKER, Folder, JsonLog
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_logger = logging.getLogger(__name__)
+
 
 def partition_value(folder: str) -> str | None:
     """The value that a folder named `<column>=<value>` stands for."""
@@ -31,6 +34,11 @@ def partition_value(folder: str) -> str | None:
     return None if value in ("", _NULL_PARTITION) else unquote(value)
 
 
+def is_adopted(folder: str) -> bool:
+    """Whether a table merely reads a folder that lies elsewhere, rather than having written it."""
+    return not folder.startswith("data/")
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """How a table is described and laid out.
@@ -153,8 +161,8 @@ class Table:
         return rows.selectExpr(*map(quoted, schema.names))
 
     def locate(self, folder: str) -> str:
-        """The full path of a folder; adopted ones lie outside the table."""
-        return f"{self.path}/{folder}" if folder.startswith("data/") else folder
+        """The full path of one of the table's folders."""
+        return folder if is_adopted(folder) else f"{self.path}/{folder}"
 
     def write(self, rows: DataFrame, *, rebalance: bool = True) -> Draft:
         """Write rows without publishing them.
@@ -183,17 +191,9 @@ class Table:
         return self._publish(base, schema, folders, draft.folders, progress)
 
     def replace_partitions(
-        self,
-        rows: DataFrame | Draft,
-        partitions: Collection[str | None],
-        *,
-        same_rows: bool = False,
-        **progress,
+        self, rows: DataFrame | Draft, partitions: Collection[str | None], **progress
     ) -> "Table":
-        """Remove some partitions and add `rows`; the files of the others stay as they are.
-
-        `same_rows` tells readers that follow along that the rows merely moved to other files.
-        """
+        """Remove some partitions and add `rows`; the files of the others stay as they are."""
         base, draft = self.version(), self._draft(rows)
         kept = [
             folder
@@ -202,8 +202,15 @@ class Table:
             for folder in folders
         ]
         schema = _widen(base.schema, draft.schema)
-        appended = () if same_rows else None
-        return self._publish(base, schema, [*kept, *draft.folders], appended, progress)
+        return self._publish(base, schema, [*kept, *draft.folders], None, progress)
+
+    def swap_folders(self, old: Collection[str], same_rows: Draft, **progress) -> "Table":
+        """Put a rewritten copy in place of some folders. Readers that follow along see no change."""
+        base, old = self.version(), set(old)
+        if not old.issubset(base.folders):
+            raise ValueError(f"Rows of {self.path} were replaced while they were being rewritten")
+        kept = [folder for folder in base.folders if folder not in old]
+        return self._publish(base, base.schema, [*kept, *same_rows.folders], (), progress)
 
     def adopt(self, parquet_path: str, **progress) -> "Table":
         """Append existing, unpartitioned Parquet data where it lies, without copying it."""
@@ -240,6 +247,7 @@ class Table:
             "progress": {**base.progress, **progress},
         }
         self.log.put(document["number"], document)
+        _logger.info("%s: published version %d", self.name, document["number"])
         return self
 
 

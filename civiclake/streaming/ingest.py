@@ -20,12 +20,14 @@ class CsvSource:
     """A folder, subfolders included, that receives UTF-8 CSV files with one record per line.
 
     Columns in `declared_types` are read as that type; ids and phone numbers belong there, or they
-    would lose leading zeros. Any other column gets the type of the first batch that has values.
+    would lose leading zeros. Any other column gets the type of the first batch that has values for
+    it, or stays text exactly as delivered if `infer_types` is off.
     """
 
     folder: str
     schema_location: str
     declared_types: Mapping[str, str] = field(default_factory=dict)
+    infer_types: bool = True
     max_files_per_batch: int = 10_000
 
 
@@ -52,7 +54,8 @@ def ingest(
     def load(lines: DataFrame, batch_id: int) -> None:
         if not table.has_batch(batch_id):
             batch = CsvBatch(lines)
-            columns = _evolve(registry, batch, declared, delivery_no)
+            as_text = {} if source.infer_types else dict.fromkeys(batch.names, "string")
+            columns = _evolve(registry, batch, {**as_text, **declared}, delivery_no)
             table.append(
                 batch.rows(columns, loaded_at, delivery_no),
                 batch_id=batch_id,

@@ -17,17 +17,9 @@ from civiclake.operators.frames import distinct_periods
 from civiclake.plans import star
 from civiclake.plans.cleaning import LINEAGE, clean, rules_of, standardise
 from civiclake.plans.dataset import Dataset
+from civiclake.plans.gold import store_dimensions
 from civiclake.plans.lakehouse import GOLD, MONITORING, SILVER, Lakehouse
-from civiclake.session import side_by_side
-from civiclake.sources.feeds import (
-    COURSES,
-    ENTITIES,
-    MASTER_FEEDS,
-    MEASUREMENTS,
-    SOURCE_FILE,
-    SURVEYS,
-    Feed,
-)
+from civiclake.sources.feeds import COURSES, ENTITIES, MEASUREMENTS, SOURCE_FILE, SURVEYS, Feed
 from civiclake.sources.tables import Table
 from civiclake.streaming.raw_rows import Subscription, consume
 
@@ -84,9 +76,7 @@ def stream_fact_measurements(
 ) -> DataFrame:
     """Store both dimensions, then append newly loaded measurements with their attributes."""
     data, lake = Dataset(spark, data_dir), Lakehouse(spark, out_dir)
-    side_by_side(
-        spark, lambda feed: lake.table(GOLD, feed).replace(data.dimension(feed)), MASTER_FEEDS
-    )
+    store_dimensions(data, lake)
     table = lake.side_table(
         GOLD, "streamed_measurements", "Measurement facts, widened on arrival.", "yyyymm", LINEAGE
     )
@@ -100,8 +90,7 @@ def append_facts(
 ) -> None:
     """Append a batch of cleaned rows, widened by the dimensions as they are published just now."""
     if not table.has_batch(batch_id):
-        facts = star.fact(feed, cleaned, lambda master: lake.table(GOLD, master).read())
-        table.append(facts, batch_id=batch_id)
+        table.append(star.fact(feed, cleaned, lake.dimension), batch_id=batch_id)
 
 
 @job

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from civiclake.analytics.series import SERIES, usable_reports
 from civiclake.jobs import job
 from civiclake.operators.frames import present
-from civiclake.operators.intervals import with_run_start
+from civiclake.operators.intervals import in_runs
 from civiclake.operators.joins import lookup
 from civiclake.operators.versions import latest_per_key
 from civiclake.plans.cleaning import clean_column
@@ -23,6 +23,7 @@ from civiclake.sources.tables import Table
 from civiclake.streaming.raw_rows import Subscription, consume
 
 EPISODE_GAP_DAYS = 14
+MIN_EPISODE_SURVEYS = 2
 
 _READING = ("measurement_date", "actual_value", "target_value")
 _PAIR = ("beneficiary_id", "entity_id")
@@ -102,17 +103,24 @@ def update_episodes(episodes: Table, history: Table, contacts: DataFrame, batch_
         history.append(contacts, batch_id=batch_id)
     if episodes.has_batch(batch_id):
         return
+    if not episodes.exists():
+        episodes.replace(contact_episodes(history.read()), batch_id=batch_id)
+        return
     touched = contacts.select(*_PAIR).distinct()
-    theirs = lookup(history.read(), touched, _PAIR, "semi")
-    renewed = (
-        with_run_start(theirs, _PAIR, "survey_date", EPISODE_GAP_DAYS)
+    renewed = contact_episodes(lookup(history.read(), touched, _PAIR, "semi"))
+    others = lookup(episodes.read(), touched, _PAIR, "anti")
+    episodes.replace(others.unionByName(renewed), batch_id=batch_id)
+
+
+def contact_episodes(contacts: DataFrame) -> DataFrame:
+    """One row per run of `named_contacts` that holds enough different surveys."""
+    return (
+        in_runs(contacts, _PAIR, "survey_date", EPISODE_GAP_DAYS, MIN_EPISODE_SURVEYS)
         .groupBy(*_PAIR, F.col("run_start").alias("first_date"))
         .agg(
             F.max("survey_date").alias("last_date"),
             F.count_distinct("survey_id").alias("surveys"),
             F.min("score").alias("lowest_score"),
         )
-        .where("surveys >= 2")
+        .where(F.col("surveys") >= MIN_EPISODE_SURVEYS)
     )
-    others = lookup(episodes.read_or_empty(renewed), touched, _PAIR, "anti")
-    episodes.replace(others.unionByName(renewed), batch_id=batch_id)

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from civiclake.sources.compaction import compact_if_due
 from civiclake.sources.tables import Table
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -21,7 +22,8 @@ def run_available(stream: DataFrame, owner: Table, handle: BatchHandler) -> None
     """Hand all input that the checkpoint of `owner` has not recorded to `handle`, batch by batch.
 
     A batch whose end was not recorded comes again with the same rows and id. Handlers therefore
-    publish the id with what they write, and skip a table that `has_batch` already.
+    publish the id with what they write, and skip a table that `has_batch` already. Afterwards the
+    owner's small files are merged if enough batches have added to them.
     """
     writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
     query = writer.option("checkpointLocation", checkpoint_of(owner)).start()
@@ -29,3 +31,4 @@ def run_available(stream: DataFrame, owner: Table, handle: BatchHandler) -> None
         query.awaitTermination()
     finally:
         query.stop()
+    compact_if_due(owner)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from civiclake.operators.changes import apply_changes, changes_between, row_changes
 from civiclake.operators.graphs import connected_components, nearest_targets
-from civiclake.operators.intervals import overlaps
 from civiclake.operators.joins import conform, lookup, lookup_as_of
+from civiclake.operators.overlaps import overlaps
 from civiclake.operators.quantiles import exact_median
 from civiclake.operators.ranking import number_rows, random_positions
 from civiclake.operators.versions import latest_per_key

@@ -6,8 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from civiclake.jobs import all_jobs
-from civiclake.maintenance.compaction import compact
 from civiclake.plans.lakehouse import BRONZE
+from civiclake.sources.compaction import compact
 from civiclake.sources.feeds import COURSES, ENTITIES, EVENT_FEEDS, SURVEYS
 from civiclake.sources.tables import Table
 from civiclake.sql_definitions import definition

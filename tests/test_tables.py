@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from civiclake.maintenance.change_feeds import update_change_feed
-from civiclake.maintenance.compaction import compact, count_files
+from civiclake.sources.compaction import compact, count_files
 from civiclake.sources.tables import Table, TableSpec
 from tests.support import assert_same_rows, frame
 

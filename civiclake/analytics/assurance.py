@@ -31,7 +31,11 @@ def _with_computed_variance(data: Dataset) -> DataFrame:
 
 @job
 def kpi_variance_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List measurements whose stated variance is over half a point off their actual and target."""
+    """List measurements whose stated variance is over half a point off their actual and target.
+
+    Such a `gap` shows that the sender computes differently or mistyped a figure. `opposite_sign`
+    marks the worst kind, where one variance is above the target and the other below.
+    """
     return (
         _with_computed_variance(Dataset(spark, data_dir))
         .selectExpr(
@@ -58,11 +62,14 @@ def kpi_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     medians = exact_median(variances.where(present(*indicator)), indicator, "variance_pct")
     medians = medians.where(F.col("count") >= MIN_ROWS_FOR_OUTLIERS)
     medians = materialize(medians.selectExpr(*indicator, "median AS median_pct"), "medians")
-    centred = lookup(variances, medians, indicator, "inner")
     offset = F.col("variance_pct") - F.col("median_pct")
-    spreads = exact_median(centred.withColumn("distance", F.abs(offset)), indicator, "distance")
+    distances = lookup(variances, medians, indicator, "inner").withColumn("distance", F.abs(offset))
+    # The median rides along as a key, so that the measurements meet both figures in one join.
+    usual = exact_median(distances, [*indicator, "median_pct"], "distance").selectExpr(
+        *indicator, "median_pct", "median AS spread"
+    )
     return (
-        lookup(centred, spreads.selectExpr(*indicator, "median AS spread"), indicator, "inner")
+        lookup(variances, usual, indicator, "inner")
         .withColumn("robust_z", F.try_divide(MAD_TO_Z * offset, "spread"))
         .where(F.abs("robust_z") > OUTLIER_ABOVE_Z)
     )

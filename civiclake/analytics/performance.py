@@ -50,7 +50,11 @@ def _on_target_share() -> Column:
 
 @job
 def kpi_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each month's indicator results by entity, by sector and overall."""
+    """Store each month's indicator results by entity, by sector and overall.
+
+    `level` tells a subtotal from a group whose sector or entity is unknown. `judged` counts the
+    measurements that have both an actual value and a target; the share on target is taken of these.
+    """
     data, variance = Dataset(spark, data_dir), finite("variance_pct_calc")
     per_entity = (
         data.clean(MEASUREMENTS)

@@ -18,7 +18,11 @@ _SKETCH_BITS = 14
 
 @job
 def satisfaction_return_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow respondents from the month of their first survey: who returns, and how satisfied."""
+    """Follow respondents from the month of their first survey: who returns, and how satisfied.
+
+    Returns per `cohort` month and `months_since` then the share of the cohort that answered a
+    survey at any entity, and the mean score of those surveys.
+    """
     person_months = (
         Dataset(spark, data_dir)
         .clean(SURVEYS)

@@ -5,6 +5,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from civiclake.analytics.performance import with_sector
+from civiclake.functions.numbers import wilson_interval
 from civiclake.functions.text import terms
 from civiclake.jobs import job
 from civiclake.operators.cubes import cube_with_members
@@ -48,7 +50,10 @@ def daily_scores(data: Dataset) -> DataFrame:
 
 @job
 def satisfaction_rolling_90d(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each entity's mean score over the 90 calendar days up to every day it has surveys."""
+    """Track each entity's mean score over the 90 calendar days up to every day it has surveys.
+
+    Every survey weighs the same, which evens out days with few answers and campaign peaks.
+    """
     trailing = (
         Window.partitionBy("entity_id")
         .orderBy(F.unix_date("survey_date"))
@@ -93,9 +98,51 @@ def satisfaction_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def recommend_share_vs_sector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell per year which entities are recommended more or less than the rest of their sector.
+
+    A share from few answers is uncertain. The `verdict` is therefore `above` or `below` only if the
+    peers' share lies outside the entity's 95 percent Wilson interval, and null without peers.
+    """
+    data, peers = Dataset(spark, data_dir), ["sector", "year"]
+    answers = (
+        data.clean(SURVEYS)
+        .where(present("year", "would_recommend_flag"))
+        .groupBy("entity_id", "year")
+        .agg(F.count("*").alias("answers"), F.count_if("would_recommend_flag").alias("yes"))
+    )
+    entities = with_sector(answers, data).where(present("sector"))
+    sectors = entities.groupBy(*peers).agg(
+        F.sum("answers").alias("all_answers"), F.sum("yes").alias("all_yes")
+    )
+    low, high = wilson_interval(F.col("yes"), F.col("answers"))
+    peer_share = F.expr("try_divide(all_yes - yes, all_answers - answers)")
+    verdict = (
+        F.when(low > peer_share, "above")
+        .when(high < peer_share, "below")
+        .when(peer_share.isNotNull(), "alike")
+    )
+    return lookup(entities, sectors, peers).select(
+        "entity_id",
+        "year",
+        "sector",
+        "answers",
+        F.expr("yes / answers AS recommend_share"),
+        low.alias("share_low"),
+        high.alias("share_high"),
+        peer_share.alias("peer_share"),
+        verdict.alias("verdict"),
+    )
+
+
 @job
 def satisfaction_score_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate each pair of the six scores per service, over the surveys that have both."""
+    """Correlate each pair of the six scores per service, over the surveys that have both.
+
+    Scores that move together probably measure the same thing. The Pearson correlation is null for
+    fewer than three surveys or a constant score.
+    """
     names = list(combinations(sorted(SCORES), 2))
     # Adding 0 times the other score makes each null where the other is.
     values = ", ".join(f"{a} + 0 * {b}, {b} + 0 * {a}, {n}" for n, (a, b) in enumerate(names))
@@ -120,7 +167,11 @@ def satisfaction_score_correlations(spark: SparkSession, data_dir: str) -> DataF
 
 @job
 def satisfaction_driver_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Regress the overall score on the five aspect scores, per service with 50 or more surveys."""
+    """Regress the overall score on the five aspect scores, per service with 50 or more surveys.
+
+    A coefficient tells what one more point for that aspect adds to overall satisfaction, and so
+    where improving pays most. All figures are null where the data allow no unique fit.
+    """
     surveys = Dataset(spark, data_dir).clean(SURVEYS).where(present("service_category", *SCORES))
     return (
         least_squares(surveys, ["service_category"], OVERALL_SCORE, ASPECT_SCORES)
@@ -131,7 +182,11 @@ def satisfaction_driver_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def satisfaction_complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find per service the ten words whose use most often goes with a score of 4 or less."""
+    """Find per service the ten words whose use most often goes with a score of 4 or less.
+
+    A word has at least four letters, counts once per comment, and must occur in three such
+    complaints. The list shows at a glance what people are dissatisfied with.
+    """
     usage = (
         Dataset(spark, data_dir)
         .clean(SURVEYS)
@@ -169,12 +224,12 @@ def satisfaction_mix_adjusted(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = materialize(cells, "score-cells")
     overall = F.lit(cells.agg(mean_score).first()[0]).cast("double")
     cells = cells.withColumn("deviation", F.col("score_sum") - F.col("count") * overall)
-    effects = additive_effects(cells, factors, SHRINKAGE_SURVEYS, FITTING_PASSES)
+    effects = additive_effects(cells, factors, SHRINKAGE_SURVEYS, FITTING_PASSES)["entity_id"]
     entities = cells.groupBy("entity_id").agg(
         F.sum("count").alias("surveys"), mean_score.alias("raw_mean")
     )
     return lookup(entities, effects, ["entity_id"]).select(
-        *entities.columns, (overall + F.col("effect")).alias("adjusted_mean")
+        *entities.columns, (overall + F.col("entity_id_effect")).alias("adjusted_mean")
     )
 
 

@@ -55,7 +55,11 @@ def along_series() -> WindowSpec:
 
 @job
 def kpi_period_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each monthly point with the series' previous one and with the month a year before."""
+    """Compare each monthly point with the series' previous one and with the month a year before.
+
+    The previous point may lie any number of `months_since` back. The value of a year ago, which is
+    free of the season, is null unless exactly that month has a point.
+    """
     in_order, value = along_series(), F.col("actual_value")
     previous = F.lag(value).over(in_order)
     return monthly_points(Dataset(spark, data_dir), "actual_value").select(
@@ -71,7 +75,10 @@ def kpi_period_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def kpi_off_target_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find runs of three or more points below target. Months without a report do not end a run."""
+    """Find runs of three or more points below target, to tell lasting trouble from a bad month.
+
+    Months without a report do not end a run. A run is `ongoing` if it holds the series' last point.
+    """
     points = monthly_points(Dataset(spark, data_dir), "actual_value", "target_value")
     in_order, met = along_series(), F.col("actual_value") >= F.col("target_value")
     return (
@@ -93,7 +100,11 @@ def kpi_off_target_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def kpi_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the periods between a series' first and last report in which one was due but missing."""
+    """List the periods between a series' first and last report in which one was due but missing.
+
+    The indicator's current frequency divides each calendar year into periods. Series of unknown
+    indicators or frequencies are left out, as nothing is known to be due from them.
+    """
     data = Dataset(spark, data_dir)
     lengths = F.map_from_arrays(F.lit(list(PERIOD_MONTHS)), F.lit(list(PERIOD_MONTHS.values())))
     frequencies = data.dimension(INDICATORS).select(
@@ -122,7 +133,11 @@ def kpi_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_monthly_snapshot(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store every series' last known value for each month, as long as it is under a year old."""
+    """Store every series' last known value for each month, as long as it is under a year old.
+
+    Monthly, quarterly and annual series can then be read side by side for any month. The snapshot
+    ends with the latest month that any series has reported.
+    """
     data = Dataset(spark, data_dir)
     reports = usable_reports(data.clean(MEASUREMENTS), "actual_value")
     last_month = reports.select(month_number(F.max("measurement_date"))).scalar()
@@ -152,7 +167,11 @@ def kpi_monthly_snapshot(
 
 @job
 def kpi_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a straight line to each series with six or more points and extend it by a year."""
+    """Fit a straight line to each series with six or more points and extend it by a year.
+
+    Months without a report count as elapsed. `fitted_last` is the line's value in the last reported
+    month, and `forecast` shows where the series gets in 12 months if nothing changes.
+    """
     return (
         monthly_points(Dataset(spark, data_dir), "actual_value")
         .groupBy(*SERIES)

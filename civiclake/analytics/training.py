@@ -55,7 +55,10 @@ def training_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def training_cost_accrual(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread each course's cost evenly over its days, and total it per entity and month."""
+    """Spread each course's cost evenly over its days, and total it per entity and month.
+
+    The fact table books a course in the month it starts; a budget needs it in the months it runs.
+    """
     courses = _scheduled(Dataset(spark, data_dir))
     courses = courses.where(present("entity_id") & is_finite("total_training_cost"))
     return (
@@ -71,7 +74,11 @@ def training_cost_accrual(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def training_instructor_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the bookings whose instructor teaches another course on at least one of their days."""
+    """Find the bookings whose instructor teaches another course on at least one of their days.
+
+    A clash is a double booking or a wrong record. Names compare without case, and placeholders such
+    as 'TBD' are nobody. Versions of one course do not clash with each other.
+    """
     bookings = (
         _scheduled(Dataset(spark, data_dir))
         .withColumn("instructor", F.lower("instructor_name"))
@@ -89,7 +96,10 @@ def training_instructor_clashes(spark: SparkSession, data_dir: str) -> DataFrame
 
 @job
 def training_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the first day on which each entity had the most staff in training; resends count once."""
+    """Find the first day on which each entity had the most staff away in training.
+
+    `busy_days` counts the days on which any course ran. A course that was sent again counts once.
+    """
     courses = (
         _scheduled(Dataset(spark, data_dir))
         .where(present("entity_id") & (F.col("participants") > 0))

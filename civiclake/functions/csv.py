@@ -49,7 +49,7 @@ def _unquoted(field: Column) -> Column:
 
 def header_names(line: Column) -> Column:
     """The column names in a header line: trimmed, lower-cased, without a byte-order mark."""
-    bare = F.regexp_replace(line, r"\A﻿|\r\z", "")
+    bare = F.regexp_replace(line, r"\A\ufeff|\r\z", "")
     return F.transform(fields(bare), folded)
 
 

@@ -42,6 +42,16 @@ def percent_off(actual: Column, target: Column) -> Column:
     return F.try_divide(actual - target, target) * 100
 
 
+def wilson_interval(hits: Column, trials: Column, z: float = 1.96) -> tuple[Column, Column]:
+    """The ends of the confidence interval of a share; the default `z` gives 95 percent."""
+    centre = (hits + z**2 / 2) / (trials + z**2)
+    margin = z * F.sqrt(hits * (1 - F.try_divide(hits, trials)) + z**2 / 4) / (trials + z**2)
+    # Rounding must not keep an interval from reaching 0 or 1.
+    low = F.when(hits == 0, 0.0).otherwise(centre - margin)
+    high = F.when(hits == trials, 1.0).otherwise(centre + margin)
+    return low, high
+
+
 def share_true(name: str) -> Column:
     """Aggregate: the share of true among the non-null values of a flag."""
     return F.avg(F.col(name).cast("int"))

@@ -53,24 +53,34 @@ def update_change_feed(table: Table, keys: Sequence[str] = (), since: int = 0) -
 
 @job
 def change_feed_entities(
-    spark: SparkSession, data_dir: str, *, changed_since: str = "2025-01-01"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    changed_since: str = "2025-01-01",
 ) -> DataFrame:
-    """Publish the inserts, updates and deletes between two versions of the active entities."""
-    table = Lakehouse(spark).side_table(GOLD, "active_entities", "Entities that are active.")
+    """Publish the inserts, updates and deletes between two versions of the active entities.
+
+    The old version is built from the loads before `changed_since`, the new one from all. A system
+    that holds a copy of the old one needs only these rows to catch up.
+    """
+    lake = Lakehouse(spark, out_dir)
+    table = lake.side_table(GOLD, "active_entities", "Entities that are active.")
     versions = Dataset(spark, data_dir).clean(ENTITIES)
     for known in (versions.where(F.col(LOADED_AT) < at_time(changed_since)), versions):
         table.replace(star.dimension(ENTITIES, known).where("entity_status = 'Active'"))
-    return update_change_feed(table, ["entity_id"], since=1).read().drop(COMMIT_VERSION)
+    feed = update_change_feed(table, ["entity_id"], since=1)
+    return feed.read_appended([feed.version().number]).drop(COMMIT_VERSION)
 
 
 @job
-def change_feed_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+def change_feed_apply(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep course totals per entity current by reading only the change feed of a course table.
 
     The table gets one version per year of loads. A corrected course may move to another entity,
     and takes its count of updates along.
     """
-    lake = Lakehouse(spark)
+    lake = Lakehouse(spark, out_dir)
     courses = lake.side_table(
         GOLD, "course_results", "The latest result per course.", hidden=[INGEST_TS, SOURCE_FILE]
     )

@@ -11,7 +11,7 @@ from civiclake.sources.feeds import INGEST_TS, MEASUREMENTS, SURVEYS, Feed
 
 
 def distinct_records(feed: Feed, raw: DataFrame) -> DataFrame:
-    """One row per set of raw rows that agree in all delivered values; null and NaN equal themselves.
+    """One row per set of raw rows that agree in all delivered values, nulls and NaN included.
 
     Adds when the first of them was loaded, and their number.
     """
@@ -22,13 +22,19 @@ def distinct_records(feed: Feed, raw: DataFrame) -> DataFrame:
 
 @job
 def dedupe_resent_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold surveys that were doubled or sent again unchanged into one row; corrections stay."""
+    """Fold surveys that were doubled or sent again unchanged into one row; corrections stay.
+
+    Raw values are compared exactly. `copies` shows how much resending inflates the plain counts.
+    """
     return distinct_records(SURVEYS, Dataset(spark, data_dir).identified(SURVEYS))
 
 
 @job
 def dedupe_latest_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the last loaded row of each measurement, so that corrections replace earlier reports."""
+    """Keep the last loaded row of each measurement, so that corrections replace earlier reports.
+
+    Ties are broken as in the dimensions. `rows_seen` counts the rows that the winner stands for.
+    """
     cleaned = Dataset(spark, data_dir).clean(MEASUREMENTS)
     latest = latest_per_key(cleaned, [MEASUREMENTS.key], LINEAGE, rows_seen=F.count("*"))
     return latest.drop(*LINEAGE)

@@ -5,12 +5,20 @@ from pyspark.sql import functions as F
 
 from civiclake.jobs import job
 from civiclake.maintenance.increments import yearly_batches
+from civiclake.operators.frames import present, union_all
 from civiclake.operators.joins import lookup_as_of
 from civiclake.operators.versions import latest_per_key, validity_intervals
 from civiclake.plans.cleaning import LINEAGE, LOADED_AT
 from civiclake.plans.dataset import Dataset
 from civiclake.plans.lakehouse import GOLD, Lakehouse
-from civiclake.sources.feeds import ENTITIES, INDICATORS, OVERALL_SCORE, SOURCE_FILE, SURVEYS
+from civiclake.sources.feeds import (
+    ENTITIES,
+    EVENT_FEEDS,
+    INDICATORS,
+    OVERALL_SCORE,
+    SOURCE_FILE,
+    SURVEYS,
+)
 from civiclake.sources.tables import Table
 
 TRACKED_ATTRIBUTES = ("sector", "entity_category", "entity_status", "region")
@@ -52,7 +60,11 @@ def upsert_indicator_dimension(
 def entity_version_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the periods in which each entity's sector, category, status and region were valid."""
+    """Store the periods in which each entity's sector, category, status and region were valid.
+
+    The dimension forgets earlier values. Here each load that changes any of the four opens a
+    version, which lasts until the next one; an entity's periods have neither gaps nor overlaps.
+    """
     versions = Dataset(spark, data_dir).clean(ENTITIES)
     per_load = latest_per_key(versions, ["entity_id", LOADED_AT], [SOURCE_FILE])
     history = validity_intervals(per_load, ["entity_id"], LOADED_AT, TRACKED_ATTRIBUTES)
@@ -62,6 +74,31 @@ def entity_version_history(
     return table.replace(history).read()
 
 
+@job
+def dim_entities_with_placeholders(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Store the entity dimension plus a row without attributes for every id that only facts know.
+
+    Reporting tools that join facts and dimension by an inner join then lose no row that has an id.
+    `fact_rows` counts the measurements, surveys and courses that refer to each id.
+    """
+    data = Dataset(spark, data_dir)
+    references = union_all(data.clean(feed).select("entity_id", LOADED_AT) for feed in EVENT_FEEDS)
+    usage = (
+        references.where(present("entity_id"))
+        .groupBy("entity_id")
+        .agg(F.count("*").alias("fact_rows"), F.min(LOADED_AT).alias("first_referenced"))
+    )
+    known = data.dimension(ENTITIES).withColumn("is_placeholder", F.lit(False))
+    members = known.join(usage, "entity_id", "full")
+    members = members.fillna({"is_placeholder": True, "fact_rows": 0})
+    table = Lakehouse(spark, out_dir).side_table(
+        GOLD, "dim_entities_with_placeholders", "Every entity id that is known or referred to."
+    )
+    return table.replace(members).read()
+
+
 @job
 def point_in_time_survey_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each survey its entity's attributes as they were known at the end of the survey's day.

@@ -80,7 +80,8 @@ def refresh_incremental(
     data, lake = Dataset(spark, data_dir), Lakehouse(spark)
 
     def load(wanted: Column) -> Lakehouse:
-        side_by_side(spark, lambda f: lake.table(BRONZE, f).append(data.raw(f).where(wanted)), FEEDS)
+        rows = {feed: data.raw(feed).where(wanted) for feed in FEEDS}
+        side_by_side(spark, lambda feed: lake.table(BRONZE, feed).append(rows[feed]), FEEDS)
         return lake
 
     is_new = F.col(INGEST_TS) > at_time(refreshed_at)

@@ -19,7 +19,7 @@ _STARTS = 4
 
 @job
 def entity_peer_groups(spark: SparkSession, data_dir: str, *, groups: int = 4) -> DataFrame:
-    """Cluster entities by which service aspects they score better and worse on, for peer comparison.
+    """Cluster entities by their strong and weak service aspects, for peer comparison.
 
     Each entity's five mean scores are taken relative to their own average, so that the pattern
     counts and not the level. Groups are numbered in the order of their least entity id.

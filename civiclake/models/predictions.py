@@ -91,7 +91,8 @@ def recommend_model(
         }
     )
     scores = {name: F.col(name) for name in SCORES}
-    scored = learn_and_score(surveys, _classifier(), _model_dir(spark, out_dir, "recommend"), scores)
+    model_dir = _model_dir(spark, out_dir, "recommend")
+    scored = learn_and_score(surveys, _classifier(), model_dir, scores)
     return scored.selectExpr(
         "survey_id", "survey_date", "would_recommend_flag", "estimate AS probability"
     )
@@ -105,7 +106,11 @@ def kpi_miss_risk_model(
     *,
     score_from: str = "2025-01-01",
 ) -> DataFrame:
-    """Predict from a series' earlier points and its new target whether it will miss that target."""
+    """Predict from a series' earlier points and its new target whether it will miss that target.
+
+    A logistic regression learns from the points before `score_from`. Each later point that has a
+    predecessor is returned with its `risk`, beside whether it really `missed`.
+    """
     actual, target = F.col("actual_value"), F.col("target_value")
     in_order = along_series()
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -134,7 +139,7 @@ def kpi_miss_risk_model(
 
 
 def _lead_over(value: Column, target: Column) -> Column:
-    """How far a value is above a target, from -1 to 1. A fifth of the target is nearly the limit."""
+    """How far a value is above a target, from -1 to 1; a lead of a fifth gives nearly 1."""
     relative = F.try_divide(value - target, F.abs(target))
     return F.coalesce(F.tanh(10 * relative), F.signum(value - target))
 
@@ -147,7 +152,11 @@ def training_completion_model(
     *,
     score_from: str = "2025-01-01",
 ) -> DataFrame:
-    """Predict a completed course's completion rate from what was known when it was planned."""
+    """Predict a completed course's completion rate from what was known when it was planned.
+
+    A linear model learns from the kind, size and price of the courses that started before
+    `score_from`. Each later course is returned with its true and its predicted rate.
+    """
     kinds = ("training_type", "delivery_method", "training_category")
     sizes = ("duration_hours", "training_days", "participants", "cost_per_participant")
     courses = (

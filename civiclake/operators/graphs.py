@@ -61,9 +61,9 @@ def nearest_targets(edges: DataFrame, targets: DataFrame) -> DataFrame:
     frontier, hops, found = reached, 0, True
     while found:
         hops += 1
-        onward = lookup(edges, frontier, ["node"], "inner").selectExpr("`from`", "hops + 1", "target")
+        onward = lookup(edges, frontier, ["node"], "inner")
         nearest = (
-            reached.union(onward)
+            reached.union(onward.selectExpr("`from`", "hops + 1", "target"))
             .groupBy("node")
             .agg(F.min(F.struct("hops", "target")).alias("nearest"))
             .select("node", "nearest.*")

@@ -1,4 +1,9 @@
-"""The bronze layer: CSV deliveries loaded into append-only raw tables."""
+"""The bronze layer: CSV deliveries loaded into append-only raw tables.
+
+Bronze keeps every record as it was sent, repeats and records without an id included, so that all
+other tables can be built again from it. Each file name is loaded once. Fields are bound by header
+name, new columns widen the table, and a field that does not fit its type is null and rescued.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -79,7 +84,10 @@ def _load(spark: SparkSession, data_dir: str, out_dir: str | None, feed: Feed) -
 def bronze_public_entities(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Stream the archived entity files, delivery by delivery, into an append-only raw table."""
+    """Stream the archived entity files, delivery by delivery, into their raw table.
+
+    Text stays as delivered, so phone numbers keep their leading zeros and plus signs.
+    """
     return _load(spark, data_dir, out_dir, ENTITIES)
 
 
@@ -87,7 +95,10 @@ def bronze_public_entities(
 def bronze_performance_indicators(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Stream the archived indicator files, delivery by delivery, into an append-only raw table."""
+    """Stream the archived indicator files, delivery by delivery, into their raw table.
+
+    The baseline stays text, as senders write entries such as 'TBD' there; silver reads it.
+    """
     return _load(spark, data_dir, out_dir, INDICATORS)
 
 
@@ -95,7 +106,10 @@ def bronze_performance_indicators(
 def bronze_performance_measurements(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Stream the archived measurement files, delivery by delivery, into an append-only raw table."""
+    """Stream the archived measurement files, delivery by delivery, into their raw table.
+
+    The sender's variance stays text, as it holds entries such as '5%'; silver reads it.
+    """
     return _load(spark, data_dir, out_dir, MEASUREMENTS)
 
 
@@ -103,7 +117,10 @@ def bronze_performance_measurements(
 def bronze_beneficiary_satisfaction(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Stream the archived survey files, delivery by delivery, into an append-only raw table."""
+    """Stream the archived survey files, delivery by delivery, into their raw table.
+
+    Scores beyond their scale and all spellings of the recommendation stay as delivered.
+    """
     return _load(spark, data_dir, out_dir, SURVEYS)
 
 
@@ -111,5 +128,8 @@ def bronze_beneficiary_satisfaction(
 def bronze_training_programs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Stream the archived course files, delivery by delivery, into an append-only raw table."""
+    """Stream the archived course files, delivery by delivery, into their raw table.
+
+    The duration stays text, as it holds entries such as 'n/a'; silver reads it.
+    """
     return _load(spark, data_dir, out_dir, COURSES)

@@ -29,6 +29,12 @@ def catalog(lake: Lakehouse, layers: Sequence[str] = LAYERS) -> DataFrame:
 
 
 @job
-def table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build silver and gold on top of the raw tables, and list all fifteen tables."""
-    return catalog(refresh(Lakehouse(spark).adopt_raw_tables(data_dir)))
+def table_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """List the stored tables with their tags, comments, sizes and the tables they read.
+
+    If `data_dir` holds only plain raw tables, silver and gold are first built on top of them.
+    """
+    lake = Lakehouse(spark, data_dir)
+    if not lake.published_tables():
+        lake = refresh(Lakehouse(spark, out_dir).adopt_raw_tables(data_dir))
+    return catalog(lake)

@@ -42,7 +42,11 @@ def _rebuild(spark: SparkSession, data_dir: str, out_dir: str | None, feed: Feed
 def dim_public_entities(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the entity dimension: the latest cleaned version of each entity."""
+    """Store the entity dimension: the latest cleaned version of each entity.
+
+    The last load wins. Within it, the greatest file name and then the greatest values do, so the
+    result does not depend on the order of the rows.
+    """
     return _rebuild(spark, data_dir, out_dir, ENTITIES)
 
 
@@ -50,7 +54,10 @@ def dim_public_entities(
 def dim_performance_indicators(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the indicator dimension: the latest cleaned version of each indicator."""
+    """Store the indicator dimension: the latest cleaned version of each indicator.
+
+    Ties are broken as for the entities. One row per id keeps the fact's join from multiplying rows.
+    """
     return _rebuild(spark, data_dir, out_dir, INDICATORS)
 
 
@@ -58,7 +65,11 @@ def dim_performance_indicators(
 def fact_performance_measurements(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store every cleaned measurement with its indicator's and its reporter's attributes."""
+    """Store every cleaned measurement with its indicator's and its reporter's attributes.
+
+    Reports can then filter and group without a join. Attributes are the current ones, and null for
+    a null or unknown id; no row is lost or multiplied.
+    """
     return _rebuild(spark, data_dir, out_dir, MEASUREMENTS)
 
 
@@ -66,7 +77,10 @@ def fact_performance_measurements(
 def fact_beneficiary_satisfaction(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store every cleaned survey with the attributes of the rated entity."""
+    """Store every cleaned survey with the attributes of the rated entity.
+
+    Attributes are the current ones, whatever the survey's date, and null for a null or unknown id.
+    """
     return _rebuild(spark, data_dir, out_dir, SURVEYS)
 
 
@@ -74,5 +88,8 @@ def fact_beneficiary_satisfaction(
 def fact_training_programs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store every cleaned course with the attributes of the entity whose staff attend."""
+    """Store every cleaned course with the attributes of the entity whose staff attend.
+
+    Attributes are the current ones, whatever the course's dates, and null for a null or unknown id.
+    """
     return _rebuild(spark, data_dir, out_dir, COURSES)

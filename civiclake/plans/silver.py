@@ -1,4 +1,8 @@
-"""The silver layer: cleaned tables, with the counts of their quality rules."""
+"""The silver layer: cleaned tables, with the counts of their quality rules.
+
+Silver has a row for every raw row that has its own id, so the two layers can be reconciled. Text
+loses the spaces at its ends, ids stay as they are, and text that spells no number becomes null.
+"""
 
 from collections.abc import Mapping
 
@@ -40,7 +44,10 @@ def _rebuild(spark: SparkSession, data_dir: str, out_dir: str | None, feed: Feed
 def silver_public_entities(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store all versions of the entities that have an id, with trimmed text."""
+    """Store all versions of the entities that have an id, with trimmed text.
+
+    E-mail addresses are lower-cased as well. Phone numbers stay as delivered.
+    """
     return _rebuild(spark, data_dir, out_dir, ENTITIES)
 
 
@@ -48,7 +55,10 @@ def silver_public_entities(
 def silver_performance_indicators(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store all versions of the indicators that have an id, with numeric targets and baselines."""
+    """Store all versions of the indicators that have an id, with numeric targets and baselines.
+
+    The raw `entity_id` becomes `owner_entity_id`, to tell it from the entity that reports a value.
+    """
     return _rebuild(spark, data_dir, out_dir, INDICATORS)
 
 
@@ -56,7 +66,11 @@ def silver_performance_indicators(
 def silver_performance_measurements(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store cleaned measurements with their recomputed variance and whether they met the target."""
+    """Store cleaned measurements with their recomputed variance and whether they met the target.
+
+    Senders' own variances are at times wrong, so theirs stands in only where the actual value or
+    the target is missing or the target is zero. Undated measurements are counted and kept.
+    """
     return _rebuild(spark, data_dir, out_dir, MEASUREMENTS)
 
 
@@ -64,7 +78,11 @@ def silver_performance_measurements(
 def silver_beneficiary_satisfaction(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store cleaned surveys, with scores limited to 0..10 and the recommendation as a flag."""
+    """Store cleaned surveys, with scores limited to 0..10 and the recommendation as a flag.
+
+    An answer that is no known spelling of yes or no gives null. Undated surveys are counted and
+    kept.
+    """
     return _rebuild(spark, data_dir, out_dir, SURVEYS)
 
 
@@ -72,5 +90,9 @@ def silver_beneficiary_satisfaction(
 def silver_training_programs(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store cleaned courses with their length in days, completion rate and total cost."""
+    """Store cleaned courses with their length in days, completion rate and total cost.
+
+    Both the first and the last day count, and a course without participants has no rate. Courses
+    without a start date are counted and kept.
+    """
     return _rebuild(spark, data_dir, out_dir, COURSES)

@@ -1,8 +1,3 @@
 SELECT * EXCLUDE (_ingest_timestamp, _source_file)
-FROM ${cleaned_indicators}
-QUALIFY 1 = row_number() OVER (
-    PARTITION BY indicator_id
-    ORDER BY _ingest_timestamp DESC, _source_file DESC, indicator_code DESC, indicator_name_en DESC,
-             indicator_category DESC, indicator_subcategory DESC, unit DESC,
-             measurement_frequency DESC, target_value_2024 DESC, baseline_value_2023 DESC,
-             indicator_status DESC, owner_entity_id DESC, vision_2030_program DESC)
+FROM ${indicator_per_load}
+QUALIFY _ingest_timestamp = max(_ingest_timestamp) OVER (PARTITION BY indicator_id)

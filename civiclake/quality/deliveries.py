@@ -35,7 +35,7 @@ def ingest_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def _type_report(trial: TrialLoad) -> DataFrame:
     columns = trial.run_all().registry.load().columns
     rows = trial.table.read()
-    stored = [F.when(F.isnotnull(quoted(c.name)), c.name) for c in columns if c.type]
+    stored = [F.when(F.isnotnull(quoted(c.stored_name)), c.name) for c in columns if c.type]
     fitting = rows.select(F.explode(F.array(*stored).cast("array<string>")), DELIVERY_NO)
     misfits = rows.select(F.explode(_unreadable_columns()), DELIVERY_NO, F.lit(1).alias("misfit"))
     counts = (

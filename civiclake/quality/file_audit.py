@@ -17,7 +17,11 @@ _LINES_PER_BUCKET = 100_000
 
 @job
 def ingest_file_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store a log of all delivered files that points out rewritten, resent and stale ones."""
+    """Store a log of all delivered files that points out rewritten, resent and stale ones.
+
+    It answers a sender who asks what became of a file. The `status` is `ingested`, or else tells
+    why the file gave no rows: `rewritten`, `empty`, `bad_header` or `header_only`.
+    """
     table = Lakehouse(spark, out_dir).side_table(
         MONITORING, "file_log", "Every delivered file, and what ingestion does with it."
     )

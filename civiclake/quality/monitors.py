@@ -1,6 +1,6 @@
 """Checks that look at many rows together: references, lateness, drift and column profiles."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.dates import month_label
@@ -80,7 +80,11 @@ def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def dq_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how late each month's data arrives, and the day by which 95 percent of it was in."""
+    """Show how late each month's data arrives, and the day by which 95 percent of it was in.
+
+    A row's lag runs from its business date to its load, and is late above 30 days. Earlier months'
+    `complete_on` tells how long to wait before a reporting month is closed.
+    """
     data = Dataset(spark, data_dir)
     month = ("source_table", "yyyymm")
     arrivals = union_all(
@@ -156,7 +160,10 @@ def dq_score_drift(spark: SparkSession, data_dir: str, *, baseline_year: int = 2
 
 @job
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every raw column: nulls, padding, longest text and estimated distinct values."""
+    """Profile every raw column: nulls, padding, longest text and estimated distinct values.
+
+    This is the first look at a feed before cleaning rules are written. All other figures are exact.
+    """
     data = Dataset(spark, data_dir)
     return union_all(
         profile(data.raw(feed)).select(F.lit(feed.name).alias("source_table"), "*")
@@ -177,6 +184,7 @@ def profile(rows: DataFrame) -> DataFrame:
 
     columns = [(number, *column) for number, column in enumerate(rows.dtypes)]
     stacked = ", ".join(traits(*column) for column in columns)
+    sketch = F.hll_sketch_agg("hash", _SKETCH_BITS)
     figures = (
         rows.selectExpr(f"stack({len(columns)}, {stacked}) AS (number, hash, padded, length)")
         .groupBy("number")
@@ -185,7 +193,7 @@ def profile(rows: DataFrame) -> DataFrame:
             F.count_if(F.isnull("hash")).alias("null_count"),
             F.count_if("padded").alias("padded_count"),
             F.max("length").alias("max_length"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("hash", _SKETCH_BITS)).alias("distinct_estimate"),
+            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
         )
     )
     names = small_frame(rows.sparkSession, columns, "number int, column_name string, type string")

@@ -10,6 +10,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
     # Recording the Python call site of every Column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -16,14 +16,6 @@ from civiclake.sources.registry import SourceColumn
 # A long file may come in parts that each repeat the header, named like `surveys.csv.part-7`.
 PART_MARK = ".part-"
 
-# The columns that loading adds to the delivered ones.
-LOAD_COLUMNS = {
-    INGEST_TS: "timestamp_ntz",
-    SOURCE_FILE: "string",
-    DELIVERY_NO: "int",
-    RESCUED: "struct<reason string, bad_values string, raw_line string>",
-}
-
 _LAYOUT = (
     "path string, header_position bigint, width int, slots array<int>,"
     f" {SOURCE_FILE} string, {INGEST_TS} timestamp_ntz, {DELIVERY_NO} int"
@@ -61,7 +53,7 @@ class CsvBatch:
     @property
     def names(self) -> list[str]:
         """The column names in the usable headers, in order of appearance."""
-        return list(dict.fromkeys(n for header in self._headers for n in header.names if n))
+        return list(dict.fromkeys(name for header in self._headers for name in header.names))
 
     def infer_types(self, names: Sequence[str]) -> dict[str, str]:
         """The narrowest type that fits all values of each column; none for one without values."""
@@ -90,7 +82,7 @@ class CsvBatch:
         Otherwise it tells what is wrong and keeps the raw line and, as JSON, the unreadable fields.
         """
         records = self._records([column.name for column in columns], (loaded_at, delivery_no))
-        names = [quoted(column.name) for column in columns]
+        names = [quoted(column.stored_name) for column in columns]
         slots = range(len(columns))
         typed = [slot for slot in slots if columns[slot].type != "string"]
         return (
@@ -152,12 +144,7 @@ def _usable(headers: Sequence[Row]) -> list[Row]:
 
 @built_once
 def _header_names() -> Column:
-    """A delivered column that is named like a load column gets the prefix `delivered`."""
-
-    def own_name(name: Column) -> Column:
-        return F.when(name.isin(*LOAD_COLUMNS), F.concat(F.lit("delivered"), name)).otherwise(name)
-
-    return F.transform(csv.header_names(F.col("first.line")), own_name).alias("names")
+    return csv.header_names(F.col("first.line")).alias("names")
 
 
 @built_once

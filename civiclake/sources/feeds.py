@@ -8,6 +8,12 @@ INGEST_TS = "_ingest_ts"
 SOURCE_FILE = "_source_file"
 DELIVERY_NO = "_delivery_no"
 RESCUED = "_rescued"
+LOAD_COLUMNS = {
+    INGEST_TS: "timestamp_ntz",
+    SOURCE_FILE: "string",
+    DELIVERY_NO: "int",
+    RESCUED: "struct<reason string, bad_values string, raw_line string>",
+}
 
 OVERALL_SCORE = "overall_satisfaction_score"
 ASPECTS = (

@@ -5,8 +5,10 @@ The archive is the table `landing_lines`, with one row per line of every deliver
 
 import re
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civiclake.operators.joins import lookup
@@ -16,6 +18,7 @@ from civiclake.workspace import materialize_and_measure
 
 FILE_KEY = ("source_name", "delivery_no", "file_name")
 LINES_PER_PART = 500_000
+_PARALLEL_RENAMES = 16
 
 # Characters that would hide a file from Spark, lead out of the folder, read as a glob or a URI
 # scheme, or start a suffix that Spark takes for a compression format.
@@ -59,12 +62,17 @@ class LandingReplay:
         self._root = Folder(lines.sparkSession, folder)
         self.landing = f"{self._root.path}/landing"
         self.deliveries: dict[str, set[int]] = {source: set() for source in expected_sources}
-        parts, part_count = materialize_and_measure(
-            _parts(lines, lines_per_part), "landing-parts", F.count("*")
+        # Small parts share a task, as long as that leaves no core idle.
+        cores = F.lit(lines.sparkSession.sparkContext.defaultParallelism)
+        tasks_needed = F.greatest(F.lit(1), F.least(F.count("*"), cores), F.ceil(F.sum("fullness")))
+        parts, tasks = materialize_and_measure(
+            _parts(lines, lines_per_part), "landing-parts", tasks_needed
         )
-        self._write(lines, parts, part_count)
-        for part in parts.drop("header").toLocalIterator():
-            self._put_on_hold(part)
+        self._write(lines, parts, tasks)
+        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
+            for some_parts in batched(parts.drop("header").toLocalIterator(), 1000):
+                self._add_deliveries(some_parts)
+                list(pool.map(self._put_on_hold, some_parts))
         for source in self.deliveries:
             self._root.make_folder(f"landing/{safe_name(source)}")
 
@@ -81,7 +89,7 @@ class LandingReplay:
                     self._root.move(f"held/{folder}", f"landing/{folder}")
             yield delivery_no
 
-    def _write(self, lines: DataFrame, parts: DataFrame, part_count: int) -> None:
+    def _write(self, lines: DataFrame, parts: DataFrame, tasks: int) -> None:
         files = parts.where("part = 0").select(*FILE_KEY, "parts", "header")
         records = (
             lookup(lines.where("line_text IS NOT NULL"), files, FILE_KEY)
@@ -90,23 +98,23 @@ class LandingReplay:
             .select(_part_id(), "line_no", "line_text")
         )
         headers = parts.where("NOT empty").select("part_id", "header.*")
-        cores = lines.sparkSession.sparkContext.defaultParallelism
         (
             headers.unionByName(records)
-            .repartition(max(1, min(part_count, cores)), "part_id")
+            .repartition(tasks, "part_id")
             .sortWithinPartitions("part_id", "line_no")
             .drop("line_no")
             .write.partitionBy("part_id")
             .text(f"{self._root.path}/written", compression="none")
         )
 
-    def _put_on_hold(self, part) -> None:
+    def _add_deliveries(self, parts: Iterable[Row]) -> None:
+        for source, delivery_no in {(part.source_name, part.delivery_no) for part in parts}:
+            self.deliveries.setdefault(source, set()).add(delivery_no)
+            self._root.make_folder(f"held/{_delivery_folder(source, delivery_no)}")
+
+    def _put_on_hold(self, part: Row) -> None:
         """Give a written part its name and time, in the folder of its delivery."""
         folder = f"held/{_delivery_folder(part.source_name, part.delivery_no)}"
-        deliveries = self.deliveries.setdefault(part.source_name, set())
-        if part.delivery_no not in deliveries:
-            deliveries.add(part.delivery_no)
-            self._root.make_folder(folder)
         suffix = f"{PART_MARK}{part.part}" if part.parts > 1 else ""
         name = f"{folder}/{safe_name(part.file_name)}{suffix}"
         if part.empty:
@@ -147,6 +155,7 @@ def _parts(lines: DataFrame, lines_per_part: int) -> DataFrame:
             "parts",
             _part_id(),
             "header",
+            (F.col("lines") / F.col("parts") / lines_per_part).alias("fullness"),
             F.isnull("header").alias("empty"),
             F.timestamp_diff("MILLISECOND", epoch, "modified_ts").alias("modified_millis"),
         )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.operators.frames import small_frame
+from civiclake.sources.feeds import LOAD_COLUMNS
 from civiclake.sources.files import Folder, JsonLog
 
 _STORED_FORM = (
@@ -23,6 +24,13 @@ class SourceColumn:
     declared: bool = False
     since_version: int = 0
 
+    @property
+    def stored_name(self) -> str:
+        """The name in the table, where an empty name or that of a load column cannot stand."""
+        if self.name and self.name not in LOAD_COLUMNS:
+            return self.name
+        return f"delivered{self.name or '_unnamed'}"
+
 
 @dataclass(frozen=True)
 class SourceSchema:

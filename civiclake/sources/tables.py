@@ -205,7 +205,7 @@ class Table:
         return self._publish(base, schema, [*kept, *draft.folders], None, progress)
 
     def swap_folders(self, old: Collection[str], same_rows: Draft, **progress) -> "Table":
-        """Put a rewritten copy in place of some folders. Readers that follow along see no change."""
+        """Put a rewritten copy in place of some folders; readers that follow see no change."""
         base, old = self.version(), set(old)
         if not old.issubset(base.folders):
             raise ValueError(f"Rows of {self.path} were replaced while they were being rewritten")

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from civiclake.operators.frames import quoted
-from civiclake.sources.csv_batch import LOAD_COLUMNS, CsvBatch, located_lines, source_file_name
-from civiclake.sources.feeds import SOURCE_FILE
+from civiclake.sources.csv_batch import CsvBatch, located_lines, source_file_name
+from civiclake.sources.feeds import LOAD_COLUMNS, SOURCE_FILE
 from civiclake.sources.registry import SchemaRegistry, SourceColumn
 from civiclake.sources.tables import Draft, Table
 from civiclake.streaming.runner import ANY_FILE_AGE, checkpoint_of, run_available
@@ -45,8 +45,7 @@ def ingest(
     """
     spark, before = table.spark, table.version()
     registry = SchemaRegistry(spark, source.schema_location)
-    stored_types = {column.name: column.dataType.simpleString() for column in before.schema}
-    declared = {**source.declared_types, **stored_types}
+    declared = {**source.declared_types, **_delivered_types(before.schema)}
     loaded_at = _next_load_time(before.progress.get("loaded_at"))
     if delivery_no is None:
         delivery_no = before.progress.get("delivery_no", 0) + 1
@@ -95,6 +94,11 @@ def _initial_schema(declared: Mapping[str, str]) -> StructType:
     return StructType.fromDDL(", ".join(f"{quoted(name)} {columns[name]}" for name in columns))
 
 
+def _delivered_types(stored: StructType) -> dict[str, str]:
+    """The types that a table already has for delivered columns; new rows must keep to them."""
+    return {c.name: c.dataType.simpleString() for c in stored if c.name not in LOAD_COLUMNS}
+
+
 def _next_load_time(previous: str | None) -> datetime:
     """Now in UTC, but later than the previous load even if the clock was set back."""
     now = datetime.now(timezone.utc).replace(tzinfo=None)

@@ -28,7 +28,10 @@ from civiclake.streaming.raw_rows import Subscription, consume
 def stream_clean_surveys(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Clean newly loaded surveys and append them to a table, counting rule failures per batch."""
+    """Clean newly loaded surveys and append them to a table, counting rule failures per batch.
+
+    The table holds the same rows as the surveys' silver table, but no row is ever cleaned twice.
+    """
     lake = Lakehouse(spark, out_dir)
     table = lake.side_table(SILVER, "streamed_surveys", "Cleaned surveys.", hidden=LINEAGE)
     counts = lake.side_table(MONITORING, "streamed_survey_counts", "Rule counts per batch.")
@@ -53,7 +56,10 @@ def append_checked(feed: Feed, table: Table, counts: Table, rows: DataFrame, bat
 def stream_dim_entities(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the entity dimension current from a stream of versions, whatever their order."""
+    """Keep the entity dimension current from a stream of versions, whatever their order.
+
+    Each row keeps the time of its load, so an older version that comes late does not replace it.
+    """
     table = Lakehouse(spark, out_dir).side_table(
         GOLD, "streamed_entities", "The latest version of each entity.", hidden=[SOURCE_FILE]
     )
@@ -74,7 +80,10 @@ def upsert_versions(feed: Feed, table: Table, cleaned: DataFrame, batch_id: int)
 def stream_fact_measurements(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store both dimensions, then append newly loaded measurements with their attributes."""
+    """Store both dimensions, then append newly loaded measurements with their attributes.
+
+    A row keeps the attributes that were current when it arrived; `restate` brings them up to date.
+    """
     data, lake = Dataset(spark, data_dir), Lakehouse(spark, out_dir)
     store_dimensions(data, lake)
     table = lake.side_table(
@@ -97,7 +106,11 @@ def append_facts(
 def stream_dedupe_trainings(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Pass each course record on once, however much later it is resent; corrections pass too."""
+    """Pass each course record on once, however much later it is resent; corrections pass too.
+
+    Records are the same if all their raw values are. A row that has been passed on is never
+    withdrawn, so the table can itself be followed as a stream.
+    """
     table = Lakehouse(spark, out_dir).side_table(
         SILVER,
         "first_course_records",

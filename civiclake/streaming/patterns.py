@@ -32,7 +32,10 @@ _CONTACT = (*_PAIR, "survey_date", "survey_id")
 
 @job
 def stream_kpi_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append an alert whenever a load shows that a series fell below its target or recovered."""
+    """Append an alert whenever a load shows that a series fell below its target or recovered.
+
+    Only changes are reported, so a series' alerts alternate between `missed` and `recovered`.
+    """
     lake = Lakehouse(spark, out_dir)
     alerts = lake.side_table(GOLD, "kpi_alerts", "Series that missed their target or recovered.")
     states = lake.side_table(SILVER, "kpi_states", "The reading that sets each series' state.")
@@ -79,7 +82,11 @@ def raise_alerts(alerts: Table, states: Table, reports: DataFrame, batch_id: int
 def stream_contact_episodes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the runs of two or more surveys by one person at one entity, at most 14 days apart."""
+    """Keep the runs of two or more surveys by one person at one entity, at most 14 days apart.
+
+    Someone who comes back so soon probably has a matter that is not settled. A survey may arrive
+    however late, and then extends an episode or joins two.
+    """
     lake = Lakehouse(spark, out_dir)
     episodes = lake.side_table(GOLD, "contact_episodes", "Repeat contacts with one entity.")
     history = lake.side_table(SILVER, "contacts", "Who answered which entity's survey, and when.")

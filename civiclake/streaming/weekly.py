@@ -29,7 +29,11 @@ _SURVEY_KEYS = ("survey_id", "entity_id", "survey_date")
 def stream_weekly_satisfaction(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep each entity's weekly satisfaction; surveys loaded over 30 days late are set aside."""
+    """Keep each entity's weekly satisfaction; surveys loaded over 30 days late are set aside.
+
+    A week's mean thus stops moving a month after the week. Late surveys are still counted, and are
+    kept in a table of their own.
+    """
     lake = Lakehouse(spark, out_dir)
     weeks = lake.side_table(
         GOLD,
@@ -82,7 +86,10 @@ def add_weekly_satisfaction(weeks: Table, late: Table, surveys: DataFrame, batch
 def stream_quality_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Count rows without an id or a date per event feed and load week; alert above 5 percent."""
+    """Count rows without an id or a date per event feed and load week; alert above 5 percent.
+
+    A few such rows are normal. An `alert` points to a sender whose export has broken.
+    """
     table = Lakehouse(spark, out_dir).side_table(
         MONITORING, "weekly_quality", "Rule failures per event feed and week of loading."
     )

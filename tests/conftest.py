@@ -26,6 +26,11 @@ def pytest_generate_tests(metafunc):
         metafunc.parametrize("dataset", metafunc.config.getoption("datasets").split(","))
 
 
+def pytest_collection_modifyitems(items):
+    """Tests that read a job's result go last, so the others need not wait while the jobs run."""
+    items.sort(key=lambda item: "result" in item.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
@@ -66,13 +71,14 @@ def _wanted_run(item) -> tuple[str, str]:
     return item.get_closest_marker("job").args[0], item.callspec.params["dataset"]
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def job_runs(request, spark, folder_of):
     """Runs each job that a selected test reads once per dataset, several at a time."""
-    jobs = all_jobs()
+    # In a session of their own, the jobs are safe from settings that other tests change.
+    jobs, session = all_jobs(), spark.newSession()
 
     def run(name: str, dataset: str) -> Result:
-        return Result.of(jobs[name](spark, folder_of(dataset)))
+        return Result.of(jobs[name](session, folder_of(dataset)))
 
     wanted = [_wanted_run(item) for item in request.session.items if "result" in item.fixturenames]
     pool = ThreadPoolExecutor(_JOBS_AT_ONCE)

@@ -116,7 +116,8 @@ def _value(rng: random.Random, feed: Feed, name: str):
     if name == feed.key:
         return f"ID-{rng.randrange(_ROWS[feed])}"
     if name == "contact_email":
-        return rng.choice([" Desk{}@X.example", "desk{}@x.example", "none"]).format(rng.randrange(300))
+        mailbox = rng.choice([" Desk{}@X.example", "desk{}@x.example", "none"])
+        return mailbox.format(rng.randrange(300))
     if name == "contact_phone":
         return rng.choice(["+99 9555 {:03d}", "00999555{:03d}", "000{}"]).format(rng.randrange(300))
     if name == "additional_comments":
@@ -146,7 +147,7 @@ def _landing_lines(rng: random.Random, feed: Feed) -> list[dict]:
         return [header or ",".join(columns), *records]
 
     first, shuffled = lines(names, {}), rng.sample(wider, len(wider))
-    padded = "﻿" + ", ".join(shuffled).upper()
+    padded = "\ufeff" + ", ".join(shuffled).upper()
     files = {
         (1, "first.csv"): first,
         (1, "empty at first.csv"): [None],

@@ -113,13 +113,13 @@ def stop_before_publish(table: Table):
 
 
 @contextmanager
-def stop_after_every_publish(batch_id: int):
-    """Fail each time that a table has just published the given batch; yields those tables' logs."""
+def stop_after_every_publish(root: str, batch_id: int):
+    """Fail whenever a table under `root` has just published a batch; yields those tables' logs."""
     put, stops = JsonLog.put, []
 
     def put_and_stop(log: JsonLog, number: int, document: dict) -> None:
         put(log, number, document)
-        if document["progress"].get("batch_id") == batch_id:
+        if log.path.startswith(root) and document["progress"].get("batch_id") == batch_id:
             assert log.path not in stops, "a batch was published twice"
             stops.append(log.path)
             raise InterruptedError

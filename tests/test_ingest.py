@@ -53,7 +53,7 @@ def test_lines_are_cut_into_fields(spark):
 def test_fields_bind_by_name_while_columns_come_and_go(spark, source, table):
     deliver(source, {"1.csv": "id,size,later\n007,1,\n"})
     first_folders = ingest(source, table).version().folders
-    deliver(source, {"2.csv": "﻿ Later , ID,extra\r\n2026-02-01,b,true\r\n\r\n", "3.csv": ""})
+    deliver(source, {"2.csv": "\ufeff Later , ID,extra\r\n2026-02-01,b,true\r\n\r\n", "3.csv": ""})
     deliver(source, {"4.csv": "id,announced\n", "5.csv": "id,lost,ID\nx,y,z\n"})
     rows = ingest(source, table).read()
     assert_same_rows(
@@ -82,8 +82,13 @@ def test_what_does_not_fit_is_rescued_and_the_type_stays(source, table):
 def test_unusual_names_become_columns_too(source, table):
     deliver(source, {"1.csv": 'id,"a,b",it\'s.`x`,_source_file,path,\n1,2,3,4,5,6\n'})
     row = ingest(source, table).read().first()
-    names = ("a,b", "it's.`x`", "delivered_source_file", "path", "_source_file")
-    assert [row[name] for name in names] == [2, 3, 4, 5, "1.csv"]
+    names = ("a,b", "it's.`x`", "delivered_source_file", "path", "delivered_unnamed")
+    assert [row[name] for name in (*names, "_source_file")] == [2, 3, 4, 5, 6, "1.csv"]
+
+
+def test_without_inference_new_columns_keep_their_text(source, table):
+    deliver(source, {"1.csv": "id,version\na,2.10\n"})
+    assert ingest(replace(source, infer_types=False), table).read().first().version == "2.10"
 
 
 def test_a_name_loads_once_however_old_or_rewritten_the_file(source, table):

@@ -48,9 +48,10 @@ def test_recommendations(result, sql, dataset):
 
 @pytest.mark.job("kpi_miss_risk_model")
 def test_miss_risk(result, sql, dataset):
+    by_series = grouped(sql.rows("judged_points"), "indicator_id", "entity_id")
     expected = [
         (*series, point.measurement_date, point.missed)
-        for series, points in grouped(sql.rows("judged_points"), "indicator_id", "entity_id").items()
+        for series, points in by_series.items()
         for point in sorted(points, key=lambda point: point.measurement_date)[1:]
         if point.measurement_date >= HELD_OUT_FROM
     ]

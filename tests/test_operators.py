@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from civiclake.operators.changes import apply_changes, changes_between, row_changes
+from civiclake.operators.cubes import cube_with_members
 from civiclake.operators.graphs import connected_components, nearest_targets
+from civiclake.operators.intervals import in_runs
 from civiclake.operators.joins import conform, lookup, lookup_as_of
 from civiclake.operators.overlaps import overlaps
 from civiclake.operators.quantiles import exact_median
@@ -53,13 +55,56 @@ def test_lookup_refuses_columns_on_both_sides(spark):
 
 def test_lookup_as_of_takes_the_state_of_the_same_or_an_earlier_day(spark):
     states = frame(spark, "key int, day date, state string", (1, day(1), "a"), (1, day(5), None))
-    asked = [(1, day(0)), (1, day(1)), (1, day(4)), (1, day(4)), (1, day(9)), (1, None), (2, day(3))]
+    asked = [*[(1, day(n)) for n in (0, 1, 4, 4, 9)], (1, None), (2, day(3))]
     assert_same_rows(
         lookup_as_of(frame(spark, "key int, day date", *asked), states, ["key"], "day"),
         [(*row, state) for row, state in zip(asked, [None, "a", "a", "a", None, None, None])],
     )
 
 
+@pytest.mark.parametrize("backdate", [False, True])
+def test_lookup_as_of_equals_a_search_through_years_of_states(spark, backdate):
+    rng = random.Random(4)
+    days = [date.min, date.max, *[day(n) for n in range(-1500, 1500, 25)], day(-1), day(365)]
+    states = [(key, since, str(since)) for key in range(6) for since in rng.sample(days, key**2)]
+    asked = [(key, asked_day) for key in range(6) for asked_day in days]
+
+    def state_on(key: int, asked_day: date) -> str | None:
+        own = sorted(state[1:] for state in states if state[0] == key)
+        known = [state for state in own if state[0] <= asked_day] or own[: 1 if backdate else 0]
+        return known[-1][1] if known else None
+
+    found = lookup_as_of(
+        frame(spark, "key int, day date", *asked, (5, None)),
+        frame(spark, "key int, day date, state string", *states),
+        ["key"],
+        "day",
+        backdate=backdate,
+    )
+    assert_same_rows(found, [(5, None, None), *[(*row, state_on(*row)) for row in asked]])
+
+
+def test_runs_break_after_the_longest_allowed_gap_and_short_ones_are_left_out(spark):
+    rows = frame(spark, "key int, day date", *[(1, day(n)) for n in (0, 3, 6, 10, 14, 14)])
+    assert_same_rows(
+        in_runs(rows, ["key"], "day", max_gap=3, min_rows=2),
+        [(1, day(n), day(start)) for n, start in [(0, 0), (3, 0), (6, 0), (14, 14), (14, 14)]],
+    )
+
+
+def test_the_cube_equals_sparks_own(spark):
+    rows = spark.range(500).selectExpr(
+        "nullif(id % 3, 0) AS a", "nullif(id % 4, 0) AS b", "nullif(id DIV 7 % 40, 0) AS who", "id"
+    )
+    plain = rows.cube("a", "b").agg(
+        F.grouping_id().alias("rolled_up"), F.sum("id"), F.count_distinct("who")
+    )
+    assert_same_rows(
+        cube_with_members(rows, ["a", "b"], "who", total=F.sum("id")),
+        plain.selectExpr("rolled_up", "* EXCEPT (rolled_up)"),
+    )
+
+
 def test_a_change_feed_turns_the_old_version_into_the_new(spark):
     schema = "key int, value double"
     old = frame(spark, schema, (1, NAN), (2, None), (3, 1.0), (4, None), (None, 1.0))
@@ -114,9 +159,10 @@ def test_random_positions_do_not_depend_on_the_number_of_buckets(spark):
     assert_same_rows(random_positions(rows, ["key"], 1, 20), random_positions(rows, ["key"], 1))
 
 
-def test_overlaps_equal_comparing_all_pairs(spark):
+@pytest.mark.parametrize("days", [8, 120, 900])
+def test_overlaps_equal_comparing_all_pairs(spark, days):
     rng = random.Random(5)
-    starts = [rng.randrange(120) for _ in range(250)]
+    starts = [rng.randrange(days) for _ in range(250)]
     spans = {
         (rng.randrange(3), rng.randrange(25), day(start), day(start + rng.choice([0, 1, 3, 9, 30])))
         for start in starts
@@ -130,8 +176,8 @@ def test_overlaps_equal_comparing_all_pairs(spark):
             if same_key == key and other != item and first <= end and start <= last
         ]
         if shared:
-            others, days = zip(*shared)
-            expected.append((key, item, start, end, len(set(others)), min(others), max(days)))
+            others, lengths = zip(*shared)
+            expected.append((key, item, start, end, len(set(others)), min(others), max(lengths)))
     rows = frame(spark, "who int, what int, first date, last date", *spans, *spans)
     assert_same_rows(overlaps(rows, "who", "what", "first", "last"), expected)
 

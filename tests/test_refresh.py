@@ -6,6 +6,7 @@ import pytest
 
 from civiclake.cli import main
 from civiclake.maintenance.incremental_refresh import refresh_incrementally
+from civiclake.plans.bronze import bronze_public_entities
 from civiclake.plans.dataset import Dataset
 from civiclake.plans.lakehouse import BRONZE, GOLD, SILVER
 from civiclake.plans.refresh import refresh
@@ -49,8 +50,8 @@ def loaded(spark, lake):
 
 def test_a_refresh_replaces_only_what_is_outdated_and_only_in_the_chosen_layers(loaded):
     def replaced_by(**options) -> set[str]:
-        before = versions(loaded)
-        return {name for name, n in versions(refresh(loaded, **options)).items() if n > before[name]}
+        before, after = versions(loaded), versions(refresh(loaded, **options))
+        return {name for name in after if after[name] > before[name]}
 
     refresh(loaded)
     assert replaced_by() == set()
@@ -81,6 +82,13 @@ def test_an_incremental_refresh_equals_a_rebuild_and_spares_unaffected_months(sp
     assert loaded.table(SILVER, MEASUREMENTS).read_appended([2]).count() == 3
 
 
+def test_loading_an_archive_a_second_time_changes_nothing(spark, lake, folder_of):
+    bronze_public_entities(spark, folder_of("awkward"), lake.root)
+    before = versions(lake)
+    bronze_public_entities(spark, folder_of("awkward"), lake.root)
+    assert versions(lake) == before
+
+
 def test_quarantine_takes_each_load_once_and_metrics_every_run(spark, loaded):
     def quarantined() -> list[str]:
         rows = dq_quarantine(spark, loaded.root, loaded.root).collect()
@@ -110,6 +118,11 @@ def test_command_line_from_csv_files_to_a_report(spark, lake, tmp_path, capsys):
     main(["sql", lake.root, "SELECT sector, variance_pct_calc FROM fact_performance_measurements"])
     assert "|Trade|25.0|" in capsys.readouterr().out.replace(" ", "")
 
+    main(["changes", lake.root, "dim_public_entities", "--key", "entity_id"])
+    assert "|E1|update_postimage|NULL|Trade|" in capsys.readouterr().out.replace(" ", "")
+    main(["totals", lake.root])
+    assert "|gold|dim_public_entities|1|1|" in capsys.readouterr().out.replace(" ", "")
+
     main(["run", "kpi_rollup", lake.root, "--out", lake.root, "--save", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 3
     main(["catalog", lake.root])

@@ -28,7 +28,7 @@ def test_a_batch_that_is_stopped_after_each_of_its_writes_counts_once(
         return all_jobs()[name](spark, folder_of("awkward"), str(tmp_path))
 
     result = None
-    with stop_after_every_publish(batch_id=1) as stops:
+    with stop_after_every_publish(str(tmp_path), batch_id=1) as stops:
         while result is None:
             try:
                 result = run()

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from civiclake.maintenance.change_feeds import update_change_feed
-from civiclake.sources.compaction import compact, count_files
+from civiclake.sources.compaction import compact, compact_if_due, count_files
 from civiclake.sources.tables import Table, TableSpec
 from tests.support import assert_same_rows, frame
 
@@ -86,3 +86,33 @@ def test_compaction_keeps_the_rows_meets_the_target_and_happens_once(spark, tabl
     files = set(Path(table.path).rglob("*"))
     assert compact(table, target) == []
     assert set(Path(table.path).rglob("*")) == files
+
+
+def test_compaction_leaves_large_files_alone(spark, table):
+    large = spark.range(0, 20_000, 1, 1).selectExpr("'m' AS month", "hash(id) AS value")
+    [large_folder] = table.append(large).version().folders
+    [found] = count_files(table).values()
+    for value in range(3):
+        table.append(frame(spark, SCHEMA, ("m", value)))
+    assert compact(table, found.bytes)
+    assert large_folder in table.version().folders
+    assert [found.files for found in count_files(table).values()] == [2]
+    assert table.read().count() == 20_003
+
+
+def test_compaction_falls_due_after_enough_appends_and_keeps_the_progress(spark, table):
+    folders = []
+    for batch_id in range(4):
+        table.append(frame(spark, SCHEMA, ("a b%20", batch_id)), batch_id=batch_id)
+        folders.append(len(compact_if_due(table, appends=2).version().folders))
+    assert folders == [1, 1, 2, 1]
+    assert table.last_batch() == 3
+    assert_same_rows(table.read(), [("a b%20", batch_id) for batch_id in range(4)])
+
+
+def test_a_compaction_that_was_overtaken_is_not_published(spark, table):
+    old_folders = table.append(frame(spark, SCHEMA, ("m", 1))).version().folders
+    copy = table.write(table.read())
+    table.replace(frame(spark, SCHEMA, ("m", 2)))
+    with pytest.raises(ValueError, match="replaced"):
+        table.swap_folders(old_folders, copy)

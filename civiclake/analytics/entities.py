@@ -26,7 +26,7 @@ def entity_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     digits = F.ltrim(F.regexp_replace("contact_phone", "[^0-9]", ""), F.lit("0"))
     phone = F.when(F.length(digits) >= MIN_PHONE_DIGITS, digits)
     contacts = versions.select("entity_id", F.explode(F.array(mailbox, phone)).alias("contact"))
-    contacts = contacts.where(present("contact"))
+    contacts = contacts.where(present("contact")).distinct()
     # Linking each id to one holder of the contact connects the same ids as linking all pairs.
     holders = contacts.groupBy("contact").agg(F.min("entity_id").alias("holder"))
     links = lookup(contacts, holders, ["contact"]).select("entity_id", "holder")

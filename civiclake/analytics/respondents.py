@@ -10,6 +10,7 @@ from civiclake.operators.frames import present
 from civiclake.plans.dataset import Dataset
 from civiclake.plans.lakehouse import GOLD, Lakehouse
 from civiclake.sources.feeds import OVERALL_SCORE, SURVEYS
+from civiclake.workspace import materialize_and_measure
 
 # A theta sketch of 2^14 hashes takes at most 128 KiB and has a standard error of 0.8 percent.
 # Unlike HyperLogLog's, its estimate depends only on the set of values, not on their order.
@@ -101,13 +102,15 @@ def approx_frequent_respondents(
     are then counted, so the many ordinary ids are never shuffled.
     """
     ids = Dataset(spark, data_dir).identified(SURVEYS).select("beneficiary_id").dropna()
-    candidates = ids.freqItems(["beneficiary_id"], support=min_share / 2).first()[0]
-    candidate = F.when(F.col("beneficiary_id").isin(candidates), F.col("beneficiary_id"))
-    counts = ids.groupBy(candidate.alias("beneficiary_id")).agg(
-        F.count("*").alias("estimated_surveys")
-    )
-    return (
-        counts.withColumn("total_surveys", counts.agg(F.sum("estimated_surveys")).scalar())
-        .where(present("beneficiary_id"))
-        .where(F.col("estimated_surveys") >= min_share * F.col("total_surveys"))
+    # The sketch holds at most 2 / min_share ids, however many surveys there are.
+    candidates = ids.freqItems(["beneficiary_id"], support=min_share / 2).toDF("ids")
+    candidates = F.broadcast(candidates.select(F.explode("ids").alias("candidate")))
+    counts, total = materialize_and_measure(
+        ids.join(candidates, F.expr("beneficiary_id = candidate"), "left")
+        .groupBy(F.col("candidate").alias("beneficiary_id"))
+        .agg(F.count("*").alias("estimated_surveys")),
+        "candidate-counts",
+        F.zeroifnull(F.sum("estimated_surveys")),
     )
+    is_frequent = present("beneficiary_id") & (F.col("estimated_surveys") >= min_share * total)
+    return counts.where(is_frequent).withColumn("total_surveys", F.lit(total).cast("bigint"))

@@ -54,8 +54,8 @@ def header_names(line: Column) -> Column:
 
 
 def repeats_a_name(names: Column) -> Column:
-    """Whether a header is ambiguous, so that its fields cannot be bound by name."""
-    return F.size(F.array_distinct(names)) < F.size(names)
+    """Whether a header is ambiguous, so that its fields cannot be bound by name; null for none."""
+    return F.array_size(F.array_distinct(names)) < F.array_size(names)
 
 
 def read_inferred(text: Column, type_name: str) -> Column:

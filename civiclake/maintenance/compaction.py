@@ -12,21 +12,20 @@ from civiclake.sources.compaction import compact, count_files, storage_lot
 from civiclake.sources.feeds import INGEST_TS, SURVEYS
 
 _DAYS_PER_MONTH = 31
-_ROWS_PER_FILE = 500_000
 
 
 @job
 def compact_small_files(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, rows_per_file: int = 500_000
 ) -> DataFrame:
     """Store the raw surveys by load month as daily appends leave them, then compact the table.
 
     Returns per month the rows read back afterwards, and the number of files before and after.
     """
     table = Lakehouse(spark, out_dir).side_table(
-        BRONZE, "surveys_by_load_month", "Raw surveys by month of loading.", "load_month"
+        BRONZE, "surveys_by_load_month", "Raw surveys by load month.", partition_by="load_month"
     )
-    by_day = _tasks_per_load_day(Dataset(spark, data_dir).raw(SURVEYS))
+    by_day = _tasks_per_load_day(Dataset(spark, data_dir).raw(SURVEYS), rows_per_file)
     by_day = by_day.withColumn("load_month", month_label(F.to_date(INGEST_TS)))
     before = count_files(table.replace(table.write(by_day, rebalance=False)))
     compact(table)
@@ -50,10 +49,10 @@ def compact_small_files(
     )
 
 
-def _tasks_per_load_day(rows: DataFrame) -> DataFrame:
+def _tasks_per_load_day(rows: DataFrame, rows_per_file: int) -> DataFrame:
     """Keep a month's load days in different tasks, and share a large day among several."""
     day = F.to_date(INGEST_TS)
-    tasks = dict(rows.groupBy(day).agg(F.ceil(F.count("*") / _ROWS_PER_FILE)).collect())
+    tasks = dict(rows.groupBy(day).agg(F.ceil(F.count("*") / rows_per_file)).collect())
     shared = {load_day: count for load_day, count in tasks.items() if count > 1}
     part = F.lit(0)
     if shared:

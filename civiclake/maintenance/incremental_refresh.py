@@ -1,21 +1,19 @@
 """A refresh whose work follows the new loads rather than the size of the tables."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from civiclake.functions.dates import at_time
 from civiclake.jobs import job
 from civiclake.maintenance.change_feeds import table_changes
 from civiclake.maintenance.facts import affected_partitions, restated
 from civiclake.plans import star
-from civiclake.plans.dataset import Dataset
+from civiclake.plans.bronze import load_archive
 from civiclake.plans.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
-from civiclake.plans.refresh import refresh, refresh_gold, refresh_silver
+from civiclake.plans.refresh import refresh_gold, refresh_silver
 from civiclake.plans.silver import write_silver
 from civiclake.plans.totals import fact_growth
 from civiclake.session import side_by_side
 from civiclake.sources.compaction import compact_if_due
-from civiclake.sources.feeds import EVENT_FEEDS, FEEDS, INGEST_TS, MASTER_FEEDS, Feed
+from civiclake.sources.feeds import EVENT_FEEDS, FEEDS, MASTER_FEEDS, Feed
 from civiclake.workspace import materialize
 
 
@@ -71,20 +69,13 @@ def _update_fact(lake: Lakehouse, feed: Feed, versions: dict[str, int]) -> None:
 
 @job
 def refresh_incremental(
-    spark: SparkSession, data_dir: str, *, refreshed_at: str = "2026-01-25"
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Build the lakehouse as of a date, then take in the later loads without rebuilding it.
+    """Take the archived deliveries into silver and gold without rebuilding those layers.
 
-    Returns the rows per fact table, sector and month, and how many of them are new.
+    A lakehouse that does not exist yet is first built from the raw tables. Returns the rows per
+    fact table, sector and month, and how many of them the deliveries have added.
     """
-    data, lake = Dataset(spark, data_dir), Lakehouse(spark)
-
-    def load(wanted: Column) -> Lakehouse:
-        rows = {feed: data.raw(feed).where(wanted) for feed in FEEDS}
-        side_by_side(spark, lambda feed: lake.table(BRONZE, feed).append(rows[feed]), FEEDS)
-        return lake
-
-    is_new = F.col(INGEST_TS) > at_time(refreshed_at)
-    refresh(load(~is_new))
-    refresh_incrementally(load(is_new))
-    return fact_growth(lake, dict.fromkeys(EVENT_FEEDS, refreshed_at))
+    lake = refresh_incrementally(Lakehouse(spark, out_dir).adopt_raw_tables(data_dir))
+    last_loads = {feed: lake.last_load(feed) for feed in EVENT_FEEDS}
+    return fact_growth(refresh_incrementally(load_archive(lake, data_dir)), last_loads)

@@ -1,5 +1,2 @@
-SELECT fact_table, sector, yyyymm,
-       count(*) AS row_count,
-       count(*) FILTER (_ingest_timestamp > '2026-01-25') AS new_rows
-FROM ${fact_rows_by_load}
-GROUP BY fact_table, sector, yyyymm
+-- An incremental refresh must give what a full one gives.
+FROM ${refresh_new_deliveries}

@@ -16,7 +16,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = links.toDF("a", "b").where("a <> b")
     edges = edges.selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    moved = True
+    edges, moved = materialize(edges.distinct(), "stars"), True
     while moved:
         edges, moved = materialize_and_measure(
             _small_star(_large_star(edges.select("node", "root"))), "stars", F.count_if("moved")

@@ -71,22 +71,27 @@ def _start_days_covered(periods: DataFrame) -> DataFrame:
     `present` counts the period's own items, unless an earlier span of theirs covers the day.
     `newcomers` counts the items that start on the day and that the period has not met before.
     """
-    calendars = (
+    calendars = periods.groupBy("key").agg(F.sort_array(F.collect_set("start")).alias("days"))
+    from_start = F.slice(
+        "days", F.array_position("days", F.col("start")).cast("int"), inclusive_days("start", "end")
+    )
+    starting = (
         periods.select("key", F.col("start").alias("day"), F.inline("arrivals"))
+        .where("reached IS NULL OR reached < day")
+        .repartition("key", "day")
         .groupBy("key", "day", "reached")
         .agg(F.sum("count").alias("count"))
-        .repartition("key")
         .groupBy("key", "day")
         .agg(F.collect_list(F.struct("reached", "count")).alias("starting"))
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("day", "starting")).alias("calendar"))
     )
-    covered = F.filter("calendar", lambda entry: entry.day.between(F.col("start"), F.col("end")))
     return (
         lookup(periods, calendars, ["key"])
-        .select(*periods.columns, F.inline(covered))
+        .select(*periods.columns, F.explode(from_start).alias("day"))
+        .where("day <= end")
+        .repartition("key", "day")
+        .join(starting, ["key", "day"], "left")
         .withColumn("present", _items_unseen_since("arrivals", "day"))
-        .withColumn("newcomers", _items_unseen_since("starting", "start"))
+        .withColumn("newcomers", F.zeroifnull(_items_unseen_since("starting", "start")))
         .drop("arrivals", "starting")
     )
 

@@ -82,16 +82,9 @@ class Lakehouse:
         """The dimension of a master feed, as it is published just now."""
         return self.table(GOLD, feed).read()
 
-    def side_table(
-        self,
-        layer: str,
-        name: str,
-        comment: str,
-        partition_by: str | None = None,
-        hidden: Sequence[str] = (),
-    ) -> Table:
-        """A table beside the model's, such as a report or the state of a stream."""
-        spec = TableSpec(comment, layer_tags(layer), partition_by=partition_by, hidden=hidden)
+    def side_table(self, layer: str, name: str, comment: str, **layout) -> Table:
+        """A table beside the model's, such as a report. `layout` takes fields of `TableSpec`."""
+        spec = TableSpec(comment, layer_tags(layer), **layout)
         return Table(self.spark, f"{self.root}/{layer}/{name}", spec)
 
     def published_tables(self, layers: Sequence[str] = LAYERS) -> list[Table]:

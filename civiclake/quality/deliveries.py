@@ -112,6 +112,6 @@ def ingest_rescued_records(
     loaded = load_archive(Lakehouse(spark), data_dir)
     faulty = union_all(faulty_records(feed, loaded.table(BRONZE, feed).read()) for feed in FEEDS)
     table = Lakehouse(spark, out_dir).side_table(
-        MONITORING, "rescued_records", "CSV records that could not be read in full, as delivered."
+        MONITORING, "rescued_records", "CSV records that could not be read in full.", sparse=True
     )
     return table.replace(faulty.withColumn("file_name", archived_name("file_name"))).read()

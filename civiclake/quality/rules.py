@@ -86,7 +86,7 @@ def dq_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None
         )
 
     table = Lakehouse(spark, out_dir).side_table(
-        MONITORING, "quarantine", "Raw rows that a drop rule kept out of silver."
+        MONITORING, "quarantine", "Raw rows that a drop rule kept out of silver.", sparse=True
     )
     return append_new_loads(table, {feed.name: rejected(feed) for feed in FEEDS}, INGEST_TS).read()
 
@@ -108,7 +108,7 @@ def dq_plausibility_warnings(
         for feed, rules in PLAUSIBILITY_RULES.items()
     )
     table = Lakehouse(spark, out_dir).side_table(
-        MONITORING, "plausibility_warnings", "Records whose values are unlikely to be right."
+        MONITORING, "plausibility_warnings", "Records that are unlikely to be right.", sparse=True
     )
     return table.replace(warnings).read()
 

@@ -44,7 +44,8 @@ class TableSpec:
     """How a table is described and laid out.
 
     `partition_by` names a text column with few values, such as a month. `hidden` columns are
-    stored for the jobs downstream but are no part of what readers see.
+    stored for the jobs downstream but are no part of what readers see. `sparse` marks a table that
+    keeps few rows of a large input, and would otherwise get a tiny file from every task.
     """
 
     comment: str = ""
@@ -52,6 +53,7 @@ class TableSpec:
     upstream: Sequence[str] = ()
     partition_by: str | None = None
     hidden: Sequence[str] = ()
+    sparse: bool = False
 
 
 @dataclass(frozen=True)
@@ -167,13 +169,15 @@ class Table:
     def write(self, rows: DataFrame, *, rebalance: bool = True) -> Draft:
         """Write rows without publishing them.
 
-        Partitioned rows are rebalanced first, which gives few files to a small partition and many
-        tasks to a large one. Callers that have arranged the rows themselves turn that off.
+        Partitioned or sparse rows are rebalanced first, which gives few files to a small partition
+        and many tasks to a large one. Callers that have arranged the rows themselves turn that off.
         """
         folder = f"data/_write=w{uuid.uuid4().hex}"
         schema, column = rows.schema.toNullable(), self.spec.partition_by
-        if column and rebalance:
+        if rebalance and column:
             rows = rows.hint("rebalance", column)
+        elif rebalance and self.spec.sparse:
+            rows = rows.hint("rebalance")
         rows.write.options(**NO_SUCCESS_MARKER).parquet(self.locate(folder), partitionBy=column)
         if not column:
             return Draft(schema, [folder])

@@ -12,7 +12,7 @@ from civiclake.sources.csv_batch import CsvBatch, located_lines, source_file_nam
 from civiclake.sources.feeds import LOAD_COLUMNS, SOURCE_FILE
 from civiclake.sources.registry import SchemaRegistry, SourceColumn
 from civiclake.sources.tables import Draft, Table
-from civiclake.streaming.runner import ANY_FILE_AGE, checkpoint_of, run_available
+from civiclake.streaming.runner import ANY_FILE_AGE, append_batch, checkpoint_of, run_available
 
 
 @dataclass(frozen=True)
@@ -55,9 +55,10 @@ def ingest(
             batch = CsvBatch(lines)
             as_text = {} if source.infer_types else dict.fromkeys(batch.names, "string")
             columns = _evolve(registry, batch, {**as_text, **declared}, delivery_no)
-            table.append(
+            append_batch(
+                table,
                 batch.rows(columns, loaded_at, delivery_no),
-                batch_id=batch_id,
+                batch_id,
                 delivery_no=delivery_no,
                 loaded_at=loaded_at.isoformat(),
             )

@@ -22,6 +22,7 @@ from civiclake.plans.lakehouse import GOLD, MONITORING, SILVER, Lakehouse
 from civiclake.sources.feeds import COURSES, ENTITIES, MEASUREMENTS, SOURCE_FILE, SURVEYS, Feed
 from civiclake.sources.tables import Table
 from civiclake.streaming.raw_rows import Subscription, consume
+from civiclake.streaming.runner import append_batch
 
 
 @job
@@ -46,10 +47,9 @@ def append_checked(feed: Feed, table: Table, counts: Table, rows: DataFrame, bat
         return
     checked = Checked(rows, rules_of(feed))
     draft = table.write(checked.rows)
-    if not counts.has_batch(batch_id):
-        by_rule = checked.counts().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        counts.append(by_rule, batch_id=batch_id)
-    table.append(draft, batch_id=batch_id)
+    by_rule = checked.counts().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    append_batch(counts, by_rule, batch_id)
+    append_batch(table, draft, batch_id)
 
 
 @job
@@ -87,7 +87,11 @@ def stream_fact_measurements(
     data, lake = Dataset(spark, data_dir), Lakehouse(spark, out_dir)
     store_dimensions(data, lake)
     table = lake.side_table(
-        GOLD, "streamed_measurements", "Measurement facts, widened on arrival.", "yyyymm", LINEAGE
+        GOLD,
+        "streamed_measurements",
+        "Measurement facts, widened on arrival.",
+        partition_by="yyyymm",
+        hidden=LINEAGE,
     )
     measurements = Subscription(MEASUREMENTS, partial(clean, MEASUREMENTS))
     handle = partial(append_facts, lake, MEASUREMENTS, table)
@@ -98,8 +102,7 @@ def append_facts(
     lake: Lakehouse, feed: Feed, table: Table, cleaned: DataFrame, batch_id: int
 ) -> None:
     """Append a batch of cleaned rows, widened by the dimensions as they are published just now."""
-    if not table.has_batch(batch_id):
-        table.append(star.fact(feed, cleaned, lake.dimension), batch_id=batch_id)
+    append_batch(table, star.fact(feed, cleaned, lake.dimension), batch_id)
 
 
 @job
@@ -138,4 +141,4 @@ def append_unseen(feed: Feed, table: Table, raw: DataFrame, batch_id: int) -> No
     if table.exists():
         seen = table.read_partitions(distinct_periods(raw, month))
         records = records.join(seen, "fingerprint", "anti").select(*records.columns)
-    table.append(records, batch_id=batch_id)
+    append_batch(table, records, batch_id)

@@ -21,6 +21,8 @@ from civiclake.plans.lakehouse import GOLD, SILVER, Lakehouse
 from civiclake.sources.feeds import INGEST_TS, MEASUREMENTS, OVERALL_SCORE, SURVEYS
 from civiclake.sources.tables import Table
 from civiclake.streaming.raw_rows import Subscription, consume
+from civiclake.streaming.runner import append_batch
+from civiclake.workspace import materialize
 
 EPISODE_GAP_DAYS = 14
 MIN_EPISODE_SURVEYS = 2
@@ -65,15 +67,14 @@ def raise_alerts(alerts: Table, states: Table, reports: DataFrame, batch_id: int
     )
     in_order = Window.partitionBy(*SERIES).orderBy("is_new", INGEST_TS)
     on_target = F.col("actual_value") >= F.col("target_value")
-    if not alerts.has_batch(batch_id):
-        changes = (
-            timeline.withColumn("newest_date", F.max("measurement_date").over(in_order))
-            .where("measurement_date = newest_date")
-            .withColumn("was_on_target", F.lag(on_target, default=True).over(in_order))
-            .where(F.col("is_new") & (on_target != F.col("was_on_target")))
-            .withColumn("alert", F.when(on_target, "recovered").otherwise("missed"))
-        )
-        alerts.append(changes.select(*readings.columns, "alert"), batch_id=batch_id)
+    changes = (
+        timeline.withColumn("newest_date", F.max("measurement_date").over(in_order))
+        .where("measurement_date = newest_date")
+        .withColumn("was_on_target", F.lag(on_target, default=True).over(in_order))
+        .where(F.col("is_new") & (on_target != F.col("was_on_target")))
+        .withColumn("alert", F.when(on_target, "recovered").otherwise("missed"))
+    )
+    append_batch(alerts, changes.select(*readings.columns, "alert"), batch_id)
     current = latest_per_key(timeline, SERIES, ["measurement_date", "is_new", INGEST_TS])
     states.replace(current.drop("is_new"), batch_id=batch_id)
 
@@ -106,17 +107,16 @@ def update_episodes(episodes: Table, history: Table, contacts: DataFrame, batch_
 
     A contact may come any time later and join two episodes, so all contacts are kept.
     """
-    if not history.has_batch(batch_id):
-        history.append(contacts, batch_id=batch_id)
+    append_batch(history, contacts, batch_id)
     if episodes.has_batch(batch_id):
         return
     if not episodes.exists():
         episodes.replace(contact_episodes(history.read()), batch_id=batch_id)
         return
     touched = contacts.select(*_PAIR).distinct()
-    renewed = contact_episodes(lookup(history.read(), touched, _PAIR, "semi"))
+    theirs = materialize(lookup(history.read(), touched, _PAIR, "semi"), "touched-contacts")
     others = lookup(episodes.read(), touched, _PAIR, "anti")
-    episodes.replace(others.unionByName(renewed), batch_id=batch_id)
+    episodes.replace(others.unionByName(contact_episodes(theirs)), batch_id=batch_id)
 
 
 def contact_episodes(contacts: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from civiclake.sources.compaction import compact_if_due
-from civiclake.sources.tables import Table
+from civiclake.sources.tables import Draft, Table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -22,8 +22,7 @@ def run_available(stream: DataFrame, owner: Table, handle: BatchHandler) -> None
     """Hand all input that the checkpoint of `owner` has not recorded to `handle`, batch by batch.
 
     A batch whose end was not recorded comes again with the same rows and id. Handlers therefore
-    publish the id with what they write, and skip a table that `has_batch` already. Afterwards the
-    owner's small files are merged if enough batches have added to them.
+    publish the id with what they write, and skip a table that `has_batch` already.
     """
     writer = stream.writeStream.foreachBatch(handle).trigger(availableNow=True)
     query = writer.option("checkpointLocation", checkpoint_of(owner)).start()
@@ -31,4 +30,9 @@ def run_available(stream: DataFrame, owner: Table, handle: BatchHandler) -> None
         query.awaitTermination()
     finally:
         query.stop()
-    compact_if_due(owner)
+
+
+def append_batch(table: Table, rows: DataFrame | Draft, batch_id: int, **progress) -> None:
+    """Append a batch's rows unless the table has them, and merge small files when that is due."""
+    if not table.has_batch(batch_id):
+        compact_if_due(table.append(rows, batch_id=batch_id, **progress))

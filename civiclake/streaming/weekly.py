@@ -18,6 +18,7 @@ from civiclake.plans.lakehouse import GOLD, MONITORING, Lakehouse
 from civiclake.sources.feeds import EVENT_FEEDS, INGEST_TS, OVERALL_SCORE, SURVEYS, Feed
 from civiclake.sources.tables import Table
 from civiclake.streaming.raw_rows import Subscription, consume
+from civiclake.streaming.runner import append_batch
 
 LATE_AFTER_DAYS = 30
 ALERT_ABOVE_PERCENT = 5
@@ -42,7 +43,7 @@ def stream_weekly_satisfaction(
         partition_by="year",
         hidden=["year", "scores", "score_sum"],
     )
-    late = lake.side_table(MONITORING, "late_surveys", "Surveys left out of the weekly means.")
+    late = lake.side_table(MONITORING, "late_surveys", "Surveys that came too late.", sparse=True)
     surveys = Subscription(SURVEYS, dated_surveys, (*_SURVEY_KEYS, OVERALL_SCORE, INGEST_TS))
     handle = partial(add_weekly_satisfaction, weeks, late)
     return consume(Dataset(spark, data_dir), [surveys], weeks, handle).read()
@@ -60,8 +61,7 @@ def dated_surveys(raw: DataFrame) -> DataFrame:
 
 def add_weekly_satisfaction(weeks: Table, late: Table, surveys: DataFrame, batch_id: int) -> None:
     """Add a batch of `dated_surveys` to the weekly figures, rewriting only the years it touches."""
-    if not late.has_batch(batch_id):
-        late.append(surveys.where("is_late").drop("is_late"), batch_id=batch_id)
+    append_batch(late, surveys.where("is_late").drop("is_late"), batch_id)
     if weeks.has_batch(batch_id):
         return
     week = week_start("survey_date")

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from civiclake.functions import csv
+from civiclake.quality.file_audit import audit_files
 from civiclake.sources.landing import LandingReplay
 from civiclake.sources.registry import SchemaRegistry
 from civiclake.sources.tables import Table
@@ -126,6 +127,16 @@ def test_a_stop_before_or_after_publishing_neither_loses_nor_doubles_rows(source
     assert_same_rows(ingest(source, table).read().select("id", "new"), [("a", 1), ("a", 1)])
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_the_audit_tells_an_empty_file_from_one_with_only_a_header(spark, ansi):
+    schema = ", ".join(map(" ".join, TABLE_COLUMNS["landing_lines"].items()))
+    files = {"empty": None, "header_only": "id"}
+    lines = [(name, "feed", 1, datetime(2026, 1, 1), 1, text) for name, text in files.items()]
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        audit = audit_files(frame(spark, schema, *lines))
+        assert_same_rows(audit.select("file_name", "status"), zip(files, files))
+
+
 def test_a_long_archived_file_is_delivered_in_parts_and_loads_as_one(spark, table, tmp_path):
     def lines(delivery_no: int, count: int) -> list[tuple]:
         texts = ["id", *[f"{delivery_no}-{n}" for n in range(count)]]

@@ -1,12 +1,14 @@
 """The plans have the shape that large and skewed data needs."""
 
 import re
+from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from civiclake.analytics.satisfaction import satisfaction_rolling_90d
+from civiclake.maintenance.compaction import compact_small_files
 from civiclake.operators.joins import lookup
 from civiclake.operators.ranking import top_per_group
 from civiclake.operators.versions import latest_per_key
@@ -14,7 +16,8 @@ from civiclake.plans.dataset import Dataset
 from civiclake.plans.gold import fact_training_programs
 from civiclake.sources.feeds import SURVEYS
 from civiclake.workspace import shared_folder
-from tests.support import executed_plan, settings
+from tests import made_up
+from tests.support import assert_same_rows, executed_plan, settings
 
 # Makes a few megabytes behave like a table that is too large to broadcast.
 AS_IF_LARGE = {
@@ -67,6 +70,14 @@ def test_a_filter_on_the_month_prunes_a_stored_fact(spark, folder_of):
     assert re.search(r"PartitionFilters: \[[^\]]*yyyymm#\d+ = 2024-03", plan)
 
 
+def test_a_large_load_day_is_written_by_several_tasks(spark, tmp_path):
+    loads = [datetime(2024, 1, 31)] * 90 + [datetime(2024, 1, 1)] * 10
+    surveys = [{"survey_id": "S", "_ingest_ts": load} for load in loads]
+    folder = made_up.write_tables(tmp_path, {SURVEYS.name: surveys})
+    months = compact_small_files(spark, folder, rows_per_file=30)
+    assert_same_rows(months, [("2024-01", 100, 1, 2, 4, 1)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = {"spark.checkpoint.dir": "hdfs:///shared"}

@@ -15,6 +15,7 @@ from civiclake.plans.catalog import catalog
 from civiclake.plans.lakehouse import BRONZE, LAYERS, MONITORING, Lakehouse
 from civiclake.plans.refresh import refresh
 from civiclake.plans.totals import control_totals
+from civiclake.quality.landing_check import landing_status
 from civiclake.session import build_session
 from civiclake.sources.compaction import compact
 
@@ -54,6 +55,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add("catalog", _catalog, gives_rows=True)
     add("totals", _totals, gives_rows=True)
+    add("files", _files, gives_rows=True).add_argument("landing", help="the landing folder")
+    add("register", _register).add_argument("--prefix", default="", help="for the database names")
     add("sql", _sql, gives_rows=True).add_argument("statement")
 
     changes = add("changes", _changes, gives_rows=True)
@@ -112,6 +115,18 @@ def _totals(options: argparse.Namespace) -> None:
     _put_out(control_totals(_lakehouse(options)), options)
 
 
+def _files(options: argparse.Namespace) -> None:
+    """Tell what became of each file in the landing folders; those not loaded come first."""
+    lake = _lakehouse(options)
+    files = landing_status(lake, LandingZone(options.landing, lake.schema_folder))
+    _put_out(files.orderBy(files.status == "loaded", "path"), options)
+
+
+def _register(options: argparse.Namespace) -> None:
+    """Point the metastore's LAYER.TABLE views at the newest versions; run it after a refresh."""
+    _lakehouse(options).register_in_catalog(options.prefix)
+
+
 def _changes(options: argparse.Namespace) -> None:
     """List the rows that changed between two versions of a table. With a key, tell updates."""
     tables = {table.name: table for table in _lakehouse(options).published_tables(_ALL_FOLDERS)}

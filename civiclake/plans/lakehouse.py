@@ -9,6 +9,7 @@ from civiclake.operators.frames import union_all
 from civiclake.plans.cleaning import LINEAGE
 from civiclake.plans.star import DIMENSIONS_OF
 from civiclake.session import side_by_side
+from civiclake.sources import metastore
 from civiclake.sources.feeds import FEEDS, INGEST_TS, MASTER_FEEDS, SOURCE_FILE, Feed
 from civiclake.sources.files import Folder
 from civiclake.sources.tables import Table, TableSpec
@@ -137,6 +138,17 @@ class Lakehouse:
                 if table.exists():
                     table.read().createOrReplaceTempView(table_name(layer, feed))
 
+    def register_in_catalog(self, prefix: str = "") -> None:
+        """Show the tables, as they are now, in Spark's catalog as `<prefix><layer>.<table>`."""
+        databases = Folder(self.spark, f"{self.root}/databases").uri
+        for layer in (*LAYERS, MONITORING):
+            self.spark.sql(
+                "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
+                {"name": prefix + layer, "location": f"{databases}/{prefix}{layer}"},
+            )
+            for table in self.published_tables([layer]):
+                metastore.register(table, prefix + layer)
+
     @property
     def rule_counts(self) -> Table:
         """What every run's quality rules found."""

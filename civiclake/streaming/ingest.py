@@ -7,9 +7,10 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from civiclake.operators.frames import quoted
+from civiclake.operators.frames import quoted, small_frame
 from civiclake.sources.csv_batch import CsvBatch, located_lines, source_file_name
 from civiclake.sources.feeds import LOAD_COLUMNS, SOURCE_FILE
+from civiclake.sources.files import Folder
 from civiclake.sources.registry import SchemaRegistry, SourceColumn
 from civiclake.sources.tables import Draft, Table
 from civiclake.streaming.runner import ANY_FILE_AGE, append_batch, checkpoint_of, run_available
@@ -81,8 +82,9 @@ def ingest(
 
 def admitted_files(table: Table) -> DataFrame:
     """The name and `batch_id` of every file that the stream took, empty and skipped ones too."""
-    reader = table.spark.read.schema("path string, batchId bigint")
-    entries = reader.json(f"{checkpoint_of(table)}/sources/0")
+    spark, schema = table.spark, "path string, batchId bigint"
+    log = Folder(spark, f"{checkpoint_of(table)}/sources/0")
+    entries = spark.read.json(log.path, schema) if log.exists() else small_frame(spark, [], schema)
     return (
         entries.where("path IS NOT NULL")
         .select(source_file_name().alias(SOURCE_FILE), entries.batchId.alias("batch_id"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from civiclake.functions import csv
 from civiclake.quality.file_audit import audit_files
+from civiclake.quality.landing_check import file_status
 from civiclake.sources.landing import LandingReplay
 from civiclake.sources.registry import SchemaRegistry
 from civiclake.sources.tables import Table
@@ -102,6 +103,21 @@ def test_a_name_loads_once_however_old_or_rewritten_the_file(source, table):
     assert_same_rows(table.read().select("id"), [("first",), ("b1",), ("old",)])
 
 
+def test_file_status_points_out_files_that_wait_gave_nothing_or_changed(source, table):
+    deliver(source, {"a b.csv": "id\n1\n2,3\n", "twice.csv": "id,id\n1,1\n", "c.csv": "id\n1\n"})
+    ingest(source, table)
+    deliver(source, {"c.csv": "id\n1\n2\n", "new.csv": "id\n1\n"})
+    assert_same_rows(
+        file_status(source, table).select("_source_file", "status", "loaded_rows", "rescued_rows"),
+        [
+            ("a b.csv", "loaded", 2, 1),
+            ("twice.csv", "no_rows", 0, 0),
+            ("c.csv", "changed_after_load", 1, 0),
+            ("new.csv", "waiting", 0, 0),
+        ],
+    )
+
+
 def test_batch_size_and_splits_change_neither_the_rows_nor_their_load(spark, source, table):
     records = [f"{n},{n}" for n in range(3000)]
     text = "\n".join(["id,size", *records, "id,size"])

@@ -120,6 +120,8 @@ def test_command_line_from_csv_files_to_a_report(spark, lake, tmp_path, capsys):
 
     main(["changes", lake.root, "dim_public_entities", "--key", "entity_id"])
     assert "|E1|update_postimage|NULL|Trade|" in capsys.readouterr().out.replace(" ", "")
+    main(["files", lake.root, str(landing)])
+    assert capsys.readouterr().out.count("|loaded|") == 3
     main(["totals", lake.root])
     assert "|gold|dim_public_entities|1|1|" in capsys.readouterr().out.replace(" ", "")
 
@@ -131,6 +133,13 @@ def test_command_line_from_csv_files_to_a_report(spark, lake, tmp_path, capsys):
     assert f"{lake.root}/gold/dim_public_entities/data/" in capsys.readouterr().out
 
 
+def test_adopted_tables_can_be_read_by_their_catalog_name(spark, lake, folder_of):
+    lake.adopt_raw_tables(folder_of("awkward"))
+    main(["register", lake.root, "--prefix", "adopted_"])
+    raw = Dataset(spark, folder_of("awkward")).raw(ENTITIES)
+    assert_same_rows(spark.table("adopted_bronze.public_entities"), raw)
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

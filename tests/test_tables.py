@@ -1,10 +1,12 @@
 """Publishing, appending to and compacting stored tables."""
 
+import uuid
 from pathlib import Path
 
 import pytest
 
 from civiclake.maintenance.change_feeds import update_change_feed
+from civiclake.sources import metastore
 from civiclake.sources.compaction import compact, compact_if_due, count_files
 from civiclake.sources.tables import Table, TableSpec
 from tests.support import assert_same_rows, frame
@@ -53,6 +55,27 @@ def test_a_version_number_can_be_taken_only_once(spark, table):
         table.log.put(1, {})
 
 
+def test_a_catalog_view_shows_exactly_the_registered_version(spark, table, tmp_path):
+    database = f"db_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path}/database'")
+    table = Table(spark, f"{table.path}/it's/results", table.spec)
+
+    def registered():
+        metastore.register(table, database)
+        return spark.table(f"{database}.results")
+
+    table.replace(frame(spark, SCHEMA))
+    assert_same_rows(registered(), [])
+    table.replace(frame(spark, SCHEMA, ("gone", 0)))
+    assert_same_rows(registered(), [("gone", 0)])
+    table.replace(frame(spark, SCHEMA, ("a/b", 1), (None, 2)))
+    table.append(frame(spark, "month string, note string", ("a/b", "new")))
+    assert_same_rows(spark.table(f"{database}.results"), [("gone", 0)])
+    assert_same_rows(registered(), [("a/b", 1, None), (None, 2, None), ("a/b", None, "new")])
+    assert spark.catalog.getTable(f"{database}.results").description == "About it."
+    assert dict(spark.sql(f"SHOW TBLPROPERTIES {database}.results").collect())["layer"] == "gold"
+
+
 def test_the_change_feed_gets_every_version_once(spark, table):
     table.append(frame(spark, SCHEMA, ("a", 1))).append(frame(spark, SCHEMA, ("b", 1)))
     update_change_feed(table, ["month"])

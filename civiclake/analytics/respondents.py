@@ -16,6 +16,9 @@ from civiclake.workspace import materialize_and_measure
 # Unlike HyperLogLog's, its estimate depends only on the set of values, not on their order.
 _SKETCH_BITS = 14
 
+# Every task of a scan gives a frequent-items sketch, and a single task has to merge them all.
+_MAX_SKETCHING_TASKS = 10_000
+
 
 @job
 def satisfaction_return_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,8 +106,8 @@ def approx_frequent_respondents(
     """
     ids = Dataset(spark, data_dir).identified(SURVEYS).select("beneficiary_id").dropna()
     # The sketch holds at most 2 / min_share ids, however many surveys there are.
-    candidates = ids.freqItems(["beneficiary_id"], support=min_share / 2).toDF("ids")
-    candidates = F.broadcast(candidates.select(F.explode("ids").alias("candidate")))
+    sketch = ids.coalesce(_MAX_SKETCHING_TASKS).freqItems(["beneficiary_id"], min_share / 2)
+    candidates = F.broadcast(sketch.toDF("ids").select(F.explode("ids").alias("candidate")))
     counts, total = materialize_and_measure(
         ids.join(candidates, F.expr("beneficiary_id = candidate"), "left")
         .groupBy(F.col("candidate").alias("beneficiary_id"))

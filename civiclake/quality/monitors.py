@@ -36,6 +36,8 @@ COMPLETE_AT_PERCENT = 95
 
 # A HyperLogLog sketch of 2^15 registers has a standard error of about 0.6 percent.
 _SKETCH_BITS = 15
+# Every input split gives a sketch per column. So many tasks share the work of merging them.
+_MERGE_LANES = 256
 
 
 @job
@@ -57,7 +59,7 @@ def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
     known = union_all(values(master, master) for master in MASTER_FEEDS).drop("source_table")
     uses = (
-        union_all(values(*reference) for reference in REFERENCES)
+        union_all(values(feed, master) for feed, master in REFERENCES)
         .groupBy("source_table", "column_name", "key_value")
         .agg(F.count("*").alias("row_count"))
     )
@@ -184,16 +186,22 @@ def profile(rows: DataFrame) -> DataFrame:
 
     columns = [(number, *column) for number, column in enumerate(rows.dtypes)]
     stacked = ", ".join(traits(*column) for column in columns)
-    sketch = F.hll_sketch_agg("hash", _SKETCH_BITS)
     figures = (
-        rows.selectExpr(f"stack({len(columns)}, {stacked}) AS (number, hash, padded, length)")
-        .groupBy("number")
+        rows.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+        .selectExpr("lane", f"stack({len(columns)}, {stacked}) AS (number, hash, padded, length)")
+        .groupBy("number", "lane")
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(F.isnull("hash")).alias("null_count"),
             F.count_if("padded").alias("padded_count"),
             F.max("length").alias("max_length"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+            F.hll_sketch_agg("hash", _SKETCH_BITS).alias("sketch"),
+        )
+        .groupBy("number")
+        .agg(
+            *[F.sum(name).alias(name) for name in ("row_count", "null_count", "padded_count")],
+            F.max("max_length").alias("max_length"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
         )
     )
     names = small_frame(rows.sparkSession, columns, "number int, column_name string, type string")

@@ -90,12 +90,12 @@ class LandingReplay:
             yield delivery_no
 
     def _write(self, lines: DataFrame, parts: DataFrame, tasks: int) -> None:
-        files = parts.where("part = 0").select(*FILE_KEY, "parts", "header")
+        files = parts.where("part = 0").select(*FILE_KEY, "part_id", "parts", "header")
+        part_id = F.col("part_id") + F.pmod(F.xxhash64("line_no"), "parts")
         records = (
             lookup(lines.where("line_text IS NOT NULL"), files, FILE_KEY)
             .where("line_no > header.line_no")
-            .withColumn("part", F.pmod(F.xxhash64("line_no"), "parts"))
-            .select(_part_id(), "line_no", "line_text")
+            .select(part_id.alias("part_id"), "line_no", "line_text")
         )
         headers = parts.where("NOT empty").select("part_id", "header.*")
         (
@@ -104,6 +104,7 @@ class LandingReplay:
             .sortWithinPartitions("part_id", "line_no")
             .drop("line_no")
             .write.partitionBy("part_id")
+            .option("maxRecordsPerFile", 0)
             .text(f"{self._root.path}/written", compression="none")
         )
 
@@ -130,12 +131,8 @@ def _delivery_folder(source: str, delivery_no: int) -> str:
     return f"{safe_name(source)}/delivery-{delivery_no:010d}"
 
 
-def _part_id() -> Column:
-    return F.md5(F.to_json(F.struct(*FILE_KEY, "part"))).alias("part_id")
-
-
 def _parts(lines: DataFrame, lines_per_part: int) -> DataFrame:
-    """One row per part to write.
+    """One row per part to write. The parts of a file have consecutive values of `part_id`.
 
     All files of one name get the same number of parts, so that a resent name brings no new ones.
     """
@@ -153,7 +150,7 @@ def _parts(lines: DataFrame, lines_per_part: int) -> DataFrame:
             *FILE_KEY,
             "part",
             "parts",
-            _part_id(),
+            F.monotonically_increasing_id().alias("part_id"),
             "header",
             (F.col("lines") / F.col("parts") / lines_per_part).alias("fullness"),
             F.isnull("header").alias("empty"),

@@ -8,8 +8,7 @@ import importlib
 import pkgutil
 from collections.abc import Callable
 
-import civiclake
-
+_JOB_PACKAGES = ("plans", "quality", "maintenance", "streaming", "analytics", "models")
 _JOBS: dict[str, Callable] = {}
 
 
@@ -20,7 +19,9 @@ def job(function: Callable) -> Callable:
 
 
 def all_jobs() -> dict[str, Callable]:
-    """Every job of the library, by name."""
-    for module in pkgutil.walk_packages(civiclake.__path__, "civiclake."):
-        importlib.import_module(module.name)
+    """Every job of the lakehouse, by name."""
+    for name in _JOB_PACKAGES:
+        package = importlib.import_module(f"civiclake.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))

@@ -15,17 +15,19 @@ SPACE_SIGN = "\N{LOWER ONE EIGHTH BLOCK}"
 class Aligned:
     """Texts as `data` parted by `offsets`. Byte i stems from byte `sources[i]` of the original batch.
 
-    `source_ends` tells for each text where the last thing that it stems from ends.
+    For each text, `source_starts` is where its leading spaces end in the original, and `source_ends`
+    is where the last thing that it stems from does.
     """
 
     data: np.ndarray
     offsets: np.ndarray
     sources: np.ndarray
+    source_starts: np.ndarray
     source_ends: np.ndarray
 
     def keep(self, mask: np.ndarray) -> "Aligned":
         offsets = offsets_of(mask)[self.offsets]
-        return Aligned(self.data[mask], offsets, self.sources[mask], self.source_ends)
+        return replace(self, data=self.data[mask], offsets=offsets, sources=self.sources[mask])
 
 
 class CharacterMap:
@@ -47,8 +49,14 @@ class CharacterMap:
         data, offsets = utf8(texts)
         starts = np.flatnonzero((data & 0xC0) != 0x80)
         sizes = np.diff(starts, append=len(data))
+
+        def bounds(solid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            first_solid = np.append(solid, len(data))[solid.searchsorted(offsets[:-1])]
+            return np.minimum(first_solid, offsets[1:]), offsets[1:]
+
         if not len(self._label):
-            return Aligned(data, offsets, np.repeat(starts, sizes), offsets[1:])
+            solid = np.flatnonzero(data != SPACE)
+            return Aligned(data, offsets, np.repeat(starts, sizes), *bounds(solid))
 
         limits = offsets[np.searchsorted(offsets, starts, side="right")]
         matched, rule = self._longest_prefixes(data, starts, limits)
@@ -61,12 +69,13 @@ class CharacterMap:
 
         ruled = rule >= 0
         sizes[ruled] = self._terminators[self._terminators.searchsorted(rule[ruled])] - rule[ruled]
-        taken = ranges(np.where(ruled, len(data) + rule, starts), sizes)
+        stock = np.concatenate([data, self._replacements])
+        taken = np.where(ruled, len(data) + rule, starts)
         return Aligned(
-            np.concatenate([data, self._replacements])[taken],
+            stock[ranges(taken, sizes)],
             offsets_of(sizes)[np.searchsorted(starts, offsets)],
             np.repeat(starts, sizes),
-            offsets[1:],
+            *bounds(starts[(sizes != 1) | (stock[taken] != SPACE)]),
         )
 
     def _longest_prefixes(
@@ -100,10 +109,12 @@ class Normaliser:
     def __call__(self, texts: pa.Array) -> Aligned:
         aligned = self.characters.apply(texts)
         if self.squeezes_spaces:
-            aligned = _without_trailing_spaces(_signs_as_spaces(_squeezed(aligned)))
-        else:
-            aligned = _signs_as_spaces(aligned)
-        return _with_leading_space(aligned) if self.adds_leading_space else aligned
+            aligned = _squeezed(aligned)
+        if self.adds_leading_space:
+            origins = aligned.source_starts if self.squeezes_spaces else utf8(texts)[1][:-1]
+            aligned = _with_leading_space(aligned, origins)
+        aligned = _signs_as_spaces(aligned)
+        return _without_trailing_spaces(aligned) if self.squeezes_spaces else aligned
 
 
 def _squeezed(texts: Aligned) -> Aligned:
@@ -136,12 +147,12 @@ def _without_trailing_spaces(texts: Aligned) -> Aligned:
     return replace(texts, source_ends=source_ends).keep(stays)
 
 
-def _with_leading_space(texts: Aligned) -> Aligned:
-    is_filled = np.diff(texts.offsets) > 0
+def _with_leading_space(texts: Aligned, origins: np.ndarray) -> Aligned:
+    is_filled = origins < texts.source_ends
     begins = texts.offsets[:-1][is_filled]
-    return Aligned(
-        np.insert(texts.data, begins, SPACE),
-        texts.offsets + offsets_of(is_filled),
-        np.insert(texts.sources, begins, texts.sources[begins]),
-        texts.source_ends,
+    return replace(
+        texts,
+        data=np.insert(texts.data, begins, SPACE),
+        offsets=texts.offsets + offsets_of(is_filled),
+        sources=np.insert(texts.sources, begins, origins[is_filled]),
     )

@@ -1,6 +1,11 @@
-"""Scoring toxicity on restored text, so that disguised insults count like plain ones."""
+"""Scoring toxicity on restored text, so that disguised insults count like plain ones.
+
+A lexicon of word stems is learned from labelled documents. Each word of a text is an insult with the
+probability of its most telling stem, and a logistic model weighs their sum against the text's length.
+"""
 
 from dataclasses import dataclass
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -9,48 +14,114 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.llm.arrays import ASCII_NON_LETTERS, Words, lists, owners, structs
-from civiclake.llm.boosting import prior_logit, sigmoid
+from civiclake.llm.boosting import sigmoid
 from civiclake.llm.deobfuscation import Restorer, train_character_model
 from civiclake.llm.documents import labelled_sample
 from civiclake.llm.runtime import store, text_function
 
 # A stem is the beginning of a word that is followed by a space, so a short word is its own stem.
-_STEM_LENGTHS = range(4, 10)
+_STEM_LENGTHS = range(3, 13)
 _MOST_USES = 3
+# One stem in e^8 is taken to be an insult, and nine in ten uses of an insult to be in toxic texts.
+_PRIOR_LOG_ODDS, _INSULT_PURITY = -8.0, 0.9
+_LEAST_LOG_ODDS = -3.0
+_RIDGE, _NEWTON_STEPS = 0.3, 25
 
 
 @dataclass(frozen=True)
 class ToxicityTraining:
-    """The fit sees at most `sample_size` labelled documents and chooses among `candidates` stems."""
+    """The fit sees at most `sample_size` labelled documents and keeps at most `stems` stems."""
 
     sample_size: int = 20_000
-    candidates: int = 2000
-    steps: int = 400
-    ridge: float = 0.25
+    stems: int = 20_000
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """A logistic model with a weight for each use of a stem, up to three uses per stem."""
+class Lexicon:
+    """For each stem, how many words of toxic and of clean texts have it, counted once per text."""
 
-    restore: Restorer
     stems: pa.Array
+    in_toxic: np.ndarray
+    in_clean: np.ndarray
+    toxic_share: float
+
+    def measure(self, texts: pa.Array, own_label: int | None = None) -> pa.Array:
+        """Each text's expected number of `insults`, and its number of `words`.
+
+        A text that the lexicon was learned from is given its `own_label`, and is then judged by
+        the counts of the other texts alone.
+        """
+        words = Words(texts, ASCII_NON_LETTERS)
+        spellings, numbers = words.spellings()
+        stems = self._look_up(spellings)
+        is_known = (stems >= 0).any(axis=0)[numbers]
+        text, word, uses = _pair_counts(owners(words.counts)[is_known], numbers[is_known])
+        belief = np.zeros(len(word))
+        for stem in stems[:, word]:
+            found = np.flatnonzero(stem >= 0)
+            counts = [self.in_clean[stem[found]], self.in_toxic[stem[found]]]
+            if own_label is not None:
+                pairs = text[found] << 32 | stem[found]
+                _, pair, own = np.unique(pairs, return_inverse=True, return_counts=True)
+                counts[own_label] -= own[pair]
+            odds = _log_odds(counts[1], counts[0], self.toxic_share)
+            belief[found] = np.maximum(belief[found], sigmoid(odds) * (odds > _LEAST_LOG_ODDS))
+        insults = np.bincount(text, belief * np.minimum(uses, _MOST_USES), len(texts))
+        return structs(insults=insults.astype(float), words=words.counts)
+
+    def _look_up(self, spellings: pa.Array) -> np.ndarray:
+        """Per stem length and word, the number of that stem in the lexicon, or -1."""
+        ended = pc.binary_join_element_wise(spellings, " ", "")
+        stems = np.full((len(_STEM_LENGTHS), len(ended)), -1)
+        hopeful = np.arange(len(ended))
+        for row, size in enumerate(_STEM_LENGTHS):
+            long_enough = self.stems.filter(pc.greater_equal(pc.utf8_length(self.stems), size))
+            beginnings = pc.utf8_slice_codeunits(ended.take(hopeful), 0, size)
+            stems[row, hopeful] = pc.index_in(beginnings, self.stems).fill_null(-1).to_numpy()
+            goes_on = pc.is_in(beginnings, pc.utf8_slice_codeunits(long_enough, 0, size))
+            hopeful = hopeful[goes_on.to_numpy(zero_copy_only=False)]
+        return stems
+
+
+def _log_odds(in_toxic, in_clean, toxic_share: float):
+    """The log odds that a stem is an insult rather than spread like any other; arrays or columns."""
+    return (
+        in_toxic * log(_INSULT_PURITY / toxic_share)
+        + in_clean * log((1 - _INSULT_PURITY) / (1 - toxic_share))
+        + _PRIOR_LOG_ODDS
+    )
+
+
+def _pair_counts(text: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    pairs, counts = np.unique(text << 32 | word, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    restore: Restorer
+    lexicon: Lexicon
     weights: np.ndarray
-    bias: float
 
     def judge(self, texts: pa.Array) -> pa.Array:
-        text, stem, uses = _stem_uses(self.restore(texts), self.stems)
-        logits = self.bias + np.bincount(text, self.weights[stem] * uses, len(texts))
-        evidence = lists(self.stems.take(stem), np.bincount(text, minlength=len(texts)))
-        return structs(score=sigmoid(logits), stems=evidence)
+        measured = self.lexicon.measure(self.restore(texts))
+        score = sigmoid(_regressors(measured) @ self.weights)
+        return structs(score=score, insults=measured.field("insults"))
+
+
+def _regressors(measured: pa.Array) -> np.ndarray:
+    """A constant, the insults, and the insults in relation to the length."""
+    insults, words = (field.to_numpy() for field in measured.flatten())
+    per_hundred = 100 * insults / (words + 100)
+    return np.column_stack([np.ones(len(words)), np.log1p(insults), np.log1p(10 * per_hundred)])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add `toxicity`: the probability of label 1 as `score`, and the `stems` that raised it.
+    """Add `toxicity`: the probability of label 1 as `score`, and the expected number of `insults`.
 
-    Only the text counts, and all of it. A null or empty text gets the lowest possible score.
+    Only the text counts, and all of it. A null or empty text scores like any other without insults.
     """
-    judge = text_function(model.judge, "score double, stems array<string>")
+    judge = text_function(model.judge, "score double, insults double")
     return docs.withColumn("toxicity", judge("text"))
 
 
@@ -62,93 +133,61 @@ def restore_texts(docs: DataFrame, restore: Restorer) -> DataFrame:
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()
 ) -> ToxicityModel:
-    """Count characters over all `docs`, and weigh stems on a sample of `labels` (`doc_id`, `label`).
+    """Count characters over all `docs`, and learn insults from a sample of `labels` (`doc_id`, `label`).
 
-    Without any label, every score is 0.5.
+    Copies of a text are one example. Without any label, every score is 0.5.
     """
     restore = Restorer(train_character_model(docs))
-    sample = restore_texts(labelled_sample(docs, labels, training.sample_size), restore)
-    sample = store(sample.drop("text"), "restored")
-    stems = _telling_stems(sample, training.candidates)
+    sample = labelled_sample(docs, labels, training.sample_size).select("label", "text").distinct()
+    sample = store(restore_texts(sample, restore).drop("text"), "restored")
+    lexicon = _learn_lexicon(sample, training.stems)
 
-    def uses_of(texts: pa.Array) -> pa.Array:
-        text, stem, uses = _stem_uses(texts, stems)
-        return lists(structs(stem=stem, uses=uses), np.bincount(text, minlength=len(texts)))
+    def measured(label: int) -> pa.Array:
+        measure = text_function(lambda t: lexicon.measure(t, label), "insults double, words long")
+        rows = sample.where(F.col("label") == label).select(measure("restored").alias("measured"))
+        return rows.toArrow()["measured"].combine_chunks().sort()
 
-    found = text_function(uses_of, "array<struct<stem: int, uses: byte>>")("restored")
-    rows = sample.select("doc_id", "label", found.alias("found")).toArrow().sort_by("doc_id")
-    per_text = rows["found"].combine_chunks()
-    stem, uses = (field.to_numpy() for field in per_text.flatten().flatten())
-    text = owners(per_text.value_lengths().to_numpy())
-    weights, bias = _fit(text, stem, uses, rows["label"].to_numpy(), len(stems), training)
-    return ToxicityModel(restore, stems.filter(weights > 0), weights[weights > 0], bias)
+    clean, toxic = measured(0), measured(1)
+    truth = np.repeat([0, 1], [len(clean), len(toxic)])
+    weights = _logistic_fit(_regressors(pa.concat_arrays([clean, toxic])), truth)
+    return ToxicityModel(restore, lexicon, weights)
 
 
-def _stems_of_words(texts: pa.Array) -> tuple[list[pa.Array], np.ndarray, np.ndarray]:
-    """Per stem length the stems of the distinct words; then each word's number, and its text."""
+def _distinct_words(texts: pa.Array) -> pa.Array:
     words = Words(texts, ASCII_NON_LETTERS)
     spellings, numbers = words.spellings()
-    ended = pc.binary_join_element_wise(spellings, " ", "")
-    sizes = pc.utf8_length(ended)
-    stems = [
-        pc.if_else(pc.greater_equal(sizes, size), pc.utf8_slice_codeunits(ended, 0, size), None)
-        for size in _STEM_LENGTHS
-    ]
-    return stems, numbers, owners(words.counts)
-
-
-def _stem_uses(texts: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each text and known stem in it: the text's number, the stem's, and its capped uses."""
-    stems, numbers, text = _stems_of_words(texts)
-    keys = []
-    for of_one_length in stems:
-        stem = pc.index_in(of_one_length, known).fill_null(-1).to_numpy()[numbers]
-        keys.append(text[stem >= 0] << 32 | stem[stem >= 0])
-    keys, uses = np.unique(np.concatenate(keys), return_counts=True)
-    return keys >> 32, keys & 0xFFFFFFFF, np.minimum(uses, _MOST_USES)
-
-
-def _distinct_stems(texts: pa.Array) -> pa.Array:
-    stems = pc.unique(pa.concat_arrays(_stems_of_words(texts)[0])).drop_null()
-    text, stem, _ = _stem_uses(texts, stems)
-    return lists(stems.take(stem), np.bincount(text, minlength=len(texts)))
-
-
-def _telling_stems(sample: DataFrame, count: int) -> pa.Array:
-    """The stems whose documents are most surely toxic, if these are a clear majority of them."""
-    stem = F.explode_outer(text_function(_distinct_stems, "array<string>")("restored"))
-    best = (
-        sample.select("label", stem.alias("stem"))
-        .groupBy("stem")
-        .agg((F.sum("label") / (F.count("*") + 2)).alias("purity"))
-        .where("stem IS NOT NULL AND purity >= 0.5")
-        .orderBy(F.desc("purity"), F.length("stem"), "stem")
-        .limit(count)
-    )
-    return pa.array([row["stem"] for row in best.collect()], pa.string())
+    text, word, _ = _pair_counts(owners(words.counts), numbers)
+    return lists(spellings.take(word), np.bincount(text, minlength=len(texts)))
 
 
-def _fit(
-    text: np.ndarray,
-    stem: np.ndarray,
-    uses: np.ndarray,
-    labels: np.ndarray,
-    stems: int,
-    training: ToxicityTraining,
-) -> tuple[np.ndarray, float]:
-    """Greedy coordinate ascent: each step raises the one weight that explains most of what is left.
-
-    A stem that merely happens to occur in toxic documents stays at 0, once real insults explain them.
-    """
-    weights, bias = np.zeros(stems), prior_logit(labels)
-    evidence = np.zeros(len(labels))
-    for _ in range(training.steps if stems else 0):
-        belief = sigmoid(bias + evidence)
-        residuals, curvatures = labels - belief, belief * (1 - belief)
-        pull = np.bincount(stem, residuals[text] * uses, stems) - training.ridge
-        best = pull.argmax()
-        step = np.clip(pull[best], 0, 0.5)
-        weights[best] += step
-        evidence[text[stem == best]] += step * uses[stem == best]
-        bias += np.clip(residuals.sum() / (curvatures.sum() + 1), -0.1, 0.1)
-    return weights, float(bias)
+def _learn_lexicon(sample: DataFrame, size: int) -> Lexicon:
+    vocabulary = text_function(_distinct_words, "array<string>")("restored").alias("words")
+    texts = store(sample.select("label", vocabulary), "vocabularies")
+    share = texts.selectExpr("(sum(label * size(words)) + 1) / (sum(size(words)) + 2)").first()[0]
+    share = min(share or 0.5, 0.5)
+    lengths = f"sequence({_STEM_LENGTHS[0]}, least({_STEM_LENGTHS[-1]}, length(word)))"
+    best = (
+        texts.selectExpr("label", "explode(words) AS word")
+        .withColumn("word", F.concat("word", F.lit(" ")))
+        .where(F.length("word") >= _STEM_LENGTHS[0])
+        .selectExpr("label", "word", f"explode({lengths}) AS size")
+        .groupBy(F.left("word", "size").alias("stem"))
+        .agg(F.sum("label").alias("in_toxic"), F.sum(1 - F.col("label")).alias("in_clean"))
+        .withColumn("odds", _log_odds(F.col("in_toxic"), F.col("in_clean"), share))
+        .where(F.col("odds") > _LEAST_LOG_ODDS)
+        .orderBy(F.desc("odds"), "stem")
+        .limit(size)
+        .toArrow()
+    )
+    counts = (best[name].to_numpy() for name in ("in_toxic", "in_clean"))
+    return Lexicon(best["stem"].combine_chunks(), *counts, share)
+
+
+def _logistic_fit(rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Ridge logistic regression by Newton's method."""
+    weights, ridge = np.zeros(rows.shape[1]), _RIDGE * np.eye(rows.shape[1])
+    for _ in range(_NEWTON_STEPS):
+        belief = sigmoid(rows @ weights)
+        curvature = (rows.T * belief * (1 - belief)) @ rows + ridge
+        weights += np.linalg.solve(curvature, rows.T @ (labels - belief) - ridge @ weights)
+    return weights

@@ -24,7 +24,7 @@ def append_new_loads(table: Table, inputs: Mapping[str, DataFrame], loaded_at: s
     """Append the rows of each named input that were loaded after those the table took from it.
 
     The newest load time per input is published with the rows, so repeating the step adds nothing.
-    Inputs must show loads whole: do not run this while one is being ingested.
+    Inputs must show loads whole, as raw tables do.
     """
     taken = table.version().progress.get("loaded_through", {})
     unseen = {

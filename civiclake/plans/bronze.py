@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.jobs import job
+from civiclake.operators.frames import union_all
+from civiclake.operators.joins import lookup
 from civiclake.plans.lakehouse import BRONZE, Lakehouse
 from civiclake.session import side_by_side
 from civiclake.sources.feeds import (
@@ -24,8 +26,8 @@ from civiclake.sources.feeds import (
     SURVEYS,
     Feed,
 )
-from civiclake.sources.landing import LandingReplay, archived_name, read_archive
-from civiclake.streaming.ingest import CsvSource, ingest
+from civiclake.sources.landing import LandingReplay, read_archive
+from civiclake.streaming.ingest import CsvSource, ingest, loaded_files
 from civiclake.workspace import new_folder
 
 
@@ -56,10 +58,19 @@ def load_archive(
 ) -> Lakehouse:
     """Deliver the archived files of some feeds again, and ingest each delivery as one load.
 
-    Files whose names the lakehouse has loaded before add nothing.
+    Files whose names the lakehouse has loaded before are not even restored.
     """
     spark, names = lake.spark, [feed.name for feed in feeds]
     lines = read_archive(spark, data_dir).where(F.col("source_name").isin(names))
+    started = [feed for feed in feeds if lake.table(BRONZE, feed).has_batch(0)]
+    if started:
+        loaded = union_all(
+            loaded_files(lake.table(BRONZE, feed)).select(
+                F.lit(feed.name).alias("source_name"), F.col(SOURCE_FILE).alias("file_name")
+            )
+            for feed in started
+        )
+        lines = lookup(lines, loaded, loaded.columns, "anti")
     replay = LandingReplay(lines, new_folder(spark, "replay"), names)
     landing = LandingZone(replay.landing, lake.schema_folder, infer_types)
 
@@ -77,7 +88,7 @@ def load_archive(
 def _load(spark: SparkSession, data_dir: str, out_dir: str | None, feed: Feed) -> DataFrame:
     """Returns the feed's expected columns; the table also keeps those that senders have added."""
     rows = load_archive(Lakehouse(spark, out_dir), data_dir, [feed]).table(BRONZE, feed).read()
-    return rows.select(*feed.columns, archived_name(SOURCE_FILE))
+    return rows.select(*feed.columns, SOURCE_FILE)
 
 
 @job

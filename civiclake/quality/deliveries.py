@@ -10,7 +10,6 @@ from civiclake.plans.bronze import load_archive
 from civiclake.plans.lakehouse import BRONZE, MONITORING, Lakehouse
 from civiclake.plans.trial_loads import TrialLoad, report_per_source
 from civiclake.sources.feeds import DELIVERY_NO, FEEDS, RESCUED, SOURCE_FILE, SURVEYS, Feed
-from civiclake.sources.landing import archived_name
 
 
 @job
@@ -84,7 +83,7 @@ def ingest_schema_evolution(
         "service_category",
         read_inferred(added("wait_minutes"), "bigint").alias("wait_minutes"),
         added("form_version").alias("form_version"),
-        archived_name(SOURCE_FILE),
+        SOURCE_FILE,
     )
 
 
@@ -114,4 +113,4 @@ def ingest_rescued_records(
     table = Lakehouse(spark, out_dir).side_table(
         MONITORING, "rescued_records", "CSV records that could not be read in full.", sparse=True
     )
-    return table.replace(faulty.withColumn("file_name", archived_name("file_name"))).read()
+    return table.replace(faulty).read()

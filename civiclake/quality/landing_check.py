@@ -7,7 +7,7 @@ from civiclake.operators.frames import union_all
 from civiclake.operators.joins import lookup
 from civiclake.plans.bronze import LandingZone
 from civiclake.plans.lakehouse import BRONZE, Lakehouse
-from civiclake.sources.csv_batch import source_file_name
+from civiclake.sources.arrivals import PATH, source_file_name
 from civiclake.sources.feeds import FEEDS, INGEST_TS, RESCUED, SOURCE_FILE
 from civiclake.sources.tables import Table
 from civiclake.streaming.ingest import CsvSource, admitted_files
@@ -31,7 +31,7 @@ def file_status(source: CsvSource, table: Table) -> DataFrame:
     """
     listing = table.spark.read.load(source.folder, format="binaryFile", recursiveFileLookup=True)
     modified = F.expr("TIMESTAMP_NTZ '1970-01-01' + unix_millis(modified) * INTERVAL 1 MILLISECOND")
-    files = listing.selectExpr("_metadata.file_path AS path", "modificationTime AS modified")
+    files = listing.selectExpr(PATH, "modificationTime AS modified")
     files = files.withColumns({SOURCE_FILE: source_file_name(), "modified_at": modified})
     taken = admitted_files(table).groupBy(SOURCE_FILE).agg(F.min("batch_id").alias("batch_id"))
     raw = table.read()

@@ -1,64 +1,52 @@
-"""Turning the lines of a batch of CSV files, each with a header of its own, into typed rows."""
+"""Turning a batch of CSV files, each with a header of its own, into typed rows."""
 
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions import csv
 from civiclake.functions.caching import built_once
 from civiclake.operators.frames import quoted, small_frame
+from civiclake.sources.arrivals import PATH, DeliveredFile
 from civiclake.sources.feeds import DELIVERY_NO, INGEST_TS, RESCUED, SOURCE_FILE
+from civiclake.sources.files import first_lines, literal_path
 from civiclake.sources.registry import SourceColumn
 
-# A long file may come in parts that each repeat the header, named like `surveys.csv.part-7`.
-PART_MARK = ".part-"
-
 _LAYOUT = (
-    "path string, header_position bigint, width int, slots array<int>,"
+    "path string, width int, slots array<int>,"
     f" {SOURCE_FILE} string, {INGEST_TS} timestamp_ntz, {DELIVERY_NO} int"
 )
+# Spark's reader skips each file's header. With Unicode non-characters as its separator and quote,
+# it hands on every other line whole.
+_WHOLE_LINES = {"header": True, "lineSep": "\n", "sep": "\uffff" * 4, "quote": "\ufffe"}
 
 log = logging.getLogger(__name__)
 
 
-def located_lines(text: DataFrame) -> DataFrame:
-    """The lines of a text source, each with its file and the start of its split."""
-    return text.selectExpr(
-        "value AS line", "_metadata.file_path AS path", "_metadata.file_block_start AS split_start"
-    )
-
-
-@built_once
-def source_file_name() -> Column:
-    """The name a file was delivered under, from Spark's URL-encoded `path` of it or of its part."""
-    name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
-    return F.regexp_replace(F.url_decode(name), rf"\Q{PART_MARK}\E[0-9]+\z", "")
-
-
 class CsvBatch:
-    """The `located_lines` of a bounded number of files.
+    """A bounded number of files.
 
-    Only the header of each file is collected. Records stay in the splits they were read in, so a
-    long file is parsed by many tasks and no record is shuffled.
+    Only the header of each file is fetched ahead. Records stay in the splits they were read in, so
+    a long file is parsed by many tasks and no record is shuffled.
     """
 
-    def __init__(self, lines: DataFrame):
-        # A scan of fixed file splits numbers its lines alike in every pass and every task attempt.
-        self._lines = lines.withColumn("position", F.monotonically_increasing_id())
-        self._headers = _usable(_read_headers(self._lines))
+    def __init__(self, spark: SparkSession, files: Sequence[DeliveredFile]):
+        self._spark = spark
+        self._headers = _usable_headers(spark, [file for file in files if file.paths])
 
     @property
     def names(self) -> list[str]:
         """The column names in the usable headers, in order of appearance."""
-        return list(dict.fromkeys(name for header in self._headers for name in header.names))
+        return list(dict.fromkeys(name for names in self._headers.values() for name in names))
 
-    def infer_types(self, names: Sequence[str]) -> dict[str, str]:
-        """The narrowest type that fits all values of each column; none for one without values."""
-        if not names:
-            return {}
+    def value_types(self, names: Sequence[str]) -> set[tuple[str, str]]:
+        """Each of the names with every type that is the narrowest for one of its values."""
+        if set(names).isdisjoint(self.names):
+            return set()
         found = (
             self._records(names)
             .selectExpr("fields", "posexplode(slots) AS (slot, place)")
@@ -68,20 +56,28 @@ class CsvBatch:
             .distinct()
             .collect()
         )
-        narrowest = {}
-        for slot, type_name in found:
-            narrowest.setdefault(names[slot], []).append(type_name)
-        return {name: csv.common_type(types) for name, types in narrowest.items()}
+        return {(names[slot], type_name) for slot, type_name in found}
 
     def rows(
-        self, columns: Sequence[SourceColumn], loaded_at: datetime, delivery_no: int
+        self,
+        all_columns: Sequence[SourceColumn],
+        loaded_at: datetime,
+        delivery_no: int,
+        untyped_values: Observation | None = None,
     ) -> DataFrame:
-        """One row per record, with its fields bound by header name and read as `columns`.
+        """One row per record, with its fields bound by header name and read as the typed columns.
 
         A field that is empty, missing or unreadable is null. `_rescued` is null for a sound record.
         Otherwise it tells what is wrong and keeps the raw line and, as JSON, the unreadable fields.
+        `untyped_values` learns how many `records` have a value for a column without a type.
         """
-        records = self._records([column.name for column in columns], (loaded_at, delivery_no))
+        columns = [column for column in all_columns if column.type]
+        untyped = [column for column in all_columns if not column.type]
+        records = self._records([c.name for c in columns + untyped], (loaded_at, delivery_no))
+        if untyped_values:
+            places = f"slice(slots, {len(columns) + 1}, {len(untyped)})"
+            has_value = F.expr(f"exists({places}, place -> get(fields, place) <> '')")
+            records = records.observe(untyped_values, F.count_if(has_value).alias("records"))
         names = [quoted(column.stored_name) for column in columns]
         slots = range(len(columns))
         typed = [slot for slot in slots if columns[slot].type != "string"]
@@ -106,52 +102,47 @@ class CsvBatch:
         can reuse its generated code from batch to batch.
         """
         layouts = []
-        for header in self._headers:
-            index = {name: position for position, name in enumerate(header.names)}
+        for file, header in self._headers.items():
+            index = {name: position for position, name in enumerate(header)}
             slots = [index.get(name) for name in names]
-            layouts.append((header.path, header.position, len(index), slots, header.file, *load))
-        # One row per file, and the stream limits the files of a batch.
-        by_file = F.broadcast(small_frame(self._lines.sparkSession, layouts, _LAYOUT))
+            layouts += [(path, len(index), slots, file.name, *load) for path in file.paths]
+        by_path = F.broadcast(small_frame(self._spark, layouts, _LAYOUT))
         is_record, line, fields = _record_parts()
-        records = self._lines.join(by_file, "path").where(is_record)
+        records = self._lines().join(by_path, "path").where(is_record)
         return records.withColumn("line", line).withColumn("fields", fields)
 
-
-def _read_headers(lines: DataFrame) -> list[Row]:
-    return (
-        lines.where("split_start = 0")
-        .groupBy("path")
-        .agg(F.expr("min(struct(position, line)) AS first"))
-        .select("path", "first.position", source_file_name().alias("file"), _header_names())
-        .collect()
-    )
-
-
-def _usable(headers: Sequence[Row]) -> list[Row]:
-    """The headers of the files to load. Of files with one name, the first by path counts."""
-    usable, seen = [], set()
-    for header in sorted(headers):
-        file_name = header.path.rsplit("/", 1)[-1]
-        if file_name in seen:
-            log.warning("Skipping %s: a file of that name came earlier", header.path)
-        elif len(set(header.names)) < len(header.names):
-            log.warning("Skipping %s: its header repeats a name", header.path)
+    def _lines(self) -> DataFrame:
+        reader = self._spark.read.options(recursiveFileLookup=True, **_WHOLE_LINES)
+        locations = [literal_path(file.location) for file in self._headers]
+        return reader.csv(locations, "line string").selectExpr("line", PATH)
+
+
+def _usable_headers(
+    spark: SparkSession, files: Sequence[DeliveredFile]
+) -> dict[DeliveredFile, list[str]]:
+    """The column names of the files that can be loaded. All parts of a file have the same."""
+    lines = first_lines(spark, [unquote(file.paths[0]) for file in files])
+    parsed = small_frame(spark, enumerate(lines), "number int, line string")
+    headers = {}
+    for number, names in sorted(parsed.select("number", _header_names()).collect()):
+        if len(set(names)) < len(names):
+            log.warning("Skipping %s: its header repeats a name", files[number].location)
+        elif names == [""]:
+            log.warning("Skipping %s: it does not begin with a header", files[number].location)
         else:
-            usable.append(header)
-        seen.add(file_name)
-    return usable
+            headers[files[number]] = names
+    return headers
 
 
 @built_once
 def _header_names() -> Column:
-    return csv.header_names(F.col("first.line")).alias("names")
+    return csv.header_names(F.col("line"))
 
 
 @built_once
 def _record_parts() -> tuple[Column, Column, Column]:
     line = F.col("line")
-    is_record = (F.col("position") != F.col("header_position")) & csv.is_record(line)
-    return is_record, csv.without_line_end(line), csv.fields(line)
+    return csv.is_record(line), csv.without_line_end(line), csv.fields(line)
 
 
 @built_once

@@ -2,17 +2,56 @@
 
 import copy
 import json
+import re
 import uuid
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import lru_cache
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # A write option for folders that are only ever read once their writer has returned.
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
+_PARALLEL_READS = 16
+
+
+def literal_path(path: str) -> str:
+    """A path in the form in which Spark's readers do not take it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def listed_files(scan: DataFrame) -> list[str]:
+    """Like `inputFiles`, which includes files of no bytes, but fetched from the JVM in one call."""
+    paths = scan.sparkSession._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles())
+    return paths.mkString("\n").splitlines()
+
+
+def first_lines(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The first line of each text file, compressed or not, without reading on."""
+    path_class, reader_class, text_class, codecs_class = (
+        getattr(spark._jvm, f"org.apache.hadoop.{name}")
+        for name in ("fs.Path", "util.LineReader", "io.Text", "io.compress.CompressionCodecFactory")
+    )
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    codecs = codecs_class(settings)
+
+    def read(name: str) -> str:
+        path, line = path_class(name), text_class()
+        codec, stream = codecs.getCodec(path), path.getFileSystem(settings).open(path)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            reader_class(stream, b"\n").readLine(line)
+        finally:
+            stream.close()
+        return line.toString()
+
+    with ThreadPoolExecutor(_PARALLEL_READS) as pool:
+        return list(pool.map(read, paths))
+
 
 class Folder:
-    """A folder reached through Hadoop. Names are relative to it. Nothing here deletes."""
+    """A folder reached through Hadoop. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
@@ -74,8 +113,10 @@ class Folder:
         if not self._fs.rename(self._at(name), self._at(new_name)):
             raise OSError(f"Cannot move {name} to {new_name} in {self.path}")
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        self._fs.setTimes(self._at(name), epoch_millis, -1)
+    def remove(self, name: str) -> None:
+        """Delete a subfolder for good. Callers may name only one that they have just created."""
+        if not self._fs.delete(self._at(name), True):
+            raise OSError(f"Cannot delete {name} in {self.path}")
 
 
 class JsonLog:

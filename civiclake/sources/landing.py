@@ -5,24 +5,20 @@ The archive is the table `landing_lines`, with one row per line of every deliver
 
 import re
 from collections.abc import Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from itertools import batched
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.operators.joins import lookup
-from civiclake.sources.csv_batch import PART_MARK
+from civiclake.sources.arrivals import parts_folder_value
 from civiclake.sources.files import Folder
 from civiclake.workspace import materialize_and_measure
 
 FILE_KEY = ("source_name", "delivery_no", "file_name")
 LINES_PER_PART = 500_000
-_PARALLEL_RENAMES = 16
 
-# Characters that would hide a file from Spark, lead out of the folder, read as a glob or a URI
-# scheme, or start a suffix that Spark takes for a compression format.
-_UNSAFE = re.compile(r"\A[._]|[^A-Za-z0-9._-]|\.(?!csv\Z)(?=[^.]*\Z)")
+# Characters that would hide a folder from Spark, lead out of its parent, or read as a glob or URI.
+_UNSAFE = re.compile(r"\A[._]|[^A-Za-z0-9._-]")
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,20 +31,15 @@ def first_line() -> Column:
 
 
 def safe_name(name: str) -> str:
-    """An archived name, percent-encoded where it could not serve as a file name."""
+    """A source's name, percent-encoded where it could not serve as a folder's."""
     return _UNSAFE.sub(lambda found: "".join(f"%{b:02X}" for b in found[0].encode()), name)
 
 
-def archived_name(column: str) -> Column:
-    """Undoes `safe_name` in a column of file names."""
-    return F.url_decode(column).alias(column)
-
-
 class LandingReplay:
     """Writes an archive out as CSV files and hands them over delivery by delivery.
 
-    A delivery appears at once, as `<landing>/<source>/<delivery>/<file>`, with the modification
-    times it had. A long file is written in parts, so that no task has to write all of it.
+    Every file is a folder of parts, so that no task has to write all of a long one. A delivery
+    appears at once, by one rename.
     """
 
     def __init__(
@@ -62,17 +53,23 @@ class LandingReplay:
         self._root = Folder(lines.sparkSession, folder)
         self.landing = f"{self._root.path}/landing"
         self.deliveries: dict[str, set[int]] = {source: set() for source in expected_sources}
-        # Small parts share a task, as long as that leaves no core idle.
-        cores = F.lit(lines.sparkSession.sparkContext.defaultParallelism)
-        tasks_needed = F.greatest(F.lit(1), F.least(F.count("*"), cores), F.ceil(F.sum("fullness")))
-        parts, tasks = materialize_and_measure(
-            _parts(lines, lines_per_part), "landing-parts", tasks_needed
+        files, summary = materialize_and_measure(
+            lines.groupBy(*FILE_KEY).agg(
+                first_line().alias("header"), (F.count("*") / lines_per_part).alias("size")
+            ),
+            "landing-files",
+            F.expr(
+                """struct(count(*) AS files, ceil(sum(size)) AS full_parts,
+                collect_set(struct(source_name, delivery_no)) AS deliveries)"""
+            ),
         )
-        self._write(lines, parts, tasks)
-        with ThreadPoolExecutor(_PARALLEL_RENAMES) as pool:
-            for some_parts in batched(parts.drop("header").toLocalIterator(), 1000):
-                self._add_deliveries(some_parts)
-                list(pool.map(self._put_on_hold, some_parts))
+        count, full_parts, deliveries = summary
+        if count:
+            # Small parts share a task, as long as that leaves no core idle.
+            cores = lines.sparkSession.sparkContext.defaultParallelism
+            self._write(lines, files, tasks=max(min(count, cores), full_parts))
+        for source, delivery_no in deliveries:
+            self.deliveries.setdefault(source, set()).add(delivery_no)
         for source in self.deliveries:
             self._root.make_folder(f"landing/{safe_name(source)}")
 
@@ -85,75 +82,33 @@ class LandingReplay:
         for delivery_no in sorted({n for source in sources for n in self.deliveries[source]}):
             for source in sources:
                 if delivery_no in self.deliveries[source]:
-                    folder = _delivery_folder(source, delivery_no)
-                    self._root.move(f"held/{folder}", f"landing/{folder}")
+                    self._root.move(
+                        f"held/delivery={source.encode().hex().upper()}_{delivery_no}",
+                        f"landing/{safe_name(source)}/delivery-{delivery_no:010d}",
+                    )
             yield delivery_no
 
-    def _write(self, lines: DataFrame, parts: DataFrame, tasks: int) -> None:
-        files = parts.where("part = 0").select(*FILE_KEY, "part_id", "parts", "header")
-        part_id = F.col("part_id") + F.pmod(F.xxhash64("line_no"), "parts")
+    def _write(self, lines: DataFrame, files: DataFrame, tasks: int) -> None:
         records = (
             lookup(lines.where("line_text IS NOT NULL"), files, FILE_KEY)
             .where("line_no > header.line_no")
-            .select(part_id.alias("part_id"), "line_no", "line_text")
+            .selectExpr(*FILE_KEY, "pmod(xxhash64(line_no), ceil(size))", "line_no", "line_text")
+        )
+        headers = files.selectExpr(
+            *FILE_KEY,
+            "explode(sequence(0, ceil(size) - 1)) AS part",
+            "header.line_no",
+            "coalesce(header.line_text, '') AS line_text",
         )
-        headers = parts.where("NOT empty").select("part_id", "header.*")
+        place = ("delivery", "file", "part")
         (
-            headers.unionByName(records)
-            .repartition(tasks, "part_id")
-            .sortWithinPartitions("part_id", "line_no")
-            .drop("line_no")
-            .write.partitionBy("part_id")
+            headers.union(records)
+            .withColumn("delivery", F.concat_ws("_", F.hex("source_name"), "delivery_no"))
+            .withColumn("file", parts_folder_value(F.col("file_name")))
+            .repartition(tasks, *place)
+            .sortWithinPartitions(*place, "line_no")
+            .select(*place, "line_text")
+            .write.partitionBy(*place)
             .option("maxRecordsPerFile", 0)
-            .text(f"{self._root.path}/written", compression="none")
-        )
-
-    def _add_deliveries(self, parts: Iterable[Row]) -> None:
-        for source, delivery_no in {(part.source_name, part.delivery_no) for part in parts}:
-            self.deliveries.setdefault(source, set()).add(delivery_no)
-            self._root.make_folder(f"held/{_delivery_folder(source, delivery_no)}")
-
-    def _put_on_hold(self, part: Row) -> None:
-        """Give a written part its name and time, in the folder of its delivery."""
-        folder = f"held/{_delivery_folder(part.source_name, part.delivery_no)}"
-        suffix = f"{PART_MARK}{part.part}" if part.parts > 1 else ""
-        name = f"{folder}/{safe_name(part.file_name)}{suffix}"
-        if part.empty:
-            self._root.write_text(name, "")
-        else:
-            written = f"written/part_id={part.part_id}"
-            [file_name] = self._root.names(f"{written}/part-*")
-            self._root.move(f"{written}/{file_name}", name)
-        self._root.set_modified(name, part.modified_millis)
-
-
-def _delivery_folder(source: str, delivery_no: int) -> str:
-    return f"{safe_name(source)}/delivery-{delivery_no:010d}"
-
-
-def _parts(lines: DataFrame, lines_per_part: int) -> DataFrame:
-    """One row per part to write. The parts of a file have consecutive values of `part_id`.
-
-    All files of one name get the same number of parts, so that a resent name brings no new ones.
-    """
-    files = lines.groupBy(*FILE_KEY).agg(
-        first_line().alias("header"),
-        F.count("*").alias("lines"),
-        F.max("modified_ts").alias("modified_ts"),
-    )
-    longest = F.max("lines").over(Window.partitionBy("source_name", "file_name"))
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return (
-        files.withColumn("parts", F.ceil(longest / lines_per_part))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select(
-            *FILE_KEY,
-            "part",
-            "parts",
-            F.monotonically_increasing_id().alias("part_id"),
-            "header",
-            (F.col("lines") / F.col("parts") / lines_per_part).alias("fullness"),
-            F.isnull("header").alias("empty"),
-            F.timestamp_diff("MILLISECOND", epoch, "modified_ts").alias("modified_millis"),
+            .text(f"{self._root.path}/held", compression="none")
         )
-    )

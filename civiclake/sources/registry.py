@@ -52,6 +52,11 @@ class SourceSchema:
         added = [SourceColumn(name, declared.get(name), name in declared, version) for name in new]
         return SourceSchema(version, delivery_no, (*self.columns, *added))
 
+    def untyped(self, names: Iterable[str]) -> list[str]:
+        """Those of some names whose columns have no type yet."""
+        wanted = set(names)
+        return [c.name for c in self.columns if c.type is None and c.name in wanted]
+
     def with_types(self, inferred: Mapping[str, str]) -> "SourceSchema":
         """This schema with types pinned on columns that had none. A type never changes again."""
         columns = [replace(c, type=c.type or inferred.get(c.name)) for c in self.columns]

@@ -1,19 +1,30 @@
 """Loading a folder of CSV files into a raw table, each file exactly once, as its columns change."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta, timezone
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql.types import StructType
 
+from civiclake.functions.csv import common_type
 from civiclake.operators.frames import quoted, small_frame
-from civiclake.sources.csv_batch import CsvBatch, located_lines, source_file_name
+from civiclake.sources.arrivals import (
+    LISTING,
+    PATH,
+    DeliveredFile,
+    new_files,
+    warn_of_hidden_files,
+)
+from civiclake.sources.csv_batch import CsvBatch
 from civiclake.sources.feeds import LOAD_COLUMNS, SOURCE_FILE
 from civiclake.sources.files import Folder
-from civiclake.sources.registry import SchemaRegistry, SourceColumn
-from civiclake.sources.tables import Draft, Table
-from civiclake.streaming.runner import ANY_FILE_AGE, append_batch, checkpoint_of, run_available
+from civiclake.sources.registry import SchemaRegistry, SourceSchema
+from civiclake.sources.tables import Draft, Table, TableSpec
+from civiclake.streaming.runner import ANY_FILE_AGE, append_batch, run_available
+
+_ADMITTED = f"{SOURCE_FILE} string, batch_id bigint"
 
 
 @dataclass(frozen=True)
@@ -21,8 +32,9 @@ class CsvSource:
     """A folder, subfolders included, that receives UTF-8 CSV files with one record per line.
 
     Columns in `declared_types` are read as that type; ids and phone numbers belong there, or they
-    would lose leading zeros. Any other column gets the type of the first batch that has values for
-    it, or stays text exactly as delivered if `infer_types` is off.
+    would lose leading zeros. Any other column gets the type of the first load that has values for
+    it, or stays text exactly as delivered if `infer_types` is off. `max_files_per_batch` bounds the
+    files of one Spark job and has no effect on the result.
     """
 
     folder: str
@@ -40,56 +52,97 @@ def ingest(
 ) -> Table:
     """Append the records of all files whose name is new, as one load with one `_ingest_ts`.
 
-    A file is loaded however old its modification time is, and never again under the same name.
-    `delivery_no` labels the load's rows and schema changes; by default loads are counted.
-    `after_batch` is called when a batch is published, before the stream records it as done.
+    A load is published whole, so no reader ever sees a part of it. A file is loaded however old its
+    modification time is, and never again under the same name. `delivery_no` labels the load's rows
+    and schema changes; by default loads are counted. `after_batch` is called when the load is
+    published, before the stream records it as done.
     """
-    spark, before = table.spark, table.version()
-    registry = SchemaRegistry(spark, source.schema_location)
-    declared = {**source.declared_types, **_delivered_types(before.schema)}
-    loaded_at = _next_load_time(before.progress.get("loaded_at"))
-    if delivery_no is None:
-        delivery_no = before.progress.get("delivery_no", 0) + 1
 
-    def load(lines: DataFrame, batch_id: int) -> None:
+    def load(arrived: DataFrame, batch_id: int) -> None:
         if not table.has_batch(batch_id):
-            batch = CsvBatch(lines)
-            as_text = {} if source.infer_types else dict.fromkeys(batch.names, "string")
-            columns = _evolve(registry, batch, {**as_text, **declared}, delivery_no)
-            append_batch(
-                table,
-                batch.rows(columns, loaded_at, delivery_no),
-                batch_id,
-                delivery_no=delivery_no,
-                loaded_at=loaded_at.isoformat(),
-            )
+            # Names noted under this very batch are from an attempt that published no rows.
+            known = admitted_files(table).where(f"batch_id < {batch_id}")
+            files = sorted(new_files(source.folder, arrived, known), key=lambda f: f.location)
+            if files:
+                names = small_frame(table.spark, [(f.name, batch_id) for f in files], _ADMITTED)
+                append_batch(_file_names(table), names.coalesce(1), batch_id)
+                _load(source, table, files, batch_id, delivery_no)
         if after_batch:
             after_batch()
 
-    if before.number == 0:
+    if not table.exists():
         table.append(Draft(_initial_schema(source.declared_types)))
-    text = spark.readStream.options(
-        lineSep="\n",
-        recursiveFileLookup=True,
-        fileNameOnly=True,
-        maxFilesPerTrigger=source.max_files_per_batch,
-        maxCachedFiles=0,
-        **ANY_FILE_AGE,
-    ).text(source.folder)
-    run_available(located_lines(text), table, load)
+    warn_of_hidden_files(Folder(table.spark, source.folder))
+    reader = table.spark.readStream.options(recursiveFileLookup=True, **ANY_FILE_AGE)
+    run_available(reader.load(source.folder, "binaryFile", LISTING).selectExpr(PATH), table, load)
     return table
 
 
 def admitted_files(table: Table) -> DataFrame:
     """The name and `batch_id` of every file that the stream took, empty and skipped ones too."""
-    spark, schema = table.spark, "path string, batchId bigint"
-    log = Folder(spark, f"{checkpoint_of(table)}/sources/0")
-    entries = spark.read.json(log.path, schema) if log.exists() else small_frame(spark, [], schema)
-    return (
-        entries.where("path IS NOT NULL")
-        .select(source_file_name().alias(SOURCE_FILE), entries.batchId.alias("batch_id"))
-        .distinct()
-    )
+    names = _file_names(table)
+    return names.read() if names.exists() else small_frame(table.spark, [], _ADMITTED)
+
+
+def loaded_files(table: Table) -> DataFrame:
+    """The `admitted_files` up to the last load that was published."""
+    return admitted_files(table).where(f"batch_id <= {table.last_batch()}")
+
+
+def _file_names(table: Table) -> Table:
+    return Table(table.spark, f"{table.path}/files", TableSpec(f"Files taken into {table.name}."))
+
+
+def _load(
+    source: CsvSource,
+    table: Table,
+    files: Sequence[DeliveredFile],
+    batch_id: int,
+    delivery_no: int | None,
+) -> None:
+    """Settle the columns and types over all files, write their rows, and publish these at once."""
+    spark, before = table.spark, table.version()
+    loaded_at = _next_load_time(before.progress.get("loaded_at"))
+    if delivery_no is None:
+        delivery_no = before.progress.get("delivery_no", 0) + 1
+    batches = [CsvBatch(spark, some) for some in batched(files, source.max_files_per_batch)]
+    batches = [batch for batch in batches if batch.names]
+    names = [name for batch in batches for name in batch.names]
+    as_text = {} if source.infer_types else dict.fromkeys(names, "string")
+    declared = {**as_text, **source.declared_types, **_delivered_types(before.schema)}
+    registry = SchemaRegistry(spark, source.schema_location)
+    known = registry.load()
+    schema = known.with_names(names, declared, delivery_no)
+
+    def write(watching: bool) -> list[Draft] | None:
+        """Gives up if it is `watching` the columns without a type and meets a value of one."""
+        drafts = []
+        for batch in batches:
+            values = Observation() if watching else None
+            drafts.append(table.write(batch.rows(schema.columns, loaded_at, delivery_no, values)))
+            if values and values.get["records"]:
+                return None
+        return drafts
+
+    # A column that has been empty so far will probably stay so, and is not worth a pass of its own.
+    untyped = schema.untyped(names)
+    drafts = write(watching=bool(untyped)) if untyped == known.untyped(names) else None
+    if drafts is None:
+        schema = _with_inferred_types(schema, untyped, batches)
+        drafts = write(watching=False)
+    registry.save(schema)
+    rows = Draft(drafts[0].schema if drafts else before.schema, [d.folders[0] for d in drafts])
+    append_batch(table, rows, batch_id, delivery_no=delivery_no, loaded_at=loaded_at.isoformat())
+
+
+def _with_inferred_types(
+    schema: SourceSchema, names: Sequence[str], batches: Sequence[CsvBatch]
+) -> SourceSchema:
+    found = {}
+    for batch in batches:
+        for name, type_name in batch.value_types(names):
+            found.setdefault(name, set()).add(type_name)
+    return schema.with_types({name: common_type(types) for name, types in found.items()})
 
 
 def _initial_schema(declared: Mapping[str, str]) -> StructType:
@@ -108,15 +161,3 @@ def _next_load_time(previous: str | None) -> datetime:
     if previous is None:
         return now
     return max(now, datetime.fromisoformat(previous) + timedelta(microseconds=1))
-
-
-def _evolve(
-    registry: SchemaRegistry, batch: CsvBatch, declared: Mapping[str, str], delivery_no: int
-) -> list[SourceColumn]:
-    """Store the batch's new names and types, before any of its rows; return the typed columns."""
-    names = batch.names
-    schema = registry.load().with_names(names, declared, delivery_no)
-    untyped = [c.name for c in schema.columns if c.type is None and c.name in names]
-    schema = schema.with_types(batch.infer_types(untyped))
-    registry.save(schema)
-    return [column for column in schema.columns if column.type]

@@ -1,10 +1,12 @@
 """Loading CSV folders. All file contents, the broken ones too, are made up."""
 
+import gzip
 import json
 import os
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,12 +15,13 @@ from pyspark.sql import functions as F
 from civiclake.functions import csv
 from civiclake.quality.file_audit import audit_files
 from civiclake.quality.landing_check import file_status
+from civiclake.sources.files import Folder
 from civiclake.sources.landing import LandingReplay
 from civiclake.sources.registry import SchemaRegistry
 from civiclake.sources.tables import Table
 from civiclake.streaming.ingest import CsvSource, admitted_files, ingest
 from tests.made_up import TABLE_COLUMNS
-from tests.support import assert_same_rows, frame, settings, stop_before_publish
+from tests.support import assert_same_rows, frame, rows_read, settings, stop_before_publish
 
 
 @pytest.fixture
@@ -124,7 +127,7 @@ def test_batch_size_and_splits_change_neither_the_rows_nor_their_load(spark, sou
     deliver(source, {"a.csv": text, "b.csv": text})
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
         rows = ingest(replace(source, max_files_per_batch=1), table).read()
-    assert table.last_batch() == 1
+    assert len(table.version().appended) == 2
     assert_same_rows(rows.select("id", "size"), [r.split(",") for r in [*records, "id,size"]] * 2)
     assert rows.select("_ingest_ts", "_delivery_no").distinct().count() == 1
 
@@ -153,21 +156,84 @@ def test_the_audit_tells_an_empty_file_from_one_with_only_a_header(spark, ansi):
         assert_same_rows(audit.select("file_name", "status"), zip(files, files))
 
 
-def test_a_long_archived_file_is_delivered_in_parts_and_loads_as_one(spark, table, tmp_path):
-    def lines(delivery_no: int, count: int) -> list[tuple]:
-        texts = ["id", *[f"{delivery_no}-{n}" for n in range(count)]]
-        file = ("long.csv", "feed", delivery_no, datetime(2026, 1, 1))
-        return [(*file, line_no, text) for line_no, text in enumerate(texts)]
+def archived_file(spark, *deliveries: tuple[int, int]):
+    """The file `long.csv`, delivered with so many records in each of the numbered deliveries."""
+    lines = [
+        ("long.csv", "feed", delivery_no, datetime(2026, 1, 1), line_no, text)
+        for delivery_no, count in deliveries
+        for line_no, text in enumerate(["id", *[f"{delivery_no}-{n}" for n in range(count)]])
+    ]
+    return frame(spark, ", ".join(map(" ".join, TABLE_COLUMNS["landing_lines"].items())), *lines)
 
-    schema = ", ".join(map(" ".join, TABLE_COLUMNS["landing_lines"].items()))
-    archive = frame(spark, schema, *lines(1, 25), *lines(2, 55))
-    replay = LandingReplay(archive, str(tmp_path / "replay"), lines_per_part=10)
-    for _ in replay.deliver():
-        ingest(CsvSource(replay.source_folder("feed"), str(tmp_path / "schema")), table)
-    parts = list(Path(replay.landing).rglob("long.csv.part-*"))
-    assert len(parts) == 12
-    assert {path.stat().st_mtime for path in parts} == {1767225600}
+
+def test_a_long_archived_file_is_delivered_in_parts_and_loads_as_one(spark, table, tmp_path):
+    archive = archived_file(spark, (1, 25), (2, 55))
+    with mock.patch.object(Folder, "move", autospec=True, side_effect=Folder.move) as move:
+        replay = LandingReplay(archive, str(tmp_path / "replay"), lines_per_part=10)
+        for _ in replay.deliver():
+            ingest(CsvSource(replay.source_folder("feed"), str(tmp_path / "schema")), table)
+    assert len(list(Path(replay.landing).rglob("part-*"))) == 9
+    assert sum(call.args[0].path == str(tmp_path / "replay") for call in move.call_args_list) == 2
     assert_same_rows(
         table.read().select("id", "_source_file"), [(f"1-{n}", "long.csv") for n in range(25)]
     )
     assert_same_rows(admitted_files(table), [("long.csv", 0)])
+
+
+def test_an_archive_that_grows_past_the_part_size_doubles_nothing(spark, table, tmp_path):
+    for run, deliveries in enumerate([[(1, 3)], [(1, 3), (2, 30)]]):
+        archive = archived_file(spark, *deliveries)
+        replay = LandingReplay(archive, str(tmp_path / f"replay-{run}"), lines_per_part=10)
+        for _ in replay.deliver():
+            ingest(CsvSource(replay.source_folder("feed"), str(tmp_path / "schema")), table)
+    assert_same_rows(table.read().select("id"), [("1-0",), ("1-1",), ("1-2",)])
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 10])
+def test_types_fit_all_files_of_a_load_at_any_batch_size(source, table, files_per_batch):
+    source = replace(source, max_files_per_batch=files_per_batch)
+    deliver(source, {"a.csv": "id,size,later\na,1,\n", "b.csv": "id,size\nb,1.5\n"})
+    ingest(source, table)
+    deliver(source, {"c.csv": "id\nc\n", "d.csv": "id,later\nd,2\n", "e.csv": "id,later\ne,x\n"})
+    rows = ingest(source, table).read().select("id", "size", "later")
+    assert rows.dtypes[1:] == [("size", "double"), ("later", "string")]
+    assert_same_rows(
+        rows,
+        [("a", 1.0, None), ("b", 1.5, None), ("c", None, None), ("d", None, "2"), ("e", None, "x")],
+    )
+
+
+def test_a_load_that_is_stopped_midway_shows_nothing_and_then_has_one_time(source, table):
+    source, write, written = replace(source, max_files_per_batch=1), table.write, []
+
+    def write_only_once(rows):
+        if written:
+            raise InterruptedError
+        written.append(write(rows))
+        return written[0]
+
+    deliver(source, {"a.csv": "id\na\n", "b.csv": "id\nb\n"})
+    with mock.patch.object(table, "write", write_only_once), pytest.raises(StreamingQueryException):
+        ingest(source, table)
+    assert written and table.read().isEmpty()
+    loads = ingest(source, table).read().groupBy("_ingest_ts", "_delivery_no").count()
+    assert_same_rows(loads.drop("_ingest_ts"), [(1, 2)])
+
+
+def test_an_empty_file_takes_up_its_name_and_a_hidden_one_is_reported(source, table, caplog):
+    deliver(source, {"day1/a.csv": "", "day2/a.csv": "id\nlate\n", "_b.csv": "id\nhidden\n"})
+    ingest(source, table)
+    deliver(source, {"day2/c.csv": ""})
+    ingest(source, table)
+    deliver(source, {"day3/c.csv": "id\nlate\n", "day3/d [1]+%é.csv": "id\nd\n"})
+    Path(source.folder, "e.csv.gz").write_bytes(gzip.compress(b"id\n #e\0 \n"))
+    rows = ingest(source, table).read().select("id", "_source_file")
+    assert_same_rows(rows, [("d", "d [1]+%é.csv"), (" #e\0 ", "e.csv.gz")])
+    assert "_b.csv" in caplog.text
+
+
+def test_each_line_is_read_once_even_while_a_column_stays_empty(spark, source, table):
+    deliver(source, {"1.csv": "id,size,unused\na,1,\n"})
+    ingest(source, table)
+    deliver(source, {"2.csv": "id,size,unused\n" + "b,2,\n" * 5000})
+    assert 5000 <= rows_read(spark, lambda: ingest(source, table)) < 5050

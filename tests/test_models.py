@@ -178,3 +178,9 @@ def test_topics_recover_planted_themes(spark):
         [(top_terms, count)] = Counter(row.top_terms for row in found).most_common(1)
         assert count >= 0.95 * len(found)
         assert set(top_terms.split()) == set(themes[theme])
+
+
+def test_a_rare_theme_among_many_comments_gets_a_topic(spark):
+    rare = "IF(id < 20, 'mould leaking ceiling', 'queue slow delayed')"
+    rows = spark.range(20_020).selectExpr("id < 20 AS is_rare", f"{rare} AS text")
+    assert NO_TOPIC not in {row.topic for row in with_topic(rows, "text", 2).distinct().collect()}

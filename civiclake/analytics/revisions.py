@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from civiclake.functions.dates import at_time
 from civiclake.functions.numbers import finite
 from civiclake.jobs import job
 from civiclake.operators.versions import latest_per_key
@@ -17,12 +18,14 @@ TARGET_YEAR = 2024
 def kpi_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per entity and year the corrected measurements, and those whose verdict flipped.
 
-    A measurement is corrected if its last report, from a later load, has another actual value or
-    target than its first. Corrections that mostly turn misses into hits deserve an audit.
+    A measurement is corrected if the report that wins its last load has another actual value or
+    target than the one that won its first. Corrections that mostly turn misses into hits deserve an
+    audit.
     """
     report = F.struct(
         *LINEAGE, "actual_value", "target_value", "entity_id", "year", "on_target_flag"
     )
+    earliest_load_first = F.struct(at_time("1970") - F.col(LOADED_AT), report.alias("report"))
     corrected = F.expr(
         f"""first.{LOADED_AT} < last.{LOADED_AT} AND NOT (
             first.actual_value <=> last.actual_value AND first.target_value <=> last.target_value
@@ -34,7 +37,7 @@ def kpi_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
         Dataset(spark, data_dir)
         .clean(MEASUREMENTS)
         .groupBy(MEASUREMENTS.key)
-        .agg(F.min(report).alias("first"), F.max(report).alias("last"))
+        .agg(F.max(earliest_load_first)["report"].alias("first"), F.max(report).alias("last"))
         .groupBy("last.entity_id", "last.year")
         .agg(
             F.count("*").alias("measurements"),

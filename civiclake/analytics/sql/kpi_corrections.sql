@@ -1,6 +1,8 @@
 WITH reports AS (
     SELECT *, year(measurement_date)::INT AS year, actual_value >= target_value AS met,
         count(*) OVER (PARTITION BY measurement_id) AS reports,
+        count(*) OVER (PARTITION BY measurement_id, _ingest_ts) AS reports_in_load,
+        min(_ingest_ts) OVER (PARTITION BY measurement_id) AS first_load,
         row_number() OVER (
             PARTITION BY measurement_id
             ORDER BY _ingest_ts, _source_file, actual_value NULLS FIRST, target_value NULLS FIRST,
@@ -15,7 +17,8 @@ WITH reports AS (
             OR a.target_value IS DISTINCT FROM b.target_value
         ) AS changed
     FROM reports a JOIN reports b USING (measurement_id)
-    WHERE a.report_no = 1 AND b.report_no = b.reports
+    WHERE a._ingest_ts = a.first_load AND a.report_no = a.reports_in_load
+        AND b.report_no = b.reports
 )
 SELECT entity_id, year, count(*) AS measurements,
     count(*) FILTER (changed) AS corrected,

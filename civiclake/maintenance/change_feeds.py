@@ -62,15 +62,17 @@ def change_feed_entities(
     """Publish the inserts, updates and deletes between two versions of the active entities.
 
     The old version is built from the loads before `changed_since`, the new one from all. A system
-    that holds a copy of the old one needs only these rows to catch up.
+    that holds a copy of the old one needs only these rows to catch up. A rerun adds to the stored
+    feed only what has changed since the run before.
     """
     lake = Lakehouse(spark, out_dir)
     table = lake.side_table(GOLD, "active_entities", "Entities that are active.")
     versions = Dataset(spark, data_dir).clean(ENTITIES)
-    for known in (versions.where(F.col(LOADED_AT) < at_time(changed_since)), versions):
+    old = [] if table.exists() else [versions.where(F.col(LOADED_AT) < at_time(changed_since))]
+    for known in (*old, versions):
         table.replace(star.dimension(ENTITIES, known).where("entity_status = 'Active'"))
-    feed = update_change_feed(table, ["entity_id"], since=1)
-    return feed.read_appended([feed.version().number]).drop(COMMIT_VERSION)
+    update_change_feed(table, ["entity_id"], since=1)
+    return table_changes(table, 1, table.version().number, ["entity_id"])
 
 
 @job

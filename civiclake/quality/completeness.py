@@ -12,17 +12,19 @@ from civiclake.plans.dataset import Dataset
 from civiclake.plans.lakehouse import GOLD, table_name
 from civiclake.plans.star import DIMENSIONS_OF
 from civiclake.sources.feeds import EVENT_FEEDS, INGEST_TS, Feed
+from civiclake.workspace import materialize
 
 USUAL_OVER_WEEKS = 8
 UNUSUAL_BEYOND_FACTOR = 2
 
 
 @job
-def dq_load_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_load_volume(spark: SparkSession, data_dir: str, *, as_of: str = "") -> DataFrame:
     """Hold each event feed's rows per week of loading against the median of the 8 weeks before.
 
     Row rules cannot notice a sender that falls silent or delivers everything twice. A week is
     `missing` without rows, `low` under half the usual number and `high` over twice that number.
+    Every feed is followed up to the last load of any feed, or to the day `as_of` if that is later.
     """
     data = Dataset(spark, data_dir)
     loads = union_all(
@@ -33,10 +35,11 @@ def dq_load_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     feed_order = Window.partitionBy("source_table")
     next_week = F.lead("week").over(feed_order.orderBy("week"))
+    counts = materialize(loads.groupBy("source_table", "week").count(), "weekly-loads")
+    asked_for = week_start(F.lit(as_of or None).cast("date"))
+    last_week = counts.agg(F.greatest(F.max("week"), asked_for)).scalar()
     weeks = (
-        loads.groupBy("source_table", "week")
-        .count()
-        .withColumn("silent_until", F.coalesce(F.date_sub(next_week, 7), "week"))
+        counts.withColumn("silent_until", F.coalesce(F.date_sub(next_week, 7), last_week))
         .withColumn("week_start", F.expr("explode(sequence(week, silent_until, INTERVAL 7 DAYS))"))
         .selectExpr("source_table", "week_start", "IF(week_start = week, count, 0) AS row_count")
     )

@@ -6,8 +6,9 @@ WITH loads AS (
         UNION ALL SELECT 'training_programs', _ingest_ts FROM training_programs
     )
 ), calendar AS (
-    SELECT source_table,
-        unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY))::DATE AS week_start
+    SELECT source_table, unnest(generate_series(
+        min(week_start), (SELECT max(week_start) FROM loads), INTERVAL 7 DAY
+    ))::DATE AS week_start
     FROM loads GROUP BY source_table
 ), weeks AS (
     SELECT source_table, week_start, count(loads.week_start) AS row_count

@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from civiclake.functions.numbers import is_finite
 from civiclake.jobs import job
 from civiclake.operators.frames import present
-from civiclake.operators.joins import lookup
-from civiclake.operators.quantiles import exact_median, least_value_reaching, with_running_count
+from civiclake.operators.quantiles import (
+    least_value_reaching,
+    with_median_and_spread,
+    with_running_count,
+)
 from civiclake.operators.ranking import random_positions
 from civiclake.plans.dataset import Dataset
 from civiclake.sources.feeds import MEASUREMENTS
-from civiclake.workspace import materialize
 
 TOLERATED_GAP_POINTS = 0.5
 
@@ -55,21 +57,13 @@ def kpi_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Distance is measured in median absolute deviations, which the errors themselves hardly move.
     """
-    indicator = ["indicator_id"]
-    variances = _with_computed_variance(Dataset(spark, data_dir)).selectExpr(
-        *_IDENTITY, "variance_pct_calc AS variance_pct"
-    )
-    medians = exact_median(variances.where(present(*indicator)), indicator, "variance_pct")
-    medians = medians.where(F.col("count") >= MIN_ROWS_FOR_OUTLIERS)
-    medians = materialize(medians.selectExpr(*indicator, "median AS median_pct"), "medians")
+    variances = _with_computed_variance(Dataset(spark, data_dir)).where(present("indicator_id"))
+    variances = variances.selectExpr(*_IDENTITY, "variance_pct_calc AS variance_pct")
     offset = F.col("variance_pct") - F.col("median_pct")
-    distances = lookup(variances, medians, indicator, "inner").withColumn("distance", F.abs(offset))
-    # The median rides along as a key, so that the measurements meet both figures in one join.
-    usual = exact_median(distances, [*indicator, "median_pct"], "distance").selectExpr(
-        *indicator, "median_pct", "median AS spread"
-    )
     return (
-        lookup(variances, usual, indicator, "inner")
+        with_median_and_spread(variances, ["indicator_id"], "variance_pct")
+        .where(F.col("count") >= MIN_ROWS_FOR_OUTLIERS)
+        .selectExpr(*variances.columns, "median AS median_pct", "spread")
         .withColumn("robust_z", F.try_divide(MAD_TO_Z * offset, "spread"))
         .where(F.abs("robust_z") > OUTLIER_ABOVE_Z)
     )

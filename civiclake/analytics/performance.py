@@ -186,8 +186,8 @@ def kpi_program_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     data, programme = Dataset(spark, data_dir), ["vision_2030_program"]
     owned = ["indicator_id", "owner_entity_id"]
     reports = (
-        data.clean(MEASUREMENTS)
-        .where((F.col("year") == 2024) & is_finite("actual_value") & present("entity_id"))
+        data.clean_of_year(MEASUREMENTS, 2024)
+        .where(is_finite("actual_value") & present("entity_id"))
         .withColumnRenamed("entity_id", "owner_entity_id")
         .select(*owned, "measurement_date", LOADED_AT, "actual_value")
     )

@@ -2,14 +2,19 @@
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from civiclake.analytics.annual import store_annual_report
 from civiclake.jobs import all_jobs
 from civiclake.maintenance.change_feeds import table_changes
 from civiclake.maintenance.incremental_refresh import refresh_incrementally
+from civiclake.maintenance.removals import erase_respondents, withdraw
+from civiclake.operators.expectations import Expectation
 from civiclake.plans.bronze import LandingZone
 from civiclake.plans.catalog import catalog
 from civiclake.plans.lakehouse import BRONZE, LAYERS, MONITORING, Lakehouse
@@ -18,6 +23,7 @@ from civiclake.plans.totals import control_totals
 from civiclake.quality.landing_check import landing_status
 from civiclake.session import build_session
 from civiclake.sources.compaction import compact
+from civiclake.sources.feeds import FEEDS
 
 _ALL_FOLDERS = (*LAYERS, MONITORING)
 _ROWS_SHOWN = 50
@@ -52,6 +58,14 @@ def _parser() -> argparse.ArgumentParser:
     refreshing.add_argument("--layer", action="append", choices=LAYERS, help="only this layer")
     refreshing.add_argument("--rebuild", action="store_true", help="also replace current tables")
     refreshing.add_argument("--incremental", action="store_true", help="process only new loads")
+    refreshing.add_argument("--buckets", type=int, help="buckets of entities per month of a fact")
+
+    add("rules", _rules).add_argument("file", help="JSON: {FEED: [{name, condition, action}]}")
+    add("withdraw", _withdraw).add_argument("delivery_no", type=int)
+    add("erase", _erase).add_argument("cutoff", help="the first day that keeps a respondent's data")
+    annual = add("annual", _annual, gives_rows=True)
+    annual.add_argument("first_year", type=int)
+    annual.add_argument("last_year", type=int)
 
     add("catalog", _catalog, gives_rows=True)
     add("totals", _totals, gives_rows=True)
@@ -95,6 +109,8 @@ def _refresh(options: argparse.Namespace) -> None:
     if BRONZE in (options.layer or ()) and not options.landing:
         options.error("--layer bronze needs --landing")
     lake = _lakehouse(options)
+    if options.buckets:
+        lake.set_fact_buckets(options.buckets)
     if options.adopt:
         lake.adopt_raw_tables(options.adopt)
     schemas = options.schemas or lake.schema_folder
@@ -105,6 +121,32 @@ def _refresh(options: argparse.Namespace) -> None:
         refresh(lake, landing, options.layer or LAYERS, rebuild=options.rebuild)
 
 
+def _rules(options: argparse.Namespace) -> None:
+    """Set the quality rules that hold beside the standard ones; the next refresh applies them."""
+    feeds, listed = {feed.name: feed for feed in FEEDS}, json.loads(Path(options.file).read_text())
+    if listed.keys() - feeds.keys():
+        options.error(f"the feeds are {sorted(feeds)}")
+    rules = {feeds[name]: [Expectation(**rule) for rule in own] for name, own in listed.items()}
+    _lakehouse(options).set_rules(rules)
+
+
+def _withdraw(options: argparse.Namespace) -> None:
+    """Take one delivery's rows out of all three layers; its file names stay used up."""
+    withdraw(_lakehouse(options), options.delivery_no)
+
+
+def _erase(options: argparse.Namespace) -> None:
+    """Erase lapsed respondents' ids and comments, and list the old folders that still hold them."""
+    for folder in erase_respondents(_lakehouse(options), options.cutoff):
+        print(folder)
+
+
+def _annual(options: argparse.Namespace) -> None:
+    """Store the yearly report by region and kind of body, from the stored facts alone."""
+    report = store_annual_report(_lakehouse(options), options.first_year, options.last_year)
+    _put_out(report.read(), options)
+
+
 def _catalog(options: argparse.Namespace) -> None:
     """List the published tables."""
     _put_out(catalog(_lakehouse(options), _ALL_FOLDERS), options)
@@ -123,7 +165,7 @@ def _files(options: argparse.Namespace) -> None:
 
 
 def _register(options: argparse.Namespace) -> None:
-    """Point the metastore's LAYER.TABLE views at the newest versions; run it after a refresh."""
+    """Show the tables in the metastore as LAYER.TABLE, and keep those views current from now on."""
     _lakehouse(options).register_in_catalog(options.prefix)
 
 

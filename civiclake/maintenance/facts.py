@@ -38,7 +38,7 @@ def restated(facts: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 
 def affected_partitions(table: Table, changes: DataFrame, key: str) -> list[str | None]:
     """The partitions of a fact table that hold a row with a changed key. Reads only that column."""
-    affected = lookup(table.read(), changes.select(key), [key], "semi")
+    affected = lookup(table.read(hidden=True), changes.select(key), [key], "semi")
     return distinct_periods(affected, table.spec.partition_by)
 
 

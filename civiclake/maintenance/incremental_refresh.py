@@ -21,8 +21,9 @@ def refresh_incrementally(lake: Lakehouse) -> Lakehouse:
     """Bring silver and gold to the state that a full refresh would give, keeping what is right.
 
     Only new raw rows are cleaned. The dimensions, which are small, are rebuilt. A fact gets the new
-    rows, and those of its months are rewritten that hold a row whose dimension changed. Where an
-    input has changed other than by appends, the table is rebuilt as usual.
+    rows, and those of its partitions are rewritten that hold a row whose dimension changed; see
+    `set_fact_buckets`. A load that changes an entity in every bucket thus rewrites the whole fact.
+    Where settings have changed, or an input has other than by appends, the table is rebuilt.
     """
     due = lake.outdated(SILVER, FEEDS)
     new_raw = {feed: _new_rows(lake, BRONZE, SILVER, feed, due[feed]) for feed in due}
@@ -42,7 +43,7 @@ def _new_rows(
 ) -> DataFrame | None:
     """What was appended to a table's main input since the table was built, if that is all."""
     source, built_from = lake.table(input_layer, feed), lake.built_from(layer, feed)
-    if not built_from:
+    if not built_from or built_from.get("settings") != versions.get("settings"):
         return None
     since = range(built_from[source.name] + 1, versions[source.name] + 1)
     return source.read_appended(since) if source.only_grew(since) else None
@@ -58,24 +59,29 @@ def _update_fact(lake: Lakehouse, feed: Feed, versions: dict[str, int]) -> None:
         dimension = lake.table(GOLD, master)
         span = built_from[dimension.name], versions[dimension.name]
         changes[master.key] = materialize(table_changes(dimension, *span, [master.key]), "changes")
-    months = {month for key in changes for month in affected_partitions(table, changes[key], key)}
-    rows = table.read_partitions(months)
+    stale = {part for key in changes for part in affected_partitions(table, changes[key], key)}
+    rows = table.read_partitions(stale)
     for key in changes:
         rows = restated(rows, changes[key], key)
     added = star.fact(feed, cleaned, lambda master: lake.read_input(GOLD, master, versions))
-    table.replace_partitions(rows.unionByName(added), months, built_from=versions)
+    rows = rows.unionByName(lake.laid_out(feed, added))
+    table.replace_partitions(rows, stale, built_from=versions)
     compact_if_due(table)
 
 
 @job
 def refresh_incremental(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, buckets: int = 4
 ) -> DataFrame:
-    """Take the archived deliveries into silver and gold without rebuilding those layers.
+    """Take the archived deliveries into silver and gold, rewriting only what they affect.
 
-    A lakehouse that does not exist yet is first built from the raw tables. Returns the rows per
-    fact table, sector and month, and how many of them the deliveries have added.
+    A lakehouse that does not exist yet is first built from the raw tables, with so many `buckets`
+    of entities in each month of a fact. Returns the rows per fact table, sector and month, and how
+    many of them the deliveries have added.
     """
-    lake = refresh_incrementally(Lakehouse(spark, out_dir).adopt_raw_tables(data_dir))
+    lake = Lakehouse(spark, out_dir)
+    if not lake.published_tables([GOLD]):
+        lake.set_fact_buckets(buckets)
+    refresh_incrementally(lake.adopt_raw_tables(data_dir))
     last_loads = {feed: lake.last_load(feed) for feed in EVENT_FEEDS}
     return fact_growth(refresh_incrementally(load_archive(lake, data_dir)), last_loads)

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -57,6 +59,21 @@ def violations(rows: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
     )
 
 
+def rejected(rows: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
+    """The rows that `enforce` drops, once each.
+
+    `rule_name` is the first drop rule that a row breaks, and `failed_rules` lists all that it does.
+    """
+
+    def broken(some: Sequence[Expectation]) -> Column:
+        return F.array_compact(F.array(*[F.when(rule.broken, rule.name) for rule in some]))
+
+    dropping = [rule for rule in rules if rule.action == DROP]
+    return rows.where(reduce(or_, [rule.broken for rule in dropping])).withColumns(
+        {"rule_name": broken(dropping)[0], "failed_rules": F.sort_array(broken(rules))}
+    )
+
+
 def measure(rows: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
     """Per rule, the rows checked, passed, failed and dropped. Every rule sees every row."""
     return _counts_by_rule(rows.agg(*_counters(rules)), rules)

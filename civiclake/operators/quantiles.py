@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.operators.joins import lookup
-from civiclake.workspace import materialize_and_measure
+from civiclake.workspace import materialize, materialize_and_measure
 
 MAX_VALUES_PER_TASK = 1_000_000
 
@@ -55,6 +55,31 @@ def exact_median(
     return rows.groupBy(*keys).agg(F.count("*").alias("count"), F.median("value").alias("median"))
 
 
+def with_median_and_spread(
+    rows: DataFrame, keys: Sequence[str], value: str, limit: int = MAX_VALUES_PER_TASK
+) -> DataFrame:
+    """Add the `count`, `median` and `spread` (median absolute deviation) of each row's group.
+
+    The values must not be null. One scan finds the groups of more than `limit` rows, and one more
+    with a single shuffle serves all others. Only the rows of large groups are gone over repeatedly.
+    """
+    sizes = rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count")
+    large, any_large = materialize_and_measure(sizes, "large-groups", F.count("*"))
+    group, distance = Window.partitionBy(*keys), F.abs(F.col(value) - F.col("median"))
+    of_small = (
+        (lookup(rows, large, keys, "anti") if any_large else rows)
+        .withColumns({"count": F.count("*").over(group), "median": F.median(value).over(group)})
+        .withColumn("spread", F.median(distance).over(group))
+    )
+    if not any_large:
+        return of_small
+    rows = materialize(lookup(rows, large, keys, "semi"), "rows-of-large-groups")
+    medians = materialize(exact_median(rows, keys, value, limit), "medians")
+    distances = lookup(rows, medians, keys).withColumn("distance", distance)
+    spreads = exact_median(distances, keys, "distance", limit).selectExpr(*keys, "median AS spread")
+    return of_small.unionByName(lookup(rows, lookup(medians, spreads, keys), keys))
+
+
 def _middle_brackets(
     rows: DataFrame, groups: DataFrame, keys: Sequence[str], limit: int
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """From raw rows to cleaned ones. Cleaning is a projection, so it works on streams as well."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,7 +88,7 @@ _DERIVED: Mapping[Feed, Callable[[], dict[str, Column]]] = {
 }
 
 
-def rules_of(feed: Feed) -> list[Expectation]:
+def standard_rules(feed: Feed) -> list[Expectation]:
     """A record without its own id is dropped; an event without a date is kept but counted."""
     warnings = [Expectation.not_null(feed.date, WARN)] if feed.date else []
     return [Expectation.not_null(feed.key, DROP), *warnings]
@@ -111,10 +111,10 @@ def clean_column(feed: Feed, name: str, stored_type: str | None = None) -> Colum
     return clamp(number, *SCORE_SCALE) if name in SCORES else number
 
 
-def standardise(feed: Feed, raw: DataFrame) -> DataFrame:
+def standardise(feed: Feed, raw: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Every raw row in cleaned form, with derived columns and then `LINEAGE`; none is dropped.
 
-    Columns that the feed does not list are ignored, and a missing one is an error.
+    Columns that the feed does not list are ignored unless `carried`, and a missing one is an error.
     """
     stored_types = dict(raw.dtypes)
     missing = [name for name in (*feed.columns, INGEST_TS, SOURCE_FILE) if name not in stored_types]
@@ -127,12 +127,13 @@ def standardise(feed: Feed, raw: DataFrame) -> DataFrame:
             *[clean_column(feed, name, stored_types[name]).alias(names[name]) for name in names],
             F.col(INGEST_TS).alias(LOADED_AT),
             SOURCE_FILE,
+            *carried,
         )
         .withColumns(derived)
-        .selectExpr(*names.values(), *derived, *LINEAGE)
+        .selectExpr(*names.values(), *derived, *LINEAGE, *carried)
     )
 
 
-def clean(feed: Feed, raw: DataFrame) -> DataFrame:
-    """The standardised rows that pass the feed's drop rules. Repeats and older versions stay."""
-    return enforce(standardise(feed, raw), rules_of(feed))
+def clean(feed: Feed, raw: DataFrame, rules: Sequence[Expectation] | None = None) -> DataFrame:
+    """The standardised rows that pass the drop rules. Repeats and older versions stay."""
+    return enforce(standardise(feed, raw), rules or standard_rules(feed))

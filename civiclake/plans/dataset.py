@@ -1,9 +1,12 @@
-"""What a job reads: the raw tables in a folder, and the model's tables as views of them."""
+"""What a job reads: the tables of a lakehouse, or views of the raw tables in a plain folder."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from civiclake.plans import cleaning, star
-from civiclake.plans.lakehouse import BRONZE, Lakehouse
+from civiclake.plans.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
 from civiclake.sources.feeds import Feed
 from civiclake.sources.tables import Table
 
@@ -11,22 +14,24 @@ from civiclake.sources.tables import Table
 class Dataset:
     """The data in `data_dir`: the root of a lakehouse, or a folder of `<feed>.parquet` tables.
 
-    Cleaned rows are projections of the raw ones, so a job reads only the columns that it uses and
-    is never behind the last load.
+    Silver and gold are read as stored where they are current. Otherwise they are derived from the
+    layer below, so a job is never behind the last load. Each table stays as it was when first
+    asked for.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self.lake = Lakehouse(spark, data_dir)
         self._raw: dict[Feed, DataFrame] = {}
+        self._stored: dict[tuple[str, Feed], DataFrame | None] = {}
 
     def bronze_table(self, feed: Feed) -> Table | None:
         """The feed's published raw table, if the folder is a lakehouse."""
-        table = Lakehouse(self.spark, self.data_dir).table(BRONZE, feed)
+        table = self.lake.table(BRONZE, feed)
         return table if table.exists() else None
 
     def raw(self, feed: Feed) -> DataFrame:
-        """The feed's raw rows as they were when first asked for, so a job sees one state."""
         if feed not in self._raw:
             table, plain = self.bronze_table(feed), f"{self.data_dir}/{feed.name}.parquet"
             self._raw[feed] = table.read() if table else self.spark.read.parquet(plain)
@@ -38,11 +43,25 @@ class Dataset:
 
     def clean(self, feed: Feed) -> DataFrame:
         """The rows of the feed's silver table, lineage columns included."""
-        return cleaning.clean(feed, self.raw(feed))
+        stored = self._if_current(SILVER, feed)
+        return stored or cleaning.clean(feed, self.raw(feed), self.lake.rules_of(feed))
+
+    def clean_of_year(self, feed: Feed, year: int) -> DataFrame:
+        """The cleaned events of one year, from only that year's files of a current fact table."""
+        if self.lake.is_current(GOLD, feed):
+            return self.lake.facts_of_years(feed, year, year).select(*self.clean(feed).columns)
+        in_year = F.col(feed.date).between(date(year, 1, 1), date(year, 12, 31))
+        return self.clean(feed).where(in_year)
 
     def dimension(self, feed: Feed) -> DataFrame:
-        return star.dimension(feed, self.clean(feed))
+        return self._if_current(GOLD, feed) or star.dimension(feed, self.clean(feed))
 
     def fact(self, feed: Feed) -> DataFrame:
         """The rows of the feed's fact table, lineage columns included."""
-        return star.fact(feed, self.clean(feed), self.dimension)
+        return self._if_current(GOLD, feed) or star.fact(feed, self.clean(feed), self.dimension)
+
+    def _if_current(self, layer: str, feed: Feed) -> DataFrame | None:
+        if (layer, feed) not in self._stored:
+            is_current = self.lake.is_current(layer, feed)
+            self._stored[layer, feed] = self.lake.read(layer, feed) if is_current else None
+        return self._stored[layer, feed]

@@ -1,4 +1,4 @@
-"""The gold layer's tables, each built on its own straight from the raw tables."""
+"""The gold layer's tables, each built on its own: from stored silver where that is current."""
 
 from collections.abc import Sequence
 
@@ -31,11 +31,11 @@ def _rebuild(spark: SparkSession, data_dir: str, out_dir: str | None, feed: Feed
     """A fact's dimensions are stored with it, so that the two always agree."""
     data, lake = Dataset(spark, data_dir), Lakehouse(spark, out_dir)
     if feed in MASTER_FEEDS:
-        rows = data.dimension(feed)
+        rows = star.dimension(feed, data.clean(feed))
     else:
         store_dimensions(data, lake, star.DIMENSIONS_OF[feed])
         rows = star.fact(feed, data.clean(feed), lake.dimension)
-    return lake.table(GOLD, feed).replace(rows).read()
+    return lake.table(GOLD, feed).replace(lake.laid_out(feed, rows)).read()
 
 
 @job

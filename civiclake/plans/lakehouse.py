@@ -1,17 +1,20 @@
 """The stored tables under one root folder, at `<root>/<layer>/<table>`."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.operators.expectations import Expectation
 from civiclake.operators.frames import union_all
-from civiclake.plans.cleaning import LINEAGE
+from civiclake.plans.cleaning import LINEAGE, standard_rules
 from civiclake.plans.star import DIMENSIONS_OF
 from civiclake.session import side_by_side
 from civiclake.sources import metastore
 from civiclake.sources.feeds import FEEDS, INGEST_TS, MASTER_FEEDS, SOURCE_FILE, Feed
-from civiclake.sources.files import Folder
+from civiclake.sources.files import Folder, JsonLog
 from civiclake.sources.tables import Table, TableSpec
 from civiclake.workspace import new_folder
 
@@ -21,6 +24,8 @@ GOLD = "gold"
 LAYERS = (BRONZE, SILVER, GOLD)
 # Not a layer of the model: tables about the data, such as rule counts and rejected rows.
 MONITORING = "monitoring"
+# In a fact table that is laid out in buckets of entities, a value such as '2024-03 7'.
+MONTH_AND_BUCKET = "_month_and_bucket"
 
 
 def table_name(layer: str, feed: Feed) -> str:
@@ -39,7 +44,7 @@ def inputs_of(layer: str, feed: Feed) -> list[tuple[str, Feed]]:
     return {BRONZE: [], SILVER: [(BRONZE, feed)], GOLD: [(SILVER, feed), *dimensions]}[layer]
 
 
-def table_spec(layer: str, feed: Feed) -> TableSpec:
+def table_spec(layer: str, feed: Feed, in_buckets: bool = False) -> TableSpec:
     """The description and layout of a feed's table in one of the three layers."""
     tags, is_master = layer_tags(layer), feed in MASTER_FEEDS
     upstream = [table_name(*table) for table in inputs_of(layer, feed)]
@@ -58,13 +63,17 @@ def table_spec(layer: str, feed: Feed) -> TableSpec:
         f"Fact table of {feed.subject}, with the current attributes of their dimensions.",
         tags,
         upstream,
-        partition_by="yyyymm",
-        hidden=LINEAGE,
+        partition_by=MONTH_AND_BUCKET if in_buckets else "yyyymm",
+        hidden=[*LINEAGE, MONTH_AND_BUCKET] if in_buckets else LINEAGE,
     )
 
 
 class Lakehouse:
-    """The tables under `root`, by default a new folder in the cluster's shared folder."""
+    """The tables under `root`, by default a new folder in the cluster's shared folder.
+
+    Quality rules, the facts' layout and catalog names are stored with the tables, so that every job
+    follows them. A table that was built under other settings counts as outdated.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
@@ -72,13 +81,69 @@ class Lakehouse:
         self.schema_folder = f"{self.root}/schemas"
         self._tables: dict[str, Table] = {}
 
+    @cached_property
+    def _settings_log(self) -> JsonLog:
+        return JsonLog(Folder(self.spark, f"{self.root}/settings"))
+
+    def _settings(self) -> dict:
+        newest = self._settings_log.last_number()
+        return self._settings_log.get(newest) if newest else {}
+
+    def _configure(self, name: str, value) -> None:
+        settings = self._settings()
+        if settings.get(name) != value:
+            self._settings_log.put(self._settings_log.last_number() + 1, {**settings, name: value})
+
+    def set_rules(self, rules: Mapping[Feed, Sequence[Expectation]]) -> "Lakehouse":
+        """Set the rules that hold beside the standard ones; they may name any column of silver."""
+        for feed, own in rules.items():
+            names = [rule.name for rule in (*standard_rules(feed), *own)]
+            if len(set(names)) < len(names):
+                raise ValueError(f"Two rules of {feed.name} have the same name: {names}")
+        self._configure("rules", {f.name: list(map(asdict, own)) for f, own in rules.items()})
+        return self
+
+    def rules_of(self, feed: Feed) -> list[Expectation]:
+        added = self._settings().get("rules", {}).get(feed.name, ())
+        return [*standard_rules(feed), *(Expectation(**rule) for rule in added)]
+
+    def set_fact_buckets(self, buckets: int) -> "Lakehouse":
+        """Split each month of the facts by entity, so that a changed entity rewrites less."""
+        if buckets < 1:
+            raise ValueError("There must be at least one bucket")
+        self._configure("fact_buckets", buckets if buckets > 1 else None)
+        self._tables.clear()
+        return self
+
     def table(self, layer: str, feed: Feed) -> Table:
         """One of the fifteen tables of the model."""
         path = f"{self.root}/{layer}/{table_name(layer, feed)}"
         if path not in self._tables:
-            self._tables[path] = Table(self.spark, path, table_spec(layer, feed))
+            spec = table_spec(layer, feed, "buckets" in self._settings_of(layer, feed))
+            self._tables[path] = Table(self.spark, path, spec, partial(self._announce, layer))
         return self._tables[path]
 
+    def read(self, layer: str, feed: Feed, version: int | None = None) -> DataFrame:
+        """A table of the model with its lineage columns, by default in its newest version."""
+        return self.table(layer, feed).read(version, hidden=True).drop(MONTH_AND_BUCKET)
+
+    def laid_out(self, feed: Feed, rows: DataFrame) -> DataFrame:
+        """The rows of a feed's gold table, ready to be written."""
+        buckets = self._settings_of(GOLD, feed).get("buckets")
+        if not buckets:
+            return rows
+        bucket = F.pmod(F.xxhash64("entity_id"), F.lit(buckets))
+        return rows.withColumn(MONTH_AND_BUCKET, F.concat("yyyymm", F.lit(" "), bucket))
+
+    def facts_of_years(self, feed: Feed, first: int, last: int) -> DataFrame:
+        """The stored facts from one year through another; other files are not even listed."""
+        table = self.table(GOLD, feed)
+        if not table.exists():
+            raise FileNotFoundError(f"No table is published at {table.path}")
+        dated = filter(None, table.version().folders_by_partition())
+        wanted = [month for month in dated if first <= int(month.rpartition("-")[0]) <= last]
+        return table.read_partitions(wanted).drop(MONTH_AND_BUCKET)
+
     def dimension(self, feed: Feed) -> DataFrame:
         """The dimension of a master feed, as it is published just now."""
         return self.table(GOLD, feed).read()
@@ -86,7 +151,8 @@ class Lakehouse:
     def side_table(self, layer: str, name: str, comment: str, **layout) -> Table:
         """A table beside the model's, such as a report. `layout` takes fields of `TableSpec`."""
         spec = TableSpec(comment, layer_tags(layer), **layout)
-        return Table(self.spark, f"{self.root}/{layer}/{name}", spec)
+        path = f"{self.root}/{layer}/{name}"
+        return Table(self.spark, path, spec, partial(self._announce, layer))
 
     def published_tables(self, layers: Sequence[str] = LAYERS) -> list[Table]:
         """Every table that is found in the folders of some layers, with its stored spec."""
@@ -95,25 +161,42 @@ class Lakehouse:
         tables = [Table(self.spark, f"{self.root}/{path}") for path in paths]
         return [table for table in tables if table.exists()]
 
-    def built_from(self, layer: str, feed: Feed) -> dict[str, int] | None:
-        """The version of each input, by name, that a refresh last built the table from."""
+    def built_from(self, layer: str, feed: Feed) -> dict | None:
+        """The `ingredients` that a refresh last built the table from."""
         return self.table(layer, feed).version().progress.get("built_from")
 
+    def ingredients(self, layer: str, feed: Feed) -> dict:
+        """The newest version of each of a table's inputs by name, and any `settings` it follows."""
+        inputs = [self.table(*table) for table in inputs_of(layer, feed)]
+        versions = {table.name: table.log.last_number() for table in inputs}
+        settings = self._settings_of(layer, feed)
+        return {**versions, "settings": settings} if settings else versions
+
+    def _settings_of(self, layer: str, feed: Feed) -> dict:
+        if layer == SILVER and (rules := self._settings().get("rules", {}).get(feed.name)):
+            return {"rules": rules}
+        if layer == GOLD and feed.date and (buckets := self._settings().get("fact_buckets")):
+            return {"buckets": buckets}
+        return {}
+
     def outdated(
         self, layer: str, feeds: Iterable[Feed], all_of_them: bool = False
-    ) -> dict[Feed, dict[str, int]]:
-        """The feeds whose table lags behind its inputs, each with the inputs' newest versions."""
-        due = {}
-        for feed in feeds:
-            inputs = [self.table(*table) for table in inputs_of(layer, feed)]
-            versions = {table.name: table.log.last_number() for table in inputs}
-            if all_of_them or versions != self.built_from(layer, feed):
-                due[feed] = versions
-        return due
-
-    def read_input(self, layer: str, feed: Feed, versions: Mapping[str, int]) -> DataFrame:
-        """A table, hidden columns included, in the version that `outdated` noted."""
-        return self.table(layer, feed).read(versions[table_name(layer, feed)], hidden=True)
+    ) -> dict[Feed, dict]:
+        """The feeds whose table lags behind its `ingredients`, each with these."""
+        due = {feed: self.ingredients(layer, feed) for feed in feeds}
+        return {f: due[f] for f in due if all_of_them or due[f] != self.built_from(layer, f)}
+
+    def is_current(self, layer: str, feed: Feed) -> bool:
+        """Whether a table, and all that it was built from, holds the last load."""
+        if layer == BRONZE:
+            return True
+        built_from = self.built_from(layer, feed)
+        is_up_to_date = built_from is not None and built_from == self.ingredients(layer, feed)
+        return is_up_to_date and all(self.is_current(*table) for table in inputs_of(layer, feed))
+
+    def read_input(self, layer: str, feed: Feed, versions: Mapping) -> DataFrame:
+        """A table, lineage columns included, in the version that `outdated` noted."""
+        return self.read(layer, feed, versions[table_name(layer, feed)])
 
     def last_load(self, feed: Feed) -> str | None:
         """The time of the newest load in a feed's raw table, in ISO format."""
@@ -138,16 +221,26 @@ class Lakehouse:
                 if table.exists():
                     table.read().createOrReplaceTempView(table_name(layer, feed))
 
-    def register_in_catalog(self, prefix: str = "") -> None:
-        """Show the tables, as they are now, in Spark's catalog as `<prefix><layer>.<table>`."""
-        databases = Folder(self.spark, f"{self.root}/databases").uri
+    def register_in_catalog(self, prefix: str = "") -> "Lakehouse":
+        """Show the tables in Spark's catalog as `<prefix><layer>.<table>`, now and from now on.
+
+        Whichever job later publishes a version of a table moves that table's view along with it.
+        """
+        prefixes = self._settings().get("catalog_prefixes", [])
+        self._configure("catalog_prefixes", sorted({*prefixes, prefix}))
         for layer in (*LAYERS, MONITORING):
+            for table in self.published_tables([layer]):
+                self._announce(layer, table)
+        return self
+
+    def _announce(self, layer: str, table: Table) -> None:
+        for prefix in self._settings().get("catalog_prefixes", ()):
+            location = Folder(self.spark, f"{self.root}/databases/{prefix}{layer}").uri
             self.spark.sql(
                 "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
-                {"name": prefix + layer, "location": f"{databases}/{prefix}{layer}"},
+                {"name": prefix + layer, "location": location},
             )
-            for table in self.published_tables([layer]):
-                metastore.register(table, prefix + layer)
+            metastore.register(table, prefix + layer)
 
     @property
     def rule_counts(self) -> Table:

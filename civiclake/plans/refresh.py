@@ -48,16 +48,16 @@ def refresh(
     if BRONZE in layers and landing:
         refresh_bronze(lake, landing)
     if SILVER in layers:
-        refresh_silver(lake, rebuild)
+        refresh_silver(lake, FEEDS, rebuild)
     if GOLD in layers:
         refresh_gold(lake, MASTER_FEEDS, rebuild, listener)
         refresh_gold(lake, EVENT_FEEDS, rebuild, listener)
     return lake
 
 
-def refresh_silver(lake: Lakehouse, rebuild: bool = False) -> None:
+def refresh_silver(lake: Lakehouse, feeds: Collection[Feed] = FEEDS, rebuild: bool = False) -> None:
     """Replace the outdated silver tables."""
-    due = lake.outdated(SILVER, FEEDS, rebuild)
+    due = lake.outdated(SILVER, feeds, rebuild)
     raw = {feed: lake.read_input(BRONZE, feed, due[feed]) for feed in due}
     for feed, draft in write_silver(lake, raw).items():
         lake.table(SILVER, feed).replace(draft, built_from=due[feed])
@@ -77,7 +77,7 @@ def refresh_gold(
             rows = star.dimension(feed, cleaned)
         else:
             rows = star.fact(feed, cleaned, lambda master: lake.read_input(GOLD, master, versions))
-        draft = table.write(rows)
+        draft = table.write(lake.laid_out(feed, rows))
         listener(table.name, "written")
         table.replace(draft, built_from=versions)
 

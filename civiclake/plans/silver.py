@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.jobs import job
 from civiclake.operators.expectations import Checked
-from civiclake.plans.cleaning import rules_of, standardise
+from civiclake.plans.cleaning import standardise
 from civiclake.plans.dataset import Dataset
 from civiclake.plans.lakehouse import SILVER, Lakehouse
 from civiclake.session import side_by_side
@@ -25,7 +25,7 @@ def write_silver(lake: Lakehouse, raw: Mapping[Feed, DataFrame]) -> dict[Feed, D
     """
 
     def write(feed: Feed) -> tuple[Draft, DataFrame]:
-        checked = Checked(standardise(feed, raw[feed]), rules_of(feed))
+        checked = Checked(standardise(feed, raw[feed]), lake.rules_of(feed))
         return lake.table(SILVER, feed).write(checked.rows), checked.counts()
 
     written = dict(zip(raw, side_by_side(lake.spark, write, raw)))
@@ -35,9 +35,11 @@ def write_silver(lake: Lakehouse, raw: Mapping[Feed, DataFrame]) -> dict[Feed, D
 
 
 def _rebuild(spark: SparkSession, data_dir: str, out_dir: str | None, feed: Feed) -> DataFrame:
-    lake = Lakehouse(spark, out_dir)
-    drafts = write_silver(lake, {feed: Dataset(spark, data_dir).raw(feed)})
-    return lake.table(SILVER, feed).replace(drafts[feed]).read()
+    data, lake = Dataset(spark, data_dir), Lakehouse(spark, out_dir)
+    in_place = lake.root == data.lake.root and data.bronze_table(feed)
+    built_from = lake.ingredients(SILVER, feed) if in_place else None
+    drafts = write_silver(lake, {feed: data.raw(feed)})
+    return lake.table(SILVER, feed).replace(drafts[feed], built_from=built_from).read()
 
 
 @job

@@ -1,17 +1,25 @@
 """What the row-level rules find: counts, rejected rows, warnings, and values lost in cleaning."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.jobs import job
-from civiclake.maintenance.increments import append_new_loads
-from civiclake.operators.expectations import DROP, Expectation, measure, violations
+from civiclake.operators.expectations import DROP, Expectation, measure, rejected, violations
 from civiclake.operators.frames import quoted, union_all
-from civiclake.plans.cleaning import SCORE_SCALE, TEXT_MEASURES, clean_column, rules_of
+from civiclake.operators.joins import lookup
+from civiclake.plans.cleaning import (
+    LOADED_AT,
+    SCORE_SCALE,
+    TEXT_MEASURES,
+    clean_column,
+    standardise,
+)
 from civiclake.plans.dataset import Dataset
-from civiclake.plans.lakehouse import MONITORING, Lakehouse
+from civiclake.plans.lakehouse import MONITORING, SILVER, Lakehouse, table_name
+from civiclake.plans.silver import write_silver
 from civiclake.sources.feeds import (
     COURSES,
     FEEDS,
@@ -22,6 +30,7 @@ from civiclake.sources.feeds import (
     SURVEYS,
     Feed,
 )
+from civiclake.sources.tables import Table
 
 _LOWEST, _HIGHEST = SCORE_SCALE
 
@@ -48,6 +57,20 @@ PLAUSIBILITY_RULES = {
     ],
 }
 
+# Conditions on cleaned and derived columns, for a stricter silver layer than the standard one.
+STRICTER_RULES = {
+    MEASUREMENTS: [Expectation("variance_plausible", "variance_pct_calc BETWEEN -100 AND 100")],
+    SURVEYS: [Expectation("recommendation_known", "would_recommend_flag IS NOT NULL")],
+    COURSES: [
+        Expectation(
+            "completion_rate_in_range",
+            "completion_rate IS NULL OR completion_rate BETWEEN 0 AND 1",
+            DROP,
+        ),
+        Expectation("training_days_positive", "training_days >= 1", DROP),
+    ],
+}
+
 # The columns in which cleaning can lose information.
 _LOSSY_COLUMNS = {**TEXT_MEASURES, SURVEYS: ("would_recommend", *SCORES)}
 
@@ -61,7 +84,7 @@ def dq_expectation_metrics(
     The counts are appended to the same table to which every refresh appends its own.
     """
     data = Dataset(spark, data_dir)
-    counts = {feed: measure(data.raw(feed), rules_of(feed)) for feed in FEEDS}
+    counts = {f: measure(standardise(f, data.raw(f)), data.lake.rules_of(f)) for f in FEEDS}
     return Lakehouse(spark, out_dir).record_rule_counts(counts).drop("run_no", "recorded_at")
 
 
@@ -69,26 +92,102 @@ def dq_expectation_metrics(
 def dq_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep the rows that the drop rules remove, with reason and origin, for senders to repair.
 
-    A rerun looks only at the loads that came since.
+    In a lakehouse, a rerun looks only at the loads that came since.
     """
     data = Dataset(spark, data_dir)
+    rules = {feed: data.lake.rules_of(feed) for feed in FEEDS}
+    return update_quarantine(Lakehouse(spark, out_dir), data, rules).read().drop("failed_rules")
 
-    def rejected(feed: Feed) -> DataFrame:
-        raw = data.raw(feed)
-        record = F.to_json(F.struct(*map(quoted, raw.columns)), {"ignoreNullFields": "true"})
-        return violations(raw, [rule for rule in rules_of(feed) if rule.action == DROP]).select(
-            F.lit(feed.name).alias("source_table"),
-            "rule_name",
-            "entity_id",
-            SOURCE_FILE,
-            INGEST_TS,
-            record.alias("record_json"),
-        )
 
-    table = Lakehouse(spark, out_dir).side_table(
+def update_quarantine(
+    lake: Lakehouse, data: Dataset, rules: Mapping[Feed, Sequence[Expectation]]
+) -> Table:
+    """Make the quarantine hold exactly the raw rows that the rules drop.
+
+    It is extended if the rules are the same and the raw tables' versions since have only added
+    rows. Otherwise, as with plain tables, which have no versions, it is replaced.
+    """
+    table = lake.side_table(
         MONITORING, "quarantine", "Raw rows that a drop rule kept out of silver.", sparse=True
     )
-    return append_new_loads(table, {feed.name: rejected(feed) for feed in FEEDS}, INGEST_TS).read()
+    done, bronze = table.version().progress, {feed: data.bronze_table(feed) for feed in rules}
+    state = {
+        "rules": {feed.name: list(map(asdict, own)) for feed, own in rules.items()},
+        "versions": {raw.path: raw.log.last_number() for raw in bronze.values() if raw},
+    }
+
+    def quarantined(raw: Mapping[Feed, DataFrame]) -> DataFrame:
+        return union_all(_rejected_records(feed, raw[feed], rules[feed]) for feed in rules)
+
+    if not all(bronze.values()):
+        return table.replace(quarantined({feed: data.raw(feed) for feed in rules}))
+    now = state["versions"]
+    if done.get("rules") == state["rules"] and done["versions"].keys() == now.keys():
+        since = {path: range(done["versions"][path] + 1, now[path] + 1) for path in now}
+        if all(raw.only_grew(since[raw.path]) for raw in bronze.values()):
+            added = {feed: raw.read_appended(since[raw.path]) for feed, raw in bronze.items()}
+            return table.append(quarantined(added), **state) if any(since.values()) else table
+    whole = {feed: raw.read(now[raw.path]) for feed, raw in bronze.items()}
+    return table.replace(quarantined(whole), **state)
+
+
+def _rejected_records(feed: Feed, raw: DataFrame, rules: Sequence[Expectation]) -> DataFrame:
+    with_record = raw.withColumn("_record", F.struct(*map(quoted, raw.columns)))
+    return rejected(standardise(feed, with_record, carried=["_record"]), rules).select(
+        F.lit(feed.name).alias("source_table"),
+        "rule_name",
+        "_record.entity_id",
+        SOURCE_FILE,
+        F.col(LOADED_AT).alias(INGEST_TS),
+        F.to_json("_record", {"ignoreNullFields": "true"}).alias("record_json"),
+        "failed_rules",
+    )
+
+
+@job
+def dq_rule_lists(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    added_rules: Mapping[Feed, Sequence[Expectation]] = STRICTER_RULES,
+) -> DataFrame:
+    """Build silver under further quality rules, and reconcile it with its metrics and quarantine.
+
+    Returns per table and rule the rows checked and failed, how many of the failed ones were kept
+    or quarantined, and the table's totals. Every figure is read back from a stored table.
+    """
+    data, lake = Dataset(spark, data_dir), Lakehouse(spark, out_dir).set_rules(added_rules)
+    rules = {feed: lake.rules_of(feed) for feed in FEEDS}
+    for feed, draft in write_silver(lake, {feed: data.raw(feed) for feed in FEEDS}).items():
+        lake.table(SILVER, feed).replace(draft)
+    metrics = lake.rule_counts.read_appended([lake.rule_counts.version().number])
+    in_silver = union_all(
+        measure(lake.read(SILVER, feed), rules[feed]).selectExpr(
+            f"'{table_name(SILVER, feed)}' AS table_name",
+            f"'{feed.name}' AS source_table",
+            "rule_name",
+            "failed_rows AS failed_kept",
+            "checked_rows AS kept_rows",
+        )
+        for feed in FEEDS
+    )
+    quarantine = update_quarantine(lake, data, rules).read()
+    failures = quarantine.select("source_table", F.explode("failed_rules").alias("rule_name"))
+    per_rule = failures.groupBy(*failures.columns).agg(F.count("*").alias("failed_quarantined"))
+    per_table = quarantine.groupBy("source_table").agg(F.count("*").alias("quarantined_rows"))
+    figures = lookup(metrics, in_silver, ["table_name", "rule_name"])
+    figures = lookup(lookup(figures, per_rule, failures.columns), per_table, ["source_table"])
+    return figures.fillna(0).select(
+        "table_name",
+        "rule_name",
+        "action",
+        "checked_rows",
+        "failed_rows",
+        "failed_kept",
+        "failed_quarantined",
+        "kept_rows",
+        "quarantined_rows",
+    )
 
 
 @job

@@ -12,7 +12,7 @@ has one writer at a time.
 
 import logging
 import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from itertools import chain
 from urllib.parse import unquote
@@ -92,16 +92,25 @@ class Table:
     """The table at `path`. Without a `spec`, writes keep the one that is stored.
 
     Every write takes keyword arguments that are published with the rows as `progress`. That is
-    how a job knows after a restart which input the table already holds.
+    how a job knows after a restart which input the table already holds. `on_publish` is told of
+    every new version.
     """
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        spec: TableSpec | None = None,
+        on_publish: Callable[["Table"], None] | None = None,
+    ):
         self.spark = spark
         self.root = Folder(spark, path)
         self.path = self.root.path
         self.name = self.path.rsplit("/", 1)[-1]
         self.log = JsonLog(self.root.subfolder("versions"))
         self.spec = spec or self.version().spec
+        self._on_publish = on_publish
+        self._own_writes: list[str] = []
 
     def exists(self) -> bool:
         return self.log.last_number() > 0
@@ -179,6 +188,7 @@ class Table:
         elif rebalance and self.spec.sparse:
             rows = rows.hint("rebalance")
         rows.write.options(**NO_SUCCESS_MARKER).parquet(self.locate(folder), partitionBy=column)
+        self._own_writes.append(folder)
         if not column:
             return Draft(schema, [folder])
         return Draft(schema, [f"{folder}/{name}" for name in self.root.names(f"{folder}/*=*")])
@@ -231,6 +241,13 @@ class Table:
         written = [f"data/{name}" for name in self.root.names("data/*")]
         return [self.locate(folder) for folder in written if folder not in used]
 
+    def delete_own_unused(self) -> None:
+        """Delete the folders that this very object wrote and the newest version does not read."""
+        unused = set(self.unused_folders())
+        for folder in self._own_writes:
+            if self.locate(folder) in unused:
+                self.root.remove(folder)
+
     def _draft(self, rows: DataFrame | Draft) -> Draft:
         return rows if isinstance(rows, Draft) else self.write(rows)
 
@@ -252,6 +269,8 @@ class Table:
         }
         self.log.put(document["number"], document)
         _logger.info("%s: published version %d", self.name, document["number"])
+        if self._on_publish:
+            self._on_publish(self)
         return self
 
 

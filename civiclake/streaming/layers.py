@@ -3,6 +3,7 @@
 With the same `out_dir`, each run of a job in this package carries on where the last one ended.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 from civiclake.functions.dates import month_label
 from civiclake.jobs import job
 from civiclake.maintenance.dedupe import distinct_records
-from civiclake.maintenance.dimensions import merged_versions
-from civiclake.operators.expectations import Checked
+from civiclake.operators.expectations import Checked, Expectation
 from civiclake.operators.frames import distinct_periods
+from civiclake.operators.versions import latest_per_key
 from civiclake.plans import star
-from civiclake.plans.cleaning import LINEAGE, clean, rules_of, standardise
+from civiclake.plans.cleaning import LINEAGE, clean, standardise
 from civiclake.plans.dataset import Dataset
 from civiclake.plans.gold import store_dimensions
 from civiclake.plans.lakehouse import GOLD, MONITORING, SILVER, Lakehouse
@@ -23,6 +24,7 @@ from civiclake.sources.feeds import COURSES, ENTITIES, MEASUREMENTS, SOURCE_FILE
 from civiclake.sources.tables import Table
 from civiclake.streaming.raw_rows import Subscription, consume
 from civiclake.streaming.runner import append_batch
+from civiclake.streaming.state import BUCKET, DEFAULT_BUCKETS, Touched
 
 
 @job
@@ -33,19 +35,21 @@ def stream_clean_surveys(
 
     The table holds the same rows as the surveys' silver table, but no row is ever cleaned twice.
     """
-    lake = Lakehouse(spark, out_dir)
+    data, lake = Dataset(spark, data_dir), Lakehouse(spark, out_dir)
     table = lake.side_table(SILVER, "streamed_surveys", "Cleaned surveys.", hidden=LINEAGE)
     counts = lake.side_table(MONITORING, "streamed_survey_counts", "Rule counts per batch.")
     surveys = Subscription(SURVEYS, partial(standardise, SURVEYS))
-    handle = partial(append_checked, SURVEYS, table, counts)
-    return consume(Dataset(spark, data_dir), [surveys], table, handle).read()
+    handle = partial(append_checked, data.lake.rules_of(SURVEYS), table, counts)
+    return consume(data, [surveys], table, handle).read()
 
 
-def append_checked(feed: Feed, table: Table, counts: Table, rows: DataFrame, batch_id: int) -> None:
-    """Append the standardised rows that pass the feed's rules, after the counts of those rules."""
+def append_checked(
+    rules: Sequence[Expectation], table: Table, counts: Table, rows: DataFrame, batch_id: int
+) -> None:
+    """Append the standardised rows that pass the rules, after the counts of those rules."""
     if table.has_batch(batch_id):
         return
-    checked = Checked(rows, rules_of(feed))
+    checked = Checked(rows, rules)
     draft = table.write(checked.rows)
     by_rule = checked.counts().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     append_batch(counts, by_rule, batch_id)
@@ -54,26 +58,42 @@ def append_checked(feed: Feed, table: Table, counts: Table, rows: DataFrame, bat
 
 @job
 def stream_dim_entities(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep the entity dimension current from a stream of versions, whatever their order.
 
     Each row keeps the time of its load, so an older version that comes late does not replace it.
     """
+    data = Dataset(spark, data_dir)
     table = Lakehouse(spark, out_dir).side_table(
-        GOLD, "streamed_entities", "The latest version of each entity.", hidden=[SOURCE_FILE]
+        GOLD,
+        "streamed_entities",
+        "The latest version of each entity.",
+        partition_by=BUCKET,
+        hidden=[SOURCE_FILE, BUCKET],
     )
-    versions = Subscription(ENTITIES, partial(clean, ENTITIES))
-    handle = partial(upsert_versions, ENTITIES, table)
-    return consume(Dataset(spark, data_dir), [versions], table, handle).read()
+    handle = partial(upsert_versions, ENTITIES, table, buckets)
+    return consume(data, [_cleaned(data, ENTITIES)], table, handle).read()
 
 
-def upsert_versions(feed: Feed, table: Table, cleaned: DataFrame, batch_id: int) -> None:
+def _cleaned(data: Dataset, feed: Feed) -> Subscription:
+    return Subscription(feed, partial(clean, feed, rules=data.lake.rules_of(feed)))
+
+
+def upsert_versions(
+    feed: Feed, table: Table, buckets: int, cleaned: DataFrame, batch_id: int
+) -> None:
     """Merge a batch of cleaned versions into a dimension that counts the rows seen per id."""
     if not table.has_batch(batch_id):
         counted = cleaned.withColumn("rows_seen", F.lit(1).cast("bigint"))
-        merged = merged_versions(table, counted, feed.key, rows_seen=F.sum("rows_seen"))
-        table.replace(merged, batch_id=batch_id)
+        touched = Touched(table, [feed.key], counted, buckets)
+        versions = touched.stored().unionByName(counted)
+        merged = latest_per_key(versions, [feed.key], LINEAGE, rows_seen=F.sum("rows_seen"))
+        touched.replace(merged, batch_id)
 
 
 @job
@@ -93,9 +113,8 @@ def stream_fact_measurements(
         partition_by="yyyymm",
         hidden=LINEAGE,
     )
-    measurements = Subscription(MEASUREMENTS, partial(clean, MEASUREMENTS))
     handle = partial(append_facts, lake, MEASUREMENTS, table)
-    return consume(data, [measurements], table, handle).read()
+    return consume(data, [_cleaned(data, MEASUREMENTS)], table, handle).read()
 
 
 def append_facts(

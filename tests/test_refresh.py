@@ -1,18 +1,31 @@
 """A small lakehouse through its life: first load, routine runs, repairs, the command line."""
 
+import json
 from datetime import date, datetime
 
 import pytest
 
+from civiclake.analytics.annual import store_annual_report
+from civiclake.analytics.satisfaction import satisfaction_cube
 from civiclake.cli import main
 from civiclake.maintenance.incremental_refresh import refresh_incrementally
 from civiclake.plans.bronze import bronze_public_entities
 from civiclake.plans.dataset import Dataset
 from civiclake.plans.lakehouse import BRONZE, GOLD, SILVER
 from civiclake.plans.refresh import refresh
-from civiclake.quality.rules import dq_expectation_metrics, dq_quarantine
+from civiclake.quality.rules import dq_expectation_metrics, dq_quarantine, dq_rule_lists
 from civiclake.session import side_by_side
-from civiclake.sources.feeds import ENTITIES, EVENT_FEEDS, FEEDS, INDICATORS, MEASUREMENTS, SURVEYS
+from civiclake.sources.feeds import (
+    COURSES,
+    ENTITIES,
+    EVENT_FEEDS,
+    FEEDS,
+    INDICATORS,
+    MEASUREMENTS,
+    SURVEYS,
+)
+from civiclake.sources.landing import LandingReplay
+from civiclake.sources.tables import Table
 from tests.made_up import raw_frame
 from tests.support import assert_same_rows
 
@@ -82,11 +95,93 @@ def test_an_incremental_refresh_equals_a_rebuild_and_spares_unaffected_months(sp
     assert loaded.table(SILVER, MEASUREMENTS).read_appended([2]).count() == 3
 
 
-def test_loading_an_archive_a_second_time_changes_nothing(spark, lake, folder_of):
+def test_in_buckets_a_changed_entity_spares_most_files_of_every_month(spark, loaded):
+    load(loaded, MEASUREMENTS, *(measurement(m, f"E{n}") for m in (1, 2) for n in range(40)))
+    fact = refresh_incrementally(refresh(loaded).set_fact_buckets(8)).table(GOLD, MEASUREMENTS)
+    before = set(fact.read().inputFiles())
+    load(loaded, ENTITIES, {"entity_id": "E1", "sector": "Trade", "_ingest_ts": LATER})
+    rebuilt = Dataset(spark, loaded.root).fact(MEASUREMENTS)
+    refresh_incrementally(loaded)
+    assert_same_rows(loaded.read(GOLD, MEASUREMENTS), rebuilt)
+    assert len(before) >= 16 and len(before - set(fact.read().inputFiles())) == 2
+
+
+def test_jobs_read_the_highest_stored_layer_that_is_current(spark, loaded):
+    def layers_read(rows) -> set[str]:
+        return {path.split(loaded.root)[1].split("/")[1] for path in rows.inputFiles()}
+
+    def data() -> Dataset:
+        return Dataset(spark, loaded.root)
+
+    load(loaded, SURVEYS, {"survey_id": "S", "survey_date": date(2024, 1, 1)})
+    load(loaded, MEASUREMENTS, {"measurement_id": "M", "measurement_date": date(2023, 5, 1)})
+    refresh(loaded, layers=[SILVER])
+    assert layers_read(data().fact(MEASUREMENTS)) == {SILVER}
+    refresh(loaded)
+    assert layers_read(satisfaction_cube(spark, loaded.root)) == {SILVER, GOLD}
+    assert layers_read(data().fact(MEASUREMENTS)) == {GOLD}
+    of_one_year = data().clean_of_year(MEASUREMENTS, 2023).inputFiles()
+    assert len(of_one_year) == 1 and "yyyymm=2023-05" in of_one_year[0]
+    load(loaded, ENTITIES, {"entity_id": "E1", "sector": "Trade", "_ingest_ts": LATER})
+    assert layers_read(data().fact(MEASUREMENTS)) == {BRONZE, SILVER, GOLD}
+    assert data().fact(MEASUREMENTS).where("entity_id = 'E1'").first().sector == "Trade"
+
+
+def test_the_annual_report_needs_the_facts_and_weighs_entities_alike(loaded):
+    hit, miss = ({"actual_value": actual, "target_value": 1.0} for actual in (1.0, 0.0))
+    rows = [measurement(1, "E1") | hit] * 3 + [measurement(2, "E2") | miss]
+    load(loaded, MEASUREMENTS, *rows, rows[0] | {"measurement_date": date(2023, 1, 1)})
+    with pytest.raises(FileNotFoundError, match="clean_p"):
+        refresh(loaded, layers=[GOLD])
+    with pytest.raises(FileNotFoundError, match="fact_performance_measurements"):
+        store_annual_report(loaded, 2024, 2024)
+    report = store_annual_report(refresh(loaded), 2024, 2024).read()
+    assert_same_rows(report, [(2024, None, None, "on_target", 4, 0.75, 2, 0.5)])
+
+
+def test_a_registered_view_shows_new_rows_right_after_a_refresh(spark, loaded):
+    main(["register", loaded.root, "--prefix", "current_"])
+    for count in (4, 5):
+        main(["refresh", loaded.root])
+        assert spark.table("current_gold.fact_performance_measurements").count() == count
+        load(loaded, MEASUREMENTS, measurement(6, "E1"))
+        assert spark.table("current_bronze.performance_measurements").count() == count + 1
+
+
+def test_a_rule_on_a_derived_column_holds_in_silver_metrics_and_quarantine(spark, loaded, tmp_path):
+    course = {"start_date": date(2024, 1, 1), "number_of_participants": 10}
+    sizes = [course | {"number_completed": done} for done in (5, 11, 12)]
+    load(loaded, COURSES, *({"training_id": "T", **size} for size in sizes), sizes[2])
+    dq_quarantine(spark, refresh(loaded).root, loaded.root)
+    rule = {"name": "possible_rate", "condition": "completion_rate <= 1", "action": "drop"}
+    (tmp_path / "rules.json").write_text(json.dumps({COURSES.name: [rule]}))
+    main(["rules", loaded.root, str(tmp_path / "rules.json")])
+
+    assert refresh_incrementally(loaded).table(GOLD, COURSES).read().count() == 1
+    metrics = dq_expectation_metrics(spark, loaded.root).where("rule_name = 'possible_rate'")
+    assert metrics.first().failed_rows == 3
+    dq_quarantine(spark, loaded.root, loaded.root)
+    quarantine = Table(spark, f"{loaded.root}/monitoring/quarantine").read()
+    assert_same_rows(
+        quarantine.where(f"source_table = '{COURSES.name}'").select("failed_rules"),
+        [(["possible_rate"],)] * 2 + [(["possible_rate", "training_id_not_null"],)],
+    )
+    first, second = (dq_rule_lists(spark, loaded.root, str(tmp_path / "out")) for _ in range(2))
+    assert_same_rows(first, second)
+
+
+def test_loading_an_archive_again_restores_and_changes_nothing(spark, lake, folder_of, monkeypatch):
     bronze_public_entities(spark, folder_of("awkward"), lake.root)
     before = versions(lake)
+    write, writers = LandingReplay._write, []
+
+    def recording(replay, lines, *rest, **options):
+        writers.append(lines.sparkSession)
+        write(replay, lines, *rest, **options)
+
+    monkeypatch.setattr(LandingReplay, "_write", recording)
     bronze_public_entities(spark, folder_of("awkward"), lake.root)
-    assert versions(lake) == before
+    assert versions(lake) == before and spark not in writers
 
 
 def test_quarantine_takes_each_load_once_and_metrics_every_run(spark, loaded):

@@ -7,17 +7,19 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from civiclake.analytics.assurance import kpi_outliers
 from civiclake.analytics.satisfaction import satisfaction_rolling_90d
 from civiclake.maintenance.compaction import compact_small_files
 from civiclake.operators.joins import lookup
+from civiclake.operators.quantiles import with_median_and_spread
 from civiclake.operators.ranking import top_per_group
 from civiclake.operators.versions import latest_per_key
 from civiclake.plans.dataset import Dataset
 from civiclake.plans.gold import fact_training_programs
-from civiclake.sources.feeds import SURVEYS
+from civiclake.sources.feeds import MEASUREMENTS, SURVEYS
 from civiclake.workspace import shared_folder
 from tests import made_up
-from tests.support import assert_same_rows, executed_plan, settings
+from tests.support import assert_same_rows, executed_plan, rows_read, settings
 
 # Makes a few megabytes behave like a table that is too large to broadcast.
 AS_IF_LARGE = {
@@ -70,6 +72,23 @@ def test_a_filter_on_the_month_prunes_a_stored_fact(spark, folder_of):
     assert re.search(r"PartitionFilters: \[[^\]]*yyyymm#\d+ = 2024-03", plan)
 
 
+def test_a_year_of_raw_rows_is_chosen_at_the_scan(spark, folder_of):
+    of_one_year = Dataset(spark, folder_of("awkward")).clean_of_year(MEASUREMENTS, 2024)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "GreaterThanOrEqual(measurement_date,2024-01-01)" in executed_plan(of_one_year)
+
+
+def test_outliers_take_two_scans(spark, folder_of):
+    rows = Dataset(spark, folder_of("awkward")).raw(MEASUREMENTS).count()
+    assert rows_read(spark, lambda: kpi_outliers(spark, folder_of("awkward")).collect()) == 2 * rows
+
+
+def test_large_groups_get_the_same_median_and_spread_as_small_ones(spark):
+    rows = spark.range(3000).selectExpr("IF(id % 3 = 0, NULL, id % 20) AS key", "sqrt(id) number")
+    split, whole = (with_median_and_spread(rows, ["key"], "number", n) for n in (200, 10_000))
+    assert_same_rows(split, whole)
+
+
 def test_a_large_load_day_is_written_by_several_tasks(spark, tmp_path):
     loads = [datetime(2024, 1, 31)] * 90 + [datetime(2024, 1, 1)] * 10
     surveys = [{"survey_id": "S", "_ingest_ts": load} for load in loads]

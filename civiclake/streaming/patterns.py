@@ -22,6 +22,7 @@ from civiclake.sources.feeds import INGEST_TS, MEASUREMENTS, OVERALL_SCORE, SURV
 from civiclake.sources.tables import Table
 from civiclake.streaming.raw_rows import Subscription, consume
 from civiclake.streaming.runner import append_batch
+from civiclake.streaming.state import BUCKET, DEFAULT_BUCKETS, Touched
 from civiclake.workspace import materialize
 
 EPISODE_GAP_DAYS = 14
@@ -30,20 +31,27 @@ MIN_EPISODE_SURVEYS = 2
 _READING = ("measurement_date", "actual_value", "target_value")
 _PAIR = ("beneficiary_id", "entity_id")
 _CONTACT = (*_PAIR, "survey_date", "survey_id")
+_BY_KEY = {"partition_by": BUCKET, "hidden": [BUCKET]}
 
 
 @job
-def stream_kpi_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_kpi_status(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
     """Append an alert whenever a load shows that a series fell below its target or recovered.
 
     Only changes are reported, so a series' alerts alternate between `missed` and `recovered`.
     """
     lake = Lakehouse(spark, out_dir)
     alerts = lake.side_table(GOLD, "kpi_alerts", "Series that missed their target or recovered.")
-    states = lake.side_table(SILVER, "kpi_states", "The reading that sets each series' state.")
+    states = lake.side_table(SILVER, "kpi_states", "Each series' decisive reading.", **_BY_KEY)
     columns = (MEASUREMENTS.key, *SERIES, INGEST_TS, *_READING)
     reports = Subscription(MEASUREMENTS, judged_reports, columns)
-    handle = partial(raise_alerts, alerts, states)
+    handle = partial(raise_alerts, alerts, states, buckets)
     return consume(Dataset(spark, data_dir), [reports], alerts, handle).read()
 
 
@@ -52,7 +60,9 @@ def judged_reports(raw: DataFrame) -> DataFrame:
     return usable_reports(raw, "actual_value", "target_value").select(*SERIES, INGEST_TS, *_READING)
 
 
-def raise_alerts(alerts: Table, states: Table, reports: DataFrame, batch_id: int) -> None:
+def raise_alerts(
+    alerts: Table, states: Table, buckets: int, reports: DataFrame, batch_id: int
+) -> None:
     """Run each series on from its stored state through a batch of `judged_reports`.
 
     A series starts on target and has one reading per load: its most recent measurement. A reading
@@ -61,9 +71,10 @@ def raise_alerts(alerts: Table, states: Table, reports: DataFrame, batch_id: int
     """
     if states.has_batch(batch_id):
         return
-    readings = latest_per_key(reports, [*SERIES, INGEST_TS], _READING)
+    readings = materialize(latest_per_key(reports, [*SERIES, INGEST_TS], _READING), "readings")
+    touched = Touched(states, SERIES, readings, buckets)
     timeline = readings.withColumn("is_new", F.lit(True)).unionByName(
-        states.read_or_empty(readings).withColumn("is_new", F.lit(False))
+        touched.stored().withColumn("is_new", F.lit(False))
     )
     in_order = Window.partitionBy(*SERIES).orderBy("is_new", INGEST_TS)
     on_target = F.col("actual_value") >= F.col("target_value")
@@ -76,12 +87,16 @@ def raise_alerts(alerts: Table, states: Table, reports: DataFrame, batch_id: int
     )
     append_batch(alerts, changes.select(*readings.columns, "alert"), batch_id)
     current = latest_per_key(timeline, SERIES, ["measurement_date", "is_new", INGEST_TS])
-    states.replace(current.drop("is_new"), batch_id=batch_id)
+    touched.replace(current.drop("is_new"), batch_id)
 
 
 @job
 def stream_contact_episodes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Keep the runs of two or more surveys by one person at one entity, at most 14 days apart.
 
@@ -89,10 +104,10 @@ def stream_contact_episodes(
     however late, and then extends an episode or joins two.
     """
     lake = Lakehouse(spark, out_dir)
-    episodes = lake.side_table(GOLD, "contact_episodes", "Repeat contacts with one entity.")
-    history = lake.side_table(SILVER, "contacts", "Who answered which entity's survey, and when.")
+    episodes = lake.side_table(GOLD, "contact_episodes", "Runs of repeat contacts.", **_BY_KEY)
+    history = lake.side_table(SILVER, "contacts", "Who answered where, and when.", **_BY_KEY)
     surveys = Subscription(SURVEYS, named_contacts, (*_CONTACT, OVERALL_SCORE, INGEST_TS))
-    handle = partial(update_episodes, episodes, history)
+    handle = partial(update_episodes, episodes, history, buckets)
     return consume(Dataset(spark, data_dir), [surveys], episodes, handle).read()
 
 
@@ -102,21 +117,25 @@ def named_contacts(raw: DataFrame) -> DataFrame:
     return raw.where(present(*_CONTACT)).select(*_CONTACT, score)
 
 
-def update_episodes(episodes: Table, history: Table, contacts: DataFrame, batch_id: int) -> None:
+def update_episodes(
+    episodes: Table, history: Table, buckets: int, contacts: DataFrame, batch_id: int
+) -> None:
     """Work out anew the episodes of the people and entities in a batch of `named_contacts`.
 
-    A contact may come any time later and join two episodes, so all contacts are kept.
+    A contact may come any time later and join two episodes, so all contacts are kept. They go in
+    last, so a batch that is repeated after a stop still finds the history it started from.
     """
-    append_batch(history, contacts, batch_id)
-    if episodes.has_batch(batch_id):
-        return
-    if not episodes.exists():
-        episodes.replace(contact_episodes(history.read()), batch_id=batch_id)
+    if history.has_batch(batch_id):
         return
-    touched = contacts.select(*_PAIR).distinct()
-    theirs = materialize(lookup(history.read(), touched, _PAIR, "semi"), "touched-contacts")
-    others = lookup(episodes.read(), touched, _PAIR, "anti")
-    episodes.replace(others.unionByName(contact_episodes(theirs)), batch_id=batch_id)
+    earlier = Touched(history, _PAIR, contacts, buckets)
+    if not episodes.has_batch(batch_id):
+        pairs = contacts.select(*_PAIR).distinct()
+        touched = Touched(episodes, _PAIR, contacts, buckets)
+        theirs = lookup(earlier.stored(), pairs, _PAIR, "semi").unionByName(contacts)
+        renewed = contact_episodes(materialize(theirs, "touched-contacts"))
+        others = lookup(touched.stored(like=renewed), pairs, _PAIR, "anti")
+        touched.replace(others.unionByName(renewed), batch_id)
+    earlier.append(batch_id)
 
 
 def contact_episodes(contacts: DataFrame) -> DataFrame:

@@ -3,18 +3,21 @@
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.dates import at_time
 from civiclake.operators.frames import union_all
+from civiclake.operators.joins import lookup
 from civiclake.plans.dataset import Dataset
 from civiclake.session import side_by_side
 from civiclake.sources.feeds import INGEST_TS, Feed
 from civiclake.sources.files import Folder
 from civiclake.sources.tables import Table
 from civiclake.streaming.runner import ANY_FILE_AGE, BatchHandler, run_available
+from civiclake.workspace import materialize
 
 REPLAY_SLICES = 3
 
@@ -34,8 +37,8 @@ def consume(
     """Pass the raw rows that the stream of the `owner` table has not seen to `handle`.
 
     Batches come in the order of loading and hold whole loads. In a lakehouse, the stream follows
-    the raw tables as ingestion appends to them. Plain Parquet tables are replayed in slices of
-    time, and the stream is stopped after each slice and started again from its checkpoint.
+    the raw tables as ingestion appends to them. What is new in plain Parquet tables is replayed in
+    slices of time; the stream is stopped after each slice and started again from its checkpoint.
     """
     tables = [data.bronze_table(subscription.feed) for subscription in subscriptions]
     if all(tables):
@@ -76,26 +79,45 @@ def _replay(
 ) -> None:
     spark, root = data.spark, Folder(data.spark, f"{owner.path}/replay")
     raw = {s.feed.name: data.raw(s.feed).select(*s.columns) for s in subscriptions}
-    if not root.exists("held"):
-        _cut_into_slices(raw, root)
 
-    def arrivals(name: str) -> DataFrame:
+    def arrived(name: str, reader) -> DataFrame:
         root.make_folder(f"arrived/{name}")
-        reader = spark.readStream.options(recursiveFileLookup=True, **ANY_FILE_AGE)
+        reader = reader.options(recursiveFileLookup=True, **ANY_FILE_AGE)
         return reader.schema(raw[name].schema).parquet(f"{root.path}/arrived/{name}")
 
-    stream = union_all(s.prepare(arrivals(s.feed.name)) for s in subscriptions)
-    for slice_no in range(REPLAY_SLICES):
-        for name in raw:
-            if root.exists(f"held/{name}/slice={slice_no}"):
-                root.move(f"held/{name}/slice={slice_no}", f"arrived/{name}/{slice_no}")
-        run_available(stream, owner, handle)
+    def play(cut: str) -> None:
+        for slice_no in range(REPLAY_SLICES):
+            for name in raw:
+                held = f"held/{cut}/{name}/slice={slice_no}"
+                if root.exists(held):
+                    root.move(held, f"arrived/{name}/{cut}-{slice_no}")
+            run_available(stream, owner, handle)
+
+    stream = union_all(s.prepare(arrived(s.feed.name, spark.readStream)) for s in subscriptions)
+    cuts, unseen = root.names("held/*"), raw
+    if cuts:
+        play(cuts[-1])
+        unseen = {name: _not_among(raw[name], arrived(name, spark.read)) for name in raw}
+    times = union_all(rows.select(INGEST_TS) for rows in unseen.values())
+    first, last = times.agg(F.min(INGEST_TS), F.max(INGEST_TS)).first()
+    if first or not cuts:
+        root.make_folder("held")
+        root.move(_cut_into_slices(unseen, first, last, root), f"held/{len(cuts):010d}")
+        play(f"{len(cuts):010d}")
 
 
-def _cut_into_slices(raw: dict[str, DataFrame], root: Folder) -> None:
-    """Write the tables to `held`, divided into equal spans of load time."""
-    times = union_all(rows.select(INGEST_TS) for rows in raw.values())
-    first, last = times.agg(F.min(INGEST_TS), F.max(INGEST_TS)).first()
+def _not_among(raw: DataFrame, replayed: DataFrame) -> DataFrame:
+    """The rows that a table has gained. Only loads whose size has changed are compared in full."""
+    sizes, replayed_sizes = (rows.groupBy(INGEST_TS).count() for rows in (raw, replayed))
+    grown = materialize(sizes.subtract(replayed_sizes).select(INGEST_TS), "grown-loads")
+    now, before = (lookup(rows, grown, [INGEST_TS], "semi") for rows in (raw, replayed))
+    return now.exceptAll(before)
+
+
+def _cut_into_slices(
+    raw: dict[str, DataFrame], first: datetime | None, last: datetime | None, root: Folder
+) -> str:
+    """Write the tables to a new subfolder, divided into equal spans of load time."""
     staging = f"cutting-{uuid.uuid4().hex}"
 
     def slice_no() -> Column:
@@ -110,5 +132,5 @@ def _cut_into_slices(raw: dict[str, DataFrame], root: Folder) -> None:
         else:
             raw[name].withColumn("slice", slice_no()).write.partitionBy("slice").parquet(path)
 
-    side_by_side(times.sparkSession, write, raw)
-    root.move(staging, "held")
+    side_by_side(next(iter(raw.values())).sparkSession, write, raw)
+    return staging

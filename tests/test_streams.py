@@ -7,14 +7,15 @@ from pyspark.errors import StreamingQueryException
 
 from civiclake.jobs import all_jobs
 from civiclake.plans.lakehouse import BRONZE
+from civiclake.session import side_by_side
 from civiclake.sources.compaction import compact
-from civiclake.sources.feeds import COURSES, ENTITIES, EVENT_FEEDS, SURVEYS
+from civiclake.sources.feeds import COURSES, ENTITIES, EVENT_FEEDS, FEEDS, MEASUREMENTS, SURVEYS
 from civiclake.sources.tables import Table
 from civiclake.sql_definitions import definition
 from civiclake.streaming.layers import stream_clean_surveys, stream_dim_entities
-from civiclake.streaming.patterns import stream_contact_episodes
-from civiclake.streaming.weekly import stream_quality_alerts
-from tests.made_up import raw_frame
+from civiclake.streaming.patterns import stream_contact_episodes, stream_kpi_status
+from civiclake.streaming.weekly import stream_quality_alerts, stream_weekly_satisfaction
+from tests.made_up import awkward, raw_frame, write_tables
 from tests.support import SqlTables, assert_same_rows, stop_after_every_publish
 
 STREAMS = [name for name in all_jobs() if name.startswith("stream_")]
@@ -38,6 +39,64 @@ def test_a_batch_that_is_stopped_after_each_of_its_writes_counts_once(
     assert_same_rows(result, SqlTables(folder_of("awkward")).run(definition(name)).rows)
 
 
+def test_a_rerun_over_plain_tables_that_have_grown_equals_a_fresh_run(spark, tmp_path):
+    def run_twice(name: str) -> None:
+        (folder := tmp_path / name).mkdir()
+        # Facts keep the attributes of their arrival, so their dimensions are complete at once.
+        growing = EVENT_FEEDS if name == "stream_fact_measurements" else FEEDS
+        early = {f.name: [r for r in whole[f.name] if r["_ingest_ts"].year < 2025] for f in growing}
+        for tables in (whole | early, whole):
+            result = jobs[name](spark, write_tables(folder, tables), str(folder / "out"))
+        assert_same_rows(result, SqlTables(str(folder)).run(definition(name)).rows)
+
+    whole, jobs = awkward(), all_jobs()
+    side_by_side(spark, run_twice, STREAMS)
+
+
+def test_rows_added_to_an_old_load_of_a_plain_table_come_once(spark, tmp_path):
+    survey = {"survey_id": "S", "_ingest_ts": datetime(2024, 1, 1), "_source_file": "a.csv"}
+    for copies in (3, 6, 6):
+        folder = write_tables(tmp_path, {SURVEYS.name: [survey] * copies})
+        assert stream_clean_surveys(spark, folder, str(tmp_path / "out")).count() == copies
+
+
+@pytest.mark.parametrize(
+    "stream, feed, states",
+    [
+        (stream_dim_entities, ENTITIES, ["gold/streamed_entities"]),
+        (stream_kpi_status, MEASUREMENTS, ["silver/kpi_states"]),
+        (stream_contact_episodes, SURVEYS, ["gold/contact_episodes", "silver/contacts"]),
+    ],
+)
+def test_a_batch_for_one_key_leaves_the_other_buckets_alone(spark, lake, stream, feed, states):
+    def load(entities: int, day: int) -> list[set[str]]:
+        values = {"indicator_id": "I", "beneficiary_id": 1, "actual_value": 1, "target_value": 2}
+        values |= {feed.date: date(2024, 1, day), "_ingest_ts": datetime(2024, 1, day)}
+        rows = [
+            {**values, feed.key: f"{day}-{copy}", "entity_id": f"E{n}"}
+            for n in range(entities)
+            for copy in range(2)
+        ]
+        lake.table(BRONZE, feed).append(raw_frame(spark, feed, *rows))
+        stream(spark, lake.root, lake.root)
+        return [set(Table(spark, f"{lake.root}/{state}").version().folders) for state in states]
+
+    for before, after in zip(load(200, day=1), load(1, day=2)):
+        assert len(before) == 16 and len(before - after) <= len(after - before) == 1
+
+
+def test_late_surveys_are_stored_apart_and_leave_the_mean_alone(spark, lake):
+    survey = {"entity_id": "E", "survey_date": date(2024, 1, 1)}
+    for name, score, loaded in [("just in time", 8.0, "2024-01-31"), ("late", 2.0, "2024-02-01")]:
+        row = {"survey_id": name, "overall_satisfaction_score": score}
+        row["_ingest_ts"] = datetime.fromisoformat(loaded)
+        lake.table(BRONZE, SURVEYS).append(raw_frame(spark, SURVEYS, survey | row))
+    weeks = stream_weekly_satisfaction(spark, lake.root, lake.root)
+    assert_same_rows(weeks.select("surveys", "late_surveys", "mean_satisfaction"), [(1, 1, 8.0)])
+    late = Table(spark, f"{lake.root}/monitoring/late_surveys").read()
+    assert_same_rows(late.select("survey_id"), [("late",)])
+
+
 def test_a_stream_sees_only_published_appends_of_a_raw_table(spark, lake):
     bronze = lake.table(BRONZE, SURVEYS)
     bronze.append(raw_frame(spark, SURVEYS, {"survey_id": "a"}, {"survey_id": None}))

@@ -38,8 +38,6 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
-            "spark.ui.retainedJobs": "100000",
-            "spark.ui.retainedStages": "100000",
             "spark.driver.memory": "4g",
             # The tests run many short queries, for which the optimizing compiler never pays off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",

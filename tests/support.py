@@ -1,15 +1,14 @@
 """Helpers for comparing results."""
 
 import math
-import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from contextlib import contextmanager
 from dataclasses import dataclass
 from unittest import mock
 
 import duckdb
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, DataFrameWriter, Row
 
 from civiclake.operators.frames import small_frame
 from civiclake.sources.files import JsonLog
@@ -96,19 +95,18 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-def rows_read(spark, action: Callable[[], object]) -> int:
-    """The input records of all Spark jobs that an action starts, those of its streams included."""
-    context, tag = spark.sparkContext, uuid.uuid4().hex
-    context.addJobTag(tag)
-    try:
-        action()
-    finally:
-        context.removeJobTag(tag)
-    scala = context._jsc.sc()
-    scala.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(scala.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+@contextmanager
+def recorded_plans(spark):
+    """Yields a list that gains the plan of every frame that the session writes as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        if writer._spark is spark:
+            plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield plans
 
 
 @contextmanager

@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from civiclake.functions import csv
 from civiclake.quality.file_audit import audit_files
 from civiclake.quality.landing_check import file_status
+from civiclake.sources.csv_batch import CsvBatch
 from civiclake.sources.files import Folder
 from civiclake.sources.landing import LandingReplay
 from civiclake.sources.registry import SchemaRegistry
 from civiclake.sources.tables import Table
 from civiclake.streaming.ingest import CsvSource, admitted_files, ingest
 from tests.made_up import TABLE_COLUMNS
-from tests.support import assert_same_rows, frame, rows_read, settings, stop_before_publish
+from tests.support import assert_same_rows, frame, settings, stop_before_publish
 
 
 @pytest.fixture
@@ -235,5 +236,8 @@ def test_an_empty_file_takes_up_its_name_and_a_hidden_one_is_reported(source, ta
 def test_each_line_is_read_once_even_while_a_column_stays_empty(spark, source, table):
     deliver(source, {"1.csv": "id,size,unused\na,1,\n"})
     ingest(source, table)
-    deliver(source, {"2.csv": "id,size,unused\n" + "b,2,\n" * 5000})
-    assert 5000 <= rows_read(spark, lambda: ingest(source, table)) < 5050
+    deliver(source, {"2.csv": "id,size,unused\nb,2,\n"})
+    with mock.patch.object(CsvBatch, "_lines", autospec=True, side_effect=CsvBatch._lines) as scan:
+        assert ingest(source, table).read().count() == 2
+    scanned = [file.location for call in scan.call_args_list for file in call.args[0]._headers]
+    assert scanned.count(f"file:{source.folder}/2.csv") == 1

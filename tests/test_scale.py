@@ -19,7 +19,7 @@ from civiclake.plans.gold import fact_training_programs
 from civiclake.sources.feeds import MEASUREMENTS, SURVEYS
 from civiclake.workspace import shared_folder
 from tests import made_up
-from tests.support import assert_same_rows, executed_plan, rows_read, settings
+from tests.support import assert_same_rows, executed_plan, recorded_plans, settings
 
 # Makes a few megabytes behave like a table that is too large to broadcast.
 AS_IF_LARGE = {
@@ -79,8 +79,9 @@ def test_a_year_of_raw_rows_is_chosen_at_the_scan(spark, folder_of):
 
 
 def test_outliers_take_two_scans(spark, folder_of):
-    rows = Dataset(spark, folder_of("awkward")).raw(MEASUREMENTS).count()
-    assert rows_read(spark, lambda: kpi_outliers(spark, folder_of("awkward")).collect()) == 2 * rows
+    with recorded_plans(spark) as plans:
+        plans.append(executed_plan(kpi_outliers(spark, folder_of("awkward"))))
+    assert "".join(plans).count("FileScan") == 2
 
 
 def test_large_groups_get_the_same_median_and_spread_as_small_ones(spark):

@@ -4,6 +4,7 @@ import sys
 import unicodedata
 from enum import IntEnum
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -109,6 +110,24 @@ def hash_strings(values: pa.Array) -> np.ndarray:
     return hash_bytes(data, offsets[:-1], offsets[1:])
 
 
+def distinct_in_runs(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of each consecutive run, and their number per run. Sorts in place."""
+    offsets = offsets_of(lengths)
+    for start, end in pairwise(offsets.tolist()):
+        values[start:end].sort()
+    is_new = values != np.roll(values, 1)
+    is_new[offsets[:-1][lengths > 0]] = True
+    return values[is_new], np.diff(offsets_of(is_new)[offsets])
+
+
+def band_keys(signatures: np.ndarray, bands: int) -> pa.ListArray:
+    """Divide each signature into bands, and hash each band with its number."""
+    keys = np.arange(bands, dtype=np.uint64) * GOLDEN
+    for row in np.hsplit(signatures, signatures.shape[1] // bands):
+        keys = mix(keys + row)
+    return lists(keys.ravel().view(np.int64), np.full(len(signatures), bands))
+
+
 class RunHashes:
     """Polynomial hashes of any runs of a sequence of hashes, in constant time per run."""
 
@@ -148,7 +167,7 @@ class Words:
         return hash_bytes(self.data, self.starts, self.ends)
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first word of every run of `width` words in a text, and each text's number of them."""
+        """The first word of every run of `width` words in a text, and their number per text."""
         counts = np.maximum(self.counts - width + 1, 0)
         return ranges(self.offsets[:-1], counts), counts
 

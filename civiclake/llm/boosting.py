@@ -35,7 +35,7 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Second-order boosting of the logistic loss. Each tree sees `feature_share` of the features."""
+    """Second-order boosting of the logistic loss. A tree sees `feature_share` of the features."""
 
     trees: int = 120
     depth: int = 4
@@ -78,7 +78,7 @@ class Boosting:
     def _grow(
         self, binned: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray
     ) -> tuple[np.ndarray, ...]:
-        """One tree: its nodes' features and last left bins, its leaf values, and each row's leaf."""
+        """One tree: its nodes' features and last left bins, its leaf values, each row's leaf."""
         count, width = binned.shape
         cells = binned + np.arange(width) * self.bins
         node, features, cuts = np.zeros(count, np.int64), [], []
@@ -86,7 +86,7 @@ class Boosting:
             shape = (2**level, width, self.bins)
             slots = (cells + node[:, None] * width * self.bins).ravel()
             pull, weight = (
-                np.bincount(slots, np.repeat(values, width), np.prod(shape)).reshape(shape).cumsum(2)
+                np.bincount(slots, values.repeat(width), np.prod(shape)).reshape(shape).cumsum(2)
                 for values in (residuals, curvatures)
             )
             gain = self._gain(pull, weight)

@@ -35,7 +35,7 @@ _SPANS_PER_CHAIN, _CHAINS_PER_STEP = 3, 48
 
 @dataclass(frozen=True)
 class Training:
-    """The fit sees at most `documents_per_language` documents, and `excerpt_words` words of each."""
+    """The fit sees at most `documents_per_language` documents, and `excerpt_words` of each."""
 
     documents_per_language: int = 1000
     excerpt_words: int = 60
@@ -175,6 +175,7 @@ def _excerpts(docs: DataFrame, training: Training) -> pa.Table:
     size = F.create_map(*(F.lit(value) for row in sizes for value in row)).cast("map<string,long>")
     wanted, length = training.documents_per_language, training.excerpt_words
     first = F.pmod(F.xxhash64("text"), F.greatest(F.size("words") - length + 1, F.lit(1))) + 1
+    by_lot = Window.partitionBy("lang").orderBy("lot", "excerpt")
     return (
         labelled.where(lottery() * size[F.col("lang")] < 2 * wanted)
         .where(F.col("text").rlike(r"\p{L}"))
@@ -184,7 +185,7 @@ def _excerpts(docs: DataFrame, training: Training) -> pa.Table:
             lottery().alias("lot"),
             F.array_join(F.slice("words", first.cast("int"), length), " ").alias("excerpt"),
         )
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("lot", "excerpt")))
+        .withColumn("rank", F.row_number().over(by_lot))
         .where(F.col("rank") <= wanted)
         .toArrow()
         .sort_by([("lang", "ascending"), ("rank", "ascending")])

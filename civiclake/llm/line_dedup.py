@@ -1,4 +1,4 @@
-"""Removing lines that nearly repeat an earlier line of the corpus, by MinHash in plain Spark SQL."""
+"""Removing lines that nearly repeat an earlier line of the corpus, by MinHash in Spark SQL."""
 
 import random
 from dataclasses import dataclass
@@ -18,7 +18,7 @@ _SHINGLES_PER_ROW = 4
 
 @dataclass(frozen=True)
 class CharacterShingles:
-    """How lines are compared: by their distinct runs of `width` characters, trimmed and in lower case.
+    """Lines are compared by their distinct runs of `width` characters, trimmed and in lower case.
 
     A shorter line is one shingle. The default bands find 99.1 percent of the pairs at a similarity
     of exactly 80 percent, 99.9 percent of those at 85, and all equal lines.
@@ -77,8 +77,12 @@ class CharacterShingles:
         return F.xxhash64(F.substring(characters, start, _BYTES_PER_CHARACTER * self.width))
 
 
+def normalised(line: Column) -> Column:
+    return F.lower(F.trim(line))
+
+
 def _characters(line: Column) -> Column:
-    return F.encode(F.lower(F.trim(line)), "UTF-32")
+    return F.encode(normalised(line), "UTF-32")
 
 
 def remove_similar_lines(
@@ -89,7 +93,7 @@ def remove_similar_lines(
     Lines are linked if they are similar, which is confirmed on their whole sets of shingles. Of
     each connected group the first line stays, by document and then by line number (from 0), be the
     others in the same document or elsewhere. Blank lines stay, and so does a null text. A document
-    that loses all its lines has an empty text. No Python runs on the executors.
+    that loses all its lines has an empty text. By default no Python runs on the executors.
     """
     lines = (
         docs.select(document_key().alias("doc"), "text")
@@ -107,7 +111,7 @@ def remove_similar_lines(
         lookup(sketches, leaders.hint("shuffle_hash"), DIGEST, "inner")
         .where("place <> leader")
         .groupBy(F.struct("place.id", "place.text_hash"))
-        .agg(F.sort_array(F.collect_list("place.line_no")).alias("removed_lines"))
+        .agg(F.sort_array(F.collect_set("place.line_no")).alias("removed_lines"))
     )
     numbers = F.coalesce("removed_lines", F.array().cast("array<int>"))
     return attach(docs, removed).withColumns(

@@ -12,9 +12,10 @@ from civiclake.llm.arrays import (
     GOLDEN,
     RunHashes,
     Words,
+    band_keys,
+    distinct_in_runs,
     lists,
     mix,
-    offsets_of,
     owners,
     ranges,
     structs,
@@ -49,12 +50,7 @@ class WordShingles:
         counts = np.where(words.counts > 0, words.counts - widths + 1, 0)
         starts = ranges(words.offsets[:-1], counts)
         hashes = RunHashes(words.hashes())(starts, starts + np.repeat(widths, counts))
-        offsets = offsets_of(counts)
-        for of_one_text in np.split(hashes, offsets[1:-1]):
-            of_one_text.sort()
-        is_new = hashes != np.roll(hashes, 1)
-        is_new[offsets[:-1][counts > 0]] = True
-        return hashes[is_new], np.diff(offsets_of(is_new)[offsets])
+        return distinct_in_runs(hashes, counts)
 
     def sets(self, texts: pa.Array) -> pa.Array:
         hashes, sizes = self.distinct(texts)
@@ -64,11 +60,7 @@ class WordShingles:
         """Each text's number of shingles, and one hash per band of its signature."""
         hashes, sizes = self.distinct(texts)
         signatures = super_minhash(hashes, sizes, self.bands * self.band_rows)
-        keys = np.arange(self.bands, dtype=np.uint64) * GOLDEN
-        for row in range(self.band_rows):
-            keys = mix(keys + signatures[:, row :: self.band_rows])
-        bands = lists(keys.ravel().view(np.int64), np.full(len(sizes), self.bands))
-        return structs(n_shingles=sizes, bands=bands)
+        return structs(n_shingles=sizes, bands=band_keys(signatures, self.bands))
 
 
 def super_minhash(elements: np.ndarray, sizes: np.ndarray, slots: int) -> np.ndarray:

@@ -13,10 +13,10 @@ SPACE_SIGN = "\N{LOWER ONE EIGHTH BLOCK}"
 
 @dataclass(frozen=True)
 class Aligned:
-    """Texts as `data` parted by `offsets`. Byte i stems from byte `sources[i]` of the original batch.
+    """Texts as `data` parted by `offsets`. Byte i stems from byte `sources[i]` of the originals.
 
-    For each text, `source_starts` is where its leading spaces end in the original, and `source_ends`
-    is where the last thing that it stems from does.
+    For each text, `source_starts` is where its leading spaces end in the original, and
+    `source_ends` is where the last thing that it stems from does.
     """
 
     data: np.ndarray

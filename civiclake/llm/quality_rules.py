@@ -1,4 +1,4 @@
-"""Rule-based quality checks in plain Spark SQL: a text's own statistics, and its host's boilerplate."""
+"""Quality rules in plain Spark SQL: a text's own statistics, and its host's boilerplate."""
 
 from dataclasses import dataclass
 

@@ -117,7 +117,8 @@ def remove_repeated_spans(docs: DataFrame, units: Units = Units()) -> DataFrame:
 
     originals = ranked.where(~F.col("repeats"))
     disputed = originals.groupBy("anchor").count().where("count > 1").select("anchor")
-    windows = store(_open_up(lookup(originals, disputed, ["anchor"], "inner"), texts, units), "edges")
+    at_edges = lookup(originals, disputed, ["anchor"], "inner")
+    windows = store(_open_up(at_edges, texts, units), "edges")
     repeats = ranked.unionByName(_mark_repeats(windows)).where("repeats")
 
     spans = F.coalesce("removed_spans", F.array().cast(_SPANS))
@@ -169,8 +170,8 @@ def _without_spans(spans: Column) -> Column:
     def rest(data: Column) -> Column:
         starts = F.array_prepend(spans["end"], 0)
         ends = F.array_append(spans["start"], F.length(data))
-        parts = F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
-        return F.array_join(parts, "")
+        parts = F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a))
+        return F.array_join(parts.cast("array<string>"), "")
 
     text = F.col("text")
     return F.when(F.size(spans) > 0, let(text.cast("binary"), rest)).otherwise(text)

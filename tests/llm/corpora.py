@@ -1,4 +1,4 @@
-"""Small corpora for the tests. All their texts, the garbled and the insulting ones too, are made up."""
+"""Small corpora for the tests. All their texts, the garbled ones too, are made up."""
 
 import os
 import random
@@ -26,7 +26,8 @@ SYLLABLES = {
 
 def prose(rng: random.Random, words: int, lang: str = "aa") -> str:
     """Words of one to five syllables of a made-up language."""
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 5))) for _ in range(words))
+    syllables = SYLLABLES[lang]
+    return " ".join("".join(rng.choices(syllables, k=rng.randint(1, 5))) for _ in range(words))
 
 
 def edited(rng: random.Random, text: str, edits: int) -> str:
@@ -77,7 +78,8 @@ def sample_folder(scale: str = "sf0.01") -> str:
 
 
 def read_rows(folder: str, table: str, *columns: str) -> list[tuple]:
-    return list(zip(*pq.read_table(f"{folder}/{table}.parquet").select(columns).to_pydict().values()))
+    stored = pq.read_table(f"{folder}/{table}.parquet")
+    return list(zip(*(stored[name].to_pylist() for name in columns)))
 
 
 def run_sql(folder: str, name: str) -> list[tuple]:

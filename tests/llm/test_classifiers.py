@@ -94,7 +94,8 @@ def test_statistics_of_a_small_text_and_of_an_empty_one():
 
 def test_quality_scores_leave_other_columns_alone(spark):
     docs, labels = documents(spark, odd_rows()), frame(spark, "doc_id long, label int", (-5, 1))
-    assert all(map(has_its_columns, score_quality(docs, train_quality_model(docs, labels)).collect()))
+    scored = score_quality(docs, train_quality_model(docs, labels))
+    assert all(map(has_its_columns, scored.collect()))
 
 
 @pytest.fixture(scope="module")

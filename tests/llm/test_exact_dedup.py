@@ -11,7 +11,8 @@ from tests.support import assert_same_rows
 
 
 def test_groups_equal_those_of_sql(spark, folder):
-    assert_same_rows(exact_duplicate_groups(spark, folder), run_sql(folder, "exact_duplicate_groups"))
+    expected = run_sql(folder, "exact_duplicate_groups")
+    assert_same_rows(exact_duplicate_groups(spark, folder), expected)
 
 
 def test_equal_hashes_do_not_make_texts_equal():

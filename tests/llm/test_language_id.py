@@ -71,6 +71,6 @@ def test_switches_are_found_and_shared_words_follow_their_neighbours(spark):
     parts = [(lang, speak(words, lang)) for lang, words in [("bb", 10), ("cc", 50), ("aa", 15)]]
     text = "\n- ".join(part for _, part in parts)
     [row] = identify_languages(documents(spark, [(1, text)]), model).collect()
-    spans = [(span.lang, text.encode()[span.start : span.end].decode()) for span in row.language.spans]
+    spans = [(lang, text.encode()[start:end].decode()) for lang, start, end in row.language.spans]
     assert spans == parts and has_its_columns(row)
     assert (row.language.lang, row.language.score) == ("cc", pytest.approx(59 / 87, abs=0.02))

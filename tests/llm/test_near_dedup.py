@@ -28,7 +28,8 @@ LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 def shingles_of(text: str | None, width: int) -> set:
     words = words_of((text or "").translate(LOWER))
-    return {hash(tuple(words[n : n + width])) for n in range(max(len(words) - width + 1, 1)) if words}
+    starts = range(max(len(words) - width + 1, 1)) if words else ()
+    return {hash(tuple(words[n : n + width])) for n in starts}
 
 
 def expected_groups(rows: list[tuple], width: int) -> list[tuple]:
@@ -103,7 +104,7 @@ def test_exactly_one_row_of_each_group_stays(spark):
 @pytest.mark.parametrize("few_outsiders", [0, 10_000])
 def test_one_bucket_for_all_loses_no_link_and_verifies_few_pairs(spark, monkeypatch, few_outsiders):
     rng, verified, verify = random.Random(3), [], linking._verified
-    sets = {n: set(range(30)) | set(rng.sample(range(30, 90), rng.randint(5, 12))) for n in range(500)}
+    sets = {n: {*range(30), *rng.sample(range(30, 90), rng.randint(5, 12))} for n in range(500)}
     texts = frame(spark, "place int, content array<int>", *((n, sorted(sets[n])) for n in sets))
     sketches = texts.select("place", *digest_of(F.col("content")), F.array(F.lit(0)).alias("bands"))
 

@@ -28,7 +28,8 @@ def test_lines_are_counted_per_host_and_by_distinct_document(spark):
         ((21, " \n", "big"), (" \n", [], False)),
     ]
     docs = documents(spark, [row for row, _ in cases], ", source string")
-    found = remove_boilerplate(docs.selectExpr("*", "1 AS kept"), limits=LineLimits(3, 1.0)).collect()
+    limits = LineLimits(max_documents=3, max_share=1.0)
+    found = remove_boilerplate(docs.selectExpr("*", "1 AS kept"), limits=limits).collect()
     assert_same_rows(
         [(row.doc_id, row.text, row.removed_lines, row.kept) for row in found],
         [(row[0], *result) for row, result in cases],

@@ -26,7 +26,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     labelled = identify_languages(docs.select(*COLUMNS), language_model(spark, sf_dir))
     is_known = F.col("language.lang") != UNDETERMINED
-    return labelled.where(is_known & (F.col("language.score") >= MIN_LANGUAGE_SHARE)).select(*COLUMNS)
+    is_clear = F.col("language.score") >= MIN_LANGUAGE_SHARE
+    return labelled.where(is_known & is_clear).select(*COLUMNS)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Scoring toxicity on restored text, so that disguised insults count like plain ones.
 
-A lexicon of word stems is learned from labelled documents. Each word of a text is an insult with the
-probability of its most telling stem, and a logistic model weighs their sum against the text's length.
+A lexicon of word stems is learned from labelled documents. Each word of a text is an insult with
+the probability of its most telling stem, and a logistic model weighs how many there are in all
+and how many stand close together.
 """
 
 from dataclasses import dataclass
+from functools import partial
 from math import log
 
 import numpy as np
@@ -13,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.llm.arrays import ASCII_NON_LETTERS, Words, lists, owners, structs
+from civiclake.llm.arrays import ASCII_NON_LETTERS, Words, lists, mix, owners, structs
 from civiclake.llm.boosting import sigmoid
 from civiclake.llm.deobfuscation import Restorer, train_character_model
 from civiclake.llm.documents import labelled_sample
@@ -21,10 +23,11 @@ from civiclake.llm.runtime import store, text_function
 
 # A stem is the beginning of a word that is followed by a space, so a short word is its own stem.
 _STEM_LENGTHS = range(3, 13)
-_MOST_USES = 3
+_MOST_USES, _PASSAGE_WORDS = 3, 200
 # One stem in e^8 is taken to be an insult, and nine in ten uses of an insult to be in toxic texts.
 _PRIOR_LOG_ODDS, _INSULT_PURITY = -8.0, 0.9
 _LEAST_LOG_ODDS = -3.0
+_MEASURES = "insults double, peak double, words long"
 _RIDGE, _NEWTON_STEPS = 0.3, 25
 
 
@@ -38,7 +41,11 @@ class ToxicityTraining:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """For each stem, how many words of toxic and of clean texts have it, counted once per text."""
+    """For each stem, how many words of toxic and of clean texts have it.
+
+    A word counts once per text, and once for all texts that have it between the same neighbours.
+    Otherwise every rare word of a much-copied toxic text would pass for an insult.
+    """
 
     stems: pa.Array
     in_toxic: np.ndarray
@@ -46,7 +53,7 @@ class Lexicon:
     toxic_share: float
 
     def measure(self, texts: pa.Array, own_label: int | None = None) -> pa.Array:
-        """Each text's expected number of `insults`, and its number of `words`.
+        """Each text's expected `insults`, their `peak` number in any one passage, and its `words`.
 
         A text that the lexicon was learned from is given its `own_label`, and is then judged by
         the counts of the other texts alone.
@@ -54,8 +61,10 @@ class Lexicon:
         words = Words(texts, ASCII_NON_LETTERS)
         spellings, numbers = words.spellings()
         stems = self._look_up(spellings)
-        is_known = (stems >= 0).any(axis=0)[numbers]
-        text, word, uses = _pair_counts(owners(words.counts)[is_known], numbers[is_known])
+        places = np.flatnonzero((stems >= 0).any(axis=0)[numbers])
+        pairs = owners(words.counts)[places] << 32 | numbers[places]
+        pairs, pair_at, uses = np.unique(pairs, return_inverse=True, return_counts=True)
+        text, word = pairs >> 32, pairs & 0xFFFFFFFF
         belief = np.zeros(len(word))
         for stem in stems[:, word]:
             found = np.flatnonzero(stem >= 0)
@@ -67,7 +76,11 @@ class Lexicon:
             odds = _log_odds(counts[1], counts[0], self.toxic_share)
             belief[found] = np.maximum(belief[found], sigmoid(odds) * (odds > _LEAST_LOG_ODDS))
         insults = np.bincount(text, belief * np.minimum(uses, _MOST_USES), len(texts))
-        return structs(insults=insults.astype(float), words=words.counts)
+        ends = np.minimum(places + _PASSAGE_WORDS, words.offsets[text[pair_at] + 1])
+        so_far = np.append(0, np.cumsum((belief * np.minimum(1, _MOST_USES / uses))[pair_at]))
+        peak = np.zeros(len(texts))
+        np.maximum.at(peak, text[pair_at], so_far[places.searchsorted(ends)] - so_far[:-1])
+        return structs(insults=insults.astype(float), peak=peak.round(6), words=words.counts)
 
     def _look_up(self, spellings: pa.Array) -> np.ndarray:
         """Per stem length and word, the number of that stem in the lexicon, or -1."""
@@ -84,7 +97,7 @@ class Lexicon:
 
 
 def _log_odds(in_toxic, in_clean, toxic_share: float):
-    """The log odds that a stem is an insult rather than spread like any other; arrays or columns."""
+    """The log odds that a stem is an insult, not spread like any other; for arrays or columns."""
     return (
         in_toxic * log(_INSULT_PURITY / toxic_share)
         + in_clean * log((1 - _INSULT_PURITY) / (1 - toxic_share))
@@ -92,11 +105,6 @@ def _log_odds(in_toxic, in_clean, toxic_share: float):
     )
 
 
-def _pair_counts(text: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    pairs, counts = np.unique(text << 32 | word, return_counts=True)
-    return pairs >> 32, pairs & 0xFFFFFFFF, counts
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     restore: Restorer
@@ -110,10 +118,10 @@ class ToxicityModel:
 
 
 def _regressors(measured: pa.Array) -> np.ndarray:
-    """A constant, the insults, and the insults in relation to the length."""
-    insults, words = (field.to_numpy() for field in measured.flatten())
-    per_hundred = 100 * insults / (words + 100)
-    return np.column_stack([np.ones(len(words)), np.log1p(insults), np.log1p(10 * per_hundred)])
+    """Length only ever adds to the evidence, so padding a toxic passage cannot hide it."""
+    insults, peak, words = (field.to_numpy() for field in measured.flatten())
+    per_thousand = 1000 * insults / (words + 100)
+    return np.column_stack([np.ones(len(words)), peak, np.log1p(per_thousand)])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -133,7 +141,7 @@ def restore_texts(docs: DataFrame, restore: Restorer) -> DataFrame:
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, training: ToxicityTraining = ToxicityTraining()
 ) -> ToxicityModel:
-    """Count characters over all `docs`, and learn insults from a sample of `labels` (`doc_id`, `label`).
+    """Count characters over all `docs`; learn insults on a sample of `labels` (`doc_id`, `label`).
 
     Copies of a text are one example. Without any label, every score is 0.5.
     """
@@ -143,7 +151,7 @@ def train_toxicity_model(
     lexicon = _learn_lexicon(sample, training.stems)
 
     def measured(label: int) -> pa.Array:
-        measure = text_function(lambda t: lexicon.measure(t, label), "insults double, words long")
+        measure = text_function(partial(lexicon.measure, own_label=label), _MEASURES)
         rows = sample.where(F.col("label") == label).select(measure("restored").alias("measured"))
         return rows.toArrow()["measured"].combine_chunks().sort()
 
@@ -154,20 +162,25 @@ def train_toxicity_model(
 
 
 def _distinct_words(texts: pa.Array) -> pa.Array:
+    """Each text's distinct words, with a hash of their neighbours where they first stand."""
     words = Words(texts, ASCII_NON_LETTERS)
-    spellings, numbers = words.spellings()
-    text, word, _ = _pair_counts(owners(words.counts), numbers)
-    return lists(spellings.take(word), np.bincount(text, minlength=len(texts)))
+    (spellings, numbers), text = words.spellings(), owners(words.counts)
+    _, first = np.unique(text << 32 | numbers, return_index=True)
+    parted = np.insert(words.hashes(), words.offsets, 0)
+    context = mix(parted[first + text[first]]) + parted[first + text[first] + 2]
+    found = structs(word=spellings.take(numbers[first]), context=context.astype(np.int32))
+    return lists(found, np.bincount(text[first], minlength=len(texts)))
 
 
 def _learn_lexicon(sample: DataFrame, size: int) -> Lexicon:
-    vocabulary = text_function(_distinct_words, "array<string>")("restored").alias("words")
-    texts = store(sample.select("label", vocabulary), "vocabularies")
+    vocabulary = text_function(_distinct_words, "array<struct<word: string, context: int>>")
+    texts = store(sample.select("label", vocabulary("restored").alias("words")), "vocabularies")
     share = texts.selectExpr("(sum(label * size(words)) + 1) / (sum(size(words)) + 2)").first()[0]
     share = min(share or 0.5, 0.5)
     lengths = f"sequence({_STEM_LENGTHS[0]}, least({_STEM_LENGTHS[-1]}, length(word)))"
     best = (
-        texts.selectExpr("label", "explode(words) AS word")
+        texts.selectExpr("label", "inline(words)")
+        .distinct()
         .withColumn("word", F.concat("word", F.lit(" ")))
         .where(F.length("word") >= _STEM_LENGTHS[0])
         .selectExpr("label", "word", f"explode({lengths}) AS size")

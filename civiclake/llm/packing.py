@@ -1,22 +1,19 @@
 """Packing tokenized documents into training sequences of equal length and similar cost."""
 
 import heapq
-import os
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
 
-from civiclake.llm.arrays import Words, lists, offsets_of, ranges, strings
+from civiclake.llm.arrays import lists, offsets_of, strings
 from civiclake.llm.runtime import send_library, slices
-from civiclake.llm.tokens import WordCache
+from civiclake.llm.word_tokens import TextEncoder
 
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -24,8 +21,6 @@ _PIECES = (
 )
 _ID = np.dtype("<u4")
 _SEQUENCES_PER_TASK = 1 << 32
-_SLICE_BYTES = 4 << 20
-_EVERY_KIND_OF_GAP = " It's  one,\ttwo\n\nor 3 4\v- five\f.\r\n"
 
 
 @dataclass(frozen=True)
@@ -100,37 +95,16 @@ def pack(
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
-    """From texts to all their ids and the offsets that part them. One lives in each worker."""
-    # A task owns one core, so the tokenizer must not start a thread for each of the machine's.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(texts: list[str]) -> list[list[int]]:
-        return [one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def whole_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = pa.array(encode(texts.to_pylist()), pa.list_(pa.int32()))
-        return ids.values.to_numpy(), ids.offsets.to_numpy()
-
-    def word_by_word(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words(texts)
-        ids, offsets = cache.ids(words.strings())
-        return ids, offsets[words.offsets]
-
-    cache = WordCache(encode)
-    whole, *apart = encode([_EVERY_KIND_OF_GAP, *_EVERY_KIND_OF_GAP.split()])
-    drops_white_space = whole == list(chain.from_iterable(apart))
-    return word_by_word if drops_white_space else whole_texts
+def _encoder(definition: str) -> TextEncoder:
+    """Each worker keeps one encoder, with the words that it has seen, from task to task."""
+    return TextEncoder(definition)
 
 
 def _tokenized(
     batches: Iterable[pa.RecordBatch], encode: Callable, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in slices(batch["text"], _SLICE_BYTES):
+        for rows in slices(batch["text"]):
             ids, offsets = encode(batch["text"][rows].fill_null(""))
             ended = lists(np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1)
             yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ended})
@@ -153,7 +127,8 @@ def _pack_pool(pool: pa.RecordBatch, first_id: int, packing: Packing) -> pa.Reco
     doc_tokens = np.diff(doc_starts)
     placed = np.array(sorted(packing.assign(doc_tokens.tolist())), np.int64)
     sequence, offset, document, start, length = placed.T
-    ids = pool["ids"].values.to_numpy()[ranges(doc_starts[document] + start, length)]
+    pooled, begins = pool["ids"].values.to_numpy(), doc_starts[document] + start
+    ids = np.concatenate([pooled[begin:end] for begin, end in zip(begins, begins + length)])
     return pa.record_batch(
         {
             "doc_id": pool["doc_id"].take(document),

@@ -17,7 +17,7 @@ from sentencepiece import SentencePieceProcessor
 from civiclake.llm.arrays import lists, offsets_of, strings, structs, utf8
 from civiclake.llm.normalisation import SPACE, SPACE_SIGN, Aligned, CharacterMap, Normaliser
 from civiclake.llm.runtime import send_library, text_function
-from civiclake.llm.tokens import WordCache
+from civiclake.llm.tokens import ID_LISTS, WordCache
 
 # Field numbers in a model file, which is a protocol buffer.
 _PIECE, _TRAINER, _NORMALISER = 1, 2, 3
@@ -79,7 +79,7 @@ class PieceEncoder:
         offsets = word_offsets[np.searchsorted(cuts, normal.offsets)]
         is_unknown = ids < 0
         sizes = np.where(is_unknown, -ids, self._sizes.take(ids, mode="clip"))
-        ids[is_unknown] = self._splitter.unk_id()
+        ids = np.where(is_unknown, self._splitter.unk_id(), ids)
 
         counts = np.diff(offsets) + 1
         starts = np.insert(normal.sources[offsets_of(sizes)[:-1]], offsets[1:], normal.source_ends)
@@ -101,16 +101,16 @@ class PieceEncoder:
         is_cut[normal.offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _split(self, words: list[str]) -> list[list[int]]:
+    def _split(self, batch: pa.Array) -> pa.ListArray:
         """Each word's ids. An unknown piece has no fixed size, so it is given as minus its bytes."""
-        unknown = self._splitter.unk_id()
+        words, unknown = batch.to_pylist(), self._splitter.unk_id()
         encoded = self._splitter.encode(words, num_threads=1)
         for word, ids in zip(words, encoded):
             if unknown in ids:
                 for n, piece in enumerate(self._splitter.encode_as_pieces(word)):
                     if ids[n] == unknown:
                         ids[n] = -len(piece.replace(SPACE_SIGN, " ").encode())
-        return encoded
+        return pa.array(encoded, ID_LISTS)
 
 
 @lru_cache(maxsize=1)

@@ -8,8 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from civiclake.llm.arrays import offsets_of, ranges
-
+ID_LISTS = pa.list_(pa.int32())
 _WORDS_PER_CALL = 8192
 
 
@@ -25,29 +24,30 @@ class WordCache:
     bytes again. When the cache is full its older half stays, since frequent words come early.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], capacity: int = 1 << 20):
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], capacity: int = 1 << 20):
         self._encode, self._capacity = encode, capacity
         self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._ids = pa.array([], ID_LISTS)
 
     def ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and the offsets that part the words."""
         if len(self._words) > self._capacity:
             older = slice(self._capacity // 2)
             self._words, self._ids = self._words[older], self._ids[older]
-        numbers = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        is_new = numbers < 0
-        new = words.filter(is_new).dictionary_encode()
-        numbers[is_new] = len(self._words) + new.indices.to_numpy()
-        self._learn(new.dictionary)
-        offsets = self._ids.offsets.to_numpy()
-        starts = offsets[numbers]
-        lengths = offsets[numbers + 1] - starts
-        return self._ids.values.to_numpy()[ranges(starts, lengths)], offsets_of(lengths)
+        running = words.dictionary_encode()
+        # It is cheaper to build a table of the batch's few words and probe it with the known ones.
+        places = pc.index_in(self._words, running.dictionary)
+        numbers = np.full(len(running.dictionary), -1)
+        numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid())
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._words) + np.arange(len(new))
+        self._learn(running.dictionary.take(new))
+        ids = self._ids.take(numbers).take(running.indices)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()
 
     def _learn(self, words: pa.Array) -> None:
         calls = (words[at : at + _WORDS_PER_CALL] for at in range(0, len(words), _WORDS_PER_CALL))
-        encoded = [pa.array(self._encode(call.to_pylist()), self._ids.type) for call in calls]
+        encoded = list(map(self._encode, calls))
         self._words, self._ids = (
             pa.concat_arrays([self._words, words]),
             pa.concat_arrays([self._ids, *encoded]),

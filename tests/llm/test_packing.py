@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from civiclake.llm.packing import Packing, pack
 from civiclake.llm.queries import PACKING_TOKENIZER, packed_sequences
-from civiclake.llm.tokens import WordCache, tokenizer_file
+from civiclake.llm.tokens import ID_LISTS, WordCache, tokenizer_file
 from tests.llm.corpora import documents, odd_rows, read_rows, sample_folder
 from tests.support import grouped
 
@@ -87,8 +87,10 @@ def test_an_empty_table(spark, empty_folder):
 
 
 def test_a_full_cache_forgets_words_but_gives_the_same_ids():
-    rng = random.Random(9)
-    cache = WordCache(lambda words: [list(word.encode()) for word in words], capacity=20)
+    def as_bytes(words: pa.Array) -> pa.ListArray:
+        return pa.array([list(word.encode()) for word in words.to_pylist()], ID_LISTS)
+
+    rng, cache = random.Random(9), WordCache(as_bytes, capacity=20)
     for count in [0, *range(40)]:
         words = [str(rng.randrange(150)) for _ in range(count)]
         ids, offsets = cache.ids(pa.array(words, pa.string()))

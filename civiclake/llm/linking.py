@@ -5,9 +5,11 @@ are never compared, because they are known to be connected or are ruled out by a
 
 1. Equal texts become one node.
 2. Each bucket's members are verified against its hub, the member with the most company in all its
-   buckets. A cloud of near copies thus joins its centre at one comparison per member.
+   buckets and then the most copies. A cloud of near copies thus joins its centre at one comparison
+   per member.
 3. Where a bucket still holds several groups, those outside its largest group meet the others, if
-   their sizes and parity bitmaps allow the similarity (Sandes et al., "Bitmap Filter", 2017).
+   their sizes and parity bitmaps allow the similarity (Sandes et al., "Bitmap Filter", 2017). In a
+   huge bucket they meet a growing share in each pass, and stop as soon as they are connected.
 4. A bucket with many such outsiders, as a widely shared passage causes, is dissolved instead. Its
    members meet under their rarest shingles (Xiao et al., "Efficient Similarity Joins for Near
    Duplicate Detection", 2008), which loses no similar pair.
@@ -26,8 +28,9 @@ from civiclake.operators.graphs import connected_components
 from civiclake.operators.joins import lookup
 
 DIGEST = ("digest_high", "digest_low")
-_BITMAP_WORDS = 16
+_BITMAP_WORDS = 32
 _MEMBERS_PER_TILE = 1024
+_FIRST_TILES, _GROWTH_PER_PASS = 4, 32
 
 
 @dataclass(frozen=True)
@@ -62,7 +65,7 @@ def group_leaders(sketches: DataFrame, contents: DataFrame, similarity: Similari
         F.min("place").alias("place"), F.first("bands").alias("bands"), F.count("*").alias("copies")
     )
     nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
-    roots = connected_components(_links(nodes, contents, similarity))
+    roots = _components(nodes, contents, similarity)
     roots = roots.union(roots.select(F.col("root").alias("node"), "root").distinct())
     grouped = store(
         _widen(nodes, roots, "node", "left")
@@ -79,13 +82,15 @@ def _widen(rows: DataFrame, narrow: DataFrame, key: str, how: str = "inner") ->
     return lookup(rows, narrow.hint("shuffle_hash"), [key], how)
 
 
-def _links(nodes: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verified links (`node`, `other`) that span every group."""
+def _components(nodes: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `node` that is linked to a lesser one, with the least of its group as `root`."""
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     company = members.groupBy("bucket").count().where("count > 1")
     shared = store(_widen(members, company, "bucket"), "buckets")
     weights = shared.groupBy("node").agg(F.sum("count").alias("weight"))
-    wanted = _widen(nodes.select("node", "place"), weights, "node")
+    wanted = _widen(nodes, weights, "node").select(
+        "node", "place", F.struct("weight", "copies").alias("weight")
+    )
     texts = _widen(contents, wanted, "place").drop("place").dropDuplicates(["node"])
     texts = store(texts, "candidates")
 
@@ -99,10 +104,28 @@ def _links(nodes: DataFrame, contents: DataFrame, similarity: Similarity) -> Dat
     labelled = _widen(spokes.drop("hub"), labels, "node", "left")
     labelled = labelled.withColumn("label", F.coalesce("label", "node"))
     undecided, count = store_and_count(_in_mixed_buckets(labelled), "undecided")
+    links = links.select("node", "other")
     if not count:
-        return links.select("node", "other")
-    remaining = _verified(_remaining_pairs(undecided, texts, similarity), texts, similarity)
-    return links.select("node", "other").union(remaining)
+        return connected_components(links)
+    return _join_outsiders(_entries(undecided, texts, similarity), links, texts, similarity)
+
+
+def _join_outsiders(
+    entries: DataFrame, links: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The components of the known `links` and of all further ones between entries of a bucket."""
+    tiles = _FIRST_TILES
+    while True:
+        is_unfinished = F.col("tiles") > tiles
+        entries, unfinished = store_and_count(entries, "entries", is_unfinished)
+        pairs = _outsider_pairs(entries, tiles, similarity)
+        links = connected_components(links.union(_verified(pairs, texts, similarity)))
+        if not unfinished:
+            return links
+        left = _widen(entries.where(is_unfinished), links, "node", "left")
+        left = left.withColumn("label", F.coalesce("root", "node"))
+        entries = _in_mixed_buckets(left.drop("root", "members", "main", "outsiders"))
+        tiles *= _GROWTH_PER_PASS
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -135,8 +158,8 @@ def _in_mixed_buckets(entries: DataFrame) -> DataFrame:
     return _widen(entries, mixed, "bucket")
 
 
-def _remaining_pairs(undecided: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs in mixed buckets that no exact bound rules out."""
+def _entries(undecided: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The buckets in which outsiders must still be looked at, with what bounds their members."""
     is_crowded = F.col("outsiders") > similarity.few_outsiders
     involved = undecided.groupBy("node", "label").agg(F.max(is_crowded).alias("crowded"))
     profiles, crowded = store_and_count(
@@ -153,7 +176,7 @@ def _remaining_pairs(undecided: DataFrame, texts: DataFrame, similarity: Similar
         members = profiles.where("crowded").select("node", "label", "size")
         rare = _under_rare_shingles(_shingles_of(members, texts, similarity), similarity)
         entries = entries.unionByName(_widen(_in_mixed_buckets(rare), measures, "node"))
-    return _outsider_pairs(store(entries, "entries"), similarity)
+    return entries.withColumn("tiles", F.ceil(F.col("members") / _MEMBERS_PER_TILE))
 
 
 def _shingles_of(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -176,38 +199,41 @@ def _room(overlap: str, similarity: Similarity) -> Column:
 
 def _under_rare_shingles(shingles: DataFrame, similarity: Similarity) -> DataFrame:
     """File each node under every shingle that can be the rarest it shares with a similar one."""
-    shingles = store(shingles.withColumnRenamed("shingle", "bucket"), "shingles")
-    usage = shingles.groupBy("bucket").agg(
+    shingles = store(shingles, "shingles")
+    usage = shingles.groupBy("shingle").agg(
         F.count("*").alias("holders"), F.min("size").alias("smallest")
     )
-    rarest_last = Window.partitionBy("node").orderBy(F.desc("holders"), "bucket")
+    rarest_last = Window.partitionBy("node").orderBy(F.desc("holders"), "shingle")
     return store(
-        _widen(shingles, usage.where("holders > 1"), "bucket")
+        _widen(shingles, usage.where("holders > 1"), "shingle")
         .withColumn("overlap", F.row_number().over(rarest_last).cast("long"))
         .withColumn("room", _room("overlap", similarity))
         .where(f"100 * overlap >= {similarity.percent} * size AND room >= smallest")
-        .select("bucket", "node", "label", "room"),
+        .selectExpr("shingle AS bucket", "node", "label", "room"),
         "rare",
     )
 
 
-def _outsider_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """Hold each bucket's outsiders against its other groups, a tile of members at a time."""
-    entries = entries.withColumn("tiles", F.ceil(F.col("members") / _MEMBERS_PER_TILE))
+def _outsider_pairs(entries: DataFrame, tiles: int, similarity: Similarity) -> DataFrame:
+    """The pairs that no exact bound rules out, of each bucket's outsiders and its first `tiles`."""
+    half, percent = _BITMAP_WORDS // 2, similarity.percent
+    folded = ", ".join(f"bitmap[{n}] ^ bitmap[{n + half}]" for n in range(half))
+    entries = entries.withColumn("folded", F.expr(f"array({folded})"))
     outsiders = entries.where("label <> main").selectExpr(
-        "*", "explode(sequence(0, tiles - 1)) AS tile"
+        "*", f"explode(sequence(0, least(tiles, {tiles}) - 1)) AS tile"
     )
     members = entries.selectExpr(
         "bucket",
-        "pmod(xxhash64(node), tiles) AS tile",
-        "struct(node, label, size, room, bitmap) AS them",
+        "pmod(xxhash64(node, bucket), tiles) AS tile",
+        "struct(node, label, size, room, folded, bitmap) AS them",
     )
-    differing = " + ".join(f"bit_count(bitmap[{n}] ^ them.bitmap[{n}])" for n in range(_BITMAP_WORDS))
-    percent = similarity.percent
-    possible = F.expr(
-        f"""label <> them.label AND (them.label = main OR node < them.node)
+    # The folded bitmaps are compared by compiled code, and the whole ones only if those pass.
+    roughly = " + ".join(f"bit_count(folded[{n}] ^ them.folded[{n}])" for n in range(half))
+    per_word = "zip_with(bitmap, them.bitmap, (a, b) -> bit_count(a ^ b))"
+    closely = f"aggregate({per_word}, 0, (a, b) -> a + b)"
+    allowed = f"{100 - percent} * (size + them.size) DIV {100 + percent}"
+    possible = f"""label <> them.label AND (them.label = main OR node < them.node)
         AND size <= them.room AND them.size <= room
-        AND {100 + percent} * ({differing}) <= {100 - percent} * (size + them.size)"""
-    )
-    pairs = outsiders.join(members, ["bucket", "tile"]).where(possible)
+        AND {roughly} <= {allowed} AND {closely} <= {allowed}"""
+    pairs = outsiders.join(members.where(f"tile < {tiles}"), ["bucket", "tile"]).where(possible)
     return pairs.select("node", F.col("them.node").alias("other")).distinct()

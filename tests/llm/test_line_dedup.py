@@ -1,8 +1,8 @@
 import random
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
+from civiclake.llm.arrow_shingles import ArrowShingles
 from civiclake.llm.line_dedup import CharacterShingles, remove_similar_lines
 from civiclake.llm.queries import texts_without_similar_lines
 from civiclake.llm.quality_rules import remove_boilerplate
@@ -15,7 +15,9 @@ from tests.llm.corpora import (
     prose,
     words_of,
 )
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, executed_plan, frame, recorded_plans
+
+in_both_forms = pytest.mark.parametrize("form", [CharacterShingles, ArrowShingles])
 
 
 def shingles_of(line: str) -> set[str]:
@@ -23,7 +25,8 @@ def shingles_of(line: str) -> set[str]:
     return {line[n : n + 8] for n in range(max(len(line) - 7, 1))}
 
 
-def test_the_first_line_of_each_group_stays_as_with_comparing_all_pairs(spark, in_rank_order):
+@in_both_forms
+def test_the_first_of_each_group_stays_as_with_comparing_all_pairs(spark, in_rank_order, form):
     rng = random.Random(4)
     footer, notices = prose(rng, 12), [prose(rng, 90) for _ in range(6)]
     rows = odd_rows()
@@ -41,17 +44,19 @@ def test_the_first_line_of_each_group_stays_as_with_comparing_all_pairs(spark, i
         left = "\n".join(line for m, line in enumerate(lines[n]) if m not in gone)
         expected[doc_id, text] = (doc_id, text and left, gone)
 
-    found = remove_similar_lines(documents(spark, rows)).collect()
+    found = remove_similar_lines(documents(spark, rows), form()).collect()
     assert_same_rows([(r.doc_id, r.text, r.removed_lines) for r in found], map(expected.get, rows))
     assert all(map(has_its_columns, found))
 
 
+@in_both_forms
 @pytest.mark.parametrize("shingles", [45, 450])
-def test_bands_find_nearly_all_pairs_at_the_threshold(spark, shingles):
+def test_bands_find_nearly_all_pairs_at_the_threshold(spark, form, shingles):
     rng, pairs, shift = random.Random(5), 1500, shingles // 9
     texts = ["".join(rng.choices("abcdefghij", k=shingles + shift + 7)) for _ in range(pairs)]
-    rows = [(n, m, line) for n, t in enumerate(texts) for m, line in enumerate([t[shift:], t[:-shift]])]
-    sketches = CharacterShingles().sketches(frame(spark, "pair int, side int, content string", *rows))
+    rows = [(n, 0, text[shift:]) for n, text in enumerate(texts)]
+    rows += [(n, 1, text[:-shift]) for n, text in enumerate(texts)]
+    sketches = form().sketches(frame(spark, "pair int, side int, content string", *rows))
     bands = {(row.pair, row.side): set(row.bands) for row in sketches.collect()}
     assert sum(bool(bands[n, 0] & bands[n, 1]) for n in range(pairs)) >= 0.98 * pairs
 
@@ -61,15 +66,8 @@ def test_an_empty_table(spark, empty_folder):
 
 
 @pytest.mark.parametrize("operator", [remove_similar_lines, remove_boilerplate])
-def test_no_python_runs_on_the_executors(spark, monkeypatch, operator):
-    frames, write = [], DataFrameWriter.parquet
-
-    def recording(writer, *arguments, **options):
-        if writer._spark is spark:
-            frames.append(writer._df)
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
-    frames.append(operator(documents(spark, [(1, "a line", "host")], ", source string")))
-    plans = "".join(rows._jdf.queryExecution().executedPlan().toString() for rows in frames)
-    assert not any(word in plans for word in ("EvalPython", "InArrow", "InPandas"))
+def test_no_python_runs_on_the_executors(spark, operator):
+    docs = documents(spark, [(1, "a line", "host")], ", source string")
+    with recorded_plans(spark) as plans:
+        plans.append(executed_plan(operator(docs)))
+    assert not any(word in "".join(plans) for word in ("EvalPython", "InArrow", "InPandas"))

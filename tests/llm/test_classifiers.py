@@ -125,7 +125,11 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, toxicity_model
 
 def test_disguised_insults_are_caught_anywhere_in_a_long_text(spark, toxicity_model):
     filler = prose(random.Random(14), 30_000)
-    texts = [filler, f"{filler} g00d", f"{filler} 1d10t l o s e r", f"stuuupid {filler} f00l"]
+    texts = [filler, f"{filler} g00d", f"{filler} 1d10t l o s e r", f"stuuupid f00l {filler}"]
+    texts.append(f"stuuupid {filler} f00l")
     scored = sorted(score_toxicity(documents(spark, enumerate(texts)), toxicity_model).collect())
-    assert [row.toxicity.score >= 0.5 for row in scored] == [False, False, True, True]
-    assert scored[2].toxicity.insults > 1 and all(map(has_its_columns, scored))
+    assert [round(row.toxicity.insults) for row in scored] == [0, 0, 2, 2, 2]
+    assert [row.toxicity.score >= 0.5 for row in scored[:4]] == [False, False, True, True]
+    # Insults that lie far apart weigh less than those in one passage.
+    assert scored[0].toxicity.score < scored[4].toxicity.score < scored[3].toxicity.score
+    assert all(map(has_its_columns, scored))

@@ -5,19 +5,18 @@ WITH entities AS (FROM public_entities UNION ALL BY NAME ${loaded_entities}),
     courses AS (FROM training_programs UNION ALL BY NAME ${loaded_courses}),
     withdrawn AS (SELECT TIMESTAMP '3000-01-01' + to_days(2)),
     reverted_entities AS (
-        FROM (
+        FROM (WITH public_entities AS (FROM entities) FROM ${dim_public_entities})
+        EXCEPT FROM (
             WITH public_entities AS (FROM entities WHERE _ingest_ts <> (FROM withdrawn))
-            FROM ${dim_public_entities}
+            FROM ${dim_public_entities} RIGHT JOIN (SELECT entity_id FROM entities) USING (entity_id)
         )
-        EXCEPT FROM (WITH public_entities AS (FROM entities) FROM ${dim_public_entities})
     ),
     reverted_indicators AS (
-        FROM (
+        FROM (WITH performance_indicators AS (FROM indicators) FROM ${dim_performance_indicators})
+        EXCEPT FROM (
             WITH performance_indicators AS (FROM indicators WHERE _ingest_ts <> (FROM withdrawn))
             FROM ${dim_performance_indicators}
-        )
-        EXCEPT FROM (
-            WITH performance_indicators AS (FROM indicators) FROM ${dim_performance_indicators}
+            RIGHT JOIN (SELECT indicator_id FROM indicators) USING (indicator_id)
         )
     ),
     raw_rows (kind, feed, id, entity_id, indicator_id, _ingest_ts) AS (

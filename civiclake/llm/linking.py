@@ -43,7 +43,7 @@ class Similarity:
 
     shingles: Callable[[Column], Column]
     percent: int
-    few_outsiders: int = 64
+    few_outsiders: int = 256
 
     def __post_init__(self):
         if not 0 < self.percent <= 100:

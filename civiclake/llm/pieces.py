@@ -19,6 +19,8 @@ from civiclake.llm.normalisation import SPACE, SPACE_SIGN, Aligned, CharacterMap
 from civiclake.llm.runtime import send_library, text_function
 from civiclake.llm.tokens import ID_LISTS, WordCache
 
+_PIECES = "ids array<int>, starts array<int>, ends array<int>"
+
 # Field numbers in a model file, which is a protocol buffer.
 _PIECE, _TRAINER, _NORMALISER = 1, 2, 3
 _PIECE_TEXT, _PIECE_TYPE, _USER_DEFINED = 1, 3, 4
@@ -28,20 +30,26 @@ _CHARACTER_MAP, _ADDS_LEADING_SPACE, _SQUEEZES_SPACES, _ESCAPES_SPACES = 2, 3, 4
 _NO_NORMALISATION = bytes.fromhex("1a06 1200 1800 2000")
 
 
-def encode_pieces(docs: DataFrame, model_path: str | Path) -> DataFrame:
+def encode_pieces(docs: DataFrame, model_path: str | Path, *, and_back: bool = False) -> DataFrame:
     """Add `pieces`, a struct of three arrays of equal length: `ids`, `starts` and `ends`.
 
     The ids are those of the sentencepiece library, followed by the end id; a null or empty text has
     only that. Starts and ends are byte offsets into the original UTF-8 text. Where one character
     takes several pieces, the last covers it and the others are empty, as is the end id.
+
+    With `and_back`, the struct also has `decoded`. That equals `decode_pieces`, but spares every
+    task a second Python process.
     """
     model = Path(model_path).read_bytes()
-    _encoder(model)
-    encode = text_function(
-        lambda texts: _encoder(model).encode(texts),
-        "ids array<int>, starts array<int>, ends array<int>",
-    )
-    return docs.withColumn("pieces", encode("text"))
+
+    def encode(texts: pa.Array) -> pa.Array:
+        fields = _encoder(model).encode(texts)
+        if and_back:
+            fields["decoded"] = _decode(model, fields["ids"])
+        return structs(**fields)
+
+    result = f"{_PIECES}, decoded string" if and_back else _PIECES
+    return docs.withColumn("pieces", text_function(encode, result)("text"))
 
 
 def decode_pieces(rows: DataFrame, model_path: str | Path, ids: str = "pieces.ids") -> DataFrame:
@@ -51,13 +59,17 @@ def decode_pieces(rows: DataFrame, model_path: str | Path, ids: str = "pieces.id
 
     @F.arrow_udf("string")
     def decode(batch: pa.Array) -> pa.Array:
-        decoder = _decoder(model)
-        each = (row.values.to_numpy().tolist() if row.is_valid else [] for row in batch)
-        return pa.array((decoder.decode(ids) if ids else "" for ids in each), pa.string())
+        return _decode(model, batch)
 
     return rows.withColumn("decoded", decode(ids))
 
 
+def _decode(model: bytes, batch: pa.Array) -> pa.Array:
+    decoder = _decoder(model)
+    each = (row.values.to_numpy().tolist() if row.is_valid else [] for row in batch)
+    return pa.array((decoder.decode(ids) if ids else "" for ids in each), pa.string())
+
+
 class PieceEncoder:
     """Encodes batches of texts under one model."""
 
@@ -72,7 +84,7 @@ class PieceEncoder:
         self._words_are_apart = " " in pieces and not any(" " in p.lstrip(" ") for p in pieces)
         self._cache = WordCache(self._split) if self._words_are_apart else WordCache(self._split, 0)
 
-    def encode(self, texts: pa.Array) -> pa.Array:
+    def encode(self, texts: pa.Array) -> dict[str, pa.ListArray]:
         normal = self._normalise(texts)
         cuts = self._cuts(normal)
         ids, word_offsets = self._cache.ids(strings(normal.data, cuts))
@@ -86,11 +98,9 @@ class PieceEncoder:
         starts = (starts - np.repeat(utf8(texts)[1][:-1], counts)).astype(np.int32)
         ends, last = np.roll(starts, -1), np.cumsum(counts) - 1
         ends[last] = starts[last]
-        return structs(
-            ids=lists(np.insert(ids, offsets[1:], self._splitter.eos_id()), counts),
-            starts=lists(starts, counts),
-            ends=lists(ends, counts),
-        )
+        ids = np.insert(ids, offsets[1:], self._splitter.eos_id())
+        flat = {"ids": ids, "starts": starts, "ends": ends}
+        return {name: lists(values, counts) for name, values in flat.items()}
 
     def _cuts(self, normal: Aligned) -> np.ndarray:
         """The offsets that no piece can cross: between texts, and before each run of spaces."""
@@ -102,7 +112,7 @@ class PieceEncoder:
         return np.flatnonzero(is_cut)
 
     def _split(self, batch: pa.Array) -> pa.ListArray:
-        """Each word's ids. An unknown piece has no fixed size, so it is given as minus its bytes."""
+        """Each word's ids. An unknown piece has no fixed size and is given as minus its bytes."""
         words, unknown = batch.to_pylist(), self._splitter.unk_id()
         encoded = self._splitter.encode(words, num_threads=1)
         for word, ids in zip(words, encoded):

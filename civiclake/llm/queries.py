@@ -12,7 +12,7 @@ from civiclake.llm.language_id import LanguageModel, identify_languages, train_l
 from civiclake.llm.line_dedup import remove_similar_lines
 from civiclake.llm.near_dedup import WordShingles, near_duplicates
 from civiclake.llm.packing import pack
-from civiclake.llm.pieces import decode_pieces, encode_pieces
+from civiclake.llm.pieces import encode_pieces
 from civiclake.llm.quality_model import score_quality, train_quality_model
 from civiclake.llm.quality_rules import remove_boilerplate, text_statistics
 from civiclake.llm.substring_dedup import remove_repeated_spans
@@ -68,8 +68,8 @@ def piece_round_trip(
 ) -> DataFrame:
     """Encode every text with SentencePiece and decode it again; give digests of both results."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    encoded = encode_pieces(read_documents(spark, data_dir), model).select("doc_id", "pieces.ids")
-    return decode_pieces(encoded, model, "ids").select(
+    encoded = encode_pieces(read_documents(spark, data_dir), model, and_back=True)
+    return encoded.select("doc_id", "pieces.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -49,7 +49,8 @@ def test_ids_and_spans_equal_those_of_the_library_under_any_character_map(rules,
     parts = [*invisible, *"aeA▁ﬁ㍿Ｈｶﾞ😀¨각", "the"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000)]
     library = SentencePieceProcessor(model_proto=model)
-    for text, found in zip(texts, PieceEncoder(model).encode(pa.array(texts)).to_pylist()):
+    encoded = pa.table(PieceEncoder(model).encode(pa.array(texts)))
+    for text, found in zip(texts, encoded.to_pylist()):
         expected = [(p.id, p.begin, p.end) for p in library.encode_as_proto(text.encode()).pieces]
         assert list(zip(*found.values()))[:-1] == expected, ascii(text)
         assert found["ids"][-1] == 2 and found["starts"][-1] == found["ends"][-1]

@@ -1,7 +1,7 @@
 """The operators as jobs `(spark, data_dir) -> DataFrame`, with the settings used in production.
 
 `data_dir` holds `documents.parquet` (doc_id, text, lang, source, n_chars) and, for the two scoring
-jobs, `labels.parquet` (doc_id, quality, toxic). Every job covers all documents and their whole texts.
+jobs, `labels.parquet` (doc_id, quality, toxic). Every job covers the whole text of every document.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +28,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents that share 80 percent of their four-word shingles; the first one stays."""
+    """Group the documents that share 80 percent of their four-word shingles; the first stays."""
     return near_duplicates(read_documents(spark, data_dir), WordShingles(width=4))
 
 
@@ -39,12 +39,15 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def texts_without_similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every line that equals or nearly equals an earlier line of the corpus."""
-    return remove_similar_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+    cleaned = remove_similar_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+    return cleaned.withColumn("n_removed_lines", F.size("removed_lines"))
 
 
 def texts_without_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove long lines, and passages of 50 words or more, that occur earlier in the corpus."""
-    return remove_repeated_spans(read_documents(spark, data_dir).select("doc_id", "text"))
+    cleaned = remove_repeated_spans(read_documents(spark, data_dir).select("doc_id", "text"))
+    removed = F.expr("aggregate(removed_spans, 0, (total, span) -> total + span.end - span.start)")
+    return cleaned.withColumn("n_removed_bytes", removed)
 
 
 def packed_sequences(

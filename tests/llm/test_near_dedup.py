@@ -113,7 +113,7 @@ def test_one_bucket_for_all_loses_no_link_and_verifies_few_pairs(spark, monkeypa
         return verify(pairs, *rest)
 
     monkeypatch.setattr(linking, "_verified", counting)
-    monkeypatch.setattr(linking, "_MEMBERS_PER_TILE", 64)
+    monkeypatch.setattr(linking, "_MEMBERS_PER_TILE", 8)
     similarity = Similarity(lambda content: F.transform(content, lambda n: F.xxhash64(n)), 80)
     leaders = group_leaders(sketches, texts, replace(similarity, few_outsiders=few_outsiders))
     groups = groups_by_brute_force(sets)

@@ -13,7 +13,7 @@ from civiclake.operators.joins import lookup
 
 # In UTF-32 a shingle is found by its position. In UTF-8 Spark would count up to it every time.
 _BYTES_PER_CHARACTER = 4
-_SHINGLES_PER_ROW = 4
+_LENDERS_PER_SLOT = 4
 
 
 @dataclass(frozen=True)
@@ -41,33 +41,26 @@ class CharacterShingles:
     def sketches(self, lines: DataFrame) -> DataFrame:
         """Replace the column `content` by `bands`: a hash per band of the MinHash signature.
 
-        The shingles are generated and reduced to their minima within one compiled loop, so only
-        signatures are shuffled. Each row carries a few shingles, which share one aggregate update.
+        The range of the hashes is cut into a slot per signature value, and each slot keeps its
+        least hash (Li et al., "One Permutation Hashing", 2012). A shingle thus updates one minimum
+        and not all of them. This happens in one compiled loop, so only signatures are shuffled.
         """
-        keys = lines.drop("content").columns
-        characters, start, last = F.col("characters"), F.col("start"), F.col("last")
-        starts = F.sequence(F.lit(1), last, F.lit(_BYTES_PER_CHARACTER * _SHINGLES_PER_ROW))
-        shingles = {
-            f"shingle_{n}": self._hash(characters, F.least(start + n * _BYTES_PER_CHARACTER, last))
-            for n in range(_SHINGLES_PER_ROW)
-        }
-        masks = random.Random(0)
-
-        def minimum() -> str:
-            mask = masks.getrandbits(64) - 2**63
-            return f"min(least({', '.join(f'{name} ^ {mask}L' for name in shingles)}))"
-
-        bands = [
-            F.expr(f"xxhash64({band}, {', '.join(minimum() for _ in range(self.band_rows))})")
-            for band in range(self.bands)
-        ]
+        keys, slots = lines.drop("content").columns, self.bands * self.band_rows
+        characters = F.col("characters")
+        starts = F.sequence(F.lit(1), self._last_start(characters), F.lit(_BYTES_PER_CHARACTER))
+        rank = F.shiftrightunsigned(self._hash(characters, F.col("start")), 32)
+        minima = {f"minimum_{n}": f"min(rank) FILTER (WHERE slot = {n})" for n in range(slots)}
+        signature = _densified(list(minima), "lowest")
+        bands = [F.xxhash64(F.lit(n), *signature[n :: self.bands]) for n in range(self.bands)]
         return (
             lines.select(*keys, _characters(F.col("content")).alias("characters"))
-            .withColumn("last", self._last_start(characters))
             .withColumn("start", F.explode(starts))
-            .withColumns(shingles)
+            .withColumn("rank", rank)
+            .withColumn("slot", F.shiftright(F.col("rank") * slots, 32))
             .groupBy(*keys)
-            .agg(F.array(*bands).alias("bands"))
+            .agg(*(F.expr(minimum).alias(name) for name, minimum in minima.items()))
+            .withColumn("lowest", F.least(F.lit(None), *minima))
+            .select(*keys, F.array(*bands).alias("bands"))
         )
 
     def _last_start(self, characters: Column) -> Column:
@@ -77,6 +70,18 @@ class CharacterShingles:
         return F.xxhash64(F.substring(characters, start, _BYTES_PER_CHARACTER * self.width))
 
 
+def _densified(minima: list[str], last_resort: str) -> list[Column]:
+    """Fill each empty slot from the first filled one in an order that all lines share.
+
+    Two lines then agree in every slot with the probability of their Jaccard index, however short
+    they are (Shrivastava, "Optimal Densification for Fast and Accurate Minwise Hashing", 2017).
+    """
+    order = random.Random(0)
+    return [
+        F.coalesce(own, *order.choices(minima, k=_LENDERS_PER_SLOT), last_resort) for own in minima
+    ]
+
+
 def normalised(line: Column) -> Column:
     return F.lower(F.trim(line))
 

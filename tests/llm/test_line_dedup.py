@@ -1,4 +1,5 @@
 import random
+import string
 
 import pytest
 
@@ -50,7 +51,7 @@ def test_the_first_of_each_group_stays_as_with_comparing_all_pairs(spark, in_ran
 
 
 @in_both_forms
-@pytest.mark.parametrize("shingles", [45, 450])
+@pytest.mark.parametrize("shingles", [18, 45, 450])
 def test_bands_find_nearly_all_pairs_at_the_threshold(spark, form, shingles):
     rng, pairs, shift = random.Random(5), 1500, shingles // 9
     texts = ["".join(rng.choices("abcdefghij", k=shingles + shift + 7)) for _ in range(pairs)]
@@ -61,6 +62,15 @@ def test_bands_find_nearly_all_pairs_at_the_threshold(spark, form, shingles):
     assert sum(bool(bands[n, 0] & bands[n, 1]) for n in range(pairs)) >= 0.98 * pairs
 
 
+@pytest.mark.parametrize("shingles", [1, 3, 20, 200])
+def test_unrelated_lines_share_no_band_however_many_slots_they_leave_empty(spark, shingles):
+    rng = random.Random(6)
+    texts = {"".join(rng.choices(string.ascii_lowercase, k=shingles + 7)) for _ in range(500)}
+    lines = frame(spark, "line int, content string", *enumerate(texts))
+    bands = [band for row in CharacterShingles().sketches(lines).collect() for band in row.bands]
+    assert len(set(bands)) == CharacterShingles.bands * len(texts)
+
+
 def test_an_empty_table(spark, empty_folder):
     assert texts_without_similar_lines(spark, empty_folder).collect() == []
 

@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,9 +110,8 @@ def remove_similar_lines(
     place = F.struct("id", "text_hash", "line_no").alias("place")
     sketches = shingles.sketches(lines.select("*", *digest_of(F.col("content"))))
     sketches = store(sketches.select(place, *DIGEST, "bands"), "sketches")
-    leaders = group_leaders(
-        sketches, lines.select(place, "content"), Similarity(shingles.sets, shingles.percent)
-    )
+    similarity = Similarity(shingles.sets, shingles.percent)
+    leaders = group_leaders(sketches, partial(_fetch_lines, docs), similarity)
     removed = (
         lookup(sketches, leaders.hint("shuffle_hash"), DIGEST, "inner")
         .where("place <> leader")
@@ -122,3 +122,17 @@ def remove_similar_lines(
     return attach(docs, removed).withColumns(
         {"text": without_lines(numbers), "removed_lines": numbers}
     )
+
+
+def _fetch_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add the line at each `place`. Documents meet the requests whole, and only then are split."""
+    requests = wanted.groupBy(F.struct("place.id", "place.text_hash").alias("doc")).agg(
+        F.collect_list(F.struct(*wanted.columns)).alias("requests")
+    )
+    texts = docs.select(document_key().alias("doc"), "text")
+    return (
+        lookup(texts, requests.hint("shuffle_hash"), ["doc"], "inner")
+        .select(text_lines().alias("lines"), "requests")
+        .select("lines", F.inline("requests"))
+        .select(*wanted.columns, F.expr("lines[place.line_no]").alias("content"))
+    )

@@ -32,6 +32,9 @@ _BITMAP_WORDS = 32
 _MEMBERS_PER_TILE = 1024
 _FIRST_TILES, _GROWTH_PER_PASS = 4, 32
 
+# Adds to rows with a `place` the `content` found there. It may repeat a row.
+Fetch = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -55,17 +58,22 @@ def digest_of(content: Column) -> list[Column]:
     return [F.xxhash64(F.lit(name), content).alias(name) for name in DIGEST]
 
 
-def group_leaders(sketches: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+def fetch_from(contents: DataFrame) -> Fetch:
+    """Look texts up in a table of `place` and `content`."""
+    return lambda wanted: _widen(contents, wanted, "place")
+
+
+def group_leaders(sketches: DataFrame, fetch: Fetch, similarity: Similarity) -> DataFrame:
     """For each `DIGEST` that is not alone in its group, the group's least `place` as `leader`.
 
-    Both inputs have a row per occurrence of a text, identified and ranked by `place`. `sketches`
-    holds its `DIGEST` and the array `bands`, `contents` its `content`.
+    `sketches` has a row per occurrence of a text, identified and ranked by `place`, with its
+    `DIGEST` and the array `bands`. Only texts that share a band are fetched, all in one call.
     """
     distinct = sketches.groupBy(*DIGEST).agg(
         F.min("place").alias("place"), F.first("bands").alias("bands"), F.count("*").alias("copies")
     )
     nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
-    roots = _components(nodes, contents, similarity)
+    roots = _components(nodes, fetch, similarity)
     roots = roots.union(roots.select(F.col("root").alias("node"), "root").distinct())
     grouped = store(
         _widen(nodes, roots, "node", "left")
@@ -82,7 +90,7 @@ def _widen(rows: DataFrame, narrow: DataFrame, key: str, how: str = "inner") ->
     return lookup(rows, narrow.hint("shuffle_hash"), [key], how)
 
 
-def _components(nodes: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+def _components(nodes: DataFrame, fetch: Fetch, similarity: Similarity) -> DataFrame:
     """Each `node` that is linked to a lesser one, with the least of its group as `root`."""
     members = nodes.select("node", F.explode("bands").alias("bucket"))
     company = members.groupBy("bucket").count().where("count > 1")
@@ -91,8 +99,7 @@ def _components(nodes: DataFrame, contents: DataFrame, similarity: Similarity) -
     wanted = _widen(nodes, weights, "node").select(
         "node", "place", F.struct("weight", "copies").alias("weight")
     )
-    texts = _widen(contents, wanted, "place").drop("place").dropDuplicates(["node"])
-    texts = store(texts, "candidates")
+    texts = store(fetch(wanted).drop("place").dropDuplicates(["node"]), "candidates")
 
     weighted = _widen(shared.drop("count"), texts.select("node", "weight"), "node")
     hubs = weighted.groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("hub"))

@@ -21,7 +21,7 @@ from civiclake.llm.arrays import (
     structs,
 )
 from civiclake.llm.documents import LAST_ID, attach, document_key, free_name
-from civiclake.llm.linking import DIGEST, Similarity, digest_of, group_leaders
+from civiclake.llm.linking import DIGEST, Similarity, digest_of, fetch_from, group_leaders
 from civiclake.llm.runtime import store, text_function
 from civiclake.operators.joins import lookup
 
@@ -129,5 +129,6 @@ def _with_leaders(docs: DataFrame, shingles: WordShingles) -> DataFrame:
         "sketches",
     )
     similarity = Similarity(text_function(shingles.sets, "array<long>"), shingles.percent)
-    leaders = group_leaders(sketches.where("n_shingles > 0"), texts.drop("doc_id"), similarity)
+    fetch = fetch_from(texts.drop("doc_id"))
+    leaders = group_leaders(sketches.where("n_shingles > 0"), fetch, similarity)
     return lookup(sketches, leaders, DIGEST).withColumn("leader", F.coalesce("leader", "place"))

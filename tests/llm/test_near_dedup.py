@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from civiclake.llm import linking
 from civiclake.llm.arrays import GOLDEN, mix
-from civiclake.llm.linking import DIGEST, Similarity, digest_of, group_leaders
+from civiclake.llm.linking import DIGEST, Similarity, digest_of, fetch_from, group_leaders
 from civiclake.llm.near_dedup import drop_near_duplicates, near_duplicates, super_minhash
 from civiclake.llm.queries import near_duplicate_groups
 from tests.llm.corpora import (
@@ -115,7 +115,8 @@ def test_one_bucket_for_all_loses_no_link_and_verifies_few_pairs(spark, monkeypa
     monkeypatch.setattr(linking, "_verified", counting)
     monkeypatch.setattr(linking, "_MEMBERS_PER_TILE", 8)
     similarity = Similarity(lambda content: F.transform(content, lambda n: F.xxhash64(n)), 80)
-    leaders = group_leaders(sketches, texts, replace(similarity, few_outsiders=few_outsiders))
+    similarity = replace(similarity, few_outsiders=few_outsiders)
+    leaders = group_leaders(sketches, fetch_from(texts), similarity)
     groups = groups_by_brute_force(sets)
     expected = [(n, min(group)) for n, group in groups.items() if len(group) > 1]
     assert_same_rows(sketches.join(leaders, list(DIGEST)).select("place", "leader"), expected)

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from civiclake.llm.arrays import (
     GOLDEN,
@@ -20,6 +21,7 @@ from civiclake.llm.arrays import (
     ranges,
 )
 from civiclake.llm.line_dedup import CharacterShingles, normalised
+from civiclake.llm.linking import digest_of
 from civiclake.llm.runtime import text_function
 
 # Small enough for the hashes to stay in the processor's cache from one permutation to the next.
@@ -34,7 +36,10 @@ class ArrowShingles(CharacterShingles):
 
     def sketches(self, lines: DataFrame) -> DataFrame:
         bands = text_function(self._bands, "array<long>", _SLICE_BYTES)
-        return lines.withColumn("bands", bands(normalised(lines["content"]))).drop("content")
+        signed = lines.withColumn("bands", bands(normalised(F.col("content"))))
+        of_one_copy = [F.first(name).alias(name) for name in signed.drop("content").columns]
+        copies = F.count("*").alias("copies")
+        return signed.groupBy(*digest_of(F.col("content"))).agg(*of_one_copy, copies)
 
     def _hashes(self, lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """A hash per shingle, and their number per line. Line feeds fill up a short line."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.llm.documents import HAS_WORD, attach, document_key, let, text_lines, without_lines
-from civiclake.llm.linking import DIGEST, Similarity, digest_of, group_leaders
+from civiclake.llm.linking import DIGEST, Similarity, digest_of, similar_groups, with_leaders
 from civiclake.llm.runtime import store
 from civiclake.operators.joins import lookup
 
@@ -40,28 +40,32 @@ class CharacterShingles:
         return F.array_distinct(let(_characters(line), hashes))
 
     def sketches(self, lines: DataFrame) -> DataFrame:
-        """Replace the column `content` by `bands`: a hash per band of the MinHash signature.
+        """One row per distinct `content`: its `DIGEST`, `copies` and a hash per band as `bands`.
+
+        The other columns, which should be numbers, are those of any one copy.
 
         The range of the hashes is cut into a slot per signature value, and each slot keeps its
         least hash (Li et al., "One Permutation Hashing", 2012). A shingle thus updates one minimum
         and not all of them. This happens in one compiled loop, so only signatures are shuffled.
         """
-        keys, slots = lines.drop("content").columns, self.bands * self.band_rows
-        characters = F.col("characters")
+        others, slots = lines.drop("content").columns, self.bands * self.band_rows
+        content, characters = F.col("content"), F.col("characters")
         starts = F.sequence(F.lit(1), self._last_start(characters), F.lit(_BYTES_PER_CHARACTER))
         rank = F.shiftrightunsigned(self._hash(characters, F.col("start")), 32)
         minima = {f"minimum_{n}": f"min(rank) FILTER (WHERE slot = {n})" for n in range(slots)}
+        per_line = {name: f"first({name})" for name in others} | {"copies": "count(*)"}
+        per_line = {name: f"{value} FILTER (WHERE start = 1)" for name, value in per_line.items()}
         signature = _densified(list(minima), "lowest")
         bands = [F.xxhash64(F.lit(n), *signature[n :: self.bands]) for n in range(self.bands)]
         return (
-            lines.select(*keys, _characters(F.col("content")).alias("characters"))
+            lines.select(*digest_of(content), *others, _characters(content).alias("characters"))
             .withColumn("start", F.explode(starts))
             .withColumn("rank", rank)
             .withColumn("slot", F.shiftright(F.col("rank") * slots, 32))
-            .groupBy(*keys)
-            .agg(*(F.expr(minimum).alias(name) for name, minimum in minima.items()))
+            .groupBy(*DIGEST)
+            .agg(*(F.expr(value).alias(name) for name, value in (per_line | minima).items()))
             .withColumn("lowest", F.least(F.lit(None), *minima))
-            .select(*keys, F.array(*bands).alias("bands"))
+            .select(*DIGEST, *per_line, F.array(*bands).alias("bands"))
         )
 
     def _last_start(self, characters: Column) -> Column:
@@ -108,12 +112,13 @@ def remove_similar_lines(
         .select("doc.*", "line_no", "content")
     )
     place = F.struct("id", "text_hash", "line_no").alias("place")
-    sketches = shingles.sketches(lines.select("*", *digest_of(F.col("content"))))
-    sketches = store(sketches.select(place, *DIGEST, "bands"), "sketches")
+    distinct = shingles.sketches(lines).select(*DIGEST, place, "copies", "bands")
     similarity = Similarity(shingles.sets, shingles.percent)
-    leaders = group_leaders(sketches, partial(_fetch_lines, docs), similarity)
+    groups = similar_groups(distinct, partial(_fetch_lines, docs), similarity).drop("place")
+    occurrences = lines.select(place, *digest_of(F.col("content")))
+    members = lookup(occurrences, groups.hint("shuffle_hash"), DIGEST, "inner")
     removed = (
-        lookup(sketches, leaders.hint("shuffle_hash"), DIGEST, "inner")
+        with_leaders(store(members.select("place", "root"), "members"))
         .where("place <> leader")
         .groupBy(F.struct("place.id", "place.text_hash"))
         .agg(F.sort_array(F.collect_set("place.line_no")).alias("removed_lines"))

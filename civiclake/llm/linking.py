@@ -72,17 +72,28 @@ def group_leaders(sketches: DataFrame, fetch: Fetch, similarity: Similarity) ->
     distinct = sketches.groupBy(*DIGEST).agg(
         F.min("place").alias("place"), F.first("bands").alias("bands"), F.count("*").alias("copies")
     )
+    return with_leaders(similar_groups(distinct, fetch, similarity)).select(*DIGEST, "leader")
+
+
+def similar_groups(distinct: DataFrame, fetch: Fetch, similarity: Similarity) -> DataFrame:
+    """`DIGEST` and `place` of each text that is repeated or linked, with its group as `root`.
+
+    `distinct` has one row per `DIGEST`, with one `place` of it, its `copies` and its `bands`.
+    """
     nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
     roots = _components(nodes, fetch, similarity)
     roots = roots.union(roots.select(F.col("root").alias("node"), "root").distinct())
-    grouped = store(
+    return store(
         _widen(nodes, roots, "node", "left")
         .where("root IS NOT NULL OR copies > 1")
         .select(*DIGEST, "place", F.coalesce("root", "node").alias("root")),
         "groups",
     )
-    leaders = grouped.groupBy("root").agg(F.min("place").alias("leader"))
-    return _widen(grouped, leaders, "root").select(*DIGEST, "leader")
+
+
+def with_leaders(members: DataFrame) -> DataFrame:
+    """Add the least `place` under each row's `root` as `leader`."""
+    return _widen(members, members.groupBy("root").agg(F.min("place").alias("leader")), "root")
 
 
 def _widen(rows: DataFrame, narrow: DataFrame, key: str, how: str = "inner") -> DataFrame:

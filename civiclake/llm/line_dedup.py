@@ -1,6 +1,8 @@
 """Removing lines that nearly repeat an earlier line of the corpus, by MinHash in Spark SQL."""
 
+import math
 import random
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,6 +16,8 @@ from civiclake.operators.joins import lookup
 
 # In UTF-32 a shingle is found by its position. In UTF-8 Spark would count up to it every time.
 _BYTES_PER_CHARACTER = 4
+# The shingles of a row share one look-up of their line in the aggregate.
+_SHINGLES_PER_ROW = 3
 _LENDERS_PER_SLOT = 4
 
 
@@ -49,19 +53,23 @@ class CharacterShingles:
         and not all of them. This happens in one compiled loop, so only signatures are shuffled.
         """
         others, slots = lines.drop("content").columns, self.bands * self.band_rows
-        content, characters = F.col("content"), F.col("characters")
-        starts = F.sequence(F.lit(1), self._last_start(characters), F.lit(_BYTES_PER_CHARACTER))
-        rank = F.shiftrightunsigned(self._hash(characters, F.col("start")), 32)
-        minima = {f"minimum_{n}": f"min(rank) FILTER (WHERE slot = {n})" for n in range(slots)}
+        content, characters, start, last = map(F.col, ("content", "characters", "start", "last"))
+        starts = F.sequence(F.lit(1), last, F.lit(_BYTES_PER_CHARACTER * _SHINGLES_PER_ROW))
+        draws = {}
+        for n in range(_SHINGLES_PER_ROW):
+            shingle = self._hash(characters, F.least(start + n * _BYTES_PER_CHARACTER, last))
+            draws[f"draw_{n}"] = F.shiftrightunsigned(shingle, 32) * slots
+        minima = {f"minimum_{slot}": _least_rank(draws, slot) for slot in range(slots)}
         per_line = {name: f"first({name})" for name in others} | {"copies": "count(*)"}
         per_line = {name: f"{value} FILTER (WHERE start = 1)" for name, value in per_line.items()}
         signature = _densified(list(minima), "lowest")
         bands = [F.xxhash64(F.lit(n), *signature[n :: self.bands]) for n in range(self.bands)]
         return (
             lines.select(*digest_of(content), *others, _characters(content).alias("characters"))
+            .withColumn("last", self._last_start(characters))
             .withColumn("start", F.explode(starts))
-            .withColumn("rank", rank)
-            .withColumn("slot", F.shiftright(F.col("rank") * slots, 32))
+            .withColumns(draws)
+            .withColumns(_slots_hit(draws, slots))
             .groupBy(*DIGEST)
             .agg(*(F.expr(value).alias(name) for name, value in (per_line | minima).items()))
             .withColumn("lowest", F.least(F.lit(None), *minima))
@@ -75,6 +83,22 @@ class CharacterShingles:
         return F.xxhash64(F.substring(characters, start, _BYTES_PER_CHARACTER * self.width))
 
 
+def _slots_hit(draws: Collection[str], slots: int) -> dict[str, Column]:
+    """A bit for each slot that a row's draws fall in. A draw is a slot above a 32-bit rank."""
+
+    def word(n: int) -> Column:
+        bits = (f"shiftleft(bigint(({draw} >> 38) = {n}), int({draw} >> 32))" for draw in draws)
+        return F.expr(" | ".join(bits))
+
+    return {f"hit_{n}": word(n) for n in range(math.ceil(slots / 64))}
+
+
+def _least_rank(draws: Collection[str], slot: int) -> str:
+    """The aggregate for one slot. XOR leaves its own draws their rank, and makes others larger."""
+    ranks = ", ".join(f"{draw} ^ {slot << 32}L" for draw in draws)
+    return f"min(least({ranks})) FILTER (WHERE hit_{slot // 64} & shiftleft(1L, {slot % 64}) <> 0)"
+
+
 def _densified(minima: list[str], last_resort: str) -> list[Column]:
     """Fill each empty slot from the first filled one in an order that all lines share.
 
@@ -105,10 +129,11 @@ def remove_similar_lines(
     others in the same document or elsewhere. Blank lines stay, and so does a null text. A document
     that loses all its lines has an empty text. By default no Python runs on the executors.
     """
+    starts_with_word = F.col("content") >= "!"
     lines = (
         docs.select(document_key().alias("doc"), "text")
         .select("doc", F.posexplode(text_lines()).alias("line_no", "content"))
-        .where(F.col("content").rlike(HAS_WORD))
+        .where(starts_with_word | F.col("content").rlike(HAS_WORD))
         .select("doc.*", "line_no", "content")
     )
     place = F.struct("id", "text_hash", "line_no").alias("place")

@@ -71,6 +71,18 @@ def test_unrelated_lines_share_no_band_however_many_slots_they_leave_empty(spark
     assert len(set(bands)) == CharacterShingles.bands * len(texts)
 
 
+def test_a_long_signature_agrees_as_often_as_the_shingles_do(spark):
+    rng, pairs = random.Random(7), 100
+    texts = ["".join(rng.choices(string.ascii_lowercase, k=207)) for _ in range(pairs)]
+    rows = [(n, cut, text[cut:]) for n, text in enumerate(texts) for cut in (0, 100)]
+    lines = frame(spark, "pair int, cut int, content string", *rows, *rows)
+    sketches = CharacterShingles(bands=70, band_rows=1).sketches(lines).collect()
+    bands = {(row.pair, row.cut): set(row.bands) for row in sketches}
+    agreeing = sum(len(bands[n, 0] & bands[n, 100]) for n in range(pairs))
+    assert agreeing / (70 * pairs) == pytest.approx(0.5, abs=0.03)
+    assert [row.copies for row in sketches] == [2] * len(rows)
+
+
 def test_an_empty_table(spark, empty_folder):
     assert texts_without_similar_lines(spark, empty_folder).collect() == []
 

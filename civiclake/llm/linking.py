@@ -205,9 +205,10 @@ def _shingles_of(nodes: DataFrame, texts: DataFrame, similarity: Similarity) ->
 
 def _parity_bitmap(shingle: str) -> Column:
     """Each shingle flips one bit, so two bitmaps differ in no more bits than their sets do."""
-    word = f"pmod(shiftright({shingle}, 6), {_BITMAP_WORDS})"
+    word = f"shiftright({shingle}, 6) & {_BITMAP_WORDS - 1}"
     bit = f"shiftleft(1L, int({shingle} & 63))"
-    return F.array(*(F.expr(f"bit_xor(IF({word} = {n}, {bit}, 0L))") for n in range(_BITMAP_WORDS)))
+    words = (f"bit_xor({bit}) FILTER (WHERE {word} = {n})" for n in range(_BITMAP_WORDS))
+    return F.array(*(F.expr(f"coalesce({flips}, 0L)") for flips in words))
 
 
 def _room(overlap: str, similarity: Similarity) -> Column:

@@ -23,7 +23,7 @@ from civiclake.llm.runtime import store, text_function
 
 # A stem is the beginning of a word that is followed by a space, so a short word is its own stem.
 _STEM_LENGTHS = range(3, 13)
-_MOST_USES, _PASSAGE_WORDS = 3, 200
+_PASSAGE_WORDS = 200
 # One stem in e^8 is taken to be an insult, and nine in ten uses of an insult to be in toxic texts.
 _PRIOR_LOG_ODDS, _INSULT_PURITY = -8.0, 0.9
 _LEAST_LOG_ODDS = -3.0
@@ -75,9 +75,9 @@ class Lexicon:
                 counts[own_label] -= own[pair]
             odds = _log_odds(counts[1], counts[0], self.toxic_share)
             belief[found] = np.maximum(belief[found], sigmoid(odds) * (odds > _LEAST_LOG_ODDS))
-        insults = np.bincount(text, belief * np.minimum(uses, _MOST_USES), len(texts))
+        insults = np.bincount(text, belief * uses, len(texts))
         ends = np.minimum(places + _PASSAGE_WORDS, words.offsets[text[pair_at] + 1])
-        so_far = np.append(0, np.cumsum((belief * np.minimum(1, _MOST_USES / uses))[pair_at]))
+        so_far = np.append(0, np.cumsum(belief[pair_at]))
         peak = np.zeros(len(texts))
         np.maximum.at(peak, text[pair_at], so_far[places.searchsorted(ends)] - so_far[:-1])
         return structs(insults=insults.astype(float), peak=peak.round(6), words=words.counts)

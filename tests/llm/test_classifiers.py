@@ -133,3 +133,14 @@ def test_disguised_insults_are_caught_anywhere_in_a_long_text(spark, toxicity_mo
     # Insults that lie far apart weigh less than those in one passage.
     assert scored[0].toxicity.score < scored[4].toxicity.score < scored[3].toxicity.score
     assert all(map(has_its_columns, scored))
+
+
+def test_an_evenly_toxic_text_stays_toxic_however_long_it_is(spark, toxicity_model):
+    # Made up for the test: every fiftieth word is one of three insults.
+    rng, lengths = random.Random(15), [500, 5_000, 20_000]
+    words = prose(rng, lengths[-1]).split()
+    words[::50] = rng.choices(["idiot", "loser", "fool"], k=len(words) // 50)
+    docs = documents(spark, [(length, " ".join(words[:length])) for length in lengths])
+    scored = [row.toxicity for row in sorted(score_toxicity(docs, toxicity_model).collect())]
+    assert min(row.score for row in scored) >= 0.99
+    assert [row.insults for row in scored] == pytest.approx([n / 50 for n in lengths], rel=0.02)

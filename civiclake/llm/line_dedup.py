@@ -18,20 +18,20 @@ from civiclake.operators.joins import lookup
 _BYTES_PER_CHARACTER = 4
 # The shingles of a row share one look-up of their line in the aggregate.
 _SHINGLES_PER_ROW = 3
-_LENDERS_PER_SLOT = 4
 
 
 @dataclass(frozen=True)
 class CharacterShingles:
     """Lines are compared by their distinct runs of `width` characters, trimmed and in lower case.
 
-    A shorter line is one shingle. The default bands find 99.1 percent of the pairs at a similarity
-    of exactly 80 percent, 99.9 percent of those at 85, and all equal lines.
+    A shorter line is one shingle. The default bands find 99.8 percent of the pairs at a similarity
+    of exactly 80 percent, over 99.9 percent of those at 85, and all equal lines. Among lines of a
+    few shingles, where two in one slot matter more, it is about 99.6 percent of those at 80.
     """
 
     width: int = 8
     percent: int = 80
-    bands: int = 9
+    bands: int = 12
     band_rows: int = 4
 
     def sets(self, line: Column) -> Column:
@@ -62,8 +62,10 @@ class CharacterShingles:
         minima = {f"minimum_{slot}": _least_rank(draws, slot) for slot in range(slots)}
         per_line = {name: f"first({name})" for name in others} | {"copies": "count(*)"}
         per_line = {name: f"{value} FILTER (WHERE start = 1)" for name, value in per_line.items()}
-        signature = _densified(list(minima), "lowest")
-        bands = [F.xxhash64(F.lit(n), *signature[n :: self.bands]) for n in range(self.bands)]
+        signature = _densified(list(minima))
+        keys = [F.xxhash64(F.lit(n), *signature[n :: self.bands]) for n in range(self.bands)]
+        # `let` keeps the long lists of lenders out of the generated code, which has a size limit.
+        bands = let(F.array(*keys), lambda hashes: hashes)
         return (
             lines.select(*digest_of(content), *others, _characters(content).alias("characters"))
             .withColumn("last", self._last_start(characters))
@@ -72,8 +74,7 @@ class CharacterShingles:
             .withColumns(_slots_hit(draws, slots))
             .groupBy(*DIGEST)
             .agg(*(F.expr(value).alias(name) for name, value in (per_line | minima).items()))
-            .withColumn("lowest", F.least(F.lit(None), *minima))
-            .select(*DIGEST, *per_line, F.array(*bands).alias("bands"))
+            .select(*DIGEST, *per_line, bands.alias("bands"))
         )
 
     def _last_start(self, characters: Column) -> Column:
@@ -99,16 +100,16 @@ def _least_rank(draws: Collection[str], slot: int) -> str:
     return f"min(least({ranks})) FILTER (WHERE hit_{slot // 64} & shiftleft(1L, {slot % 64}) <> 0)"
 
 
-def _densified(minima: list[str], last_resort: str) -> list[Column]:
+def _densified(minima: list[str]) -> list[Column]:
     """Fill each empty slot from the first filled one in an order that all lines share.
 
     Two lines then agree in every slot with the probability of their Jaccard index, however short
     they are (Shrivastava, "Optimal Densification for Fast and Accurate Minwise Hashing", 2017).
+    Each slot has its own order of all slots, so that no shingle of a short line is favoured.
     """
     order = random.Random(0)
-    return [
-        F.coalesce(own, *order.choices(minima, k=_LENDERS_PER_SLOT), last_resort) for own in minima
-    ]
+    lenders = {own: ", ".join(order.sample(minima, len(minima))) for own in minima}
+    return [F.expr(f"coalesce({own}, {lenders[own]})") for own in minima]
 
 
 def normalised(line: Column) -> Column:

@@ -62,6 +62,19 @@ def test_bands_find_nearly_all_pairs_at_the_threshold(spark, form, shingles):
     assert sum(bool(bands[n, 0] & bands[n, 1]) for n in range(pairs)) >= 0.98 * pairs
 
 
+@in_both_forms
+def test_bands_find_nearly_all_similar_short_lines(spark, form):
+    rng, pairs, sizes, rows = random.Random(8), 2000, range(5, 16), []
+    for size in sizes:
+        for n in range(pairs):
+            text = "".join(rng.choices(string.ascii_lowercase, k=size + 7))
+            rows += [(size, n, 0, text), (size, n, 1, text[size // 5 :])]
+    sketches = form().sketches(frame(spark, "size int, pair int, side int, content string", *rows))
+    bands = {(row.size, row.pair, row.side): set(row.bands) for row in sketches.collect()}
+    missed = [sum(not bands[s, n, 0] & bands[s, n, 1] for n in range(pairs)) for s in sizes]
+    assert max(missed) <= 0.009 * pairs, missed
+
+
 @pytest.mark.parametrize("shingles", [1, 3, 20, 200])
 def test_unrelated_lines_share_no_band_however_many_slots_they_leave_empty(spark, shingles):
     rng = random.Random(6)

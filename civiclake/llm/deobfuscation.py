@@ -181,7 +181,7 @@ def _lattice(stretch: str) -> Iterator[list[tuple[str, str, float]]]:
 
 
 def _suspect_stretches(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words with a lookalike beside a letter or with stretched letters, and spaced-out runs.
+    """The words with a lookalike, a repeated letter or an inner separator, and spaced-out runs.
 
     The characters must begin and end with white space.
     """
@@ -204,9 +204,11 @@ def _suspect_stretches(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     lone = (letter | lookalike) & ~before(solid) & ~after(solid)
     gap = among(SPACERS) & before(lone) & after(lone)
     gap &= before(gap, 2) | after(gap, 2)
-    again = letter & (points == before(points))
+    separator = among(SPACERS.replace(" ", ""))
     suspect = gap | lookalike & (before(letter) | after(letter))
-    suspect |= again & (before(again) | before(again, 2))
+    suspect |= letter & (points == before(points))
+    suspect |= separator & before(letter) & after(letter | lookalike | separator)
+    suspect |= separator & before(lookalike) & after(letter)
     breaks = np.flatnonzero((kinds == Kind.SPACE.value) & ~gap)
     next_break = np.unique(np.searchsorted(breaks, np.flatnonzero(suspect)))
     return breaks[next_break - 1] + 1, breaks[next_break]

@@ -144,3 +144,14 @@ def test_an_evenly_toxic_text_stays_toxic_however_long_it_is(spark, toxicity_mod
     scored = [row.toxicity for row in sorted(score_toxicity(docs, toxicity_model).collect())]
     assert min(row.score for row in scored) >= 0.99
     assert [row.insults for row in scored] == pytest.approx([n / 50 for n in lengths], rel=0.02)
+
+
+def test_one_doubled_letter_or_inner_separator_is_undone(spark, toxicity_model):
+    # The disguises are made up for the test.
+    cases = {
+        "you iddiot, looser!": "you idiot, loser!",
+        "id.iot lo-ser stu_pid worth*less": "idiot loser stupid worthless",
+        "good-person you.fool worthless.": "good-person you.fool worthless.",
+    }
+    restored = restore_texts(documents(spark, enumerate(cases)), toxicity_model.restore)
+    assert {row.text: row.restored for row in restored.collect()} == cases

@@ -52,55 +52,65 @@ SPACERS = " .-_*"
 _LOOKALIKE, _SPACER, _STRETCH, _DOUBLING = 2.0, 0.5, 1.0, 3.0
 _SIGN_AT_EDGE, _SIGN_IN_WORD = 1.0, 8.0
 
-_ORDER, _SLOT_BITS, _SMOOTHING, _ALPHABET = 5, 20, 2.0, 100
+_ORDER, _SMOOTHING, _ALPHABET = 5, 2.0, 100
 _REMEMBERED = 1 << 17
 
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """Hashed counts of the character n-grams within words, which have a space at both ends."""
+    """Counts of the character n-grams within words, which have a space at both ends.
 
+    Every distinct n-gram has its own entry: its 64-bit hash in the sorted `grams`, and its count.
+    """
+
+    grams: np.ndarray
     counts: np.ndarray
 
-    def count(self, gram: str) -> float:
-        """How often the n-gram occurs. The empty one has slot 0, which counts all characters."""
+    def count(self, gram: str) -> int:
+        """How often the n-gram occurs. The empty one has hash 0, and counts all characters."""
         state, factor = 0, int(GOLDEN)
         for character in gram:
             state = (state + ord(character)) * factor & 0xFFFFFFFFFFFFFFFF
-        return self.counts.item(state >> (64 - _SLOT_BITS))
+        place = self.grams.searchsorted(np.uint64(state))
+        is_known = place < len(self.grams) and self.grams.item(place) == state
+        return self.counts.item(place) if is_known else 0
 
 
 def train_character_model(docs: DataFrame) -> CharacterModel:
-    """Count over all texts. Each task sends its table once, and the sum has a fixed size."""
+    """Count over all texts. Words are summed first, so each distinct one is taken apart once."""
     send_library()
 
-    def count_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2**_SLOT_BITS)
-        for batch in batches:
-            for rows in slices(batch["text"]):
-                _count_grams(batch["text"][rows].fill_null(""), counts)
-        slots = np.flatnonzero(counts)
-        yield pa.record_batch({"slot": slots, "count": counts[slots].astype(np.int64)})
-
-    partial = docs.select("text").mapInArrow(count_task, "slot long, count long")
-    totals = partial.groupBy("slot").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros(2**_SLOT_BITS, np.float32)
-    counts[totals["slot"].to_numpy()] = totals["count"].to_numpy()
-    return CharacterModel(counts)
-
-
-def _count_grams(texts: pa.Array, counts: np.ndarray) -> None:
-    spellings, numbers = Words(texts, ASCII_NON_LETTERS).spellings()
-    points, lengths = code_points(pc.binary_join_element_wise(" ", spellings, " ", ""))
-    uses = np.repeat(np.bincount(numbers, minlength=len(spellings)).astype(float), lengths)
-    ahead = np.repeat(lengths, lengths) - ranges(0, lengths)
-    counts[0] += uses[ahead > 1].sum()
-    grams = np.zeros(len(points), np.uint64)
-    for size in range(1, _ORDER + 1):
-        grams = (grams + np.roll(points, 1 - size)) * GOLDEN
-        # As a single character, only one of a word's two spaces counts.
-        fits = ahead >= max(size, 2)
-        np.add.at(counts, (grams[fits] >> (64 - _SLOT_BITS)).astype(np.int64), uses[fits])
+    def summed(rows: DataFrame, key: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.sum("uses").alias("uses"))
+
+    words = summed(docs.select("text").mapInArrow(_count_words, "word string, uses long"), "word")
+    totals = summed(words.mapInArrow(_count_grams, "gram long, uses long"), "gram").toArrow()
+    grams = totals["gram"].to_numpy().view(np.uint64)
+    order = grams.argsort()
+    return CharacterModel(grams[order], totals["uses"].to_numpy()[order])
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in slices(batch["text"]):
+            words = Words(batch["text"][rows].fill_null(""), ASCII_NON_LETTERS)
+            spellings, numbers = words.spellings()
+            uses = np.bincount(numbers, minlength=len(spellings))
+            yield pa.record_batch({"word": spellings, "uses": uses})
+
+
+def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for words in (batch[rows] for batch in batches for rows in slices(batch["word"])):
+        points, lengths = code_points(pc.binary_join_element_wise(" ", words["word"], " ", ""))
+        uses = np.repeat(words["uses"].to_numpy(), lengths)
+        ahead = np.repeat(lengths, lengths) - ranges(0, lengths)
+        yield pa.record_batch({"gram": [0], "uses": [uses[ahead > 1].sum()]})
+        grams = np.zeros(len(points), np.uint64)
+        for size in range(1, _ORDER + 1):
+            grams = (grams + np.roll(points, 1 - size)) * GOLDEN
+            # As a single character, only one of a word's two spaces counts.
+            fits = ahead >= max(size, 2)
+            yield pa.record_batch({"gram": grams[fits].view(np.int64), "uses": uses[fits]})
 
 
 class Restorer:

@@ -2,12 +2,14 @@
 
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from civiclake.llm.boosting import Boosting, sigmoid
+from civiclake.llm.deobfuscation import train_character_model
 from civiclake.llm.documents import labelled_sample
 from civiclake.llm.quality_model import document_statistics, score_quality, train_quality_model
 from civiclake.llm.queries import quality_scores, toxicity_scores
@@ -155,3 +157,20 @@ def test_one_doubled_letter_or_inner_separator_is_undone(spark, toxicity_model):
     }
     restored = restore_texts(documents(spark, enumerate(cases)), toxicity_model.restore)
     assert {row.text: row.restored for row in restored.collect()} == cases
+
+
+def test_character_counts_stay_apart_among_a_million_distinct_grams(spark):
+    # Made up for the test: words of random ideographs, so that nearly all their n-grams differ.
+    rng, letters = random.Random(16), [chr(0x4E00 + n) for n in range(5000)]
+    words = ["".join(rng.choices(letters, k=10)) for _ in range(40_000)]
+    words += words[:5000]
+    rows = [(n, " ".join(words[n : n + 100])) for n in range(0, len(words), 100)]
+    model = train_character_model(documents(spark, rows))
+    spans = [(n, n + size) for size in range(1, 6) for n in range(13 - max(size, 2))]
+    counts = Counter(f" {word} "[start:end] for word in words for start, end in spans)
+    counts[""] = 11 * len(words)
+    assert len(counts) > 2**20
+    asked = ["", " ", *rng.sample(list(counts), 998)]
+    asked += ["".join(rng.choices(letters, k=4)) for _ in range(1000)]
+    wrong = sum(model.count(gram) != counts[gram] for gram in asked)
+    assert wrong == 0

@@ -1,11 +1,15 @@
 """Cubes with an exact count of distinct members."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.operators.frames import sum_by
+from civiclake.operators.frames import present, sum_by
+from civiclake.workspace import materialize_and_measure
+
+MEMBERSHIPS_PER_TASK = 500_000
 
 
 def cube_with_members(
@@ -17,16 +21,25 @@ def cube_with_members(
 
     A plain cube with a distinct count shuffles every member once per subset. Here a member's cells
     are brought together first and rolled up inside that task. They are aggregated before, so even
-    the most frequent member has fewer of them than the result has rows.
+    the most frequent member has fewer of them than the result has rows. Spark would size the tasks
+    by the cells that go in; they are sized by what the roll-up makes of them, or it would spill.
     """
     cells = rows.groupBy(member, *axes).agg(*[total.alias(name) for name, total in totals.items()])
-    cells = cells.repartition(member).withColumn(
-        "rolled_up", F.explode(F.lit(list(range(2 ** len(axes)))))
-    )
+    cells, count = materialize_and_measure(cells, "cube-cells", F.count(member))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(count * 2 ** len(axes) / MEMBERSHIPS_PER_TASK))
+    by_member = cells.where(present(member)).select(member, *axes).repartition(tasks, member)
+    groups = ["rolled_up", *axes]
+    members = _roll_up(by_member, axes).distinct().groupBy(*groups).agg(F.expr("count(*) members"))
+    sums = _roll_up(sum_by(cells.drop(member), axes), axes).withColumn("members", F.lit(0))
+    return sum_by(sums.unionByName(members, allowMissingColumns=True), groups)
+
+
+def _roll_up(cells: DataFrame, axes: Sequence[str]) -> DataFrame:
+    """Every cell once per subset of the axes, with null for those that are `rolled_up`."""
+    subsets = F.explode(F.lit(list(range(2 ** len(axes)))))
     kept_axes = {
         axis: F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(axis))
         for bit, axis in enumerate(reversed(axes))
     }
-    per_member = sum_by(cells.withColumns(kept_axes), [member, "rolled_up", *axes])
-    counted = per_member.withColumn("members", F.isnotnull(member).cast("int")).drop(member)
-    return sum_by(counted, ["rolled_up", *axes])
+    return cells.withColumn("rolled_up", subsets).withColumns(kept_axes)

@@ -9,7 +9,7 @@ from civiclake.maintenance.change_feeds import table_changes
 from civiclake.maintenance.increments import append_new_loads
 from civiclake.operators.changes import CHANGE_TYPE, UPDATE_BEFORE, changes_between, is_new_image
 from civiclake.operators.frames import distinct_periods, small_frame
-from civiclake.operators.joins import lookup
+from civiclake.operators.joins import Lookup, lookup
 from civiclake.plans import star
 from civiclake.plans.cleaning import LOADED_AT
 from civiclake.plans.dataset import Dataset
@@ -20,13 +20,13 @@ from civiclake.sources.tables import Table
 from civiclake.workspace import materialize
 
 
-def restated(facts: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+def restated(facts: DataFrame, changes: DataFrame, key: str, join: Lookup = lookup) -> DataFrame:
     """Fact rows with a dimension's change feed applied to the columns they have from it."""
     attributes = [name for name in changes.columns if name not in (key, CHANGE_TYPE)]
     updates = changes.where(F.col(CHANGE_TYPE) != UPDATE_BEFORE).select(
         key, CHANGE_TYPE, F.when(is_new_image(), F.struct(*attributes)).alias("_new")
     )
-    return lookup(facts, updates, [key]).selectExpr(
+    return join(facts, updates, [key]).selectExpr(
         *[
             f"IF({CHANGE_TYPE} IS NULL, {name}, _new.{name}) AS {name}"
             if name in attributes

@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from civiclake.jobs import job
 from civiclake.maintenance.change_feeds import table_changes
 from civiclake.maintenance.facts import affected_partitions, restated
+from civiclake.operators.joins import Lookup
 from civiclake.plans import star
 from civiclake.plans.bronze import load_archive
+from civiclake.plans.fact_files import write_fact, write_joined
 from civiclake.plans.lakehouse import BRONZE, GOLD, SILVER, Lakehouse
 from civiclake.plans.refresh import refresh_gold, refresh_silver
 from civiclake.plans.silver import write_silver
@@ -14,6 +16,7 @@ from civiclake.plans.totals import fact_growth
 from civiclake.session import side_by_side
 from civiclake.sources.compaction import compact_if_due
 from civiclake.sources.feeds import EVENT_FEEDS, FEEDS, MASTER_FEEDS, Feed
+from civiclake.sources.tables import Draft
 from civiclake.workspace import materialize
 
 
@@ -60,12 +63,16 @@ def _update_fact(lake: Lakehouse, feed: Feed, versions: dict[str, int]) -> None:
         span = built_from[dimension.name], versions[dimension.name]
         changes[master.key] = materialize(table_changes(dimension, *span, [master.key]), "changes")
     stale = {part for key in changes for part in affected_partitions(table, changes[key], key)}
-    rows = table.read_partitions(stale)
-    for key in changes:
-        rows = restated(rows, changes[key], key)
-    added = star.fact(feed, cleaned, lambda master: lake.read_input(GOLD, master, versions))
-    rows = rows.unionByName(lake.laid_out(feed, added))
-    table.replace_partitions(rows, stale, built_from=versions)
+
+    def restate(rows: DataFrame, join: Lookup) -> DataFrame:
+        for key in changes:
+            rows = restated(rows, changes[key], key, join)
+        return rows
+
+    rewritten = write_joined(lake, feed, table.read_partitions(stale), restate)
+    added = write_fact(lake, feed, cleaned, lambda master: lake.read_input(GOLD, master, versions))
+    both = Draft(added.schema, [*rewritten.folders, *added.folders])
+    table.replace_partitions(both, stale, built_from=versions)
     compact_if_due(table)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from civiclake.jobs import job
 from civiclake.plans import star
 from civiclake.plans.bronze import LandingZone, load_archive, refresh_bronze
+from civiclake.plans.fact_files import write_fact
 from civiclake.plans.lakehouse import BRONZE, GOLD, LAYERS, SILVER, Lakehouse
 from civiclake.plans.silver import write_silver
 from civiclake.plans.totals import control_totals, fact_growth
@@ -74,10 +75,11 @@ def refresh_gold(
         listener(table.name, "started")
         cleaned = lake.read_input(SILVER, feed, versions)
         if feed in MASTER_FEEDS:
-            rows = star.dimension(feed, cleaned)
+            draft = table.write(star.dimension(feed, cleaned))
         else:
-            rows = star.fact(feed, cleaned, lambda master: lake.read_input(GOLD, master, versions))
-        draft = table.write(lake.laid_out(feed, rows))
+            draft = write_fact(
+                lake, feed, cleaned, lambda master: lake.read_input(GOLD, master, versions)
+            )
         listener(table.name, "written")
         table.replace(draft, built_from=versions)
 

@@ -1,12 +1,15 @@
 """Statistical fits that Spark's ML library lacks, as aggregates, joins and windows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from civiclake.operators.joins import lookup
+from civiclake.operators.blocks import BLOCK, Blocks
+from civiclake.operators.frames import sum_by
+from civiclake.operators.joins import Lookup, lookup
 from civiclake.workspace import materialize, materialize_and_measure
 
 # An input counts as a combination of the others if they leave less of its variance than this.
@@ -71,20 +74,67 @@ def additive_effects(
     summed `deviation`; it is read many times and should be stored. A pass renews the factors in
     order. An effect is its observations' mean residual, shrunk as if `shrinkage` more had none.
     Returns, per factor, a frame of its values and their `<factor>_effect`.
+
+    The cells are shuffled once, by the factor with the most values. Its effects are then worked out
+    where its cells are, and only their sums per value of the other factors leave the tasks.
     """
-    effects = {}
-    for _ in range(passes):
-        for factor in factors:
-            others = [other for other in effects if other != factor]
-            explained = cells
-            for other in others:
-                explained = lookup(explained, effects[other], [other])
-            residual = " - ".join(["deviation", *[f"count * {other}_effect" for other in others]])
-            effect = F.expr(f"sum({residual}) / (sum(count) + {shrinkage}D) AS {factor}_effect")
-            effects[factor] = materialize(explained.groupBy(factor).agg(effect), "effects")
+    size, *values = cells.agg(F.count("*"), *map(F.approx_count_distinct, factors)).first()
+    finest = factors[values.index(max(values))]
+    coarse = [factor for factor in factors if factor != finest]
+    per_core = math.ceil(max(size, 1) / cells.sparkSession.sparkContext.defaultParallelism)
+    blocks = Blocks(cells, finest, coarse, min(per_core, MAX_CELLS_PER_TASK))
+    margins = materialize(sum_by(cells.select(*coarse, "count", "deviation"), coarse), "margins")
+    effects, fitted, explained = {}, None, None
+    with blocks.cached(coarse):
+        for factor in list(factors) * passes:
+            others = {other: effects[other] for other in effects if other != factor}
+            if factor == finest:
+                fitted = _fitted_in_blocks(blocks, finest, others, shrinkage)
+                explained = _explained_per_value(fitted, coarse) if coarse else None
+                continue
+            left = _residuals(margins, others, lookup).select(factor, "count", "residual")
+            if explained:
+                own = explained.where(f"by_{factor}")
+                left = left.union(own.selectExpr(factor, "0", "-explained"))
+            effect = F.expr(f"sum(residual) / (sum(count) + {shrinkage}D) AS {factor}_effect")
+            effects[factor] = materialize(left.groupBy(factor).agg(effect), "effects")
+        if fitted:
+            effect = F.max("effect").alias(f"{finest}_effect")
+            effects[finest] = materialize(fitted.groupBy(finest).agg(effect), "effects")
     return effects
 
 
+def _residuals(cells: DataFrame, effects: Mapping[str, DataFrame], join: Lookup) -> DataFrame:
+    """Add the `residual`: what the effects of some factors leave of each cell's deviation."""
+    widened = cells
+    for factor, values in effects.items():
+        widened = join(widened, values, [factor])
+    residual = " - ".join(["deviation", *[f"count * {factor}_effect" for factor in effects]])
+    return widened.selectExpr(*cells.columns, f"{residual} AS residual")
+
+
+def _fitted_in_blocks(
+    blocks: Blocks, factor: str, others: Mapping[str, DataFrame], shrinkage: float
+) -> DataFrame:
+    """Every cell with the new `effect` of the factor by which the blocks are dealt."""
+    cells = _residuals(blocks.rows, others, blocks.lookup)
+    together = Window.partitionBy(BLOCK, factor)
+    effect = F.sum("residual").over(together) / (F.sum("count").over(together) + float(shrinkage))
+    if not blocks.has_split_keys:
+        return cells.withColumn("effect", effect)
+    overall = F.expr(f"sum(residual) / (sum(count) + {shrinkage}D) AS effect")
+    split = cells.where(blocks.is_split).groupBy(factor).agg(overall)
+    cells = lookup(cells, F.broadcast(materialize(split, "effects")), [factor])
+    return cells.withColumn("effect", F.coalesce("effect", effect))
+
+
+def _explained_per_value(fitted: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """What the cells' `effect` has `explained` per value of each factor, marked `by_<factor>`."""
+    marks = [(F.grouping(factor) == 0).alias(f"by_{factor}") for factor in factors]
+    per_value = fitted.groupingSets([[factor] for factor in factors], *factors)
+    return materialize(per_value.agg(F.expr("sum(count * effect) explained"), *marks), "explained")
+
+
 def rake(
     cells: DataFrame,
     stratum: str,

@@ -125,15 +125,20 @@ def erase_respondents(lake: Lakehouse, cutoff: str) -> list[str]:
     is_recent = F.coalesce(SURVEYS.date, F.to_date(INGEST_TS)) >= date.fromisoformat(cutoff)
     active = raw.read().where(is_recent).select(person).dropna().distinct()
     active = materialize(active.withColumn("_active", F.lit(True)), "active-respondents")
-    has_lapsed = ~is_recent & F.isnull("_active")
     personal = [name for name in (*PERSONAL_COLUMNS, RESCUED) if name in raw.version().schema.names]
     has_values = F.expr(" OR ".join(f"{name} IS NOT NULL" for name in personal))
-    erased = {name: F.when(~has_lapsed, F.col(name)) for name in personal}
-    _rewrite(
-        raw,
-        lambda rows: lookup(rows, active, person).where(has_lapsed & has_values),
-        lambda rows: lookup(rows, active, person).withColumns(erased).drop("_active"),
-    )
+    may_lose_values = (~is_recent & has_values).eqNullSafe(True)
+    erased = {name: F.when(F.col("_active"), F.col(name)) for name in personal}
+
+    def candidates(rows: DataFrame) -> DataFrame:
+        """Only old rows with something to erase are shuffled to meet the active respondents."""
+        return lookup(rows.where(may_lose_values), active, person)
+
+    def erase(rows: DataFrame) -> DataFrame:
+        judged = candidates(rows).withColumns(erased).drop("_active")
+        return rows.where(~may_lose_values).unionByName(judged)
+
+    _rewrite(raw, lambda rows: candidates(rows).where(F.isnull("_active")), erase)
     _refresh_surveys(lake)
     tables = [lake.table(layer, SURVEYS) for layer in LAYERS]
     for table in tables:

@@ -1,7 +1,13 @@
 """Removals shuffle little. All people and comments are made up."""
 
+from datetime import date
+from unittest import mock
+
 from civiclake.maintenance import removals
-from tests.support import frame
+from civiclake.plans.lakehouse import BRONZE
+from civiclake.sources.feeds import ENTITIES, SURVEYS
+from tests.made_up import raw_frame
+from tests.support import assert_same_rows, frame
 
 
 def test_digests_differ_exactly_where_rows_do(spark):
@@ -11,3 +17,20 @@ def test_digests_differ_exactly_where_rows_do(spark):
     rows = frame(spark, "a string, b string, c double", *values)
     digests = rows.select(removals._digest(rows.columns))
     assert digests.distinct().count() == rows.distinct().count() == 3 * len(texts)
+
+
+def test_only_old_rows_with_personal_values_meet_the_active_respondents(spark, lake):
+    visits = [(1, 2023), (2, 2023), (2, 2025), (3, 2025), (None, 2023)]
+    surveys = [{"beneficiary_id": who, "survey_date": date(year, 1, 1)} for who, year in visits]
+    lake.table(BRONZE, ENTITIES).append(raw_frame(spark, ENTITIES))
+    raw = lake.table(BRONZE, SURVEYS).append(raw_frame(spark, SURVEYS, *surveys))
+    joined, lookup = [], removals.lookup
+
+    def count_and_join(rows, *arguments):
+        joined.append(rows.count())
+        return lookup(rows, *arguments)
+
+    with mock.patch.object(removals, "lookup", count_and_join):
+        removals.erase_respondents(lake, "2024-01-01")
+    assert joined == [2, 2]
+    assert_same_rows(raw.read().select("beneficiary_id"), zip([None, 2, 2, 3, None]))

@@ -12,7 +12,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from civiclake.llm.arrays import lists, offsets_of, strings
-from civiclake.llm.runtime import send_library, slices
+from civiclake.llm.runtime import release_memory, send_library, slices
 from civiclake.llm.word_tokens import TextEncoder
 
 _PIECES = (
@@ -90,6 +90,8 @@ def pack(
             pieces = _pack_pool(pool, next_id, packing)
             next_id = pieces["sequence_id"][-1].as_py() + 1
             yield pieces
+            del pool, pieces
+        release_memory()
 
     return docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(pack_task, _PIECES)
 

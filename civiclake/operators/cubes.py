@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.operators.frames import present, sum_by
+from civiclake.operators.frames import sum_by
 from civiclake.workspace import materialize_and_measure
 
 MEMBERSHIPS_PER_TASK = 500_000
@@ -25,14 +25,12 @@ def cube_with_members(
     by the cells that go in; they are sized by what the roll-up makes of them, or it would spill.
     """
     cells = rows.groupBy(member, *axes).agg(*[total.alias(name) for name, total in totals.items()])
-    cells, count = materialize_and_measure(cells, "cube-cells", F.count(member))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, math.ceil(count * 2 ** len(axes) / MEMBERSHIPS_PER_TASK))
-    by_member = cells.where(present(member)).select(member, *axes).repartition(tasks, member)
-    groups = ["rolled_up", *axes]
-    members = _roll_up(by_member, axes).distinct().groupBy(*groups).agg(F.expr("count(*) members"))
-    sums = _roll_up(sum_by(cells.drop(member), axes), axes).withColumn("members", F.lit(0))
-    return sum_by(sums.unionByName(members, allowMissingColumns=True), groups)
+    cells, count = materialize_and_measure(cells, "cube-cells", F.count("*"))
+    tasks = math.ceil(count * 2 ** len(axes) / MEMBERSHIPS_PER_TASK)
+    cells = cells.repartition(tasks, member) if tasks > 1 else cells.repartition(member)
+    per_member = sum_by(_roll_up(cells, axes), [member, "rolled_up", *axes])
+    counted = per_member.withColumn("members", F.isnotnull(member).cast("int")).drop(member)
+    return sum_by(counted, ["rolled_up", *axes])
 
 
 def _roll_up(cells: DataFrame, axes: Sequence[str]) -> DataFrame:

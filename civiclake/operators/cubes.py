@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.operators.frames import sum_by
-from civiclake.workspace import materialize_and_measure
 
 MEMBERSHIPS_PER_TASK = 500_000
 
@@ -22,11 +21,10 @@ def cube_with_members(
     A plain cube with a distinct count shuffles every member once per subset. Here a member's cells
     are brought together first and rolled up inside that task. They are aggregated before, so even
     the most frequent member has fewer of them than the result has rows. Spark would size the tasks
-    by the cells that go in; they are sized by what the roll-up makes of them, or it would spill.
+    by the cells that go in; they are sized by the most that a roll-up makes, or it would spill.
     """
     cells = rows.groupBy(member, *axes).agg(*[total.alias(name) for name, total in totals.items()])
-    cells, count = materialize_and_measure(cells, "cube-cells", F.count("*"))
-    tasks = math.ceil(count * 2 ** len(axes) / MEMBERSHIPS_PER_TASK)
+    tasks = math.ceil(rows.count() * 2 ** len(axes) / MEMBERSHIPS_PER_TASK)
     cells = cells.repartition(tasks, member) if tasks > 1 else cells.repartition(member)
     per_member = sum_by(_roll_up(cells, axes), [member, "rolled_up", *axes])
     counted = per_member.withColumn("members", F.isnotnull(member).cast("int")).drop(member)

@@ -36,3 +36,15 @@ def test_a_default_lasts_until_its_last_user_leaves_and_yields_to_a_chosen_value
     with default_setting(session, name, 3):
         assert session.conf.get(name) == "7"
     assert session.conf.get(name) == "7"
+
+
+def test_small_files_share_tasks_and_stored_files(spark, tmp_path):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    (tmp_path / "in").mkdir()
+    for number in range(4 * cores):
+        (tmp_path / "in" / f"{number}.csv").write_text(f"id\n{number}")
+    source = CsvSource(str(tmp_path / "in"), str(tmp_path / "schema"), {"id": "int"})
+    rows = ingest(source, Table(session, str(tmp_path / "raw"))).read()
+    assert len(rows.inputFiles()) <= 2 * cores
+    assert_same_rows(rows.select("id"), zip(range(4 * cores)))

@@ -1,5 +1,9 @@
 """Finding the files of a load does not take a Spark task for each of them."""
 
+from unittest import mock
+
+from pyspark.sql.streaming import DataStreamReader
+
 from civiclake.session import default_setting
 from civiclake.sources.tables import Table
 from civiclake.streaming.ingest import CsvSource, ingest
@@ -48,3 +52,18 @@ def test_small_files_share_tasks_and_stored_files(spark, tmp_path):
     rows = ingest(source, Table(session, str(tmp_path / "raw"))).read()
     assert len(rows.inputFiles()) <= 2 * cores
     assert_same_rows(rows.select("id"), zip(range(4 * cores)))
+
+
+def calls_of(owner: type, method: str):
+    return mock.patch.object(owner, method, autospec=True, side_effect=getattr(owner, method))
+
+
+def test_a_later_load_finds_new_files_without_defining_the_stream_again(spark, tmp_path):
+    source = CsvSource(str(tmp_path / "in"), str(tmp_path / "schema"), {"id": "int"})
+    with calls_of(DataStreamReader, "load") as load:
+        for number in range(2):
+            (tmp_path / "in" / f"day={number}").mkdir(parents=True)
+            (tmp_path / "in" / f"day={number}" / f"{number}.csv").write_text(f"id\n{number}")
+            table = ingest(source, Table(spark, str(tmp_path / "raw")))
+    assert sum(source.folder in call.args for call in load.call_args_list) == 1
+    assert_same_rows(table.read().select("id"), zip(range(2)))

@@ -2,6 +2,7 @@
 
 from unittest import mock
 
+from pyspark.sql import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from civiclake.session import default_setting
@@ -67,3 +68,13 @@ def test_a_later_load_finds_new_files_without_defining_the_stream_again(spark, t
             table = ingest(source, Table(spark, str(tmp_path / "raw")))
     assert sum(source.folder in call.args for call in load.call_args_list) == 1
     assert_same_rows(table.read().select("id"), zip(range(2)))
+
+
+def test_inferring_types_and_writing_rows_share_one_listing(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.csv").write_text("id,amount\n1,2.5")
+    source = CsvSource(str(tmp_path / "in"), str(tmp_path / "schema"))
+    with calls_of(DataFrameReader, "csv") as read:
+        table = ingest(source, Table(spark, str(tmp_path / "raw")))
+    assert sum(source.folder in str(call.args) for call in read.call_args_list) == 1
+    assert_same_rows(table.read().select("id", "amount"), [(1, 2.5)])

@@ -24,9 +24,15 @@ class Blocks:
     """
 
     def __init__(
-        self, rows: DataFrame, key: str, spread: Sequence[str], size: int, within: str | None = None
+        self,
+        rows: DataFrame,
+        key: str,
+        spread: Sequence[str],
+        size: int,
+        within: Column | str | None = None,
     ):
-        grouped = rows.withColumn("_group", F.col(within) if within else F.lit(""))
+        within = F.col(within) if isinstance(within, str) else within
+        grouped = rows.withColumn("_group", F.lit("") if within is None else within)
         groups = (
             grouped.groupBy("_group", F.xxhash64(key).alias("lot"))
             .count()
@@ -43,7 +49,9 @@ class Blocks:
         )
         self.has_split_keys = bool(heavy)
         self.is_split: Column = F.xxhash64(key).isin(heavy)
-        lot = F.when(self.is_split, F.xxhash64(key, *spread)).otherwise(F.xxhash64(key))
+        # A group may be a hash bucket of the key, whose plain hashes would miss most of its blocks.
+        whole = F.xxhash64(key) if within is None else F.xxhash64(key, "_group")
+        lot = F.when(self.is_split, F.xxhash64(key, *spread)).otherwise(whole)
         self._numbered = lookup(grouped, F.broadcast(plan), ["_group"]).select(
             *rows.columns, (F.col("_first") + F.pmod(lot, "_blocks")).cast("int").alias(BLOCK)
         )

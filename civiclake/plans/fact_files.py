@@ -2,7 +2,8 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from civiclake.operators.blocks import BLOCK, Blocks
 from civiclake.operators.joins import Lookup, lookup
@@ -32,11 +33,19 @@ def write_joined(
 
     Plain joins would shuffle the rows for each dimension and again for their month, wider each
     time. So unless they are few, they go straight to the task that writes their file.
+
+    A task writes all months of a year for its entities. An entity or indicator has few facts in a
+    month, so a task per month would need about as many copies of dimension rows as there are facts.
     """
     table = lake.table(GOLD, feed)
     if rows.count() <= ROWS_PER_FILE:
         return table.write(joined(rows, lookup))
     partition = table.spec.partition_by
-    files = Blocks(rows, ENTITIES.key, [feed.key], ROWS_PER_FILE, within=partition)
+    files = Blocks(rows, ENTITIES.key, [feed.key], ROWS_PER_FILE, within=_without_month(partition))
     facts = joined(files.rows, files.lookup).drop(BLOCK)
     return table.write(facts.sortWithinPartitions(partition, ENTITIES.key), rebalance=False)
+
+
+def _without_month(partition: str) -> Column:
+    """'2024' for the partition '2024-03', and '2024 7' for its bucket '2024-03 7'."""
+    return F.overlay(partition, F.lit(""), 5, 3)

@@ -8,6 +8,7 @@ from civiclake.maintenance.incremental_refresh import refresh_incrementally
 from civiclake.operators.blocks import BLOCK, Blocks
 from civiclake.operators.joins import conform
 from civiclake.plans import fact_files, star
+from civiclake.plans.cleaning import clean
 from civiclake.plans.lakehouse import BRONZE, GOLD, SILVER
 from civiclake.sources.feeds import ENTITIES, FEEDS, INDICATORS, MEASUREMENTS
 from tests.made_up import raw_frame
@@ -53,3 +54,49 @@ def test_facts_of_many_files_are_built_and_restated_like_small_ones(spark, lake,
         refresh_incrementally(lake)
         plain = star.fact(MEASUREMENTS, lake.read(SILVER, MEASUREMENTS), lake.dimension)
         assert_same_rows(lake.read(GOLD, MEASUREMENTS), plain)
+
+
+def write_a_year_of_reports(spark, lake) -> None:
+    """Writes the monthly reports of 24 entities, and compares them with plainly joined ones."""
+    rows = {
+        ENTITIES: [{"entity_id": f"E{n}", "status": f"status {n}"} for n in range(20)],
+        INDICATORS: [{"indicator_id": "I1", "status": "active"}],
+        MEASUREMENTS: [
+            {
+                "measurement_id": f"M{n}-{month}",
+                "entity_id": f"E{n}",
+                "indicator_id": "I1",
+                "measurement_date": date(2024, month, 1),
+                "actual_value": float(month),
+                "target_value": float(n),
+            }
+            for n in range(24)
+            for month in range(1, 13)
+        ],
+    }
+    for feed in rows:
+        lake.table(SILVER, feed).replace(clean(feed, raw_frame(spark, feed, *rows[feed])))
+
+    def dimension_of(feed):
+        return star.dimension(feed, lake.read(SILVER, feed))
+
+    cleaned = lake.read(SILVER, MEASUREMENTS)
+    draft = fact_files.write_fact(lake, MEASUREMENTS, cleaned, dimension_of)
+    lake.table(GOLD, MEASUREMENTS).replace(draft)
+    assert_same_rows(lake.read(GOLD, MEASUREMENTS), star.fact(MEASUREMENTS, cleaned, dimension_of))
+
+
+def test_an_entity_is_needed_by_one_task_a_year_and_no_task_is_idle(spark, lake, monkeypatch):
+    made = []
+
+    def recorded_blocks(*arguments, **options) -> Blocks:
+        made.append(Blocks(*arguments, **options))
+        return made[-1]
+
+    monkeypatch.setattr(fact_files, "ROWS_PER_FILE", 110)
+    monkeypatch.setattr(fact_files, "Blocks", recorded_blocks)
+    write_a_year_of_reports(spark, lake.set_fact_buckets(2))
+    [blocks] = [blocks for blocks in made if blocks.rows.sparkSession is spark]
+    needed = blocks.rows.select(BLOCK, "entity_id").distinct().collect()
+    assert len(needed) == 24
+    assert len({block for block, _ in needed}) == blocks.rows.rdd.getNumPartitions()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from civiclake.operators.blocks import BLOCK, Blocks
 from civiclake.operators.joins import Lookup, lookup
 from civiclake.plans import star
+from civiclake.plans.cleaning import rederived
 from civiclake.plans.lakehouse import GOLD, MONTH_AND_BUCKET, Lakehouse
 from civiclake.sources.feeds import ENTITIES, Feed
 from civiclake.sources.tables import Draft
@@ -21,7 +22,8 @@ def write_fact(
     """Write cleaned rows with their dimensions' attributes. The caller publishes the draft."""
 
     def widen(rows: DataFrame, join: Lookup) -> DataFrame:
-        return lake.laid_out(feed, star.fact(feed, rows.drop(MONTH_AND_BUCKET), dimension_of, join))
+        rows = rederived(feed, rows.drop(MONTH_AND_BUCKET))
+        return lake.laid_out(feed, star.fact(feed, rows, dimension_of, join))
 
     return write_joined(lake, feed, lake.laid_out(feed, cleaned), widen)
 

@@ -1,5 +1,6 @@
 """Large facts are shuffled once on their way to their files."""
 
+import re
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from civiclake.plans.cleaning import clean
 from civiclake.plans.lakehouse import BRONZE, GOLD, SILVER
 from civiclake.sources.feeds import ENTITIES, FEEDS, INDICATORS, MEASUREMENTS
 from tests.made_up import raw_frame
-from tests.support import assert_same_rows, executed_plan, settings
+from tests.support import assert_same_rows, executed_plan, recorded_plans, settings
 
 
 def test_blocks_meet_two_dimensions_in_place_and_split_a_hot_key(spark):
@@ -100,3 +101,12 @@ def test_an_entity_is_needed_by_one_task_a_year_and_no_task_is_idle(spark, lake,
     needed = blocks.rows.select(BLOCK, "entity_id").distinct().collect()
     assert len(needed) == 24
     assert len({block for block, _ in needed}) == blocks.rows.rdd.getNumPartitions()
+
+
+def test_derived_columns_are_not_carried_through_the_shuffle(spark, lake, monkeypatch):
+    monkeypatch.setattr(fact_files, "ROWS_PER_FILE", 110)
+    with recorded_plans(spark) as plans:
+        write_a_year_of_reports(spark, lake)
+    scanned = "".join(re.findall(r"FileScan parquet \[(.*?)\]", plans[-1]))
+    assert "actual_value" in scanned
+    assert "variance_pct_calc" not in scanned and "on_target_flag" not in scanned

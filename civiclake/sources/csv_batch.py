@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Sequence
 from datetime import datetime
-from functools import cached_property
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -38,6 +37,7 @@ class CsvBatch:
     def __init__(self, spark: SparkSession, files: Sequence[DeliveredFile]):
         self._spark = spark
         self._headers = _usable_headers(spark, [file for file in files if file.paths])
+        self._scan: DataFrame | None = None
 
     @property
     def names(self) -> list[str]:
@@ -109,15 +109,16 @@ class CsvBatch:
             layouts += [(path, len(index), slots, file.name, *load) for path in file.paths]
         by_path = F.broadcast(small_frame(self._spark, layouts, _LAYOUT))
         is_record, line, fields = _record_parts()
-        records = self._lines.join(by_path, "path").where(is_record)
+        records = self._lines().join(by_path, "path").where(is_record)
         return records.withColumn("line", line).withColumn("fields", fields)
 
-    @cached_property
     def _lines(self) -> DataFrame:
         """One frame for all passes over the batch, as Spark lists the files anew for each frame."""
-        reader = self._spark.read.options(recursiveFileLookup=True, **_WHOLE_LINES)
-        locations = [literal_path(file.location) for file in self._headers]
-        return reader.csv(locations, "line string").selectExpr("line", PATH)
+        if self._scan is None:
+            reader = self._spark.read.options(recursiveFileLookup=True, **_WHOLE_LINES)
+            locations = [literal_path(file.location) for file in self._headers]
+            self._scan = reader.csv(locations, "line string").selectExpr("line", PATH)
+        return self._scan
 
 
 def _usable_headers(

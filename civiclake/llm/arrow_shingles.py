@@ -34,6 +34,9 @@ class ArrowShingles(CharacterShingles):
     def sets(self, line: Column) -> Column:
         return text_function(self._sets, "array<long>", _SLICE_BYTES)(normalised(line))
 
+    def with_repeats(self, line: Column) -> Column:
+        return self.sets(line)
+
     def sketches(self, lines: DataFrame) -> DataFrame:
         bands = text_function(self._bands, "array<long>", _SLICE_BYTES)
         signed = lines.withColumn("bands", bands(normalised(F.col("content"))))

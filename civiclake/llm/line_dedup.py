@@ -18,6 +18,7 @@ from civiclake.operators.joins import lookup
 _BYTES_PER_CHARACTER = 4
 # The shingles of a row share one look-up of their line in the aggregate.
 _SHINGLES_PER_ROW = 3
+_COMPILED_LENDERS = 3
 
 
 @dataclass(frozen=True)
@@ -36,12 +37,16 @@ class CharacterShingles:
 
     def sets(self, line: Column) -> Column:
         """The hashes of a line's distinct shingles."""
+        return F.array_distinct(self.with_repeats(line))
+
+    def with_repeats(self, line: Column) -> Column:
+        """The hashes of `sets`, each once or more often."""
 
         def hashes(characters: Column) -> Column:
             starts = F.sequence(F.lit(1), self._last_start(characters), F.lit(_BYTES_PER_CHARACTER))
             return F.transform(starts, lambda start: self._hash(characters, start))
 
-        return F.array_distinct(let(_characters(line), hashes))
+        return let(_characters(line), hashes)
 
     def sketches(self, lines: DataFrame) -> DataFrame:
         """One row per distinct `content`: its `DIGEST`, `copies` and a hash per band as `bands`.
@@ -64,8 +69,6 @@ class CharacterShingles:
         per_line = {name: f"{value} FILTER (WHERE start = 1)" for name, value in per_line.items()}
         signature = _densified(list(minima))
         keys = [F.xxhash64(F.lit(n), *signature[n :: self.bands]) for n in range(self.bands)]
-        # `let` keeps the long lists of lenders out of the generated code, which has a size limit.
-        bands = let(F.array(*keys), lambda hashes: hashes)
         return (
             lines.select(*digest_of(content), *others, _characters(content).alias("characters"))
             .withColumn("last", self._last_start(characters))
@@ -74,7 +77,7 @@ class CharacterShingles:
             .withColumns(_slots_hit(draws, slots))
             .groupBy(*DIGEST)
             .agg(*(F.expr(value).alias(name) for name, value in (per_line | minima).items()))
-            .select(*DIGEST, *per_line, bands.alias("bands"))
+            .select(*DIGEST, *per_line, F.array(*keys).alias("bands"))
         )
 
     def _last_start(self, characters: Column) -> Column:
@@ -108,8 +111,14 @@ def _densified(minima: list[str]) -> list[Column]:
     Each slot has its own order of all slots, so that no shingle of a short line is favoured.
     """
     order = random.Random(0)
-    lenders = {own: ", ".join(order.sample(minima, len(minima))) for own in minima}
-    return [F.expr(f"coalesce({own}, {lenders[own]})") for own in minima]
+
+    def filled(own: str) -> Column:
+        lenders = order.sample(minima, len(minima))
+        first, rest = map(", ".join, (lenders[:_COMPILED_LENDERS], lenders[_COMPILED_LENDERS:]))
+        # A lambda keeps the rarely needed lenders out of the generated code, whose size is limited.
+        return F.expr(f"coalesce({own}, {first}, transform(array(0), n -> coalesce({rest}))[0])")
+
+    return [filled(own) for own in minima]
 
 
 def normalised(line: Column) -> Column:
@@ -139,7 +148,7 @@ def remove_similar_lines(
     )
     place = F.struct("id", "text_hash", "line_no").alias("place")
     distinct = shingles.sketches(lines).select(*DIGEST, place, "copies", "bands")
-    similarity = Similarity(shingles.sets, shingles.percent)
+    similarity = Similarity(shingles.sets, shingles.percent, with_repeats=shingles.with_repeats)
     groups = similar_groups(distinct, partial(_fetch_lines, docs), similarity).drop("place")
     occurrences = lines.select(place, *digest_of(F.col("content")))
     members = lookup(occurrences, groups.hint("shuffle_hash"), DIGEST, "inner")

@@ -31,6 +31,7 @@ DIGEST = ("digest_high", "digest_low")
 _BITMAP_WORDS = 32
 _MEMBERS_PER_TILE = 1024
 _FIRST_TILES, _GROWTH_PER_PASS = 4, 32
+_LARGE_BUCKETS, _SAMPLED_SHARE = 1024, 1 / 256
 
 # Adds to rows with a `place` the `content` found there. It may repeat a row.
 Fetch = Callable[[DataFrame], DataFrame]
@@ -41,12 +42,14 @@ class Similarity:
     """Two texts are similar if their sets of `shingles` have a Jaccard index of `percent` or more.
 
     `shingles` maps a text to an array of distinct 64-bit hashes. `few_outsiders` parts steps 3 and
-    4 above; it moves work between two exact ways and loses nothing.
+    4 above; it moves work between two exact ways and loses nothing. `with_repeats` gives the same
+    hashes as `shingles`, but any number of times, where that is cheaper.
     """
 
     shingles: Callable[[Column], Column]
     percent: int
     few_outsiders: int = 256
+    with_repeats: Callable[[Column], Column] | None = None
 
     def __post_init__(self):
         if not 0 < self.percent <= 100:
@@ -81,10 +84,15 @@ def similar_groups(distinct: DataFrame, fetch: Fetch, similarity: Similarity) ->
     `distinct` has one row per `DIGEST`, with one `place` of it, its `copies` and its `bands`.
     """
     nodes = store(distinct.withColumn("node", F.monotonically_increasing_id()), "nodes")
-    roots = _components(nodes, fetch, similarity)
+    shared = _shared_buckets(nodes)
+    nodes = nodes.select("node", *DIGEST, "place", "copies")
+    weights = shared.groupBy("node").agg(F.sum("count").alias("weight"))
+    in_company = store(_widen(nodes, weights, "node"), "company")
+    roots = _components(in_company, shared.drop("count"), fetch, similarity)
     roots = roots.union(roots.select(F.col("root").alias("node"), "root").distinct())
+    not_alone = nodes.where("copies > 1").union(in_company.where("copies = 1").drop("weight"))
     return store(
-        _widen(nodes, roots, "node", "left")
+        _widen(not_alone, roots, "node", "left")
         .where("root IS NOT NULL OR copies > 1")
         .select(*DIGEST, "place", F.coalesce("root", "node").alias("root")),
         "groups",
@@ -101,20 +109,50 @@ def _widen(rows: DataFrame, narrow: DataFrame, key: str, how: str = "inner") ->
     return lookup(rows, narrow.hint("shuffle_hash"), [key], how)
 
 
-def _components(nodes: DataFrame, fetch: Fetch, similarity: Similarity) -> DataFrame:
-    """Each `node` that is linked to a lesser one, with the least of its group as `root`."""
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
-    company = members.groupBy("bucket").count().where("count > 1")
-    shared = store(_widen(members, company, "bucket"), "buckets")
-    weights = shared.groupBy("node").agg(F.sum("count").alias("weight"))
-    wanted = _widen(nodes, weights, "node").select(
-        "node", "place", F.struct("weight", "copies").alias("weight")
+def _members(nodes: DataFrame) -> DataFrame:
+    return nodes.select("node", F.explode("bands").alias("bucket"))
+
+
+def _is_large_bucket(nodes: DataFrame) -> Column:
+    """True for a bounded number of the largest buckets. Each is certain to have several members."""
+    seen = _members(nodes.sample(_SAMPLED_SHARE, seed=0)).groupBy("bucket").count()
+    largest = seen.where("count > 1").orderBy(F.desc("count"), "bucket").take(_LARGE_BUCKETS)
+    listed = ", ".join(f"{row.bucket}L" for row in largest)
+    return F.expr(f"bucket IN ({listed})") if largest else F.lit(False)
+
+
+def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Every `node` of each `bucket` that has several, and their `count`.
+
+    Nearly all buckets have one member, so counting ahead of a shuffle would not shorten it. The
+    members are shuffled once and counted where they meet. Those of a large bucket are scattered
+    instead, so that no task gets them all, and are counted afterwards.
+    """
+    large = F.when(_is_large_bucket(nodes), F.col("bucket"))
+    counted = store(
+        _members(nodes)
+        .withColumn("large", large)
+        .withColumn("bucket", F.nvl2("large", F.xxhash64("node", "bucket"), "bucket"))
+        .withColumn("count", F.count("*").over(Window.partitionBy("bucket")))
+        .where("count > 1 OR large IS NOT NULL"),
+        "buckets",
     )
+    sizes = counted.where("large IS NOT NULL").groupBy("large").agg(F.count("*").alias("size"))
+    return counted.join(F.broadcast(sizes), "large", "left").selectExpr(
+        "node", "coalesce(large, bucket) AS bucket", "coalesce(size, count) AS count"
+    )
+
+
+def _components(
+    nodes: DataFrame, shared: DataFrame, fetch: Fetch, similarity: Similarity
+) -> DataFrame:
+    """Each `node` that is linked to a lesser one, with the least of its group as `root`."""
+    wanted = nodes.select("node", "place", F.struct("weight", "copies").alias("weight"))
     texts = store(fetch(wanted).drop("place").dropDuplicates(["node"]), "candidates")
 
-    weighted = _widen(shared.drop("count"), texts.select("node", "weight"), "node")
+    weighted = _widen(shared, texts.select("node", "weight"), "node")
     hubs = weighted.groupBy("bucket").agg(F.max(F.struct("weight", "node")).alias("hub"))
-    spokes = store(_widen(shared.drop("count"), hubs, "bucket").where("node <> hub.node"), "spokes")
+    spokes = store(_widen(shared, hubs, "bucket").where("node <> hub.node"), "spokes")
     asked = spokes.select("node", "hub", F.col("hub.node").alias("other")).distinct()
     links = store(_verified(asked, texts, similarity), "links")
 
@@ -151,16 +189,39 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     ours = texts.select("node", "content")
     theirs = texts.selectExpr("node AS other", "content AS other_content")
     both = lookup(lookup(pairs, ours, ["node"], "inner"), theirs, ["other"], "inner")
-    sets = both.select(
+    shingles = similarity.with_repeats or similarity.shingles
+    hashes = both.select(
         *pairs.columns,
-        similarity.shingles(F.col("content")).alias("ours"),
-        similarity.shingles(F.col("other_content")).alias("theirs"),
+        shingles(F.col("content")).alias("ours"),
+        shingles(F.col("other_content")).alias("theirs"),
     )
+    compare = _compare_with_repeats if similarity.with_repeats else _compare_sets
+    # A plain filter would be pushed into the join, and would shingle each text twice there.
+    if_similar = F.explode(F.when(F.col("similar"), F.array(F.lit(0))))
+    return compare(hashes, similarity.percent).select(*pairs.columns, if_similar).drop("col")
+
+
+def _compare_sets(hashes: DataFrame, percent: int) -> DataFrame:
+    """Add whether the sets `ours` and `theirs` are `similar`."""
     common = F.size(F.array_intersect("ours", "theirs")).cast("long")
     total = F.size("ours").cast("long") + F.size("theirs")
-    similar = (100 + similarity.percent) * common >= similarity.percent * total
-    # A plain filter would be pushed into the join, and would shingle each text twice there.
-    return sets.select(*pairs.columns, F.explode(F.when(similar, F.array(F.lit(0))))).drop("col")
+    return hashes.withColumn("similar", (100 + percent) * common >= percent * total)
+
+
+def _compare_with_repeats(hashes: DataFrame, percent: int) -> DataFrame:
+    """`_compare_sets` for arrays that may repeat a hash, with as few hash tables as possible.
+
+    A and B are similar if 100 |A - B| + percent |B - A| <= (100 - percent) |A|. No set is larger
+    than its array, so most pairs that fail do so before all three sizes are known.
+    """
+    allowed = f"{100 - percent}L * size(ours)"
+    only_ours = "100L * size(array_except(ours, theirs))"
+    similar = f"gap <= {allowed} AND gap <= {100 - percent}L * size(array_distinct(ours))"
+    return (
+        hashes.withColumn("extra", F.expr(f"{percent}L * size(array_except(theirs, ours))"))
+        .withColumn("gap", F.expr(f"extra + IF(extra <= {allowed}, {only_ours}, 0)"))
+        .withColumn("similar", F.expr(similar))
+    )
 
 
 def _in_mixed_buckets(entries: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from civiclake.sources.compaction import compact_if_due
+from civiclake.sources.files import Folder, literal_path
 from civiclake.sources.tables import Draft, Table
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -18,6 +19,18 @@ def checkpoint_of(table: Table) -> str:
     return f"{table.path}/checkpoint"
 
 
+def taken_paths(owner: Table, batch_id: int) -> DataFrame:
+    """The URL-encoded `path` of every file in the running batch of a file stream, even if empty.
+
+    The checkpoint has them as JSON lines, so the folder need not be listed again. Each batch adds
+    at least one numbered list. Spark merges these now and then, so earlier files may be included.
+    """
+    lists = Folder(owner.spark, f"{checkpoint_of(owner)}/sources/0")
+    recent = [name for name in lists.names("[0-9]*") if int(name.partition(".")[0]) >= batch_id]
+    paths = [literal_path(f"{lists.path}/{name}") for name in recent]
+    return owner.spark.read.json(paths, "path string").where("path IS NOT NULL")
+
+
 def run_available(stream: DataFrame, owner: Table, handle: BatchHandler) -> None:
     """Hand all input that the checkpoint of `owner` has not recorded to `handle`, batch by batch.
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from civiclake.session import default_setting
 from civiclake.sources.tables import Table
-from civiclake.streaming.ingest import CsvSource, ingest
+from civiclake.streaming.ingest import CsvSource, admitted_files, ingest
 from tests.support import assert_same_rows
 
 
@@ -78,3 +78,17 @@ def test_inferring_types_and_writing_rows_share_one_listing(spark, tmp_path):
         table = ingest(source, Table(spark, str(tmp_path / "raw")))
     assert sum(source.folder in str(call.args) for call in read.call_args_list) == 1
     assert_same_rows(table.read().select("id", "amount"), [(1, 2.5)])
+
+
+def test_empty_files_are_found_without_listing_the_landing_folder_again(spark, tmp_path):
+    source = CsvSource(str(tmp_path / "in"), str(tmp_path / "schema"), {"id": "int"})
+    deliveries = [{"a [1]+%é.csv": "", "b.csv": "id\n1"}, {"a [1]+%é.csv": "id\n2", "c.csv": ""}]
+    with calls_of(DataFrameReader, "load") as load:
+        for day, files in enumerate(deliveries):
+            (tmp_path / "in" / str(day)).mkdir(parents=True)
+            for name, text in files.items():
+                (tmp_path / "in" / str(day) / name).write_text(text)
+            table = ingest(source, Table(spark, str(tmp_path / "raw")))
+    assert not any(source.folder in call.args for call in load.call_args_list)
+    assert_same_rows(admitted_files(table), [("a [1]+%é.csv", 0), ("b.csv", 0), ("c.csv", 1)])
+    assert_same_rows(table.read().select("id"), [(1,)])

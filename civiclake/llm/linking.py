@@ -260,8 +260,9 @@ def _entries(undecided: DataFrame, texts: DataFrame, similarity: Similarity) ->
 
 def _shingles_of(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     with_text = _widen(texts.select("node", "content"), nodes, "node")
-    shingle = F.explode_outer(similarity.shingles(F.col("content")))
-    return with_text.select(*nodes.columns, shingle.alias("shingle"))
+    # Spark compiles the loop over an array only if no lambda makes that array in the same step.
+    sets = with_text.select(*nodes.columns, similarity.shingles(F.col("content")).alias("shingles"))
+    return sets.select(*nodes.columns, F.explode_outer("shingles").alias("shingle"))
 
 
 def _parity_bitmap(shingle: str) -> Column:

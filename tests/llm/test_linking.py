@@ -1,14 +1,16 @@
 """Finding shared buckets and confirming pairs, without going over their rows more than needed."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from civiclake.llm import linking
+from civiclake.llm.line_dedup import CharacterShingles
 from civiclake.llm.linking import Similarity, digest_of, fetch_from, similar_groups
-from tests.support import assert_same_rows, frame, recorded_plans
+from tests.support import assert_same_rows, executed_plan, frame, recorded_plans
 
 
 def test_the_bands_of_all_texts_are_dealt_out_once(spark):
@@ -49,3 +51,11 @@ def test_repeated_hashes_do_not_change_which_pairs_are_similar(spark, percent):
         linking._compare_with_repeats(pairs, percent).select("pair", "similar"),
         [(n, 100 * len({*a} & {*b}) >= percent * len({*a, *b})) for n, a, b in rows],
     )
+
+
+def test_the_shingles_of_candidates_are_gone_through_in_compiled_code(spark):
+    texts = frame(spark, "node long, content string", (1, "abcdefghij"), (2, "a" * 20), (3, "b"))
+    nodes = frame(spark, "node long", (1,), (2,))
+    shingles = linking._shingles_of(nodes, texts, Similarity(CharacterShingles().sets, 80))
+    assert Counter(row.node for row in shingles.collect()) == {1: 3, 2: 1}
+    assert re.search(r"\*\(\d+\) Generate explode", executed_plan(shingles))
